@@ -1,0 +1,168 @@
+"""Taking in time-clock webhooks, and keeping shifts, alerts and hourly counts current from them.
+
+All tables have a folder per date punched. Copies of a punch share that date, and a punch affects
+nothing more than a day before it, so each batch works on a few dates however long the history is.
+"""
+
+import math
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tippool.operators.timeclock.punches import (
+    assemble_shifts,
+    count_by_hour,
+    find_unanswered_clockins,
+    validate_punches,
+)
+from tippool.session import side_by_side
+from tippool.settings import EXPECTED_HOURS, LONGEST_SHIFT_HOURS
+from tippool.storage.table import dates_of
+from tippool.storage.warehouse import Warehouse
+from tippool.streaming.feeds import for_each_batch, replay
+
+OUTPUTS = ("shifts", "alerts", "counts")
+
+_PUNCHES = {
+    "punch_id": "bigint",
+    "venue_id": "bigint",
+    "employee_name": "string",
+    "shift_date": "date",
+    "punch_type": "string",
+    "punched_at": "timestamp_ntz",
+    "is_mid_shift_clockout": "boolean",
+    "delay_seconds": "double",
+    "bad_column": "string",
+    "punch_date": "date",
+}
+_SHIFTS = {
+    "punch_id": "bigint",
+    "venue_id": "bigint",
+    "shift_date": "date",
+    "employee_name": "string",
+    "clock_in": "timestamp_ntz",
+    "clock_out": "timestamp_ntz",
+    "is_mid_shift_clockout": "boolean",
+    "hours_at_snapshot": "double",
+    "is_early": "boolean",
+    "punch_date": "date",
+}
+_ALERTS = {
+    "punch_id": "bigint",
+    "venue_id": "bigint",
+    "employee_name": "string",
+    "clock_in": "timestamp_ntz",
+    "due_at": "timestamp_ntz",
+    "punch_date": "date",
+}
+_COUNTS = {
+    "venue_id": "bigint",
+    "hour_start": "timestamp_ntz",
+    "clock_ins": "bigint",
+    "clock_outs": "bigint",
+    "mid_shift_clockouts": "bigint",
+    "punch_date": "date",
+}
+
+
+class TimeClock:
+    """The punch stream of a warehouse, with the tables that it maintains."""
+
+    def __init__(self, warehouse: Warehouse, expected_hours: float = EXPECTED_HOURS):
+        table = partial(warehouse.table, date_column="punch_date")
+        self.warehouse = warehouse
+        self.expected_hours = expected_hours
+        self.punches = table("raw/punches", _PUNCHES)
+        self.rejected = table("staging/rejected_punches", _PUNCHES)
+        self.shifts = table("staging/punched_shifts", _SHIFTS)
+        self.alerts = table("mart/missed_clockouts", _ALERTS)
+        self.counts = table("mart/hourly_punches", _COUNTS)
+
+    def start(
+        self, deliveries: DataFrame, outputs: Sequence[str] = OUTPUTS, every: str | None = None
+    ) -> StreamingQuery:
+        """Store each arriving punch once, and then update the chosen ones of ``OUTPUTS``."""
+        updates = {
+            "shifts": self._update_shifts,
+            "alerts": self._update_alerts,
+            "counts": self._update_counts,
+        }
+        chosen = [updates[output] for output in outputs]
+
+        def take_valid(valid: DataFrame, dates: set[date]) -> None:
+            self.punches.append_new(valid.distinct(), ["punch_id"], dates)
+            for update in chosen:
+                update(dates)
+
+        def apply(batch: DataFrame, _batch_id: int) -> None:
+            dates = set(dates_of(batch, "punch_date"))
+            invalid = batch.where("bad_column IS NOT NULL").distinct()
+            side_by_side(
+                self.warehouse.spark,
+                lambda: take_valid(batch.where("bad_column IS NULL"), dates),
+                lambda: self.rejected.append_new(invalid, ["punch_id"], dates),
+            )
+
+        return for_each_batch(validate_punches(deliveries), self.warehouse, "punches", every, apply)
+
+    def _update_counts(self, dates: set[date]) -> None:
+        self.counts.replace_dates(count_by_hour(self.punches.read(dates)), dates)
+
+    def _update_shifts(self, dates: set[date]) -> None:
+        affected = _widen(dates, -LONGEST_SHIFT_HOURS)
+        punches = self.punches.read(_widen(affected, LONGEST_SHIFT_HOURS))
+        shifts = assemble_shifts(punches, self.expected_hours)
+        self.shifts.replace_dates(shifts.where(F.col("punch_date").isin(*affected)), affected)
+
+    def _update_alerts(self, dates: set[date]) -> None:
+        """A clock-in is overdue once any later punch shows that its time has passed.
+
+        So besides the batch's own dates, those around the previously latest punch are looked at
+        again. Its date is one of the batch's, or else the latest of the others.
+        """
+        stored = self.punches.stored_dates()
+        if not stored:
+            return
+        now = self.punches.read([max(stored)]).agg(F.max("punched_at")).scalar()
+        wait = 2 * self.expected_hours
+        affected = _widen({*dates, max(stored - dates, default=max(stored))}, -wait)
+        punches = self.punches.read(_widen(affected, wait))
+        overdue = find_unanswered_clockins(punches, self.expected_hours).where(F.col("due_at") < now)
+        self.alerts.replace_dates(overdue.where(F.col("punch_date").isin(*affected)), affected)
+
+
+def _widen(dates: Collection[date], hours: float) -> set[date]:
+    """The dates, and those that can be reached from them within so many hours, forward or back."""
+    reach = range(math.floor(min(hours, 0) / 24), math.ceil(max(hours, 0) / 24) + 1)
+    return {day + timedelta(days) for day in dates for days in reach}
+
+
+def _replayed(spark: SparkSession, data_dir: str, *outputs: str) -> TimeClock:
+    clock = TimeClock(Warehouse.in_scratch(spark))
+    clock.start(replay(spark, data_dir, "clock_punches"), outputs).awaitTermination()
+    return clock
+
+
+def stream_punch_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the webhook deliveries, and return each punch once, valid or not, with its delay."""
+    clock = _replayed(spark, data_dir)
+    return clock.punches.read().union(clock.rejected.read()).drop("punch_date")
+
+
+def stream_punch_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the webhook deliveries, and return the shifts assembled from them."""
+    return _replayed(spark, data_dir, "shifts").shifts.read().drop("punch_date")
+
+
+def stream_missed_clockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the webhook deliveries, and return the standing alerts on people who never clocked out."""
+    return _replayed(spark, data_dir, "alerts").alerts.read().drop("punch_date")
+
+
+def stream_hourly_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the webhook deliveries, and return each venue's hourly counts of punches."""
+    return _replayed(spark, data_dir, "counts").counts.read().drop("punch_date")
