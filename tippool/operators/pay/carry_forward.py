@@ -16,6 +16,7 @@ from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, ddl
 from tippool.sources.tables import no_rows
 from tippool.storage.scratch import materialize, scratch_folder
+from tippool.storage.table import Table
 
 # The most shares of one venue that a task folds in memory: some 30 MB.
 FOLD_LIMIT = 1_000_000
@@ -94,16 +95,15 @@ def _fold_venues(shares: DataFrame) -> DataFrame:
 def _settle_day_by_day(shares: DataFrame) -> DataFrame:
     spark = shares.sparkSession
     folder = scratch_folder(spark, "ledger")
-    shares.hint("rebalance", "shift_date").write.parquet(f"{folder}/shares", partitionBy="shift_date")
-    shares = spark.read.schema(shares.schema).parquet(f"{folder}/shares")
-    dates = sorted(row.shift_date for row in shares.select("shift_date").distinct().collect())
+    by_date = Table(spark, f"{folder}/shares", dict(shares.dtypes))
+    dates = sorted(by_date.append(shares).dates)
 
     # Each step holds the latest settled day of every venue seen so far.
     latest = no_rows(spark, _LEDGER)
     paid = F.sum(_payment(F.col("share"), F.col("heads"), F.col("available")))
     for day in dates:
         settled = (
-            shares.where(F.col("shift_date") == day)
+            by_date.read([day])
             .join(latest.select("venue_id", "carried_out_cents"), "venue_id", "left")
             .withColumn("available", F.expr("pool_cents + coalesce(carried_out_cents, 0)"))
             .groupBy(*DAY, "pool_cents")

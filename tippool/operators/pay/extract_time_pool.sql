@@ -1,4 +1,4 @@
--- Each pool beside the form that rounds the gratuity first.
+-- Each pool beside the form in which the gratuity is rounded first.
 SELECT
     venue_id, shift_date,
     printf('%.2f', gross_sales * 0.19::DOUBLE)::DOUBLE AS extract_gratuity,

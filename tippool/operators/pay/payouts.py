@@ -7,7 +7,7 @@ from tippool.functions.numbers import cents, from_millionths, round_money
 from tippool.operators.pay.hours import hours_by_day, hours_by_employee, stage_shifts
 from tippool.operators.pay.pools import form_pools
 from tippool.operators.skew.joins import join_groups
-from tippool.schemas import DAY, PAYOUTS, PERSON_DAY
+from tippool.schemas import DAY, PAYOUTS
 from tippool.settings import GRATUITY_RATE
 from tippool.sources.tables import read_table
 

@@ -10,7 +10,7 @@ from tippool.sources.tables import read_table
 
 
 def pool_amount(rate: float) -> Column:
-    """The pool at a gratuity rate. Tips are added to the unrounded gratuity; it rounds once."""
+    """The pool at a gratuity rate: tips plus the unrounded gratuity, rounded once."""
     return round_money(F.col("gross_sales") * rate + F.col("cash_tips") + F.col("credit_tips"))
 
 
@@ -37,7 +37,7 @@ def pool_cents_by_day(pools: DataFrame) -> DataFrame:
 
 
 def compare_with_extract_time(pools: DataFrame, rate: float = GRATUITY_RATE) -> DataFrame:
-    """Set each pool beside its extract-time form, which rounds the gratuity before adding tips."""
+    """Set each pool beside its extract-time form, in which the gratuity is rounded first."""
     extract_pool = round_half_even(F.expr("extract_gratuity + cash_tips + credit_tips"))
     gap = cents(F.col("extract_pool")) - cents(F.col("total_tip_pool"))
     return (

@@ -1,5 +1,7 @@
 """How the source has moved on since its days were loaded, and what that does to pay."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, PERSON_DAY, SHIFT
 from tippool.session import side_by_side
 from tippool.settings import GRATUITY_RATE
-from tippool.sources.extract import extract_daily_tips, extract_shifts
+from tippool.sources.extract import DAILY_DATASETS, Sources
 from tippool.sources.tables import read_table
 from tippool.storage.scratch import materialize
 from tippool.storage.table import dates_of
@@ -75,18 +77,17 @@ def restate_payouts(
     )
 
 
+def _parse(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return materialize(Sources.from_tables(spark, data_dir).rows(dataset), dataset)
+
+
 def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts that were added, removed or edited in the source after their day was loaded."""
-    source = materialize(extract_shifts(spark, data_dir), "shifts")
-    return find_drift(read_table(spark, data_dir, "shifts"), source)
+    return find_drift(read_table(spark, data_dir, "shifts"), _parse(spark, data_dir, "shifts"))
 
 
 def payout_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was overpaid or underpaid, and by how much, given the late and corrected source rows."""
-    source = side_by_side(
-        spark,
-        lambda: materialize(extract_shifts(spark, data_dir), "shifts"),
-        lambda: materialize(extract_daily_tips(spark, data_dir), "tips"),
-    )
-    stored = [read_table(spark, data_dir, name) for name in ("shifts", "daily_tips")]
-    return restate_payouts(*stored, *source)
+    stored = [read_table(spark, data_dir, name) for name in DAILY_DATASETS]
+    readers = [partial(_parse, spark, data_dir, name) for name in DAILY_DATASETS]
+    return restate_payouts(*stored, *side_by_side(spark, *readers))

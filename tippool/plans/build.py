@@ -71,15 +71,17 @@ def refresh_payouts(
 
     table = warehouse.daily_payouts
     if mark is None:
-        table.replace_all(split_pools(shifts, daily_tips, rate).withColumn("refreshed", F.lit(False)))
+        payouts = split_pools(shifts, daily_tips, rate)
+        table.replace_all(payouts.withColumn("refreshed", F.lit(False)))
     elif last_loads:
         rebuild_venue_days(table, shifts, daily_tips, arrivals, last_loads.keys(), rate)
 
     last_load = max(filter(None, last_loads.values()), default=None)
-    if last_load is not None:
-        reached = timestamp(last_load + timedelta(microseconds=1)).alias("loaded_before")
-        warehouse.refresh_marks.append(warehouse.spark.range(1).select(reached))
-        log.info("Refreshed payouts on %d dates, through the load of %s", len(last_loads), last_load)
+    reached = loaded_before or (last_load and last_load + timedelta(microseconds=1))
+    if reached:
+        progress = warehouse.spark.range(1).select(timestamp(reached).alias("loaded_before"))
+        warehouse.refresh_marks.append(progress)
+        log.info("Payouts cover the loads before %s; %d dates changed", reached, len(last_loads))
 
 
 def rebuild_venue_days(
@@ -97,4 +99,5 @@ def rebuild_venue_days(
     touched = arrivals.select(*DAY).distinct()
     on_dates = F.col("shift_date").isin(*dates)
     raw = [join_groups(rows.where(on_dates), touched, DAY, "semi") for rows in (shifts, daily_tips)]
-    table.replace_groups(split_pools(*raw, rate).withColumn("refreshed", F.lit(True)), touched, dates)
+    payouts = split_pools(*raw, rate).withColumn("refreshed", F.lit(True))
+    table.replace_groups(payouts, touched, dates)

@@ -57,7 +57,7 @@ class DailyClose:
         return [*self.ingest.steps(), self.build, self.check]
 
     def run(self) -> CheckReport:
-        """Run the steps in order. One that fails is tried once more, unless the data is at fault."""
+        """Run the steps in order. One that fails is tried again, unless the data is at fault."""
         for step in self.steps():
             try:
                 step()

@@ -1,4 +1,4 @@
--- Row counts and sums per venue-day after ingesting load_dates, which the including statement defines.
+-- Counts and sums per venue-day after ingesting load_dates, which the including statement defines.
 WITH stored AS (
     SELECT * FROM {{raw_rows}} ANTI JOIN load_dates USING (shift_date)
     UNION ALL BY NAME

@@ -30,7 +30,7 @@ _AMOUNTS = ("gross_sales", "cash_tips", "credit_tips")
 
 @dataclass(frozen=True)
 class Merge:
-    """A merge by key. ``changes`` has one row per key written, with ``action`` and ``stored_rows``."""
+    """A merge by key. ``changes`` has one row per key, with ``action`` and ``stored_rows``."""
 
     table: Table
     key: Sequence[str]

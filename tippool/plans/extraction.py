@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tippool.schemas import RECORD
@@ -34,19 +34,10 @@ def extract(
     once and saved, each with a new UUID as ``record_id``, so all later steps and their retries see
     the same data even if the source changes meanwhile.
     """
-
-    def read(dataset: str) -> DataFrame:
-        records = sources.records(dataset)
-        if dates is not None:
-            records = records.where(F.col("shift_date").isin(*dates) | F.isnotnull("bad_column"))
-        records = materialize(records.withColumn("record_id", F.expr("uuid()")), dataset)
-        if strict:
-            _refuse_if_any(rejected_records(records.where(blocks_strict_read(dates))))
-        return records
-
-    parsed = side_by_side(warehouse.spark, *[partial(read, dataset) for dataset in datasets])
+    readers = [partial(_read, sources, dataset, dates, strict) for dataset in datasets]
+    parsed = side_by_side(warehouse.spark, *readers)
     quarantine(warehouse, *parsed)
-    return {dataset: valid_records(records, dates) for dataset, records in zip(datasets, parsed)}
+    return {dataset: valid_records(records) for dataset, records in zip(datasets, parsed)}
 
 
 def quarantine(warehouse: Warehouse, *records: DataFrame) -> int:
@@ -57,17 +48,18 @@ def quarantine(warehouse: Warehouse, *records: DataFrame) -> int:
     return added
 
 
-def count_extracted(
-    warehouse: Warehouse,
-    sources: Sources,
-    dataset: str,
-    run_date: date | None = None,
-    strict: bool = False,
-) -> int:
-    """Validate one dataset without loading it, and report how many rows it would give."""
-    rows = extract(warehouse, sources, [dataset], run_date and [run_date], strict)[dataset].count()
-    log.info("Extracted %d rows of %s for %s", rows, dataset, run_date or "all dates")
-    return rows
+def _read(sources: Sources, dataset: str, dates: Sequence[date] | None, strict: bool) -> DataFrame:
+    """The valid records of the dates, and the bad ones of all dates."""
+    records = sources.records(dataset)
+    if dates is not None:
+        records = records.where(F.col("shift_date").isin(*dates) | F.isnotnull("bad_column"))
+    tally = Observation()
+    counted = records.observe(tally, F.expr("count_if(bad_column IS NULL) AS valid"))
+    records = materialize(counted.withColumn("record_id", F.expr("uuid()")), dataset)
+    if strict:
+        _refuse_if_any(rejected_records(records.where(blocks_strict_read(dates))))
+    log.info("Extracted %d rows of %s", tally.get["valid"], dataset)
+    return records
 
 
 def _refuse_if_any(blocking: DataFrame) -> None:

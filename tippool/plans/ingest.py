@@ -63,7 +63,7 @@ class Ingest:
         return self.written
 
     def backfill(self) -> dict[date, dict[str, int]]:
-        """A full run that reports per date. The source is read once however many dates there are."""
+        """A full run that reports per date. The source is read once for all dates."""
         self.run()
         labelled = [
             rows.select("shift_date", F.lit(name).alias("table_name"))

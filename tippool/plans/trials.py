@@ -19,7 +19,7 @@ from tippool.plans.bootstrap import bootstrap
 from tippool.plans.build import build_payouts, build_summary, refresh_payouts
 from tippool.plans.close import DailyClose
 from tippool.plans.corrections import Corrections
-from tippool.plans.extraction import quarantine
+from tippool.plans.extraction import extract, quarantine
 from tippool.plans.ingest import Ingest
 from tippool.plans.payroll import export_payroll
 from tippool.schemas import DAY, RAW_TABLES
@@ -43,7 +43,7 @@ def working_copy(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> W
 
 
 def bootstrap_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the history into a new warehouse, twice over, and list what each table holds per date."""
+    """Bring the history into a new warehouse, twice over, and list what it holds per date."""
     warehouse = working_copy(spark, data_dir, RAW_TABLES)
     bootstrap(warehouse, _history(spark, data_dir, RAW_TABLES))
     return (
@@ -57,6 +57,20 @@ def bootstrap_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_shifts(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, strict: bool = False
+) -> DataFrame:
+    """The valid shifts in every venue's current exports, of one date or of all."""
+    return _extracted(spark, data_dir, "shifts", run_date, strict)
+
+
+def extract_daily_tips(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, strict: bool = False
+) -> DataFrame:
+    """The valid daily takings in every venue's current exports, of one date or of all."""
+    return _extracted(spark, data_dir, "daily_tips", run_date, strict)
+
+
 def strict_read_gate(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each venue's strict load of the run date would go ahead or stop on bad records."""
     return gate_strict_read(Sources.from_tables(spark, data_dir), run_date)
@@ -201,6 +215,15 @@ def _history(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[
     return {name: read_table(spark, data_dir, name) for name in tables}
 
 
+def _extracted(
+    spark: SparkSession, data_dir: str, dataset: str, run_date: date | None, strict: bool
+) -> DataFrame:
+    sources = Sources.from_tables(spark, data_dir)
+    dates = None if run_date is None else [run_date]
+    extracts = extract(Warehouse.in_scratch(spark), sources, [dataset], dates, strict)
+    return extracts[dataset].drop("record_id")
+
+
 def _ingest(
     spark: SparkSession, data_dir: str, tables: Sequence[str], dates: Sequence[date]
 ) -> Ingest:

@@ -69,6 +69,10 @@ class Sources:
         from_files = label_records(read_files(files), dataset)
         return from_files.unionByName(label_records(read_tabs(tabs, tab_name), dataset))
 
+    def rows(self, dataset: str, dates: Sequence[date] | None = None) -> DataFrame:
+        """The valid records of a dataset's current exports, of the given dates or of all."""
+        return valid_records(self.records(dataset), dates)
+
     def _current_files(self, file_name: str, venues: DataFrame | None) -> DataFrame:
         versions = self.csv_files.where(F.col("file_name") == file_name)
         return _latest(versions, ["venue_id", "folder"], "received_at", "file_id", venues)
@@ -92,7 +96,8 @@ def _latest(
 
 def label_records(records: DataFrame, dataset: str) -> DataFrame:
     """Identify a reader's records by ``source``, ``export_id`` and ``row_no``."""
-    source, export_id = ("csv", "file_id") if "file_id" in records.columns else ("sheets", "fetch_id")
+    is_csv = "file_id" in records.columns
+    source, export_id = ("csv", "file_id") if is_csv else ("sheets", "fetch_id")
     return records.selectExpr(
         f"'{source}' AS source", f"{export_id} AS export_id", "*", f"'{dataset}' AS dataset"
     ).drop(export_id, "folder", "received_at")
@@ -118,7 +123,8 @@ def blocks_strict_read(dates: Sequence[date] | None) -> Column:
     rejected = F.isnotnull("bad_column")
     if dates is None:
         return rejected
-    return rejected & (F.expr("source = 'sheets' OR garbled_time") | F.col("shift_date").isin(*dates))
+    on_any_date = F.expr("source = 'sheets' OR garbled_time")
+    return rejected & (on_any_date | F.col("shift_date").isin(*dates))
 
 
 def gate_strict_read(sources: Sources, run_date: date) -> DataFrame:
@@ -144,17 +150,3 @@ def gate_strict_read(sources: Sources, run_date: date) -> DataFrame:
             "may_load",
         )
     )
-
-
-def extract_shifts(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
-    """The valid shifts in every venue's current exports, of one date or of all."""
-    records = Sources.from_tables(spark, data_dir).records("shifts")
-    return valid_records(records, run_date and [run_date])
-
-
-def extract_daily_tips(
-    spark: SparkSession, data_dir: str, run_date: date | None = None
-) -> DataFrame:
-    """The valid daily takings in every venue's current exports, of one date or of all."""
-    records = Sources.from_tables(spark, data_dir).records("daily_tips")
-    return valid_records(records, run_date and [run_date])

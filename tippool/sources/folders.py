@@ -34,11 +34,11 @@ def read_sheet_folder(spark: SparkSession, root: str, venue_id: int | None = Non
 
 def _read_files(spark: SparkSession, root: str, pattern: str, venue_id: int | None) -> DataFrame:
     """A file's id comes from its path and time, so each version of it has one of its own."""
-    depth = Location(spark, root).depth()
+    root = Location(spark, root).full_address()
     folders_from = 2 if venue_id is None else 1
     venue = F.expr("try_cast(steps[0] AS bigint)") if venue_id is None else F.lit(venue_id)
     folder = f"array_join(slice(steps, {folders_from}, size(steps) - {folders_from}), '/')"
-    below_root = F.regexp_replace("path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    below_root = F.substr("path", F.lit(len(f"{root}/") + 1))
     return (
         spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
         .withColumn("steps", F.split(below_root, "/"))

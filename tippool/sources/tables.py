@@ -7,7 +7,8 @@ from tippool.schemas import INPUT_TABLES, Schema, ddl
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(ddl(schema)).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -13,9 +13,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def depth(self) -> int:
-        """How many levels below the top of its file system this lies."""
-        return self._system.makeQualified(self._path).depth()
+    def full_address(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
 
     def children(self) -> list[str]:
         """The names in this folder; none if it is absent."""

@@ -67,6 +67,7 @@ class Table:
         """Create the table, filled with ``rows``, unless it exists. Tells whether it did."""
         if self.exists():
             return False
+        self._at(self.path).make_folder()
         if rows is not None:
             self.overwrite(rows)
         self._at(f"{self.path}.created").touch()
@@ -104,7 +105,7 @@ class Table:
         return written
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, dates: Collection[date]) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``groups`` on its columns."""
+        """Put ``rows`` in place of the stored rows whose key is among ``groups``."""
         rows = rows.selectExpr(*self.schema)
         self.rewrite(
             lambda stored: join_groups(stored, groups, groups.columns, "anti").unionByName(rows),

@@ -1,4 +1,7 @@
-"""The warehouse: a folder with a raw, a staging and a mart layer."""
+"""The warehouse: a folder with a raw, a staging and a mart layer.
+
+Tables are named as in a data folder, so ``<root>/raw`` can be given to the queries as one.
+"""
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +12,7 @@ from tippool.storage.table import Table
 
 LAYERS = ("raw", "staging", "mart")
 
+_SUFFIX = ".parquet"
 _AUDIT_REQUIRED = (
     "audit_id",
     *schemas.SHIFT,
@@ -50,7 +54,7 @@ class Warehouse:
 
     def table(self, place: str, schema: schemas.Schema, **options) -> Table:
         """The table at ``<layer>/<name>``."""
-        return Table(self.spark, f"{self.root}/{place}", schema, **options)
+        return Table(self.spark, f"{self.root}/{place}{_SUFFIX}", schema, **options)
 
     def raw_table(self, name: str) -> Table:
         """The raw table called ``shifts``, ``daily_tips``, ``audit_log`` or ``employees``."""
@@ -66,28 +70,28 @@ class Warehouse:
             Location(self.spark, f"{self.root}/{layer}").make_folder()
 
     def register(self, prefix: str = "tippool") -> None:
-        """Expose the layers to SQL as databases ``<prefix>_<layer>`` of external tables.
+        """Expose the tables that have been written to SQL, as ``<prefix>_<layer>.<name>``.
 
         Call it again after a job has run, so that the catalog learns of new dates and tables.
         """
+        catalog = self.spark.catalog
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}_{layer}` {self._place(layer)}")
-        tables = [table for table in vars(self).values() if isinstance(table, Table)]
-        for table in tables:
-            if not (table.exists() or Location(self.spark, table.path).exists()):
-                continue
-            Location(self.spark, table.path).make_folder()
-            layer, short_name = table.path.split("/")[-2:]
-            name = f"`{prefix}_{layer}`.{short_name}"
-            folders = f"PARTITIONED BY ({table.date_column})" if table.date_column else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(table.schema)}) USING parquet"
-                f" {folders} {self._place(f'{layer}/{short_name}')}"
-            )
-            if table.date_column:
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
-
-    def _place(self, folder: str) -> str:
-        quoted = f"{self.root}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{quoted}'"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}_{layer}`")
+        for table in vars(self).values():
+            if isinstance(table, Table) and Location(self.spark, table.path).exists():
+                layer, short_name = table.path.removesuffix(_SUFFIX).split("/")[-2:]
+                name = f"`{prefix}_{layer}`.{short_name}"
+                self.spark.sql(_external_table(name, table))
+                if table.date_column:
+                    catalog.recoverPartitions(name)
+                catalog.refreshTable(name)
+
+
+def _external_table(name: str, table: Table) -> str:
+    folders = f"PARTITIONED BY ({table.date_column})" if table.date_column else ""
+    address = Location(table.spark, table.path).full_address()
+    quoted = address.replace("\\", "\\\\").replace("'", "\\'")
+    return (
+        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(table.schema)})"
+        f" USING parquet {folders} LOCATION '{quoted}'"
+    )

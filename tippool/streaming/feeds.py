@@ -57,7 +57,7 @@ def stream_writer(
 ) -> DataStreamWriter:
     """A writer that records its progress in the warehouse, and so resumes where it stopped.
 
-    With ``every``, such as ``"5 minutes"``, it keeps running; without, it ends once it has caught up.
+    With ``every``, such as ``"5 minutes"``, it keeps running; else it catches up and ends.
     """
     writer = rows.writeStream.option("checkpointLocation", f"{warehouse.root}/progress/{job}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

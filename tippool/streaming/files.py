@@ -45,7 +45,7 @@ def keep_newest_files(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def start_file_ingest(
     warehouse: Warehouse, csv_files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Let each arriving shift file replace the days that it holds, and quarantine its bad records."""
+    """Let each arriving shift file replace the days that it holds; quarantine its bad records."""
     table = delivered_shifts(warehouse)
 
     def apply(records: DataFrame, _batch_id: int) -> None:

@@ -131,8 +131,9 @@ class TimeClock:
         wait = 2 * self.expected_hours
         affected = _widen({*dates, max(stored - dates, default=max(stored))}, -wait)
         punches = self.punches.read(_widen(affected, wait))
-        overdue = find_unanswered_clockins(punches, self.expected_hours).where(F.col("due_at") < now)
-        self.alerts.replace_dates(overdue.where(F.col("punch_date").isin(*affected)), affected)
+        unanswered = find_unanswered_clockins(punches, self.expected_hours)
+        overdue = unanswered.where(F.col("punch_date").isin(*affected) & (F.col("due_at") < now))
+        self.alerts.replace_dates(overdue, affected)
 
 
 def _widen(dates: Collection[date], hours: float) -> set[date]:
@@ -159,7 +160,7 @@ def stream_punch_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_missed_clockouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the webhook deliveries, and return the standing alerts on people who never clocked out."""
+    """Replay the webhook deliveries, and return the alerts on people who never clocked out."""
     return _replayed(spark, data_dir, "alerts").alerts.read().drop("punch_date")
 
 
