@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from math import nan
 from pathlib import Path
 
 import duckdb
@@ -66,7 +67,12 @@ def frame(spark, schema, rows):
 
 def bag(rows, *columns) -> Counter:
     """The rows of a DataFrame, or some of their columns, in no order."""
-    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+    return _counted((rows.select(*columns) if columns else rows).collect())
+
+
+def _counted(rows) -> Counter:
+    """NaN equals only the very same object, so all of them are replaced by one."""
+    return Counter(tuple(value if value == value else nan for value in row) for row in rows)
 
 
 @contextmanager
@@ -118,5 +124,5 @@ class DataFolder:
         expected = self.sql(text)
         types = [(name, _ARROW_TYPES[kind]) for name, kind in rows.dtypes]
         assert types == list(zip(expected.schema.names, expected.schema.types)), expected.schema
-        wanted, found = Counter(zip(*expected.to_pydict().values())), bag(rows)
+        wanted, found = _counted(zip(*expected.to_pydict().values())), bag(rows)
         assert found == wanted, {"extra": [*found - wanted][:3], "lacking": [*wanted - found][:3]}

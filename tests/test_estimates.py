@@ -46,7 +46,8 @@ def test_head_counts_are_within_five_percent(spark, medium_data):
     assert {row.shift_date: row.shift_count for row in estimates} == Counter(staged.shift_date)
     for row in estimates:
         for days in (1, 7, 28):
-            in_span = staged.shift_date.between(row.shift_date - timedelta(days - 1), row.shift_date)
+            first_date = row.shift_date - timedelta(days - 1)
+            in_span = staged.shift_date.between(first_date, row.shift_date)
             people = len(staged[in_span].drop_duplicates(list(PERSON)))
             assert row[f"staff_{days}d"] == pytest.approx(people, rel=0.05, abs=3)
 

@@ -23,7 +23,8 @@ def test_files_in_a_tree_give_the_same_records_as_in_a_table(spark, odd_data, tm
         latest[path] = tuple(file.values())
     put(root / "archive" / "shifts.csv", f"{SHIFTS_HEADER}\nof no venue\n".encode())
 
-    from_tree, from_table = read_csv_folder(spark, str(root)), frame(spark, CSV_FILES, latest.values())
+    from_tree = read_csv_folder(spark, str(root))
+    from_table = frame(spark, CSV_FILES, latest.values())
     assert dict(from_tree.dtypes) == CSV_FILES
     for read in (read_shift_files, read_tips_files, read_roster_files):
         found, expected = (read(f).drop("file_id", "received_at") for f in (from_tree, from_table))

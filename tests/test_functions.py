@@ -69,10 +69,12 @@ def test_fold_composes_lowers_and_joins_spaces(spark):
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
-    start = times.timestamp(datetime(2026, 3, 8, 1))
-    ends = [datetime(2026, 3, 8, 2, 30, 59), datetime(2026, 3, 8, 0, 58, 1)]
-    minutes = applied(spark, lambda end: times.elapsed(start, end, "MINUTE"), "timestamp_ntz", ends)
-    assert minutes == [90, -1]
+    def minutes_since_one(end):
+        start = times.timestamp(datetime(2026, 3, 8, 1))
+        return times.elapsed(start, end.cast("timestamp_ntz"), "MINUTE")
+
+    ends = ["2026-03-08 02:30:59", "2026-03-08 00:58:01"]
+    assert applied(spark, minutes_since_one, "string", ends) == [90, -1]
 
 
 def test_files_allow_more_spellings_than_tabs(spark):

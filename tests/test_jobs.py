@@ -160,7 +160,8 @@ def test_each_check_counts_the_rows_that_it_lists(spark):
     shifts = [shift(None), shift("Ana", start=None, hours=8.0), shift("Ben", hours=1e30)]
     shifts += [(1, None, *shift("Cy")[2:])]
     tips = [takings(100.0), takings(100.0), takings(100.0, day=None), takings(100.0, day=None)]
-    log = [(key, 1, "Ana", MONDAY, None, None, None, 1.0, "", None) for key in ("a", "a", None, None)]
+    ids = ["a", "a", None, None]
+    log = [(audit_id, 1, "Ana", MONDAY, None, None, None, 1.0, "", None) for audit_id in ids]
     models = derive_models(
         frame(spark, SHIFTS, shifts), frame(spark, DAILY_TIPS, tips), frame(spark, AUDIT_LOG, log)
     )

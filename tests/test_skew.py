@@ -124,8 +124,9 @@ def test_a_crowded_day_is_split_over_several_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(spark, as_on_a_cluster):
-        per_day = split_pools(shifts, tips).groupBy("venue_id", "shift_date").count()
-        assert sum(row["count"] for row in per_day.collect()) == 60_000
+        payouts = split_pools(shifts, tips).groupBy("venue_id", "shift_date")
+        per_day = payouts.agg(F.count("*").alias("people"), F.max("employee_name"))
+        assert sum(row.people for row in per_day.collect()) == 60_000
     assert "skew=true" in plan_of(per_day)
 
 

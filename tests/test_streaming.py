@@ -78,7 +78,8 @@ def test_newer_files_replace_only_their_own_days(spark, warehouse, tmp_path, sto
     inbox, table = Inbox(spark, tmp_path, "csv_files"), delivered_shifts(warehouse)
     inbox.deliver(file(1, "8", "First", 1, 2))
     start_file_ingest(warehouse, inbox.stream).awaitTermination()
-    inbox.deliver(file(2, "9", "Newer", 2, 2, 99), file(3, "7", "Older", 1, 3), file(4, "10", "None"))
+    inbox.deliver(file(2, "9", "Newer", 2, 2, 99), file(3, "7", "Older", 1, 3))
+    inbox.deliver(file(4, "10", "Empty"))
     stop_and_resume(lambda: start_file_ingest(warehouse, inbox.stream), table)
     days = [(day.day, name) for day, name in listed(table, "shift_date", "employee_name")]
     assert days == [(1, "First"), (2, "Newer"), (2, "Newer"), (3, "Older")]

@@ -57,7 +57,8 @@ def closed(spark, exports, tmp_path_factory):
     """A warehouse with four days backfilled and the fifth closed, with all checks passing."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     assert run(warehouse, "backfill", "2025-06-01", "2025-06-02..2025-06-04", *exports) == 0
-    assert run(warehouse, "close", "--date=2025-06-05", "--strict", "--retry-after=0", *exports) == 0
+    options = ["--date=2025-06-05", "--strict", "--retry-after=0"]
+    assert run(warehouse, "close", *options, *exports) == 0
     return warehouse
 
 
@@ -72,8 +73,8 @@ def test_payouts(closed):
 
 
 def test_audit_log(closed):
-    log = closed.audit_log.read().selectExpr("day(shift_date)", "employee_name", "hours_at_snapshot")
-    assert sorted(bag(log).elements()) == [
+    columns = ["day(shift_date)", "employee_name", "hours_at_snapshot"]
+    assert sorted(bag(closed.audit_log.read().selectExpr(*columns)).elements()) == [
         (1, "Jordan", 6.0),
         (1, "Sam", 6.0),
         (2, "Alex", 4.0),
@@ -108,8 +109,9 @@ def test_exporting_a_week_again_replaces_only_its_folder(closed, tmp_path):
     assert run(closed, "payroll", tmp_path, "--week=2025-06-02") == 0
     assert [*tmp_path.glob("week_start=2025-05-26/*.csv")] == first_week != []
     (second_week,) = tmp_path.glob("week_start=2025-06-02/*.csv")
-    lines = {row["employee_name"]: row for row in csv.DictReader(second_week.read_text().splitlines())}
-    assert (lines["Alex"]["total_payout"], lines["Alex"]["payout_to_date"]) == ("1259.48", "1569.48")
+    lines = csv.DictReader(second_week.read_text().splitlines())
+    (alex,) = (line for line in lines if line["employee_name"] == "Alex")
+    assert (alex["total_payout"], alex["payout_to_date"]) == ("1259.48", "1569.48")
 
 
 def test_a_strict_load_of_a_bad_day_writes_nothing(spark, exports, warehouse, tmp_path):

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tippool.functions.numbers import from_millionths, millionths
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.skew.medians import exact_median
 from tippool.schemas import PERSON
@@ -41,29 +42,34 @@ def cluster_workers(workers: DataFrame, patterns: int = 4, seed: int = 7) -> Dat
     """
     workers = materialize(workers, "workers")
     point = _standardised(workers)
-    cell = F.transform(point, _snap_to_grid)
-    cells = workers.groupBy(cell.alias("cell")).count().repartition(1).sortWithinPartitions("cell")
+    centre = F.array(*[from_millionths(F.sum(millionths(x))) / F.count("*") for x in point])
+    cells = workers.groupBy(*map(_grid_line, point)).agg(
+        centre.alias("centre"), F.count("*").alias("people")
+    )
+    cells = cells.select("centre", "people").repartition(1).sortWithinPartitions("centre")
     cells = materialize(cells, "cells")
-    if cells.isEmpty():
+    patterns = min(patterns, cells.count())
+    if patterns < 2:
         return workers.withColumn("pattern", F.lit(0))
-    learner = KMeans(k=patterns, seed=seed, weightCol="count", predictionCol="pattern", tol=0.01)
-    model = learner.fit(cells.withColumn("features", array_to_vector("cell")))
-    return model.transform(workers.withColumn("features", array_to_vector(point))).drop("features")
+    learner = KMeans(k=patterns, seed=seed, weightCol="people", predictionCol="pattern", tol=0.01)
+    model = learner.fit(cells.withColumn("features", array_to_vector("centre")))
+    located = workers.withColumn("features", array_to_vector(F.array(*point)))
+    return model.transform(located).drop("features")
 
 
-def _standardised(workers: DataFrame) -> Column:
+def _standardised(workers: DataFrame) -> list[Column]:
     """The traits at mean 0 and variance 1, with moments cut short of what row order can change."""
     moments = workers.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
     scaled = []
     for name, pair in zip(TRAITS, moments):
         mean, deviation = (round(moment or 0.0, 7) for moment in pair)
-        scaled.append((F.col(name) - mean) / deviation if deviation else F.lit(0.0))
-    return F.array(*scaled)
+        scaled.append((F.col(name) - mean) * (1 / deviation if deviation else 0.0))
+    return scaled
 
 
-def _snap_to_grid(value: Column) -> Column:
+def _grid_line(value: Column) -> Column:
     within = F.least(F.greatest(value, F.lit(-_GRID_RADIUS)), F.lit(_GRID_RADIUS))
-    return F.rint(within * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION
+    return F.floor(within * _CELLS_PER_DEVIATION)
 
 
 def work_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,14 +28,18 @@ def split_pools(shifts: DataFrame, daily_tips: DataFrame, rate: float = GRATUITY
     and takings entered twice are paid twice; the data checks report such days.
     """
     staged = stage_shifts(shifts)
-    day_hours = hours_by_day(staged).withColumn(
-        "total_hours_all_staff", from_millionths(F.col("day_micro_hours"))
+    day_hours = hours_by_day(staged).select(
+        *DAY,
+        from_millionths(F.col("day_micro_hours")).alias("total_hours_all_staff"),
+        F.col("shift_date").alias("date_worked"),
     )
     days = join_groups(form_pools(daily_tips, rate), day_hours, DAY)
     fraction = F.col("hours_share_pct")
     shares = {share: round_money(fraction * F.col(amount)) for share, amount in SHARES.items()}
     return (
         join_groups(hours_by_employee(staged), days, DAY)
+        # Already implied, but only this carries a caller's filter on the date to the day totals.
+        .where("shift_date = date_worked")
         .withColumn("hours_share_pct", F.try_divide("hours_worked", "total_hours_all_staff"))
         .withColumns(shares)
         .select(*PAYOUTS)
