@@ -9,16 +9,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.odd_rows import DINER
 from tests.support import DataFolder, bag, configured, frame, shift
 from tippool import queries
 from tippool.operators.pay.carry_forward import carry_leftovers
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.pay.payouts import read_payouts, split_pools
 from tippool.operators.pay.pools import read_pools
+from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.components import connected_components
 from tippool.operators.skew.medians import exact_median
 from tippool.operators.skew.numbering import number_rows
 from tippool.operators.skew.scans import SlicedWindow
+from tippool.schemas import PERSON_DAY
 from tippool.statements import statement
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -40,8 +43,9 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_sliced_window_equals_a_plain_window(skewed):
-    sliced = SlicedWindow(["group"], ["n"], F.floor(F.col("n") / 100))
+@pytest.mark.parametrize("slice_width", [100, None])
+def test_sliced_window_equals_a_plain_window(skewed, slice_width):
+    sliced = SlicedWindow(["group"], ["n"], slice_width and F.floor(F.col("n") / slice_width))
     found = sliced.with_next(skewed, "next", F.col("n"))
     found = sliced.with_preceding(found, "least", F.min, F.expr("value * n"))
     found = sliced.with_preceding(found, "most", F.max, F.expr("value + n"))
@@ -56,6 +60,25 @@ def test_sliced_window_equals_a_plain_window(skewed):
     assert bag(found) == bag(expected)
 
 
+@pytest.fixture(scope="module")
+def hot_data(odd_data, tmp_path_factory):
+    """The awkward data, of which one repeated shift makes up more than a third."""
+    copies = [shift("Busy", "9", "13", venue=DINER)] * 3000
+    return DataFolder.write(tmp_path_factory.mktemp("hot"), base=odd_data, shifts=copies)
+
+
+def test_a_hot_group_is_noticed(spark, odd_data, hot_data):
+    assert spreads_evenly(read_staged_shifts(spark, odd_data.path), PERSON_DAY)
+    assert not spreads_evenly(read_staged_shifts(spark, hot_data.path), PERSON_DAY)
+
+
+@pytest.mark.parametrize(
+    "name", ["clockout_returns", "double_counted_time", "hourly_staffing", "overlapping_shifts"]
+)
+def test_the_plans_for_hot_groups_give_the_same_results(spark, hot_data, name):
+    hot_data.assert_gives(statement(name), getattr(queries, name)(spark, hot_data.path))
+
+
 def test_numbers_run_on_across_partitions_and_copies(spark, skewed):
     with configured(spark, MANY_PARTITIONS):
         numbered = number_rows(skewed.select("group"), [F.desc("group")], "line")

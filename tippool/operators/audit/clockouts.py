@@ -61,15 +61,14 @@ def find_returns(shifts: DataFrame, expected_hours: float = EXPECTED_HOURS) -> D
     arrivals = stage_shifts(shifts).selectExpr(
         *PERSON_DAY, "clock_in AS moment", "clock_in AS arrival"
     )
-    timeline = departures.unionByName(arrivals, allowMissingColumns=True).distinct()
-    backwards = SlicedWindow(
+    backwards, events = SlicedWindow(
         group=PERSON_DAY,
         order=[F.desc("moment"), F.desc_nulls_last("arrival")],
         slice_by=-ticks(F.col("moment"), "MINUTE"),
-    )
+    ).adapt_to(departures.unionByName(arrivals, allowMissingColumns=True))
     away = elapsed(F.col("clock_out"), F.col("returned_at"), "MINUTE")
     return (
-        backwards.with_preceding(timeline, "returned_at", F.min, F.col("arrival"))
+        backwards.with_preceding(events.distinct(), "returned_at", F.min, F.col("arrival"))
         .where("arrival IS NULL")
         .select(*SHIFT, "clock_out", "returned_at", away.alias("break_minutes"))
     )
@@ -77,16 +76,20 @@ def find_returns(shifts: DataFrame, expected_hours: float = EXPECTED_HOURS) -> D
 
 def rate_early_clockouts(shifts: DataFrame, expected_hours: float = EXPECTED_HOURS) -> DataFrame:
     """The part of each person's stored shifts that ended early, beside that of the whole venue."""
-    classified = strip_names(classify_shifts(shifts, expected_hours))
-    early_rate = F.expr("count(reason) / count(*)")
-    people = classified.groupBy(*PERSON).agg(
-        F.expr("count(*) AS shift_rows"),
-        F.expr("count_if(reason = 'flagged') AS flagged_rows"),
-        F.expr("count_if(reason = 'short') AS short_rows"),
-        early_rate.alias("early_rate"),
+    people = (
+        strip_names(classify_shifts(shifts, expected_hours))
+        .groupBy(*PERSON)
+        .agg(
+            F.expr("count(*) AS shift_rows"),
+            F.expr("count_if(reason = 'flagged') AS flagged_rows"),
+            F.expr("count_if(reason = 'short') AS short_rows"),
+        )
+    )
+    venues = people.groupBy("venue_id").agg(
+        F.expr("sum(flagged_rows + short_rows) / sum(shift_rows) AS venue_early_rate")
     )
-    venues = classified.groupBy("venue_id").agg(early_rate.alias("venue_early_rate"))
-    return join_groups(people, venues, ["venue_id"])
+    rated = people.withColumn("early_rate", F.expr("(flagged_rows + short_rows) / shift_rows"))
+    return join_groups(rated, venues, ["venue_id"])
 
 
 def early_clockouts(

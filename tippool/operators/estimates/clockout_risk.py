@@ -18,44 +18,41 @@ log = logging.getLogger(__name__)
 # A rate is pulled toward the overall one as if by this many more shifts.
 _PERSON_PRIOR = 10
 _SLOT_PRIOR = 100
+_RATE_WITHOUT_HISTORY = 0.1
 
 
 def predict_risk(shifts: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of each distinct shift from ``cutoff`` on, learned from the shifts before it.
 
     Two smoothed rates of flagged shifts are combined as in naive Bayes: the person's own, and that
-    of the slot, which is the weekday and starting hour. Newcomers get the rate of their slot.
+    of the slot, which is the hour of the week. Newcomers get the rate of their slot.
     """
-    slot = ["weekday", "hour"]
     examples = (
         strip_names(shifts)
         .groupBy(*SHIFT)
         .agg(F.expr("bool_or(is_mid_shift_clockout IS TRUE) AS flagged"))
-        .withColumns({"weekday": F.weekday("shift_date"), "hour": F.hour("clock_in")})
+        .withColumn("slot", F.expr("weekday(shift_date) * 24 + hour(clock_in)"))
     )
-    history = examples.where(F.col("shift_date") < cutoff)
-    people = history.groupBy(*PERSON).agg(
-        F.count_if("flagged").alias("own_flags"), F.count("*").alias("own_shifts")
+    tallies = materialize(
+        examples.where(F.col("shift_date") < cutoff)
+        .groupingSets([list(PERSON), ["slot"]], *PERSON, "slot")
+        .agg(F.expr("(count_if(flagged) AS flags, count(*) AS shifts) AS tally")),
+        "tallies",
     )
-    slots = history.groupBy(*slot).agg(
-        F.count_if("flagged").alias("slot_flags"), F.count("*").alias("slot_shifts")
-    )
-    overall = slots.selectExpr("(nvl(sum(slot_flags), 0) + 0.1D) / (nvl(sum(slot_shifts), 0) + 1)")
+    people = tallies.where("slot IS NULL").selectExpr(*PERSON, "tally AS own")
+    slots = tallies.where("slot IS NOT NULL").selectExpr("slot", "tally AS of_slot")
+    flags, total = slots.agg(F.sum("of_slot.flags"), F.sum("of_slot.shifts")).first()
+    overall = ((flags or 0) + _RATE_WITHOUT_HISTORY) / ((total or 0) + 1)
 
-    def odds(flags: str, count: str, prior: int) -> Column:
-        expected = F.expr(f"nvl({flags}, 0) + {prior} * overall")
-        return expected / (F.expr(f"nvl({count}, 0) + {prior}") - expected)
+    def odds(tally: str, prior: int) -> Column:
+        flagged = F.expr(f"coalesce({tally}.flags, 0)") + prior * overall
+        return flagged / (F.expr(f"coalesce({tally}.shifts, 0)") + prior - flagged)
 
-    combined = (
-        odds("own_flags", "own_shifts", _PERSON_PRIOR)
-        * odds("slot_flags", "slot_shifts", _SLOT_PRIOR)
-        / F.expr("overall / (1 - overall)")
-    )
+    combined = odds("own", _PERSON_PRIOR) * odds("of_slot", _SLOT_PRIOR) * (1 / overall - 1)
     return (
         join_groups(examples.where(F.col("shift_date") >= cutoff), people, PERSON, "left")
-        # There are at most 7 * 24 slots.
-        .join(F.broadcast(slots), slot, "left")
-        .withColumn("overall", overall.scalar())
+        # A week has 168 slots.
+        .join(F.broadcast(slots), "slot", "left")
         .select(*SHIFT, "flagged", F.round(combined / (combined + 1), 4).alias("risk"))
     )
 

@@ -10,6 +10,7 @@ from tippool.functions.numbers import finite
 from tippool.functions.times import elapsed
 from tippool.operators.estimates.holdout import CUTOFF, measure_errors
 from tippool.operators.pay.hours import settle_hours
+from tippool.operators.skew.balance import gather_if_even
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import PERSON, PERSON_DAY, SHIFT
 from tippool.settings import EXPECTED_HOURS, LONGEST_SHIFT_HOURS
@@ -29,17 +30,29 @@ def suggest_hours(shifts: DataFrame, cutoff: date) -> DataFrame:
     if it starts unusually late, that of the later ones. Without such a history it gets
     ``baseline_hours``, the median of everybody's.
     """
-    examples = _examples(shifts)
+    is_open = F.isnull("clock_out") & finite(F.col("hours_worked")).isNull()
+    midnight = F.col("shift_date").cast("timestamp_ntz")
+    settled = settle_hours(shifts.withColumn("is_open", is_open)).withColumn(
+        "start_minute", elapsed(midnight, F.col("clock_in"), "MINUTE")
+    )
     is_earlier = F.col("shift_date") < cutoff
-    hours = F.expr(f"least(greatest(rint(actual_hours * 100), 1) / 100, {LONGEST_SHIFT_HOURS})")
-    history = examples.where(is_earlier).where("actual_hours > 0").withColumn("hours", hours)
-    # Hours are now hundredths of a day's at most, which bounds the histogram behind this median.
-    baseline = history.agg(F.coalesce(F.median("hours"), F.lit(EXPECTED_HOURS)))
+    hours = F.expr(f"least(greatest(rint(hours_worked * 100), 1) / 100, {LONGEST_SHIFT_HOURS})")
+    history = settled.where(is_earlier).where("hours_worked > 0").withColumn("hours", hours)
+    # These hours take at most 2,400 different values, which bounds the histogram.
+    median = F.coalesce(F.percentile("hours", 0.5, F.col("count")), F.lit(EXPECTED_HOURS))
+    baseline = history.groupBy("hours").count().agg(median)
 
-    wanted = F.when(F.isnull("actual_hours"), F.col("is_open")).otherwise(~is_earlier)
+    examples = (
+        settled.groupBy(*SHIFT, "start_minute")
+        .agg(
+            F.expr("max(if(hours_worked > 0, hours_worked, NULL)) AS actual_hours"),
+            F.bool_or("is_open").alias("is_open"),
+        )
+        .where(F.when(F.isnull("actual_hours"), F.col("is_open")).otherwise(~is_earlier))
+    )
     is_return = f"start_minute > usual_start + {_RETURN_AFTER_MINUTES}"
     return (
-        join_groups(examples.where(wanted), _habits(history), PERSON, "left")
+        join_groups(examples, _habits(history), PERSON, "left")
         .withColumn("baseline_hours", baseline.scalar())
         .selectExpr(
             *SHIFT,
@@ -51,32 +64,21 @@ def suggest_hours(shifts: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _examples(shifts: DataFrame) -> DataFrame:
-    is_open = F.isnull("clock_out") & finite(F.col("hours_worked")).isNull()
-    midnight = F.col("shift_date").cast("timestamp_ntz")
-    return (
-        settle_hours(shifts.withColumn("is_open", is_open))
-        .groupBy(*SHIFT)
-        .agg(
-            F.expr("max(if(hours_worked > 0, hours_worked, NULL)) AS actual_hours"),
-            F.bool_or("is_open").alias("is_open"),
-        )
-        .withColumn("start_minute", elapsed(midnight, F.col("clock_in"), "MINUTE"))
-    )
-
-
 def _habits(history: DataFrame) -> DataFrame:
     """Each person's medians, over one row per date so that the calendar bounds the group."""
     return (
-        history.groupBy(*PERSON_DAY)
+        gather_if_even(history, PERSON)
+        .groupBy(*PERSON_DAY, "start_minute")
+        .agg(F.max("hours").alias("hours"))
+        .groupBy(*PERSON_DAY)
         .agg(
-            F.expr("min(start_minute) AS start_minute"),
-            F.expr("min_by(hours, clock_in) AS first_hours"),
-            F.expr("if(count(*) > 1, max_by(hours, clock_in), NULL) AS later_hours"),
+            F.expr("min(start_minute) AS first_start"),
+            F.expr("min_by(hours, start_minute) AS first_hours"),
+            F.expr("if(count(*) > 1, max_by(hours, start_minute), NULL) AS later_hours"),
         )
         .groupBy(*PERSON)
         .agg(
-            F.median("start_minute").alias("usual_start"),
+            F.median("first_start").alias("usual_start"),
             F.median("first_hours").alias("usual_hours"),
             F.median("later_hours").alias("return_hours"),
         )

@@ -69,7 +69,8 @@ def list_templates(spellings: DataFrame) -> DataFrame:
 
 def pair_spellings(spellings: DataFrame) -> DataFrame:
     """The pairs of a venue's names whose folded forms are equal (distance 0) or one edit apart."""
-    templates = list_templates(spellings)
+    # Spark takes the templates for as small as the names, and would broadcast them.
+    templates = list_templates(spellings).hint("merge")
     near = (
         templates.withColumnRenamed("form", "form_a")
         .join(templates.withColumnRenamed("form", "form_b"), ["venue_id", "wildcard", "template"])

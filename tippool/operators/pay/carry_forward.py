@@ -1,16 +1,16 @@
 """Rolling unpaid pools and rounding leftovers into a venue's next pool.
 
 What a day leaves over depends on what it took in, so a venue's days are settled in order. People
-with equal hours are paid alike, which reduces a day to its distinct shares with a head count each.
-A venue with few enough of these is folded in one expression. Larger ones are settled a day at a
-time, each day spread over the cluster.
+with equal hours are paid alike, which reduces a day to a few entries: its pool, and its distinct
+hours with a head count each. A venue with few enough entries is folded in one expression. Larger
+ones are settled a day at a time, each day spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_millionths, round_half_away
-from tippool.operators.pay.hours import hours_by_day, hours_by_employee, read_staged_shifts
+from tippool.functions.numbers import from_millionths, millionths, round_half_away
+from tippool.operators.pay.hours import hours_by_employee, read_staged_shifts
 from tippool.operators.pay.pools import pool_cents_by_day, read_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, ddl
@@ -18,7 +18,7 @@ from tippool.sources.tables import no_rows
 from tippool.storage.scratch import materialize, scratch_folder
 from tippool.storage.table import Table
 
-# The most shares of one venue that a task folds in memory: some 30 MB.
+# The most entries of one venue that a task folds in memory: some 30 MB.
 FOLD_LIMIT = 1_000_000
 
 _LEDGER = {
@@ -31,13 +31,15 @@ _LEDGER = {
 
 def carry_leftovers(staged: DataFrame, pools: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """One row per venue-day with a pool: the cents carried in, paid out and carried on."""
-    shares = materialize(_distinct_shares(staged, pools), "shares")
-    large = shares.groupBy("venue_id").count().where(F.col("count") > fold_limit)
+    alike = hours_by_employee(staged).groupBy(*DAY, "hours_worked").agg(F.count("*").alias("heads"))
+    entries = alike.unionByName(pool_cents_by_day(pools), allowMissingColumns=True)
+    entries = materialize(entries, "entries")
+    large = entries.groupBy("venue_id").count().where(F.col("count") > fold_limit)
     if large.isEmpty():
-        ledger = _fold_venues(shares)
+        ledger = _fold_venues(entries)
     else:
-        ledger = _fold_venues(join_groups(shares, large, ["venue_id"], "anti")).unionByName(
-            _settle_day_by_day(join_groups(shares, large, ["venue_id"], "semi"))
+        ledger = _fold_venues(join_groups(entries, large, ["venue_id"], "anti")).unionByName(
+            _settle_day_by_day(join_groups(entries, large, ["venue_id"], "semi"))
         )
     calendar = Window.partitionBy("venue_id").orderBy("shift_date")
     return ledger.withColumn(
@@ -51,36 +53,32 @@ def carry_leftovers(staged: DataFrame, pools: DataFrame, fold_limit: int = FOLD_
     )
 
 
-def _distinct_shares(staged: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each pool day's shares with their ``heads``; a day without staff has one empty share."""
-    alike = hours_by_employee(staged).groupBy(*DAY, "hours_worked").agg(F.count("*").alias("heads"))
-    share = F.try_divide("hours_worked", from_millionths(F.col("day_micro_hours")))
-    days = pool_cents_by_day(pools).join(hours_by_day(staged), list(DAY), "left")
-    staffed = join_groups(alike, days, DAY).select(
-        *DAY, "pool_cents", F.coalesce(share, F.lit(0.0)).alias("share"), "heads"
-    )
-    unstaffed = days.where("day_micro_hours IS NULL")
-    return staffed.union(unstaffed.selectExpr(*DAY, "pool_cents", "0D", "0L"))
+def _day_totals() -> list[Column]:
+    micro_hours = F.sum(millionths(F.col("hours_worked")) * F.col("heads"))
+    return [F.sum("pool_cents").alias("pool_cents"), from_millionths(micro_hours).alias("hours")]
 
 
-def _payment(share: Column, heads: Column, available: Column) -> Column:
-    return heads * round_half_away(share * available).cast("bigint")
+def _payment(staff: Column, day_hours: Column, available: Column) -> Column:
+    """The cents that go to ``staff``, a struct of their ``hours_worked`` and ``heads``."""
+    each = round_half_away(F.try_divide(staff.hours_worked, day_hours) * available)
+    return F.coalesce(staff.heads * each.cast("bigint"), F.lit(0))
 
 
-def _fold_venues(shares: DataFrame) -> DataFrame:
+def _fold_venues(entries: DataFrame) -> DataFrame:
     def settle(carried: Column, day: Column) -> Column:
         available = day.pool_cents + F.element_at(carried, -1)
         left = F.aggregate(
-            day.shares, available, lambda rest, s: rest - _payment(s.share, s.heads, available)
+            day.staff, available, lambda rest, staff: rest - _payment(staff, day.hours, available)
         )
         return F.concat(carried, F.array(left))
 
     nothing_carried = F.expr("CAST(array(0) AS array<bigint>)")
-    day = F.struct("shift_date", "pool_cents", "shares")
+    day = F.struct("shift_date", "pool_cents", "hours", "staff")
     return (
-        shares.repartition("venue_id")
-        .groupBy(*DAY, "pool_cents")
-        .agg(F.collect_list(F.struct("share", "heads")).alias("shares"))
+        entries.repartition("venue_id")
+        .groupBy(*DAY)
+        .agg(*_day_totals(), F.collect_list(F.struct("hours_worked", "heads")).alias("staff"))
+        .where("pool_cents IS NOT NULL")
         .groupBy("venue_id")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("carried", F.aggregate("days", nothing_carried, settle))
@@ -92,25 +90,30 @@ def _fold_venues(shares: DataFrame) -> DataFrame:
     )
 
 
-def _settle_day_by_day(shares: DataFrame) -> DataFrame:
-    spark = shares.sparkSession
+def _settle_day_by_day(entries: DataFrame) -> DataFrame:
+    spark = entries.sparkSession
     folder = scratch_folder(spark, "ledger")
-    by_date = Table(spark, f"{folder}/shares", dict(shares.dtypes))
-    dates = sorted(by_date.append(shares).dates)
+    by_date = Table(spark, f"{folder}/entries", dict(entries.dtypes))
+    paid = F.sum(_payment(F.struct("hours_worked", "heads"), F.col("hours"), F.col("available")))
 
     # Each step holds the latest settled day of every venue seen so far.
     latest = no_rows(spark, _LEDGER)
-    paid = F.sum(_payment(F.col("share"), F.col("heads"), F.col("available")))
-    for day in dates:
-        settled = (
-            by_date.read([day])
+    for day in sorted(by_date.append(entries).dates):
+        todays = by_date.read([day])
+        pots = (
+            todays.groupBy(*DAY)
+            .agg(*_day_totals())
+            .where("pool_cents IS NOT NULL")
             .join(latest.select("venue_id", "carried_out_cents"), "venue_id", "left")
             .withColumn("available", F.expr("pool_cents + coalesce(carried_out_cents, 0)"))
+        )
+        settled = (
+            join_groups(todays.drop("pool_cents"), pots, DAY)
             .groupBy(*DAY, "pool_cents")
             .agg((F.max("available") - paid).alias("carried_out_cents"))
         )
         step = f"{folder}/steps/step={day}"
-        settled.unionByName(latest.join(settled, "venue_id", "anti")).write.parquet(step)
+        settled.unionByName(latest.join(pots, "venue_id", "anti")).write.parquet(step)
         latest = spark.read.schema(ddl(_LEDGER)).parquet(step)
     steps = spark.read.schema(f"{ddl(_LEDGER)}, step date").parquet(f"{folder}/steps")
     return steps.where("shift_date = step").drop("step")

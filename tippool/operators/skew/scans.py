@@ -1,34 +1,44 @@
 """Ordered scans over groups of any size.
 
 A group is cut into slices, such as clock hours, that are sorted in separate tasks. Only one or two
-rows of each slice meet those of the other slices.
+rows of each slice, its delegates, meet those of the other slices.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tippool.operators.skew.balance import spreads_evenly
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
     """Stands in for ``Window.partitionBy(*group).orderBy(*order)``.
 
-    ``slice_by`` must not be null, and must never fall along ``order``.
+    ``slice_by`` must never be null, nor fall along ``order``. Without it this is the plain window.
     """
 
     group: Sequence[str]
     order: Sequence[Column | str]
-    slice_by: Column
+    slice_by: Column | None
+
+    def adapt_to(self, rows: DataFrame) -> tuple["SlicedWindow", DataFrame]:
+        """Do without slices, and gather each group in one task, if no group of the rows is hot."""
+        if spreads_evenly(rows, self.group):
+            return replace(self, slice_by=None), rows.repartition(*self.group)
+        return self, rows
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the next row's ``value``, which must not be null; the last row gets null."""
-        inside = self._inside()
+        if self.slice_by is None:
+            return rows.withColumn(name, F.lead(value).over(self._ordered()))
+        inside = self._ordered("slice")
         local = rows.withColumn("slice", self.slice_by).withColumns(
             {name: F.lead(value).over(inside), "opens_slice": F.row_number().over(inside) == 1}
         )
-        ends = self._across(F.col("opens_slice") | F.col(name).isNull())
+        ends = self._across(F.col("opens_slice") | F.isnull(name))
         beyond = F.lead(value).over(ends.orderBy("slice", F.desc("opens_slice")))
         return local.withColumn(name, F.coalesce(name, beyond)).drop("slice", "opens_slice")
 
@@ -36,8 +46,10 @@ class SlicedWindow:
         self, rows: DataFrame, name: str, extreme: Callable[[Column | str], Column], value: Column
     ) -> DataFrame:
         """Add the ``F.min`` or ``F.max`` of ``value`` over all earlier rows of the group."""
+        if self.slice_by is None:
+            return rows.withColumn(name, extreme(value).over(_earlier(self._ordered())))
         combine = {F.min: F.least, F.max: F.greatest}[extreme]
-        inside = self._inside()
+        inside = self._ordered("slice")
         whole_slice = Window.partitionBy(*self.group, "slice")
         local = rows.withColumn("slice", self.slice_by).withColumns(
             {
@@ -53,8 +65,8 @@ class SlicedWindow:
             .drop("slice", "ends_slice", "carried")
         )
 
-    def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.group, "slice").orderBy(*self.order)
+    def _ordered(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.group, *within).orderBy(*self.order)
 
     def _across(self, is_delegate: Column) -> WindowSpec:
         """The delegates of all slices share one partition; other rows stay with their slice."""

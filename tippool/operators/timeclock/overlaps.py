@@ -31,9 +31,10 @@ def find_overlaps(staged: DataFrame) -> DataFrame:
     covers, and is met there by those starting in that cell. So work follows the number of overlaps
     and not the square of a person's shifts, whether these last seconds or years.
     """
-    spans = clocked_spans(staged).drop("shift_date").distinct()
+    timeline, spans = _timeline(PERSON, slice_seconds=3600).adapt_to(clocked_spans(staged))
+    spans = spans.drop("shift_date").distinct()
     intruders = (
-        _with_reach(spans, PERSON, slice_seconds=3600)
+        timeline.with_preceding(spans, "reach", F.max, F.col("stop"))
         .where("start < reach")
         .selectExpr(
             *PERSON,
@@ -66,18 +67,18 @@ def find_overlaps(staged: DataFrame) -> DataFrame:
 
 
 def measure_double_counting(staged: DataFrame) -> DataFrame:
-    """The employee-days whose shifts add up to more time than they cover."""
-    by_start = (
-        clocked_spans(staged)
-        .groupBy(*PERSON_DAY, "start")
-        .agg(
-            F.expr("count(*) AS shifts"),
-            F.expr("sum(CAST(stop - start AS decimal(18, 0))) AS clocked"),
-            F.expr("max(stop) AS stop"),
-        )
+    """The employee-days whose shifts add up to more time than they cover.
+
+    In order of their start, each shift covers only what lies beyond the reach of those before it.
+    """
+    timeline, spans = _timeline(PERSON_DAY, slice_seconds=60).adapt_to(clocked_spans(staged))
+    by_start = spans.groupBy(*PERSON_DAY, "start").agg(
+        F.expr("count(*) AS shifts"),
+        F.expr("sum(CAST(stop - start AS decimal(18, 0))) AS clocked"),
+        F.expr("max(stop) AS stop"),
     )
     return (
-        _with_reach(by_start, PERSON_DAY, slice_seconds=60)
+        timeline.with_preceding(by_start, "reach", F.max, F.col("stop"))
         .groupBy(*PERSON_DAY)
         .agg(
             F.expr("sum(shifts) AS shift_count"),
@@ -95,11 +96,9 @@ def measure_double_counting(staged: DataFrame) -> DataFrame:
     )
 
 
-def _with_reach(spans: DataFrame, group: Sequence[str], slice_seconds: int) -> DataFrame:
-    """Add ``reach``: the latest stop among the group's earlier spans."""
+def _timeline(group: Sequence[str], slice_seconds: int) -> SlicedWindow:
     slice_by = F.expr(f"start div {slice_seconds * MICROS_PER_SECOND}")
-    timeline = SlicedWindow(group, order=["start", "stop"], slice_by=slice_by)
-    return timeline.with_preceding(spans, "reach", F.max, F.col("stop"))
+    return SlicedWindow(group, order=["start", "stop"], slice_by=slice_by)
 
 
 def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,34 +5,46 @@ from pyspark.sql import functions as F
 
 from tippool.functions.times import MICROS_PER_HOUR, from_ticks, seconds
 from tippool.operators.pay.hours import read_staged_shifts
+from tippool.operators.skew.balance import gather_if_even
 from tippool.operators.timeclock.overlaps import clocked_spans
 from tippool.schemas import PERSON
 from tippool.settings import LONGEST_SHIFT_HOURS
 
 
 def staffing_by_hour(staged: DataFrame) -> DataFrame:
-    """The distinct people and the clocked time in each clock hour of each venue."""
-    hour = MICROS_PER_HOUR
-    return (
+    """The distinct people and the clocked time in each clock hour of each venue.
+
+    A row per shift and hour would multiply the table by eight before the shuffle. The hours of a
+    calendar day are 24 columns instead, summed per person and then per venue, and become rows last.
+    """
+    hour, day = MICROS_PER_HOUR, 24 * MICROS_PER_HOUR
+    pieces = (
         clocked_spans(staged)
         .where(f"stop - start <= {LONGEST_SHIFT_HOURS * hour}")
-        .groupBy(*PERSON, "start", "stop")
-        .count()
-        .selectExpr("*", f"explode(sequence(start div {hour}, (stop - 1) div {hour})) AS hour")
-        .withColumn(
-            "micros",
-            F.expr(f"count * (least(stop, (hour + 1) * {hour}) - greatest(start, hour * {hour}))"),
-        )
-        .groupBy("venue_id", "hour")
-        .agg(
-            F.count_distinct("employee_name").alias("staff_count"),
-            seconds(F.sum("micros")).alias("clocked_seconds"),
-        )
+        .selectExpr("*", f"explode(sequence(start div {day}, (stop - 1) div {day})) AS day")
+        .selectExpr(*PERSON, "day", f"start - day * {day} AS start", f"stop - day * {day} AS stop")
+    )
+    per_person = [
+        f"sum(greatest(least(stop, {(h + 1) * hour}) - greatest(start, {h * hour}), 0)) AS in_{h}"
+        for h in range(24)
+    ]
+    per_venue = ", ".join(
+        f"(day * 24 + {h} AS hour, count_if(in_{h} > 0) AS staff_count, sum(in_{h}) AS micros)"
+        for h in range(24)
+    )
+    return (
+        gather_if_even(pieces, ["venue_id", "day"])
+        .groupBy(*PERSON, "day")
+        .agg(*map(F.expr, per_person))
+        .groupBy("venue_id", "day")
+        .agg(F.expr(f"array({per_venue}) AS hours"))
+        .selectExpr("venue_id", "inline(hours)")
+        .where("staff_count > 0")
         .select(
             "venue_id",
             from_ticks(F.col("hour"), "HOUR").alias("hour_start"),
             "staff_count",
-            "clocked_seconds",
+            seconds(F.col("micros")).alias("clocked_seconds"),
         )
     )
 

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting for a join whose smaller side is measured to be this small per task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few months of date folders are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every expression triples the time to build a plan.
