@@ -73,7 +73,14 @@ def test_a_hot_group_is_noticed(spark, odd_data, hot_data):
 
 
 @pytest.mark.parametrize(
-    "name", ["clockout_returns", "double_counted_time", "hourly_staffing", "overlapping_shifts"]
+    "name",
+    [
+        "clockout_returns",
+        "double_counted_time",
+        "exact_cent_payouts",
+        "hourly_staffing",
+        "overlapping_shifts",
+    ],
 )
 def test_the_plans_for_hot_groups_give_the_same_results(spark, hot_data, name):
     hot_data.assert_gives(statement(name), getattr(queries, name)(spark, hot_data.path))

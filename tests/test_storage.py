@@ -76,6 +76,8 @@ def test_bootstrap_completes_what_is_missing_and_refills_nothing(spark, warehous
     }
     with pytest.raises(PySparkException, match="gross_sales is null"):
         bootstrap(warehouse, refused)
+    with pytest.raises(RuntimeError, match="half filled"):
+        bootstrap(warehouse)
     mended = {
         "shifts": frame(spark, SHIFTS, [shift("Di")]),
         "daily_tips": frame(spark, DAILY_TIPS, [takings(5.0)]),

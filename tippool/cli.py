@@ -114,7 +114,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the payouts of the venue-days loaded since the last refresh."""
+    """Rebuild the payouts of the venue-days that received rows since the last refresh."""
     warehouse = Warehouse(spark, args.warehouse)
     shifts, daily_tips = warehouse.shifts.read(), warehouse.daily_tips.read()
     build.refresh_payouts(warehouse, shifts, daily_tips, rate=args.rate)
@@ -164,7 +164,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or a trial of a job, on a data folder."""
-    _deliver(getattr(queries, args.name)(spark, args.tables), args)
+    dated = {name: vars(args)[name] for name in ("run_date", "cutoff") if vars(args)[name]}
+    _deliver(getattr(queries, args.name)(spark, args.tables, **dated), args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -272,4 +273,6 @@ def _parser() -> ArgumentParser:
     options = command("query", _query, _output_option)
     options.add_argument("name", choices=queries.__all__, metavar="NAME")
     options.add_argument("--tables", required=True, help="a data folder, or WAREHOUSE/raw")
+    options.add_argument("--run-date", type=date.fromisoformat, help="for trials of daily jobs")
+    options.add_argument("--cutoff", type=date.fromisoformat, help="for forecasts and estimates")
     return parser

@@ -1,11 +1,12 @@
 """Splitting a pool so that the payouts add up to it exactly: the largest remainder method."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tippool.functions.numbers import millionths
 from tippool.operators.pay.hours import hours_by_day, hours_by_employee, read_staged_shifts
 from tippool.operators.pay.pools import pool_cents_by_day, read_pools
+from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.numbering import number_rows
 from tippool.schemas import DAY, PERSON_DAY
@@ -14,8 +15,7 @@ from tippool.schemas import DAY, PERSON_DAY
 def split_exactly(staged: DataFrame, pools: DataFrame) -> DataFrame:
     """Pay everyone the whole cents of their quota, and the rest to the largest remainders.
 
-    Quotas are exact fractions, and ties go to the smaller name. The staff are ranked by one range
-    sort over all days, so that no day has to fit into a single task.
+    Quotas are exact fractions, and ties go to the smaller name.
     """
     days = pool_cents_by_day(pools).join(hours_by_day(staged), list(DAY))
     numerator = F.abs("pool_cents").cast("decimal(19, 0)") * millionths(F.col("hours_worked"))
@@ -30,21 +30,31 @@ def split_exactly(staged: DataFrame, pools: DataFrame) -> DataFrame:
             "CAST(numerator % day_micro_hours AS bigint) AS remainder",
         )
     )
+    mark_extra_cents = _rank_each_day if spreads_evenly(staged, DAY) else _rank_across_tasks
+    return mark_extra_cents(quotas).selectExpr(
+        *PERSON_DAY,
+        "hours_worked",
+        "pool_cents",
+        "if(pool_cents < 0, -1, 1) * (whole_cents + if(extra_cent, 1, 0)) AS payout_cents",
+        "extra_cent",
+    )
+
+
+def _rank_each_day(quotas: DataFrame) -> DataFrame:
+    day = Window.partitionBy(*DAY)
+    place = F.row_number().over(day.orderBy(F.desc("remainder"), "employee_name"))
+    cents_left = F.abs("pool_cents") - F.sum("whole_cents").over(day)
+    return quotas.withColumn("extra_cent", place <= cents_left)
+
+
+def _rank_across_tasks(quotas: DataFrame) -> DataFrame:
+    """For days too large for one task: number everybody by one range sort over all days."""
     queue = number_rows(quotas, [*DAY, F.desc("remainder"), "employee_name"], "place")
     cutoffs = queue.groupBy(*DAY).agg(
         F.expr("min(place) + abs(max(pool_cents)) - sum(whole_cents) AS first_without")
     )
-    return (
-        join_groups(queue, cutoffs, DAY)
-        .withColumn("extra_cent", F.expr("place < first_without"))
-        .selectExpr(
-            *PERSON_DAY,
-            "hours_worked",
-            "pool_cents",
-            "if(pool_cents < 0, -1, 1) * (whole_cents + if(extra_cent, 1, 0)) AS payout_cents",
-            "extra_cent",
-        )
-    )
+    ranked = join_groups(queue, cutoffs, DAY)
+    return ranked.withColumn("extra_cent", F.expr("place < first_without"))
 
 
 def exact_cent_payouts(spark: SparkSession, data_dir: str) -> DataFrame:

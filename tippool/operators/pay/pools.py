@@ -52,11 +52,16 @@ def read_pools(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE)
     return form_pools(read_table(spark, data_dir, "daily_tips"), rate)
 
 
-def daily_tip_pool(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
-    """Each venue's daily pool, published under this name and, with load times, as staged_tips."""
+def staged_tips(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
+    """Clean takings with their pool and load time, also published as a view of this name."""
     staged = stage_tips(read_table(spark, data_dir, "daily_tips"), rate)
-    pools = staged.drop("loaded_at")
     staged.createOrReplaceTempView("staged_tips")
+    return staged
+
+
+def daily_tip_pool(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
+    """Each venue's daily pool, also published as a view of this name along with staged_tips."""
+    pools = staged_tips(spark, data_dir, rate).drop("loaded_at")
     pools.createOrReplaceTempView("daily_tip_pool")
     return pools
 

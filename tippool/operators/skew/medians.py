@@ -19,13 +19,15 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     distinct values in those bins are ranked.
     """
     bin_of_value = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
-    binned = rows.select(*keys, value, bin_of_value.alias("bin"))
+    counts = rows.groupBy(*keys, value).count()
+    # A bin that cannot be null gets no filter from the join, so both uses share one count.
+    counts = counts.withColumn("bin", F.coalesce(bin_of_value, F.lit(0)))
     group = Window.partitionBy(*keys)
     holds_middle = "2 * below <= total AND 2 * (below + count) >= total"
 
     middle_bins = (
-        binned.groupBy(*keys, "bin")
-        .count()
+        counts.groupBy(*keys, "bin")
+        .agg(F.sum("count").alias("count"))
         .withColumns(
             {
                 "below": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
@@ -37,9 +39,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
     below_in_bins = F.sum("count").over(group.orderBy(value)) - F.col("count")
     return (
-        join_groups(binned, middle_bins, [*keys, "bin"])
-        .groupBy(*keys, value, "below", "total")
-        .count()
+        join_groups(counts, middle_bins, [*keys, "bin"])
         .withColumn("below", F.min("below").over(group) + below_in_bins)
         .where(holds_middle)
         .groupBy(*keys)

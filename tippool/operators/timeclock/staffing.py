@@ -24,8 +24,9 @@ def staffing_by_hour(staged: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(start div {day}, (stop - 1) div {day})) AS day")
         .selectExpr(*PERSON, "day", f"start - day * {day} AS start", f"stop - day * {day} AS stop")
     )
+    # Doubles count microseconds exactly up to millions of people an hour, and never overflow.
     per_person = [
-        f"sum(greatest(least(stop, {(h + 1) * hour}) - greatest(start, {h * hour}), 0)) AS in_{h}"
+        f"sum(greatest(least(stop, {(h + 1) * hour}) - greatest(start, {h * hour}), 0D)) AS in_{h}"
         for h in range(24)
     ]
     per_venue = ", ".join(

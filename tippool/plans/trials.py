@@ -150,12 +150,12 @@ def daily_payouts(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RAT
 
 
 def incremental_payout_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = REFRESH_CUTOFF
+    spark: SparkSession, data_dir: str, loaded_before: datetime = REFRESH_CUTOFF
 ) -> DataFrame:
-    """Store the payouts as of the cutoff, refresh them with the later loads, and return them."""
+    """Store the payouts as of a load time, refresh them with the later loads, and return them."""
     warehouse = Warehouse.in_scratch(spark)
     raw = _history(spark, data_dir, DAILY_DATASETS)
-    refresh_payouts(warehouse, **raw, loaded_before=cutoff)
+    refresh_payouts(warehouse, **raw, loaded_before=loaded_before)
     refresh_payouts(warehouse, **raw)
     return warehouse.daily_payouts.read()
 

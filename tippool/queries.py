@@ -15,7 +15,7 @@ from tippool.operators.names.variants import name_variants
 from tippool.operators.pay.carry_forward import leftover_carry_forward
 from tippool.operators.pay.exact_cents import exact_cent_payouts
 from tippool.operators.pay.hours import daily_staff_hours, employee_daily_hours, staged_shifts
-from tippool.operators.pay.pools import daily_tip_pool, extract_time_pool
+from tippool.operators.pay.pools import daily_tip_pool, extract_time_pool, staged_tips
 from tippool.operators.pay.rates import gratuity_rate_comparison
 from tippool.operators.pay.role_weights import role_weighted_payouts
 from tippool.operators.quality.checks import data_checks, duplicate_keys, payout_reconciliation
@@ -128,6 +128,7 @@ __all__ = [
     "source_drift",
     "staged_audit_log",
     "staged_shifts",
+    "staged_tips",
     "stream_clockout_audit",
     "stream_file_ingest",
     "stream_hourly_punches",

@@ -4,6 +4,7 @@ Replacements use Spark's dynamic partition overwrite: new files are swapped in o
 job has succeeded, and other dates are never opened. A table takes one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -48,9 +49,9 @@ class Table:
 
     def stored_dates(self) -> set[date]:
         """The dates that have a folder, which may have been cleared."""
-        prefix = f"{self.date_column}="
-        folders = (name for name in self._at(self.path).children() if name.startswith(prefix))
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in folders}
+        pattern = re.compile(rf"{self.date_column}=([\d-]+)")
+        folders = map(pattern.fullmatch, self._at(self.path).children())
+        return {date.fromisoformat(folder[1]) for folder in folders if folder}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows stored now: all of them, or those of some dates without listing the others."""
@@ -67,9 +68,13 @@ class Table:
         """Create the table, filled with ``rows``, unless it exists. Tells whether it did."""
         if self.exists():
             return False
-        self._at(self.path).make_folder()
+        fill_begun = self._at(f"{self.path}.filling")
         if rows is not None:
+            fill_begun.touch()
             self.overwrite(rows)
+        elif fill_begun.exists():
+            raise RuntimeError(f"{self.path} was left half filled; run its bootstrap again")
+        self._at(self.path).make_folder()
         self._at(f"{self.path}.created").touch()
         return True
 
