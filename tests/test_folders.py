@@ -1,6 +1,11 @@
 """Exports that lie in a folder tree are read like those in the tables."""
 
+import csv
+import io
 import json
+import random
+
+import pytest
 
 from tests.support import MONDAY, SHIFTS_HEADER, at, bag, frame
 from tippool.schemas import CSV_FILES, SHEET_TABS
@@ -21,7 +26,6 @@ def test_files_in_a_tree_give_the_same_records_as_in_a_table(spark, odd_data, tm
         path = root / str(file["venue_id"]) / file["folder"] / file["file_name"]
         put(path, (file["content"] or "").encode())
         latest[path] = tuple(file.values())
-    put(root / "archive" / "shifts.csv", f"{SHIFTS_HEADER}\nof no venue\n".encode())
 
     from_tree = read_csv_folder(spark, str(root))
     from_table = frame(spark, CSV_FILES, latest.values())
@@ -42,6 +46,25 @@ def test_a_damaged_file_hides_no_other(spark, tmp_path):
     }
 
 
+def test_a_tree_without_venue_folders_is_refused(spark, tmp_path):
+    put(tmp_path / "archive" / "shifts.csv", SHIFTS_HEADER.encode())
+    assert bag(read_csv_folder(spark, str(tmp_path)), "venue_id") == {(None,): 1}
+    with pytest.raises(FileNotFoundError):
+        Sources.from_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_cell_survives_a_standard_csv_writer(spark, tmp_path, quoting):
+    pick = random.Random(5)
+    texts = ["".join(pick.choices('""",, \t\\$aé', k=pick.randint(1, 6))) for _ in range(2000)]
+    people = list(zip(texts[::2], texts[1::2]))
+    content = io.StringIO()
+    csv.writer(content, quoting=quoting).writerows([("employee_name", "role"), *people])
+    put(tmp_path / "1" / "employees.csv", content.getvalue().encode())
+    records = read_roster_files(read_csv_folder(spark, str(tmp_path))).orderBy("row_no")
+    assert [(row.employee_name, row.role) for row in records.collect()] == people
+
+
 def test_saved_tabs_are_a_source(spark, tmp_path):
     grid = [SHIFTS_HEADER.split(","), ["2026-03-02", " Ana", "3/2/2026 9:00", "", 4.5, True]]
     put(tmp_path / "7" / "Shifts.json", json.dumps({"values": grid}, indent=2).encode())

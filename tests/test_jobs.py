@@ -20,12 +20,13 @@ from tests.support import (
 )
 from tippool.operators.pay.models import VIEWS, derive_models
 from tippool.operators.quality.checks import CHECKS, offending_rows
-from tippool.plans.build import refresh_payouts, stored_payouts
+from tippool.plans.build import stored_payouts
 from tippool.plans.close import DailyClose, check_models
 from tippool.plans.corrections import Corrections
 from tippool.plans.ingest import Ingest
-from tippool.plans.trials import working_copy
-from tippool.schemas import AUDIT_LOG, DAILY_TIPS, RAW_TABLES, SHIFTS
+from tippool.plans.refresh import refresh_payouts
+from tippool.plans.trials import control_totals, working_copy
+from tippool.schemas import AUDIT_LOG, DAILY_TIPS, DAY, RAW_TABLES, SHIFTS
 from tippool.settings import RUN_DATE_VARIABLE, default_run_date
 from tippool.sources.extract import Sources
 from tippool.storage.table import Table
@@ -101,9 +102,13 @@ def test_the_close_gives_up_after_a_second_failure(warehouse, monkeypatch):
     assert not warehouse.shifts.exists()
 
 
-def test_a_backfill_reports_each_date_and_clears_those_without_rows(spark, data):
-    warehouse = working_copy(spark, data.path, ["shifts"])
-    report = Ingest(warehouse, Sources.from_tables(spark, data.path), [TUESDAY, MONDAY]).backfill()
+def test_a_backfill_reports_each_date_and_equals_single_runs(spark, data):
+    warehouse, day_by_day = (working_copy(spark, data.path, ["shifts"]) for _ in range(2))
+    sources = Sources.from_tables(spark, data.path)
+    for day in (MONDAY, TUESDAY):
+        Ingest(day_by_day, sources, [day]).run()
+    report = Ingest(warehouse, sources, [TUESDAY, MONDAY]).backfill()
+    assert bag(control_totals(warehouse)) == bag(control_totals(day_by_day))
     assert report == {
         MONDAY: {"shifts": 2, "daily_tips": 2, "audit_log": 1},
         TUESDAY: {"shifts": 0, "daily_tips": 0, "audit_log": 0},
@@ -156,6 +161,18 @@ def test_a_refresh_rebuilds_touched_days_only_and_can_be_restarted(spark, wareho
     assert sorted(warehouse.daily_payouts.read().inputFiles()) == sorted(stored.inputFiles())
 
 
+def test_a_refresh_drops_the_days_that_a_load_removed(spark, warehouse):
+    def refresh(*days):
+        shifts = frame(spark, SHIFTS, [shift("Ana", **day) for day in days])
+        tips = frame(spark, DAILY_TIPS, [takings(100.0, **day) for day in days])
+        refresh_payouts(warehouse, shifts, tips)
+
+    first = {"loaded": at("60")}
+    refresh(first, {"venue": 2, **first}, {"day": TUESDAY, **first}, {"day": WEDNESDAY, **first})
+    refresh({"loaded": at("90")}, {"day": WEDNESDAY, **first})
+    assert bag(stored_payouts(warehouse), *DAY) == {(1, MONDAY): 1, (1, WEDNESDAY): 1}
+
+
 def test_each_check_counts_the_rows_that_it_lists(spark):
     shifts = [shift(None), shift("Ana", start=None, hours=8.0), shift("Ben", hours=1e30)]
     shifts += [(1, None, *shift("Cy")[2:])]

@@ -13,7 +13,7 @@ from tippool.streaming.audit import live_audit_log, start_clockout_audit
 from tippool.streaming.feeds import watch_inbox
 from tippool.streaming.files import delivered_shifts, start_file_ingest
 from tippool.streaming.payouts import live_payouts, start_payouts
-from tippool.streaming.punches import TimeClock
+from tippool.streaming.timeclock import TimeClock
 
 
 class Inbox:

@@ -17,6 +17,7 @@ from tippool.plans.corrections import Corrections
 from tippool.plans.extraction import BadRecords, extract
 from tippool.plans.ingest import Ingest
 from tippool.plans.payroll import export_payroll
+from tippool.plans.refresh import refresh_payouts
 from tippool.schemas import RAW_TABLES
 from tippool.session import session_builder
 from tippool.sources.extract import DAILY_DATASETS, Sources
@@ -28,7 +29,7 @@ from tippool.streaming.audit import start_clockout_audit
 from tippool.streaming.feeds import watch_inbox
 from tippool.streaming.files import start_file_ingest
 from tippool.streaming.payouts import start_payouts
-from tippool.streaming.punches import TimeClock
+from tippool.streaming.timeclock import TimeClock
 
 log = logging.getLogger(__name__)
 
@@ -114,10 +115,10 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the payouts of the venue-days that received rows since the last refresh."""
+    """Rebuild the payouts of the venue-days that have changed since the last refresh."""
     warehouse = Warehouse(spark, args.warehouse)
     shifts, daily_tips = warehouse.shifts.read(), warehouse.daily_tips.read()
-    build.refresh_payouts(warehouse, shifts, daily_tips, rate=args.rate)
+    refresh_payouts(warehouse, shifts, daily_tips, rate=args.rate)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:

@@ -1,15 +1,20 @@
 """Time-clock punches: validating them, pairing them into shifts and finding those left open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tippool.functions.numbers import from_millionths
 from tippool.functions.text import strip
 from tippool.functions.times import MICROS_PER_HOUR, elapsed, from_ticks, interval, seconds, ticks
 from tippool.operators.audit.clockouts import classify_shifts
+from tippool.operators.pay.hours import stage_shifts, summed_micro_hours
 from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.scans import SlicedWindow
-from tippool.schemas import PERSON
+from tippool.schemas import DAY, PERSON, PERSON_DAY
 from tippool.settings import EXPECTED_HOURS, LONGEST_SHIFT_HOURS
+from tippool.sources.tables import read_table
+from tippool.storage.scratch import materialize
+from tippool.storage.table import dates_of
 
 
 def validate_punches(deliveries: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def assemble_shifts(punches: DataFrame, expected_hours: float = EXPECTED_HOURS)
         )
     )
     classified = classify_shifts(shifts, expected_hours)
-    return classified.withColumn("is_early", F.isnotnull("reason")).drop("hours_worked", "reason")
+    return classified.withColumn("is_early", F.isnotnull("reason")).drop("reason")
 
 
 def find_unanswered_clockins(
@@ -93,3 +98,36 @@ def count_by_hour(punches: DataFrame) -> DataFrame:
         F.count_if(is_out).alias("clock_outs"),
         F.count_if(is_out & F.col("is_mid_shift_clockout")).alias("mid_shift_clockouts"),
     )
+
+
+def compare_with_timesheets(
+    punched_shifts: DataFrame, shifts: DataFrame, allowed_gap: float = 0.25
+) -> DataFrame:
+    """The employee-days with more hours on the time clock than the stored shifts pay for.
+
+    Only venue-days that have been loaded count; the others have no timesheet yet.
+    """
+    shifts = shifts.where(F.col("shift_date").isin(dates_of(punched_shifts)))
+    punched, paid = (
+        stage_shifts(rows).groupBy(*PERSON_DAY).agg(summed_micro_hours().alias(name))
+        for rows, name in ((punched_shifts, "punched"), (shifts, "paid"))
+    )
+    gaps = (
+        punched.join(paid, list(PERSON_DAY), "left")
+        .fillna({"paid": 0})
+        .select(
+            *PERSON_DAY,
+            from_millionths(F.col("punched")).alias("punched_hours"),
+            from_millionths(F.col("paid")).alias("paid_hours"),
+            from_millionths(F.expr("punched - paid")).alias("unpaid_hours"),
+        )
+        .where(F.col("unpaid_hours") > allowed_gap)
+    )
+    return join_groups(gaps, shifts.select(*DAY).distinct(), DAY, "semi")
+
+
+def punch_timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work that the time clocks recorded but that the stored shifts don't pay for."""
+    punches = validate_punches(read_table(spark, data_dir, "clock_punches"))
+    punched = materialize(assemble_shifts(punches.where("bad_column IS NULL").distinct()), "shifts")
+    return compare_with_timesheets(punched, read_table(spark, data_dir, "shifts"))

@@ -1,21 +1,15 @@
-"""Building the mart from the raw tables, in full or for the venue-days that received rows."""
+"""Building the mart in full from the raw tables."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import replace
-from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tippool.functions.times import timestamp
 from tippool.operators.pay.models import Models, derive_models
-from tippool.operators.pay.payouts import split_pools
 from tippool.operators.reports.weekly import summarise_payouts
-from tippool.operators.skew.joins import join_groups
-from tippool.schemas import DAY, RAW_TABLES
+from tippool.schemas import RAW_TABLES
 from tippool.settings import GRATUITY_RATE
-from tippool.storage.table import Table
 from tippool.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,60 +38,3 @@ def build_summary(warehouse: Warehouse, payouts: DataFrame, venues: DataFrame) -
     """Replace the dashboard's summary table and return it."""
     warehouse.payout_summary.replace_all(summarise_payouts(payouts, venues))
     return warehouse.payout_summary.read()
-
-
-def refresh_payouts(
-    warehouse: Warehouse,
-    shifts: DataFrame,
-    daily_tips: DataFrame,
-    loaded_before: datetime | None = None,
-    rate: float = GRATUITY_RATE,
-) -> None:
-    """Bring the payout table up to the raw rows loaded before a time, or up to all of them.
-
-    The first refresh builds everything, rows without a load time included. Later ones rebuild the
-    venue-days with rows loaded since, and mark those payouts as ``refreshed``. Progress is recorded
-    last, so a stopped refresh is simply done again. A venue-day that only loses rows shows no load
-    time, and needs ``build_payouts``.
-    """
-    (mark,) = warehouse.refresh_marks.read().agg(F.max("loaded_before")).first()
-    if loaded_before is not None:
-        is_due = F.isnull("loaded_at") | (F.col("loaded_at") < timestamp(loaded_before))
-        shifts, daily_tips = shifts.where(is_due), daily_tips.where(is_due)
-    arrivals = shifts.select(*DAY, "loaded_at").union(daily_tips.select(*DAY, "loaded_at"))
-    if mark is not None:
-        arrivals = arrivals.where(F.col("loaded_at") >= timestamp(mark))
-    last_loads = dict(arrivals.groupBy("shift_date").agg(F.max("loaded_at")).collect())
-
-    table = warehouse.daily_payouts
-    if mark is None:
-        payouts = split_pools(shifts, daily_tips, rate)
-        table.replace_all(payouts.withColumn("refreshed", F.lit(False)))
-    elif last_loads:
-        rebuild_venue_days(table, shifts, daily_tips, arrivals, last_loads.keys(), rate)
-
-    last_load = max(filter(None, last_loads.values()), default=None)
-    reached = loaded_before or (last_load and last_load + timedelta(microseconds=1))
-    if reached:
-        progress = warehouse.spark.range(1).select(timestamp(reached).alias("loaded_before"))
-        warehouse.refresh_marks.append(progress)
-        log.info("Payouts cover the loads before %s; %d dates changed", reached, len(last_loads))
-
-
-def rebuild_venue_days(
-    table: Table,
-    shifts: DataFrame,
-    daily_tips: DataFrame,
-    arrivals: DataFrame,
-    dates: Collection[date],
-    rate: float = GRATUITY_RATE,
-) -> None:
-    """Replace the payouts of the venue-days in ``arrivals``, whose ``dates`` are given.
-
-    Each is computed from all its raw rows, since one late shift changes every colleague's share.
-    """
-    touched = arrivals.select(*DAY).distinct()
-    on_dates = F.col("shift_date").isin(*dates)
-    raw = [join_groups(rows.where(on_dates), touched, DAY, "semi") for rows in (shifts, daily_tips)]
-    payouts = split_pools(*raw, rate).withColumn("refreshed", F.lit(True))
-    table.replace_groups(payouts, touched, dates)

@@ -37,7 +37,7 @@ class Ingest:
     expected_hours: float = EXPECTED_HOURS
     strict: bool = False
     written: dict[str, int] = field(default_factory=dict, init=False)
-    _rows: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _extracts: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def steps(self) -> list[Step]:
         """The steps of a full run, in order. Each can be retried on its own."""
@@ -67,7 +67,7 @@ class Ingest:
         self.run()
         labelled = [
             rows.select("shift_date", F.lit(name).alias("table_name"))
-            for name, rows in self._rows.items()
+            for name, rows in {**self._extracts, "audit_log": self._snapshots()}.items()
         ]
         counts = reduce(DataFrame.union, labelled).groupBy("shift_date", "table_name").count()
         report = {day: dict.fromkeys(self.written, 0) for day in sorted(self.dates)}
@@ -78,7 +78,8 @@ class Ingest:
         return report
 
     def read_sources(self, datasets: Sequence[str] = DAILY_DATASETS) -> None:
-        self._rows = extract(self.warehouse, self.sources, datasets, self.dates, self.strict)
+        """Validate the sources, and only then create the raw tables that are absent."""
+        self._extracts = extract(self.warehouse, self.sources, datasets, self.dates, self.strict)
         bootstrap(self.warehouse)
 
     def load_shifts(self) -> None:
@@ -88,16 +89,19 @@ class Ingest:
         self._replace_dates("daily_tips")
 
     def append_snapshots(self) -> None:
-        early = find_early_clockouts(self._rows["shifts"], self.expected_hours)
-        snapshots = take_snapshots(early, timestamp(self.batch_time), F.col("record_id"))
-        self._rows["audit_log"] = snapshots
+        """Snapshots take the ids of their source records, by which a retry recognises them."""
+        snapshots = self._snapshots()
         count = snapshots.count()
         if count:
             self.warehouse.audit_log.append_new(snapshots, ["audit_id"], self.dates)
         self._report("audit_log", count)
 
+    def _snapshots(self) -> DataFrame:
+        early = find_early_clockouts(self._extracts["shifts"], self.expected_hours)
+        return take_snapshots(early, timestamp(self.batch_time), F.col("record_id"))
+
     def _replace_dates(self, name: str) -> None:
-        rows = self._rows[name].withColumn("loaded_at", timestamp(self.batch_time))
+        rows = self._extracts[name].withColumn("loaded_at", timestamp(self.batch_time))
         self._report(name, self.warehouse.raw_table(name).replace_dates(rows, self.dates).rows)
 
     def _report(self, name: str, rows: int) -> None:

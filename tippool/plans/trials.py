@@ -16,12 +16,13 @@ from tippool.functions.times import timestamp
 from tippool.operators.pay.models import read_models
 from tippool.operators.pay.payouts import read_payouts
 from tippool.plans.bootstrap import bootstrap
-from tippool.plans.build import build_payouts, build_summary, refresh_payouts
+from tippool.plans.build import build_payouts, build_summary
 from tippool.plans.close import DailyClose
 from tippool.plans.corrections import Corrections
 from tippool.plans.extraction import extract, quarantine
 from tippool.plans.ingest import Ingest
 from tippool.plans.payroll import export_payroll
+from tippool.plans.refresh import refresh_payouts
 from tippool.schemas import DAY, RAW_TABLES
 from tippool.settings import GRATUITY_RATE
 from tippool.sources.extract import DAILY_DATASETS, Sources, gate_strict_read

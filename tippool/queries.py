@@ -35,6 +35,7 @@ from tippool.operators.reports.trends import (
     venue_tip_trend,
 )
 from tippool.operators.timeclock.overlaps import double_counted_time, overlapping_shifts
+from tippool.operators.timeclock.punches import punch_timesheet_gaps
 from tippool.operators.timeclock.staffing import hourly_staffing
 from tippool.plans.trials import (
     backfill_dates,
@@ -62,7 +63,7 @@ from tippool.sources.sheets import sheet_records, sheet_shifts, sheet_tips
 from tippool.streaming.audit import stream_clockout_audit
 from tippool.streaming.files import stream_file_ingest
 from tippool.streaming.payouts import stream_payouts
-from tippool.streaming.punches import (
+from tippool.streaming.timeclock import (
     stream_hourly_punches,
     stream_missed_clockouts,
     stream_punch_intake,
@@ -116,6 +117,7 @@ __all__ = [
     "payout_report",
     "payout_restatement",
     "payout_review_sample",
+    "punch_timesheet_gaps",
     "rejected_rows",
     "replace_venue_days",
     "role_weighted_payouts",

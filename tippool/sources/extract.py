@@ -45,14 +45,19 @@ class Sources:
     def from_folder(
         cls, spark: SparkSession, root: str, kind: str = "csv", venue_id: int | None = None
     ) -> "Sources":
-        """The exports in a folder tree: saved tabs if ``kind`` is ``sheets``, else CSV files."""
-        files, tabs = no_rows(spark, CSV_FILES), no_rows(spark, SHEET_TABS)
-        if kind.lower() == "sheets":
-            exports = tabs = read_sheet_folder(spark, root, venue_id)
-        else:
-            exports = files = read_csv_folder(spark, root, venue_id)
+        """The exports in a folder tree: saved tabs if ``kind`` is ``sheets``, else CSV files.
+
+        A tree without any is taken for a mistake, since loading it would clear the run date.
+        """
+        is_sheets = kind.lower() == "sheets"
+        read_folder = read_sheet_folder if is_sheets else read_csv_folder
+        exports = read_folder(spark, root, venue_id).where("venue_id IS NOT NULL")
+        if exports.isEmpty():
+            raise FileNotFoundError(f"{root} holds no {kind} exports of any venue")
         venues = exports.select("venue_id", F.lit(kind).alias("data_source")).distinct()
-        return cls(venues, files, tabs)
+        if is_sheets:
+            return cls(venues, no_rows(spark, CSV_FILES), exports)
+        return cls(venues, exports, no_rows(spark, SHEET_TABS))
 
     def records(self, dataset: str) -> DataFrame:
         """All records, valid or not, of a dataset's current exports."""

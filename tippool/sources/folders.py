@@ -1,7 +1,7 @@
 """Collecting exports from a folder tree, in the form of the tables of delivered exports.
 
 The tree is ``<root>/<venue_id>/[<folder>/]<file>``. A single restaurant can leave out the venue
-level and pass its ``venue_id`` instead. Files are listed and read by the executors.
+level and pass its ``venue_id`` instead; otherwise a file outside a venue's folder has a null venue.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,6 @@ def _read_files(spark: SparkSession, root: str, pattern: str, venue_id: int | No
         spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
         .withColumn("steps", F.split(below_root, "/"))
         .withColumn("venue_id", venue.cast("bigint"))
-        .where("venue_id IS NOT NULL")
         .select(
             F.xxhash64("venue_id", "steps", "modificationTime").alias("file_id"),
             "venue_id",

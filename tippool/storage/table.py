@@ -34,7 +34,10 @@ def dates_of(rows: DataFrame, column: str = "shift_date") -> list[date]:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. Small tables have no ``date_column`` and are rewritten whole."""
+    """A folder of Parquet files, partitioned by ``date_column`` and then by ``subfolders``.
+
+    A table without either is replaced as a whole. Writes refuse nulls in ``required`` columns.
+    """
 
     spark: SparkSession
     path: str
@@ -43,6 +46,10 @@ class Table:
     date_column: str | None = "shift_date"
     subfolders: Sequence[str] = ()
 
+    @property
+    def partition_columns(self) -> list[str]:
+        return [name for name in (self.date_column, *self.subfolders) if name]
+
     def exists(self) -> bool:
         """Whether ``create`` has run to its end."""
         return self._at(f"{self.path}.created").exists()
@@ -177,14 +184,13 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
         """Rebalancing gives small dates one file each and spreads large ones over many tasks."""
-        folders = [self.date_column, *self.subfolders] if self.date_column else []
-        dates = F.collect_set(self.date_column) if folders else F.array()
+        dates = F.collect_set(self.date_column) if self.date_column else F.array()
         tally = Observation()
         (
             self._conform(rows)
-            .hint("rebalance", *folders)
+            .hint("rebalance", *self.partition_columns)
             .observe(tally, F.count("*").alias("rows"), dates.cast("array<string>").alias("dates"))
             .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode, partitionBy=folders)
+            .parquet(self.path, mode, partitionBy=self.partition_columns)
         )
         return Written(tally.get["rows"], frozenset(map(date.fromisoformat, tally.get["dates"])))

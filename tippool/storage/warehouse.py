@@ -36,7 +36,9 @@ class Warehouse:
         self.employees = self.table(
             "raw/employees", schemas.EMPLOYEES, required=schemas.PERSON, date_column=None
         )
-        self.quarantine = self.table("staging/quarantine", schemas.QUARANTINE, date_column=None)
+        self.quarantine = self.table(
+            "staging/quarantine", schemas.QUARANTINE, date_column=None, subfolders=["dataset"]
+        )
         self.refresh_marks = self.table(
             "staging/refresh_marks", {"loaded_before": "timestamp_ntz"}, date_column=None
         )
@@ -82,13 +84,14 @@ class Warehouse:
                 layer, short_name = table.path.removesuffix(_SUFFIX).split("/")[-2:]
                 name = f"`{prefix}_{layer}`.{short_name}"
                 self.spark.sql(_external_table(name, table))
-                if table.date_column:
+                if table.partition_columns:
                     catalog.recoverPartitions(name)
                 catalog.refreshTable(name)
 
 
 def _external_table(name: str, table: Table) -> str:
-    folders = f"PARTITIONED BY ({table.date_column})" if table.date_column else ""
+    columns = ", ".join(table.partition_columns)
+    folders = f"PARTITIONED BY ({columns})" if columns else ""
     address = Location(table.spark, table.path).full_address()
     quoted = address.replace("\\", "\\\\").replace("'", "\\'")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tippool.plans.build import rebuild_venue_days
+from tippool.plans.refresh import rebuild_venue_days
 from tippool.schemas import INPUT_TABLES, PAYOUTS
 from tippool.session import side_by_side
 from tippool.settings import GRATUITY_RATE
