@@ -41,22 +41,15 @@ def test_capture_adds_the_days_snapshots_and_keeps_the_log(spark, odd_data):
     log = queries.capture_audit_snapshots(spark, odd_data.path)
     is_new = "snapshot_timestamp = TIMESTAMP_NTZ '2026-04-13 09:00:00'"
     odd_data.assert_gives("FROM audit_log", log.where(f"NOT {is_new}"))
-    added = log.where(is_new).drop("audit_id")
-    odd_data.assert_gives(
-        f"SELECT {', '.join(added.columns)} FROM ({statement('source_snapshots')})"
-        " WHERE shift_date = DATE '2026-03-28'",
-        added,
-    )
+    odd_data.assert_gives(statement("run_date_snapshots"), log.where(is_new).drop("audit_id"))
     assert_distinct_uuids(log.where(is_new).collect())
 
 
 def test_live_audit_captures_every_early_clockout(spark, odd_data):
     started = utc_now()
     log = queries.stream_clockout_audit(spark, odd_data.path)
-    columns = "venue_id, shift_date, employee_name, clock_in, clock_out, hours_at_snapshot"
-    odd_data.assert_gives(
-        f"SELECT {columns} FROM ({statement('early_clockouts')})", log.select(columns.split(", "))
-    )
+    fixed_columns = log.drop("audit_id", "snapshot_timestamp", "loaded_at")
+    odd_data.assert_gives(statement("live_snapshots"), fixed_columns)
     rows = log.collect()
     assert_distinct_uuids(rows)
     assert {row.event_type for row in rows} == {"mid_shift_clockout"}

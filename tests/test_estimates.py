@@ -25,11 +25,7 @@ from tippool.statements import statement
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, medium_data):
-    weeks = medium_data.sql(
-        "SELECT date_trunc('week', shift_date)::DATE, list_sort(list(total_payout / hours_worked))"
-        f" FROM ({statement('daily_payouts')}) WHERE hours_worked > 0 GROUP BY 1"
-    )
-    weeks = dict(zip(*weeks.to_pydict().values()))
+    weeks = dict(zip(*medium_data.sql(statement("weekly_hourly_tips")).to_pydict().values()))
     estimates = queries.hourly_tip_quantiles(spark, medium_data.path).collect()
     assert len(estimates) == 6 * len(weeks)
     for week, percentile, size, estimate in estimates:
@@ -69,17 +65,7 @@ def test_the_sample_is_even_and_repeatable(spark, medium_data):
 
 def test_the_pool_forecast_beats_the_median(spark, medium_data):
     forecast = queries.tip_pool_forecast(spark, medium_data.path)
-    medium_data.assert_gives(
-        f"""WITH pools AS ({statement("daily_pool_cents")})
-        SELECT venue_id, shift_date, pool_cents / 100 AS actual_pool, baseline_pool
-        FROM (
-            SELECT
-                venue_id, median(pool_cents) / 100 AS baseline_pool,
-                DATE '{CUTOFF}' + unnest(range(7))::INT AS shift_date
-            FROM pools WHERE pools.shift_date < DATE '{CUTOFF}' GROUP BY venue_id
-        ) LEFT JOIN pools USING (venue_id, shift_date)""",
-        forecast.drop("predicted_pool"),
-    )
+    medium_data.assert_gives(statement("pool_baselines"), forecast.drop("predicted_pool"))
     rows = forecast.toPandas()
     assert np.isfinite(rows.predicted_pool).all()
     errors = rows[["predicted_pool", "baseline_pool"]].sub(rows.actual_pool, axis=0).abs().median()
@@ -95,11 +81,7 @@ def test_the_forecast_copes_with_thin_history_and_ignores_the_future(spark):
 
 def test_risks_rank_flagged_shifts_higher_and_match_their_share(spark, medium_data):
     risks = queries.early_clockout_risk(spark, medium_data.path)
-    medium_data.assert_gives(
-        f"""SELECT {", ".join(SHIFT)}, bool_or(is_mid_shift_clockout IS TRUE) AS flagged
-        FROM ({statement("named_shifts")}) WHERE shift_date >= DATE '{CUTOFF}' GROUP BY ALL""",
-        risks.drop("risk"),
-    )
+    medium_data.assert_gives(statement("held_out_flags"), risks.drop("risk"))
     rows = risks.toPandas()
     lead = rows.risk[rows.flagged].to_numpy()[:, None] - rows.risk[~rows.flagged].to_numpy()
     area = (np.sign(lead).mean() + 1) / 2
@@ -111,20 +93,8 @@ def test_risks_rank_flagged_shifts_higher_and_match_their_share(spark, medium_da
 
 def test_suggested_hours_beat_the_median(spark, medium_data):
     suggestions = queries.open_shift_hours_estimate(spark, medium_data.path)
-    key = ", ".join(SHIFT)
-    examples = f"""
-        SELECT
-            {key}, max(paid.hours_worked) AS actual_hours,
-            bool_or(raw.clock_out IS NULL AND isfinite(raw.hours_worked) IS NOT TRUE) AS is_open
-        FROM ({statement("named_shifts")}) AS raw
-        LEFT JOIN ({statement("staged_shifts")}) AS paid USING ({key})
-        GROUP BY ALL"""
-    medium_data.assert_gives(
-        f"""SELECT * EXCLUDE (is_open) FROM ({examples})
-        WHERE if(actual_hours IS NULL, is_open, shift_date >= DATE '{CUTOFF}')""",
-        suggestions.drop("estimated_hours"),
-    )
-    known = medium_data.sql(examples).to_pandas()
+    medium_data.assert_gives(statement("shifts_to_estimate"), suggestions.drop("estimated_hours"))
+    known = medium_data.sql(statement("distinct_shifts")).to_pandas()
     baseline = known.actual_hours[known.shift_date < CUTOFF].median()
     rows = suggestions.toPandas()
     assert rows.estimated_hours.between(0, 24, inclusive="right").all()
@@ -152,16 +122,7 @@ def test_models_have_an_answer_without_any_history(spark, tmp_path):
 
 def test_patterns_explain_half_the_variation_and_are_repeatable(spark, medium_data):
     workers = queries.work_pattern_clusters(spark, medium_data.path)
-    medium_data.assert_gives(
-        f"""SELECT
-            venue_id, employee_name,
-            sum(hour(clock_in)) / count(*) AS start_hour,
-            (quantile_disc(hours_worked, 0.5) - quantile_disc(-hours_worked, 0.5)) / 2
-                AS median_hours,
-            count(*) FILTER (isodow(shift_date) > 5) / count(*) AS weekend_share
-        FROM ({statement("staged_shifts")}) GROUP BY ALL HAVING count(*) >= 5""",
-        workers.drop("pattern"),
-    )
+    medium_data.assert_gives(statement("worker_traits"), workers.drop("pattern"))
     rows = workers.toPandas()
     points = rows[list(TRAITS)].apply(lambda trait: (trait - trait.mean()) / trait.std(ddof=0))
     residuals = points - points.groupby(rows.pattern).transform(pd.Series.mean)
