@@ -26,6 +26,7 @@ NAMES = [
     *["", " ", "\u3000Ana\t", "Ana", "ana", "ANA", "Anna", "Anan", "Aan", "A", "B", "Zoe", "a"],
     *["Zo\u00eb", "Zoe\u0308", "Jo  Li", "Jo\u00a0Li", "Jo Li", "JoLi", "\U0001f600", "\uff5e"],
     *['Al "Ace", Jr.', '"', "back\\slash", "two\nlines", "two\r\nlines", "null", "#1", "\x01x\x1f"],
+    *['"\x00', '\x00"x', "\ufeffAna", "one\rline", "=1+1"],
     *[REMARK, REMARK + "x", "x" + REMARK, REMARK[:64] + REMARK[65:], REMARK.replace("w", "v", 2)],
     *["y" * 63, "y" * 64, "y" * 65, "y" * 63 + "z", "y" * 128, "y" * 129],
 ]
@@ -84,7 +85,7 @@ def _audit_log():
 
 def _shift_cells():
     good = ["2026-03-28", "Ana", "2026-03-28 10:00", "2026-03-28 14:00", "", ""]
-    one_line_names = [name for name in NAMES if "\n" not in name]
+    one_line_names = [name for name in NAMES if not {"\r", "\n"} & set(name)]
     for column, texts in enumerate([DATES, one_line_names, TIMES, TIMES, NUMBERS, FLAGS]):
         yield from (good[:column] + [text] + good[column + 1 :] for text in texts)
     yield from (good[:1], good[:3], good + ["surplus"], ["2026-03-27", "", "", ""])

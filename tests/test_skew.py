@@ -90,8 +90,8 @@ def test_numbers_run_on_across_partitions_and_copies(spark, skewed):
     with configured(spark, MANY_PARTITIONS):
         numbered = number_rows(skewed.select("group"), [F.desc("group")], "line")
     groups = sorted((row.group for row in skewed.collect()), reverse=True)
-    assert len(numbered.inputFiles()) > 4
-    assert sorted(bag(numbered, "line", "group").elements()) == list(enumerate(groups, 1))
+    assert max(bag(numbered, F.spark_partition_id()).values()) < len(groups) / 4
+    assert [(row.line, row.group) for row in numbered.collect()] == list(enumerate(groups, 1))
 
 
 def test_median_is_exact(skewed):

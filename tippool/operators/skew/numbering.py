@@ -1,33 +1,32 @@
 """Consecutive numbers over a whole table."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tippool.storage.scratch import materialize
+from tippool.storage.scratch import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = 2**33 - 1
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number rows from 1 in the given order, without the single task of a global window.
+    """Sort rows and number them from 1, without the single task of a global window.
 
     A range sort spreads the rows evenly and each partition counts its own. The partitions are
-    written out, since another evaluation would draw other ranges, and then one size per partition
+    checkpointed, since another evaluation would draw other ranges, and then one size per partition
     tells where its numbers start. Equal rows are ordered by the task that they come from, which
     lets a mass of copies span several ranges.
     """
-    placed = (
+    placed = checkpoint(
         rows.withColumn("part", F.spark_partition_id())
         .orderBy(*order, "part")
         .withColumns({"part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    placed = materialize(placed, "sorted")
     sizes = dict(placed.groupBy("part").count().collect())
-    starts = [1]
-    for part in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(part, 0))
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("part")]
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.from_json(F.lit(json.dumps([*starts])), "array<bigint>")[F.col("part")]
     return placed.withColumn(name, start + F.col(name).bitwiseAND(_ROW_MASK)).drop("part")
