@@ -3,13 +3,14 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import MONDAY, TUESDAY, WEDNESDAY, configured, frame, shift, takings
+from tests.support import MONDAY, TUESDAY, WEDNESDAY, arrow_table, configured, frame, shift, takings
 from tippool.plans.bootstrap import bootstrap
-from tippool.schemas import DAILY_TIPS, DAY, SHIFTS
+from tippool.schemas import DAILY_TIPS, DAY, SHIFT, SHIFTS
 from tippool.storage.scratch import materialize
 from tippool.storage.table import Table
 
@@ -69,6 +70,14 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch)
     assert names(table.read()) == ["Cy", "Eve"]
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_job(spark, table):
+    leftovers = Path(table.path, "_temporary/0/task_1_0000_m_000009", f"shift_date={MONDAY}")
+    leftovers.mkdir(parents=True)
+    pq.write_table(arrow_table(SHIFTS, [shift("Di")]), leftovers / "part-00009.parquet")
+    table.append_new(frame(spark, SHIFTS, [shift("Ana"), shift("Di")]), SHIFT)
+    assert names(table.read()) == ["Ana", "Ben", "Cy", "Di"]
+
+
 def test_bootstrap_completes_what_is_missing_and_refills_nothing(spark, warehouse):
     refused = {
         "shifts": frame(spark, SHIFTS, HISTORY),

@@ -5,6 +5,7 @@ job has succeeded, and other dates are never opened. A table takes one writer at
 """
 
 import re
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -191,6 +192,8 @@ class Table:
             .hint("rebalance", *self.partition_columns)
             .observe(tally, F.count("*").alias("rows"), dates.cast("array<string>").alias("dates"))
             .write.option("partitionOverwriteMode", "dynamic")
+            # Under the default attempt id, the commit would also adopt a killed job's task files.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .parquet(self.path, mode, partitionBy=self.partition_columns)
         )
         return Written(tally.get["rows"], frozenset(map(date.fromisoformat, tally.get["dates"])))
