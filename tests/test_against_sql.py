@@ -1,5 +1,6 @@
 """Every query with an exact result equals its plain SQL, on generated data plus awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from uuid import UUID
 
 import pytest
@@ -31,10 +32,24 @@ ESTIMATES = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data):
+    """Runs the selected comparisons a few at a time, as on small data they are mostly planning."""
+
+    def compare(name):
+        result = getattr(queries, name)(spark, odd_data.path)
+        odd_data.assert_gives(statement(STATEMENTS.get(name, name)), result)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(compare, name) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted({*queries.__all__} - WITH_RANDOM_IDS - ESTIMATES))
-def test_query_equals_its_sql(spark, odd_data, name):
-    result = getattr(queries, name)(spark, odd_data.path)
-    odd_data.assert_gives(statement(STATEMENTS.get(name, name)), result)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_capture_adds_the_days_snapshots_and_keeps_the_log(spark, odd_data):

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.odd_rows import DINER
-from tests.support import DataFolder, bag, configured, frame, shift
+from tests.odd_rows import DINER, SILENT
+from tests.support import DataFolder, bag, configured, frame, shift, takings
 from tippool import queries
+from tippool.operators.estimates.work_patterns import describe_workers
 from tippool.operators.pay.carry_forward import carry_leftovers
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.pay.payouts import read_payouts, split_pools
@@ -62,14 +63,17 @@ def test_sliced_window_equals_a_plain_window(skewed, slice_width):
 
 @pytest.fixture(scope="module")
 def hot_data(odd_data, tmp_path_factory):
-    """The awkward data, of which one repeated shift makes up more than a third."""
+    """The awkward data, with over a third of it one repeated shift and one venue's takings."""
     copies = [shift("Busy", "9", "13", venue=DINER)] * 3000
-    return DataFolder.write(tmp_path_factory.mktemp("hot"), base=odd_data, shifts=copies)
+    tips = [takings(float(n % 700 or n * n), venue=SILENT) for n in range(1500)]
+    folder = tmp_path_factory.mktemp("hot")
+    return DataFolder.write(folder, base=odd_data, shifts=copies, daily_tips=tips)
 
 
 def test_a_hot_group_is_noticed(spark, odd_data, hot_data):
     assert spreads_evenly(read_staged_shifts(spark, odd_data.path), PERSON_DAY)
     assert not spreads_evenly(read_staged_shifts(spark, hot_data.path), PERSON_DAY)
+    assert not spreads_evenly(read_pools(spark, hot_data.path), ["venue_id"])
 
 
 @pytest.mark.parametrize(
@@ -80,12 +84,18 @@ def test_a_hot_group_is_noticed(spark, odd_data, hot_data):
         "exact_cent_payouts",
         "hourly_staffing",
         "overlapping_shifts",
+        "tip_entry_outliers",
     ],
 )
 def test_the_plans_for_hot_groups_give_the_same_results(spark, hot_data, name):
     hot_data.assert_gives(statement(name), getattr(queries, name)(spark, hot_data.path))
 
 
+def test_a_hot_name_gets_its_exact_traits(spark, hot_data):
+    workers = describe_workers(read_staged_shifts(spark, hot_data.path))
+    hot_data.assert_gives(statement("worker_traits"), workers)
+
+
 def test_numbers_run_on_across_partitions_and_copies(spark, skewed):
     with configured(spark, MANY_PARTITIONS):
         numbered = number_rows(skewed.select("group"), [F.desc("group")], "line")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tippool.functions.numbers import from_millionths, millionths
 from tippool.operators.pay.hours import read_staged_shifts
+from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.medians import exact_median
 from tippool.schemas import PERSON
 from tippool.storage.scratch import materialize
@@ -20,17 +21,18 @@ _GRID_RADIUS = 5
 
 def describe_workers(staged: DataFrame, least_shifts: int = 5) -> DataFrame:
     """The ``TRAITS`` of everyone with enough staged shifts."""
-    means = (
-        staged.groupBy(*PERSON)
-        .agg(
-            F.count("*").alias("shifts"),
-            F.expr("avg(hour(clock_in)) AS start_hour"),
-            F.expr("avg(int(weekday(shift_date) >= 5)) AS weekend_share"),
-        )
-        .where(F.col("shifts") >= least_shifts)
-    )
-    medians = exact_median(staged, PERSON, "hours_worked", "median_hours")
-    return means.join(medians, list(PERSON)).select(*PERSON, *TRAITS)
+    totals = [
+        F.count("*").alias("shifts"),
+        F.expr("avg(hour(clock_in)) AS start_hour"),
+        F.expr("avg(int(weekday(shift_date) >= 5)) AS weekend_share"),
+    ]
+    people = staged.groupBy(*PERSON)
+    if spreads_evenly(staged, PERSON):
+        workers = people.agg(*totals, F.median("hours_worked").alias("median_hours"))
+    else:
+        medians = exact_median(staged, PERSON, "hours_worked", "median_hours")
+        workers = people.agg(*totals).join(medians, list(PERSON))
+    return workers.where(F.col("shifts") >= least_shifts).select(*PERSON, *TRAITS)
 
 
 def cluster_workers(workers: DataFrame, patterns: int = 4, seed: int = 7) -> DataFrame:

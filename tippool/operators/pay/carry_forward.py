@@ -16,7 +16,7 @@ from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, ddl
 from tippool.sources.tables import no_rows
 from tippool.storage.scratch import materialize, scratch_folder
-from tippool.storage.table import Table
+from tippool.storage.table import Table, dates_of
 
 # The most entries of one venue that a task folds in memory: some 30 MB.
 FOLD_LIMIT = 1_000_000
@@ -94,11 +94,12 @@ def _settle_day_by_day(entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     folder = scratch_folder(spark, "ledger")
     by_date = Table(spark, f"{folder}/entries", dict(entries.dtypes))
+    by_date.append(entries)
     paid = F.sum(_payment(F.struct("hours_worked", "heads"), F.col("hours"), F.col("available")))
 
     # Each step holds the latest settled day of every venue seen so far.
     latest = no_rows(spark, _LEDGER)
-    for day in sorted(by_date.append(entries).dates):
+    for day in dates_of(entries.where("pool_cents IS NOT NULL")):
         todays = by_date.read([day])
         pots = (
             todays.groupBy(*DAY)

@@ -26,27 +26,31 @@ class Models:
 
     staged_shifts: DataFrame
     staged_tips: DataFrame
-    staged_audit_log: DataFrame
+    staged_audit_log: DataFrame | None
     daily_tip_pool: DataFrame
     employee_daily_hours: DataFrame
     daily_payouts: DataFrame
 
     def publish_views(self) -> None:
-        """Make the five views available to Spark SQL under their names."""
+        """Make the views available to Spark SQL under their names."""
         for name in VIEWS:
-            getattr(self, name).createOrReplaceTempView(name)
+            if (view := getattr(self, name)) is not None:
+                view.createOrReplaceTempView(name)
 
 
 def derive_models(
-    shifts: DataFrame, daily_tips: DataFrame, audit_log: DataFrame, rate: float = GRATUITY_RATE
+    shifts: DataFrame,
+    daily_tips: DataFrame,
+    audit_log: DataFrame | None = None,
+    rate: float = GRATUITY_RATE,
 ) -> Models:
-    """Declare all models over the raw tables; nothing is computed yet."""
+    """Declare the models over the raw tables. Only the data checks need the audit log."""
     staged_shifts = stage_shifts(shifts)
     staged_tips = stage_tips(daily_tips, rate)
     return Models(
         staged_shifts=staged_shifts,
         staged_tips=staged_tips,
-        staged_audit_log=strip_names(audit_log),
+        staged_audit_log=None if audit_log is None else strip_names(audit_log),
         daily_tip_pool=staged_tips.drop("loaded_at"),
         employee_daily_hours=hours_by_employee(staged_shifts),
         daily_payouts=split_pools(shifts, daily_tips, rate),

@@ -1,11 +1,12 @@
 """Typed hours and takings that look like mistakes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tippool.functions.numbers import from_cents, from_millionths, is_finite, millionths
 from tippool.operators.pay.hours import clock_hours, strip_names
 from tippool.operators.pay.pools import read_pools
+from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.medians import exact_median
 from tippool.schemas import DAY, SHIFT
@@ -31,12 +32,19 @@ def find_outlying_pools(pools: DataFrame, deviations: float = 6) -> DataFrame:
     The work is done in cents, where medians are halves or quarters and so exact as doubles.
     """
     venue = ["venue_id"]
-    amounts = pools.select(*DAY, "total_tip_pool", F.expr("rint(total_tip_pool * 100) AS amount"))
-    centred = join_groups(amounts, exact_median(amounts, venue, "amount", "middle"), venue)
-    centred = centred.withColumn("distance", F.expr("abs(amount - middle)"))
-    spreads = exact_median(centred, venue, "distance", "spread").where("spread > 0")
+    venues_are_small = spreads_evenly(pools, venue)
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        if venues_are_small:
+            return rows.withColumn(name, F.median(value).over(Window.partitionBy(*venue)))
+        return join_groups(rows, exact_median(rows, venue, value, name), venue)
+
     return (
-        join_groups(centred, spreads, venue)
+        pools.select(*DAY, "total_tip_pool", F.expr("rint(total_tip_pool * 100) AS amount"))
+        .transform(with_median, "amount", "middle")
+        .withColumn("distance", F.expr("abs(amount - middle)"))
+        .transform(with_median, "distance", "spread")
+        .where("spread > 0")
         .where(F.col("distance") > F.col("spread") * deviations)
         .select(
             *DAY,

@@ -2,5 +2,5 @@
 
 One venue, one name or one repeated row may hold a large part of a table, so the plain forms (a
 window over the group, an exact percentile, a collected list) are used only on groups that the
-calendar bounds.
+calendar bounds, or after a count has shown that none is hot.
 """

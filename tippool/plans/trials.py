@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tippool.functions.numbers import nan_to_null
 from tippool.functions.times import timestamp
-from tippool.operators.pay.models import read_models
+from tippool.operators.pay.models import derive_models
 from tippool.operators.pay.payouts import read_payouts
 from tippool.plans.bootstrap import bootstrap
 from tippool.plans.build import build_payouts, build_summary
@@ -146,7 +146,7 @@ def daily_close(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def daily_payouts(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
     """Build and return the payout table: everyone's share of the day's gratuity and tips."""
-    models = read_models(spark, data_dir, rate)
+    models = derive_models(**_history(spark, data_dir, DAILY_DATASETS), rate=rate)
     return build_payouts(Warehouse.in_scratch(spark), models).daily_payouts
 
 
@@ -181,8 +181,9 @@ def tips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest roster files into the stored roster, and return each row with its action."""
-    merged = _corrections(spark, data_dir, ["employees"]).upsert_roster().outcome()
-    return merged.drop("stored_rows")
+    sources = Sources.from_files(read_table(spark, data_dir, "csv_files"))
+    corrections = Corrections(working_copy(spark, data_dir, ["employees"]), sources)
+    return corrections.upsert_roster().outcome().drop("stored_rows")
 
 
 def weekly_payroll_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,18 @@ class Sources:
         names = ("venues", "csv_files", "sheet_tabs")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    @classmethod
+    def from_files(cls, csv_files: DataFrame) -> "Sources":
+        """CSV files as the source of every venue that has any."""
+        venues = csv_files.selectExpr("venue_id", "'csv' AS data_source").distinct()
+        return cls(venues, csv_files, no_rows(csv_files.sparkSession, SHEET_TABS))
+
+    @classmethod
+    def from_tabs(cls, sheet_tabs: DataFrame) -> "Sources":
+        """Spreadsheet tabs as the source of every venue that has any."""
+        venues = sheet_tabs.selectExpr("venue_id", "'sheets' AS data_source").distinct()
+        return cls(venues, no_rows(sheet_tabs.sparkSession, CSV_FILES), sheet_tabs)
+
     @classmethod
     def from_folder(
         cls, spark: SparkSession, root: str, kind: str = "csv", venue_id: int | None = None
@@ -54,10 +66,7 @@ class Sources:
         exports = read_folder(spark, root, venue_id).where("venue_id IS NOT NULL")
         if exports.isEmpty():
             raise FileNotFoundError(f"{root} holds no {kind} exports of any venue")
-        venues = exports.select("venue_id", F.lit(kind).alias("data_source")).distinct()
-        if is_sheets:
-            return cls(venues, no_rows(spark, CSV_FILES), exports)
-        return cls(venues, exports, no_rows(spark, SHEET_TABS))
+        return cls.from_tabs(exports) if is_sheets else cls.from_files(exports)
 
     def records(self, dataset: str) -> DataFrame:
         """All records, valid or not, of a dataset's current exports."""
