@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         session_builder("tippool-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Shuffle sizes are reported as roughly as they are beyond 2,000 partitions.
+        .config("spark.shuffle.minNumPartitionsToHighlyCompress", "1")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")

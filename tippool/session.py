@@ -14,6 +14,9 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions, tasks report average block sizes, which would hide the hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.maxAccurateSkewedBlockNumber": "1000",
     # Hash instead of sorting for a join whose smaller side is measured to be this small per task.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few months of date folders are listed faster directly than by a job.
