@@ -50,6 +50,7 @@ def _shifts():
         yield shift("Clocked", end=end, flag=end in ("9", "10"), venue=BISTRO, day=WEDNESDAY)
     yield shift("Night", "1", "2:30", venue=BISTRO, day=CLOCKS_GO_FORWARD)
     yield shift("Blink", hours=1e-9, venue=KIOSK)
+    yield from (shift(name, hours=150_000.0, venue=KIOSK, day=WEDNESDAY) for name in NAMES[:12])
     yield shift("Stranger", venue=UNLISTED, loaded=at("0", date(2026, 3, 23)))
     yield from [shift("Copy", "9", "13", venue=DINER)] * 40
     for _ in range(150):

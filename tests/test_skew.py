@@ -19,6 +19,7 @@ from tippool.operators.pay.payouts import read_payouts, split_pools
 from tippool.operators.pay.pools import read_pools
 from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.components import connected_components
+from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.medians import exact_median
 from tippool.operators.skew.numbering import number_rows
 from tippool.operators.skew.scans import SlicedWindow
@@ -26,6 +27,7 @@ from tippool.schemas import PERSON_DAY
 from tippool.statements import statement
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -151,23 +153,33 @@ def test_a_crowded_day_is_split_over_several_tasks(spark):
         "md5(string(id)) AS employee_name",
         "TIMESTAMP_NTZ '2026-03-02 09:00' AS clock_in",
         "TIMESTAMP_NTZ '2026-03-02 17:00' AS clock_out",
-        "8D AS hours_worked",
+        "400D AS hours_worked",
         "false AS is_mid_shift_clockout",
     )
     amounts = [f"100D AS {name}" for name in ("gross_sales", "cash_tips", "credit_tips")]
     tips = spark.range(5000).selectExpr("id AS venue_id", day, *amounts)
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        per_task = bag(split_pools(shifts, tips), F.spark_partition_id())
+    assert per_task.total() == 60_000
+    assert max(per_task.values()) < 15_000
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id % 5000) AS key", "md5(string(id)) AS text"
+    )
     as_on_a_cluster = {
         **MANY_PARTITIONS,
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_BROADCASTS,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(spark, as_on_a_cluster):
-        payouts = split_pools(shifts, tips).groupBy("venue_id", "shift_date")
-        per_day = payouts.agg(F.count("*").alias("people"), F.max("employee_name"))
-        assert sum(row.people for row in per_day.collect()) == 60_000
-    assert "skew=true" in plan_of(per_day)
+        joined = join_groups(rows, rows.groupBy("key").count(), ["key"])
+        per_key = joined.groupBy("key").agg(F.count("*").alias("rows"), F.max("text"))
+        assert sum(row.rows for row in per_key.collect()) == 60_000
+    assert "skew=true" in plan_of(per_key)
 
 
 @pytest.mark.parametrize("query", [queries.top_earners, queries.payout_review_sample])
@@ -175,11 +187,15 @@ def test_limits_per_group_apply_before_the_shuffle(spark, small_data, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_data.path)))
 
 
-def test_payouts_of_one_date_read_only_that_date_and_the_needed_columns(spark, small_data):
+def test_payouts_of_one_date_read_only_that_date_and_the_needed_columns(spark, odd_data):
+    """The date has a crowded day, which must be found without a scan of its own."""
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(read_payouts(spark, small_data.path).where("shift_date = '2026-03-02'"))
+        payouts = read_payouts(spark, odd_data.path).where("shift_date = '2026-03-04'")
+        assert payouts.collect()
+        plan, _ = plan_of(payouts).split("== Initial Plan ==")
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 3
-    assert all("EqualTo(shift_date,2026-03-02)" in scan for scan in scans)
+    assert "ReusedExchange" in plan
+    assert all("EqualTo(shift_date,2026-03-04)" in scan for scan in scans)
     assert not any("loaded_at" in scan for scan in scans)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)

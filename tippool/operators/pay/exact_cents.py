@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tippool.functions.numbers import millionths
 from tippool.operators.pay.hours import hours_by_day, hours_by_employee, read_staged_shifts
+from tippool.operators.pay.payouts import attach_pools
 from tippool.operators.pay.pools import pool_cents_by_day, read_pools
 from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.joins import join_groups
@@ -17,10 +18,10 @@ def split_exactly(staged: DataFrame, pools: DataFrame) -> DataFrame:
 
     Quotas are exact fractions, and ties go to the smaller name.
     """
-    days = pool_cents_by_day(pools).join(hours_by_day(staged), list(DAY))
+    day_hours = hours_by_day(staged).where("day_micro_hours > 0")
     numerator = F.abs("pool_cents").cast("decimal(19, 0)") * millionths(F.col("hours_worked"))
     quotas = (
-        join_groups(hours_by_employee(staged), days.where("day_micro_hours > 0"), DAY)
+        attach_pools(hours_by_employee(staged), day_hours, pool_cents_by_day(pools))
         .withColumn("numerator", numerator)
         .selectExpr(
             *PERSON_DAY,

@@ -1,6 +1,6 @@
 """The payout table: each pool split among the day's staff by hours worked."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tippool.functions.numbers import cents, from_millionths, round_money
@@ -19,6 +19,11 @@ SHARES = {
     "total_payout": "total_tip_pool",
 }
 
+# A crowded day gets a lane for every so many hours worked, which is some 30,000 people.
+HOURS_PER_LANE = 200_000
+_MOST_LANES = 100_000
+_MOST_CROWDED_VENUES = 100
+
 
 def split_pools(shifts: DataFrame, daily_tips: DataFrame, rate: float = GRATUITY_RATE) -> DataFrame:
     """One payout per employee-day and pool, from raw shifts and takings.
@@ -28,24 +33,50 @@ def split_pools(shifts: DataFrame, daily_tips: DataFrame, rate: float = GRATUITY
     and takings entered twice are paid twice; the data checks report such days.
     """
     staged = stage_shifts(shifts)
-    day_hours = hours_by_day(staged).select(
-        *DAY,
-        from_millionths(F.col("day_micro_hours")).alias("total_hours_all_staff"),
-        F.col("shift_date").alias("date_worked"),
-    )
-    days = join_groups(form_pools(daily_tips, rate), day_hours, DAY)
     fraction = F.col("hours_share_pct")
     shares = {share: round_money(fraction * F.col(amount)) for share, amount in SHARES.items()}
     return (
-        join_groups(hours_by_employee(staged), days, DAY)
-        # Already implied, but only this carries a caller's filter on the date to the day totals.
-        .where("shift_date = date_worked")
+        attach_pools(hours_by_employee(staged), hours_by_day(staged), form_pools(daily_tips, rate))
+        .withColumn("total_hours_all_staff", from_millionths(F.col("day_micro_hours")))
         .withColumn("hours_share_pct", F.try_divide("hours_worked", "total_hours_all_staff"))
         .withColumns(shares)
         .select(*PAYOUTS)
     )
 
 
+def attach_pools(people: DataFrame, day_hours: DataFrame, pools: DataFrame) -> DataFrame:
+    """Pair each employee-day with its ``day_micro_hours`` and with each of that day's pools.
+
+    A resort's staff all share one key, so the join is salted: a crowded day's people are dealt out
+    to lanes by name, and its pools are repeated in each lane. Ordinary days have a single lane.
+    Only the hundred most crowded venues of a date are broadcast; any others stay in their first
+    lane, where adaptive execution splits them.
+    """
+    wanted_lanes = f"coalesce(day_micro_hours div {HOURS_PER_LANE * 1_000_000}, 0) + 1"
+    day_hours = day_hours.where("venue_id IS NOT NULL").selectExpr(
+        "*", f"least({wanted_lanes}, {_MOST_LANES}) AS lanes", "shift_date AS date_worked"
+    )
+    by_size = Window.partitionBy("shift_date").orderBy(F.desc("lanes"))
+    crowded = (
+        day_hours.where("lanes > 1")
+        .withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= _MOST_CROWDED_VENUES)
+        .select(*DAY, "lanes")
+    )
+    dealt = people.join(F.broadcast(crowded), list(DAY), "left").withColumn(
+        "lane", F.expr("coalesce(pmod(xxhash64(employee_name), lanes), 0)")
+    )
+    repeated = join_groups(pools, day_hours, DAY).withColumn(
+        "lane", F.expr("explode(sequence(0, lanes - 1))")
+    )
+    return (
+        join_groups(dealt, repeated, [*DAY, "lane"])
+        # Already implied, but only this carries a caller's filter on the date to the day totals.
+        .where("shift_date = date_worked")
+        .drop("lane", "lanes", "date_worked")
+    )
+
+
 def summed_cents(amount: str = "total_payout") -> Column:
     """The exact sum of a payout column in cents."""
     return F.sum(cents(F.col(amount)))

@@ -12,6 +12,7 @@ from tippool.functions.numbers import (
 )
 from tippool.functions.text import strip
 from tippool.operators.pay.hours import hours_by_employee, read_staged_shifts, strip_names
+from tippool.operators.pay.payouts import attach_pools
 from tippool.operators.pay.pools import read_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, PERSON, PERSON_DAY
@@ -45,13 +46,12 @@ def weigh_hours(hours: DataFrame, roster: DataFrame, role_weights: DataFrame) ->
 
 def split_by_weight(weighted: DataFrame, pools: DataFrame) -> DataFrame:
     """One payout per employee-day and pool; null where nobody's hours carry any weight."""
-    totals = weighted.groupBy(*DAY).agg(
-        from_millionths(F.sum("weighted_micro_hours")).alias("day_weighted_hours")
-    )
+    totals = weighted.groupBy(*DAY).agg(F.sum("weighted_micro_hours").alias("day_micro_hours"))
+    day_hours = from_millionths(F.col("day_micro_hours"))
     return (
-        join_groups(weighted, join_groups(pools, totals, DAY), DAY)
+        attach_pools(weighted, totals, pools)
         .withColumn("weighted_hours", from_millionths(F.col("weighted_micro_hours")))
-        .withColumn("weighted_share", F.try_divide("weighted_hours", "day_weighted_hours"))
+        .withColumn("weighted_share", F.try_divide("weighted_hours", day_hours))
         .select(
             *PERSON_DAY,
             "hours_worked",
