@@ -20,7 +20,16 @@ from tippool.functions.cells import (
     says_nan,
 )
 from tippool.settings import DEFAULT_ROLE
-from tippool.sources.records import FAULT_DETAILS, Field, cell, optional, required, text, validate
+from tippool.sources.records import (
+    FAULT_DETAILS,
+    Field,
+    cell,
+    optional,
+    required,
+    spread_over_cores,
+    text,
+    validate,
+)
 from tippool.sources.tables import read_table
 
 SHIFTS_FILE = "shifts.csv"
@@ -75,11 +84,12 @@ def _read_records(files: DataFrame, file_name: str, fields: Sequence[Field]) ->
     first_line = F.regexp_replace(F.get("lines", 0), r"\A\x{FEFF}", "")
     lines = (
         files.where(F.col("file_name") == file_name)
-        .withColumn("lines", F.split("content", r"\r?\n"))
+        .withColumn("lines", F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"))
         .withColumn("header", F.transform(_split_cells(first_line), _unquote))
         .selectExpr("*", *[f"int(array_position(header, '{n}')) - 1 AS {n}_at" for n in names])
         .selectExpr("*", "posexplode_outer(lines) AS (line_index, line)")
         .where("line_index > 0 AND line <> ''")
+        .transform(spread_over_cores, "file_id", "line_index")
         .withColumns({"row_no": F.expr("line_index + 1"), "cells": _split_cells(F.col("line"))})
     )
     cells = {name: _unquote(F.expr(f"coalesce(get(cells, {name}_at), '')")) for name in names}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tippool.functions.text import strip
+from tippool.storage.files import count_input_files
 
 # What is known about a bad record beyond its ``bad_column``; see ``validate``.
 FAULT_DETAILS = ("bad_value", "garbled_time")
@@ -41,6 +42,17 @@ def text(name: str) -> Column:
     return F.col(f"{name}_text")
 
 
+def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal unparsed rows out to all cores if they come from a stream or from only a few files.
+
+    Parsing costs far more than reading, and one Parquet row group can hold a million lines. A large
+    table has files enough, and is parsed where it is read.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few_files = rows.isStreaming or 0 < count_input_files(rows) < cores
+    return rows.repartition(cores, *key) if few_files else rows
+
+
 def validate(
     rows: DataFrame, place: Sequence[str], cells: dict[str, Column], fields: Sequence[Field]
 ) -> DataFrame:

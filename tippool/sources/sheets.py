@@ -19,7 +19,16 @@ from tippool.functions.cells import (
     says_nan,
 )
 from tippool.functions.text import strip
-from tippool.sources.records import FAULT_DETAILS, Field, cell, optional, required, text, validate
+from tippool.sources.records import (
+    FAULT_DETAILS,
+    Field,
+    cell,
+    optional,
+    required,
+    spread_over_cores,
+    text,
+    validate,
+)
 from tippool.sources.tables import read_table
 
 SHIFTS_TAB = "Shifts"
@@ -100,7 +109,8 @@ def _read_records(tabs: DataFrame, tab_name: str, fields: Sequence[Field]) -> Da
         name: F.expr(f"if({name}_at IS NULL, NULL, coalesce(get(cells, {name}_at), ''))")
         for name in names
     }
-    return validate(_grid_rows(located), ["fetch_id", "row_no", "venue_id"], cells, fields)
+    rows = spread_over_cores(_grid_rows(located), "fetch_id", "row_no")
+    return validate(rows, ["fetch_id", "row_no", "venue_id"], cells, fields)
 
 
 def _is_empty(name: str) -> Column:

@@ -1,6 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """The length of ``rows.inputFiles()``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
 
 
 class Location:
