@@ -145,7 +145,18 @@ def test_large_venues_are_settled_day_by_day_with_the_same_result(spark, odd_dat
     assert bag(carry_leftovers(staged, pools, fold_limit=5)) == bag(carry_leftovers(staged, pools))
 
 
-def test_a_crowded_day_is_split_over_several_tasks(spark):
+@pytest.fixture
+def narrow_lanes(monkeypatch):
+    """Ten shifts make a day crowded."""
+    monkeypatch.setattr("tippool.operators.pay.payouts.SHIFTS_PER_LANE", 10)
+
+
+@pytest.mark.parametrize("name", ["payout_report", "role_weighted_payouts", "exact_cent_payouts"])
+def test_salting_changes_no_payout(spark, odd_data, narrow_lanes, name):
+    odd_data.assert_gives(statement(name), getattr(queries, name)(spark, odd_data.path))
+
+
+def test_a_crowded_day_is_split_over_several_tasks(spark, narrow_lanes):
     day = "DATE '2026-03-02' AS shift_date"
     shifts = spark.range(0, 60_000, 1, 8).selectExpr(
         "if(id % 2 = 0, 0, id % 5000) AS venue_id",
@@ -153,7 +164,7 @@ def test_a_crowded_day_is_split_over_several_tasks(spark):
         "md5(string(id)) AS employee_name",
         "TIMESTAMP_NTZ '2026-03-02 09:00' AS clock_in",
         "TIMESTAMP_NTZ '2026-03-02 17:00' AS clock_out",
-        "400D AS hours_worked",
+        "8D AS hours_worked",
         "false AS is_mid_shift_clockout",
     )
     amounts = [f"100D AS {name}" for name in ("gross_sales", "cash_tips", "credit_tips")]
@@ -187,7 +198,7 @@ def test_limits_per_group_apply_before_the_shuffle(spark, small_data, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_data.path)))
 
 
-def test_payouts_of_one_date_read_only_that_date_and_the_needed_columns(spark, odd_data):
+def test_one_dates_payouts_read_only_its_rows_and_needed_columns(spark, odd_data, narrow_lanes):
     """The date has a crowded day, which must be found without a scan of its own."""
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         payouts = read_payouts(spark, odd_data.path).where("shift_date = '2026-03-04'")

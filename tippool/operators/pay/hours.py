@@ -56,8 +56,10 @@ def hours_by_employee(staged: DataFrame) -> DataFrame:
 
 
 def hours_by_day(staged: DataFrame) -> DataFrame:
-    """Each venue-day's ``day_micro_hours``. Needs no names, so it reads and shuffles little."""
-    return staged.groupBy(*DAY).agg(summed_micro_hours().alias("day_micro_hours"))
+    """Each venue-day's totals. They need no names, so little is read and shuffled."""
+    return staged.groupBy(*DAY).agg(
+        summed_micro_hours().alias("day_micro_hours"), F.count("*").alias("day_shifts")
+    )
 
 
 def staffing_by_day(staged: DataFrame) -> DataFrame:

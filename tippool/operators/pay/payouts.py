@@ -19,8 +19,8 @@ SHARES = {
     "total_payout": "total_tip_pool",
 }
 
-# A crowded day gets a lane for every so many hours worked, which is some 30,000 people.
-HOURS_PER_LANE = 200_000
+# In the payout join, a crowded day gets a lane for every so many shifts.
+SHIFTS_PER_LANE = 30_000
 _MOST_LANES = 100_000
 _MOST_CROWDED_VENUES = 100
 
@@ -45,20 +45,20 @@ def split_pools(shifts: DataFrame, daily_tips: DataFrame, rate: float = GRATUITY
 
 
 def attach_pools(people: DataFrame, day_hours: DataFrame, pools: DataFrame) -> DataFrame:
-    """Pair each employee-day with its ``day_micro_hours`` and with each of that day's pools.
+    """Pair each employee-day with its row of ``hours_by_day`` and with each of that day's pools.
 
     A resort's staff all share one key, so the join is salted: a crowded day's people are dealt out
     to lanes by name, and its pools are repeated in each lane. Ordinary days have a single lane.
     Only the hundred most crowded venues of a date are broadcast; any others stay in their first
     lane, where adaptive execution splits them.
     """
-    wanted_lanes = f"coalesce(day_micro_hours div {HOURS_PER_LANE * 1_000_000}, 0) + 1"
-    day_hours = day_hours.where("venue_id IS NOT NULL").selectExpr(
-        "*", f"least({wanted_lanes}, {_MOST_LANES}) AS lanes", "shift_date AS date_worked"
-    )
+    lanes = f"least(day_shifts div {SHIFTS_PER_LANE} + 1, {_MOST_LANES}) AS lanes"
+    # The two tests for null make both uses of the totals alike, so that they are computed once.
+    day_hours = day_hours.where("venue_id IS NOT NULL")
+    day_hours = day_hours.selectExpr("*", lanes, "shift_date AS date_worked")
     by_size = Window.partitionBy("shift_date").orderBy(F.desc("lanes"))
     crowded = (
-        day_hours.where("lanes > 1")
+        day_hours.where("lanes > 1 AND day_micro_hours IS NOT NULL")
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= _MOST_CROWDED_VENUES)
         .select(*DAY, "lanes")

@@ -46,7 +46,9 @@ def weigh_hours(hours: DataFrame, roster: DataFrame, role_weights: DataFrame) ->
 
 def split_by_weight(weighted: DataFrame, pools: DataFrame) -> DataFrame:
     """One payout per employee-day and pool; null where nobody's hours carry any weight."""
-    totals = weighted.groupBy(*DAY).agg(F.sum("weighted_micro_hours").alias("day_micro_hours"))
+    totals = weighted.groupBy(*DAY).agg(
+        F.sum("weighted_micro_hours").alias("day_micro_hours"), F.count("*").alias("day_shifts")
+    )
     day_hours = from_millionths(F.col("day_micro_hours"))
     return (
         attach_pools(weighted, totals, pools)
