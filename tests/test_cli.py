@@ -83,6 +83,14 @@ def test_a_stream_catches_up_with_its_inbox(run, warehouse, tmp_path):
     assert bag(live_audit_log(warehouse).read(), "hours_at_snapshot") == {(8,): 1}
 
 
+def test_a_trial_takes_a_run_date_and_a_report_refuses_it(spark, data, capsys):
+    options = ["--tables", data.path, "--run-date=2026-03-02"]
+    assert main(["query", "extract_daily_tips", *options]) == 0
+    assert "200.0" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no run_date"):
+        main(["query", "top_earners", *options])
+
+
 def test_a_span_of_dates_must_run_forward(run, data):
     with pytest.raises(SystemExit):
         run("backfill", "2026-03-04..2026-03-02", "--tables", data.path)

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -165,8 +166,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or a trial of a job, on a data folder."""
-    dated = {name: vars(args)[name] for name in ("run_date", "cutoff") if vars(args)[name]}
-    _deliver(getattr(queries, args.name)(spark, args.tables, **dated), args)
+    query = getattr(queries, args.name)
+    dates = {name: vars(args)[name] for name in ("run_date", "cutoff") if vars(args)[name]}
+    if surplus := dates.keys() - signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(surplus))}")
+    _deliver(query(spark, args.tables, **dates), args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
