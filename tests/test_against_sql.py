@@ -12,6 +12,7 @@ from tippool.statements import statement
 # Queries whose statement has another name.
 STATEMENTS = {
     "payout_dashboard_rollup": "payout_summary",
+    "refresh_after_reload": "daily_close",
     "stream_file_ingest": "delivered_shifts",
     "stream_hourly_punches": "hourly_punches",
     "stream_missed_clockouts": "missed_clockouts",

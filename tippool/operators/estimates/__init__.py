@@ -1,5 +1,5 @@
 """What history suggests: coming pools, likely early clock-outs, missing hours, work patterns.
 
-Each model learns from the dates before a cutoff and is scored on those after it. The scores are
-logged. All models are made of counts and exact medians, so reruns agree to the last digit.
+The predictions learn from the dates before a cutoff and are scored on those after it; the scores
+are logged. Nothing here depends on row order or partitioning, so reruns agree to the last digit.
 """

@@ -16,7 +16,7 @@ from tippool.functions.times import timestamp
 from tippool.operators.pay.models import derive_models
 from tippool.operators.pay.payouts import read_payouts
 from tippool.plans.bootstrap import bootstrap
-from tippool.plans.build import build_payouts, build_summary
+from tippool.plans.build import build_payouts, build_summary, stored_payouts
 from tippool.plans.close import DailyClose
 from tippool.plans.corrections import Corrections
 from tippool.plans.extraction import extract, quarantine
@@ -161,6 +161,18 @@ def incremental_payout_refresh(
     return warehouse.daily_payouts.read()
 
 
+def refresh_after_reload(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Reload the run date and refresh its payouts: the daily close without a full rebuild."""
+    ingest = _ingest(spark, data_dir, DAILY_DATASETS, [run_date])
+    warehouse = ingest.warehouse
+    refresh_payouts(warehouse, warehouse.shifts.read(), warehouse.daily_tips.read(), BATCH_TIME)
+    ingest.load()
+    refresh_payouts(warehouse, warehouse.shifts.read(), warehouse.daily_tips.read())
+    return stored_payouts(warehouse)
+
+
 def replace_venue_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the venue-days that the source holds, and return shifts and tips."""
     corrections = _corrections(spark, data_dir, DAILY_DATASETS)

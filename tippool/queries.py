@@ -50,6 +50,7 @@ from tippool.plans.trials import (
     ingest_restart,
     load_raw_tables,
     payout_dashboard_rollup,
+    refresh_after_reload,
     rejected_rows,
     replace_venue_days,
     roster_upsert,
@@ -118,6 +119,7 @@ __all__ = [
     "payout_restatement",
     "payout_review_sample",
     "punch_timesheet_gaps",
+    "refresh_after_reload",
     "rejected_rows",
     "replace_venue_days",
     "role_weighted_payouts",

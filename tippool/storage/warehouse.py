@@ -72,7 +72,7 @@ class Warehouse:
             Location(self.spark, f"{self.root}/{layer}").make_folder()
 
     def register(self, prefix: str = "tippool") -> None:
-        """Expose the tables that have been written to SQL, as ``<prefix>_<layer>.<name>``.
+        """Expose the batch jobs' tables to SQL, as ``<prefix>_<layer>.<name>``.
 
         Call it again after a job has run, so that the catalog learns of new dates and tables.
         """
