@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a few numbers each make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if there are at most ``limit``; more are left to a shuffle.
+
+    This counts the rows, so they should be stored or cheap to compute.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -35,6 +35,14 @@ class Location:
         """Create an empty marker file, along with its folders."""
         self._system.create(self._path, True).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file, along with its folders."""
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Remove something that the caller itself has just created."""
         self._system.delete(self._path, True)
