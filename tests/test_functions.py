@@ -5,12 +5,13 @@ import sys
 import unicodedata
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from math import inf, nan, nextafter
+from math import inf, nextafter
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import configured, frame
 from tippool.functions import cells, numbers, text, times
 
 DOUBLES = [
@@ -46,14 +47,21 @@ def test_audit_rounding_follows_the_exact_binary_value(spark):
     assert applied(spark, numbers.round_half_even, "double", values) == expected
 
 
-def test_millionths_are_taken_from_the_decimal_text(spark):
-    expected = [half_up(Decimal(repr(value)).scaleb(6)) for value in DOUBLES]
-    assert applied(spark, numbers.millionths, "double", DOUBLES) == expected
+def test_decimals_are_taken_from_the_decimal_text(spark):
+    values = [*DOUBLES, 1e13, 1e13 + 0.125, 1e21]
+    expected = [Decimal(half_up(Decimal(repr(value)).scaleb(6))).scaleb(-6) for value in values]
+    assert applied(spark, lambda value: numbers.as_decimal(value, 6), "double", values) == expected
 
 
-def test_values_without_a_whole_unit_are_null(spark):
-    for unit in (numbers.millionths, numbers.cents):
-        assert applied(spark, unit, "double", [nan, inf, 1e30, None]) == [None] * 4
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sums_are_exact_and_skip_no_value_for_its_size(spark, ansi):
+    groups = [[0.1] * 10, [8.0, 1e13], [9e21] * 2000, [8.0, 1e22], [1e300, 1e300, None], [inf, 1.0]]
+    rows = [(number, value) for number, group in enumerate([*groups, [None]]) for value in group]
+    grouped = frame(spark, {"group": "int", "value": "double"}, rows).groupBy("group")
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
+        sums = sorted(grouped.agg(numbers.sum_hours("value"), numbers.sum_money("value")).collect())
+    expected = [1.0, 10_000_000_000_008.0, 1.8e25, 1e22, 2e300, inf, None]
+    assert [row[1] for row in sums] == [row[2] for row in sums] == expected
 
 
 def test_strip_removes_exactly_the_unicode_white_space(spark):

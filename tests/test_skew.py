@@ -14,12 +14,13 @@ from tests.support import DataFolder, bag, configured, frame, shift, takings
 from tippool import queries
 from tippool.operators.estimates.work_patterns import describe_workers
 from tippool.operators.pay.carry_forward import carry_leftovers
+from tippool.operators.pay.exact_cents import split_exactly
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.pay.payouts import read_payouts, split_pools
 from tippool.operators.pay.pools import read_pools
 from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.components import connected_components
-from tippool.operators.skew.joins import join_groups
+from tippool.operators.skew.joins import join_groups, keep_listed
 from tippool.operators.skew.medians import exact_median
 from tippool.operators.skew.numbering import number_rows
 from tippool.operators.skew.scans import SlicedWindow
@@ -93,6 +94,31 @@ def test_the_plans_for_hot_groups_give_the_same_results(spark, hot_data, name):
     hot_data.assert_gives(statement(name), getattr(queries, name)(spark, hot_data.path))
 
 
+def test_large_days_get_the_same_extra_cents(spark, odd_data):
+    staged, pools = read_staged_shifts(spark, odd_data.path), read_pools(spark, odd_data.path)
+    payouts = split_exactly(staged, pools, rank_limit=5)
+    odd_data.assert_gives(statement("exact_cent_payouts"), payouts)
+
+
+def test_a_hot_name_changes_no_suggested_hours(spark, hot_data, monkeypatch):
+    spread_out = bag(queries.open_shift_hours_estimate(spark, hot_data.path))
+    monkeypatch.setattr("tippool.operators.skew.balance.spreads_evenly", lambda *_: True)
+    assert bag(queries.open_shift_hours_estimate(spark, hot_data.path)) == spread_out
+
+
+def test_unlisted_rows_are_dropped_before_the_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("id", "md5(string(id)) AS text")
+    listed = spark.range(0, 20_000, 100)
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        kept = keep_listed(rows, listed, "id", words=32)
+        assert sorted(row.id for row in kept.collect()) == [*range(0, 20_000, 100)]
+    node = kept._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert "text" in node.schema().fieldNames()
+    assert node.metrics().apply("shuffleRecordsWritten").value() < 1000
+
+
 def test_a_hot_name_gets_its_exact_traits(spark, hot_data):
     workers = describe_workers(read_staged_shifts(spark, hot_data.path))
     hot_data.assert_gives(statement("worker_traits"), workers)
@@ -205,7 +231,7 @@ def test_one_dates_payouts_read_only_its_rows_and_needed_columns(spark, odd_data
         assert payouts.collect()
         plan, _ = plan_of(payouts).split("== Initial Plan ==")
     scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert len(scans) == 3
+    assert len(scans) == 2
     assert "ReusedExchange" in plan
     assert all("EqualTo(shift_date,2026-03-04)" in scan for scan in scans)
     assert not any("loaded_at" in scan for scan in scans)

@@ -1,15 +1,20 @@
-"""Rounding, and the whole units in which money and hours are added.
+"""Rounding, and exact sums of money and hours.
 
 Amounts and hours are stored as doubles, whose sums depend on the order of the rows. Every sum is
-therefore taken over whole cents or whole millionths of an hour, and turned back at the end.
+therefore taken in decimal, and turned into the nearest double at the end.
 """
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 CENTS_PER_UNIT = 100.0
 MILLIONTHS_PER_UNIT = 1_000_000.0
 
+# A sum has ten digits more than its terms, so even ten billion of the largest cannot overflow it.
+_TERM_DIGITS = 28
+
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
@@ -55,8 +60,8 @@ def round_half_even(value: Column) -> Column:
 
 
 def cents(rounded_amount: Column) -> Column:
-    """An amount that is already rounded to cents, as a bigint; null if it does not fit."""
-    return F.rint(rounded_amount * CENTS_PER_UNIT).try_cast("bigint")
+    """An amount that is already rounded to cents, as a whole number of them in a double."""
+    return F.rint(rounded_amount * CENTS_PER_UNIT)
 
 
 def from_cents(count: Column) -> Column:
@@ -64,20 +69,44 @@ def from_cents(count: Column) -> Column:
     return count / CENTS_PER_UNIT
 
 
-def millionths(value: Column) -> Column:
-    """The value rounded half up to six decimals, as a bigint; null if it does not fit.
+def as_decimal(value: Column, places: int) -> Column:
+    """The value rounded half up to a decimal of 28 digits, or null if it has more.
 
-    Only values near a tie in the seventh decimal need the slow, decimal ``round``.
+    Only values that are large or near a tie take the slow cast, which goes through their text.
     """
-    scaled = value * MILLIONTHS_PER_UNIT
+    scaled = value * 10.0**places
     nearest = F.rint(scaled)
-    near_tie = F.rint(F.round(value, 6) * MILLIONTHS_PER_UNIT)
-    return F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(near_tie).try_cast("bigint")
+    is_clear = (F.abs(scaled - nearest) < 0.49) & (F.abs(scaled) < 2.0**44)
+    counted = nearest.cast("bigint") * F.lit(Decimal(1).scaleb(-places))
+    return F.when(is_clear, counted).otherwise(value.try_cast(f"decimal({_TERM_DIGITS}, {places})"))
+
+
+def sum_money(amount: Column | str = "total_payout", over: WindowSpec | None = None) -> Column:
+    """The exact sum of amounts in whole cents, per group or ``over`` a window."""
+    return exact_sum(amount, 2, over)
+
+
+def sum_hours(hours: Column | str = "hours_worked", over: WindowSpec | None = None) -> Column:
+    """The exact sum of hours at six decimals, per group or ``over`` a window."""
+    return exact_sum(hours, 6, over)
+
+
+def exact_sum(value: Column | str, places: int, over: WindowSpec | None = None) -> Column:
+    """The double nearest to the sum of values that are each rounded half up to ``places``.
+
+    No value is skipped for its size. Those too large for a decimal are added as doubles: they have
+    no decimals to be exact about.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    beyond = F.when(F.abs(value) >= float(10 ** (_TERM_DIGITS - places)), value)
+    sums = F.sum(as_decimal(value, places)), F.sum(beyond)
+    exact, huge = (total if over is None else total.over(over) for total in sums)
+    return F.coalesce(exact + huge, exact.cast("double"), huge)
 
 
-def from_millionths(count: Column) -> Column:
-    """The double nearest to a number of millionths."""
-    return count / MILLIONTHS_PER_UNIT
+def hours_between(less: Column, more: Column) -> Column:
+    """``more - less``, with each rounded half up to six decimals first."""
+    return F.coalesce((as_decimal(more, 6) - as_decimal(less, 6)).cast("double"), more - less)
 
 
 def _unsigned_zero(value: Column) -> Column:

@@ -4,7 +4,8 @@ Clock times carry no zone. ``timestampdiff`` and ``date_trunc`` would pass them
 session's zone and move those in a daylight-saving gap, so these functions use intervals instead.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ def timestamp(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def day_literal(day: date) -> Column:
+    """A date literal. Unlike ``lit``, this takes any year of the calendar."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def on_dates(dates: Iterable[date], column: str = "shift_date") -> Column:
+    """Whether a row's date is one of these."""
+    return F.col(column).isin([*map(day_literal, dates)])
+
+
 def interval(count: int, unit: str) -> Column:
     """An interval literal, such as ``interval(16, "HOUR")``."""
     return F.expr(f"INTERVAL {count} {unit}")

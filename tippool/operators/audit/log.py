@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import millionths
+from tippool.functions.numbers import hours_between
 from tippool.operators.audit.clockouts import find_early_clockouts
 from tippool.operators.pay.hours import strip_names
 from tippool.schemas import SHIFT
@@ -39,7 +39,7 @@ def compare_with_log(early: DataFrame, audit_log: DataFrame) -> DataFrame:
     due = early.groupBy(*SHIFT).agg(F.max("hours_at_snapshot").alias("shift_hours"))
     logged = latest_snapshots(audit_log).selectExpr(*SHIFT, "hours_at_snapshot AS logged_hours")
     shift_hours, logged_hours = F.col("shift_hours"), F.col("logged_hours")
-    agree = (shift_hours == logged_hours) | (millionths(shift_hours) == millionths(logged_hours))
+    agree = (shift_hours == logged_hours) | (hours_between(shift_hours, logged_hours) == 0)
     status = (
         F.when(logged_hours.isNull(), "missing")
         .when(shift_hours.isNull(), "orphan")

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents
+from tippool.functions.numbers import cents, from_cents
 from tippool.operators.estimates.holdout import CUTOFF, measure_errors
-from tippool.operators.pay.pools import pool_cents_by_day, read_pools
+from tippool.operators.pay.pools import pool_by_day, read_pools
 from tippool.schemas import DAY
 from tippool.storage.scratch import materialize
 
@@ -25,7 +25,7 @@ def forecast_pools(pools: DataFrame, first_date: date, days: int = 7) -> DataFra
     and the forecast for a weekday never seen, is the median of all its days. A venue has one row
     per date here, so the calendar bounds every group.
     """
-    daily = pool_cents_by_day(pools).where("pool_cents IS NOT NULL")
+    daily = pool_by_day(pools).select(*DAY, cents(F.col("total_tip_pool")).alias("pool_cents"))
     start = F.lit(first_date)
     is_recent = F.col("shift_date") >= first_date - timedelta(days=_RECENT_DAYS)
     by_weekday = [F.expr(f"max(if(weekday = {weekday}, usual, NULL))") for weekday in range(7)]

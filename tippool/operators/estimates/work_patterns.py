@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_millionths, millionths
+from tippool.functions.numbers import exact_sum
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.skew.balance import spreads_evenly
 from tippool.operators.skew.medians import exact_median
@@ -44,7 +44,7 @@ def cluster_workers(workers: DataFrame, patterns: int = 4, seed: int = 7) -> Dat
     """
     workers = materialize(workers, "workers")
     point = _standardised(workers)
-    centre = F.array(*[from_millionths(F.sum(millionths(x))) / F.count("*") for x in point])
+    centre = F.array(*[exact_sum(x, 6) / F.count("*") for x in point])
     cells = workers.groupBy(*map(_grid_line, point)).agg(
         centre.alias("centre"), F.count("*").alias("people")
     )

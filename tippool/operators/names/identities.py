@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_millionths
+from tippool.functions.numbers import sum_hours
 from tippool.operators.names.variants import list_spellings, list_templates
 from tippool.operators.pay.hours import read_staged_shifts
 from tippool.operators.skew.components import connected_components
@@ -30,7 +30,7 @@ def resolve_identities(spellings: DataFrame) -> DataFrame:
     people = members.groupBy("component").agg(
         F.expr("min((-shifts, employee_name)).employee_name AS canonical_name"),
         F.count("*").alias("name_count"),
-        from_millionths(F.sum("micro_hours")).alias("person_hours"),
+        sum_hours().alias("person_hours"),
     )
     return join_groups(members, people, ["component"]).select(
         *PERSON, "canonical_name", "name_count", "person_hours"

@@ -8,8 +8,9 @@ templates yields the matches and nothing else.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tippool.functions.numbers import sum_hours
 from tippool.functions.text import fold
-from tippool.operators.pay.hours import read_staged_shifts, summed_micro_hours
+from tippool.operators.pay.hours import read_staged_shifts
 from tippool.schemas import PERSON
 from tippool.storage.scratch import materialize
 
@@ -18,14 +19,14 @@ _PLAIN_LENGTH = 64
 
 
 def list_spellings(staged: DataFrame) -> DataFrame:
-    """Each venue's non-empty names with their ``shifts``, ``micro_hours`` and ``folded`` form.
+    """Each venue's non-empty names with their ``shifts``, ``hours_worked`` and ``folded`` form.
 
     ``form`` stands for the folded form in joins, and is short however long the name is.
     """
     form = F.expr(f"if(length(folded) < {_PLAIN_LENGTH}, folded, sha2(folded, 256))")
     spellings = (
         staged.groupBy(*PERSON)
-        .agg(F.count("*").alias("shifts"), summed_micro_hours().alias("micro_hours"))
+        .agg(F.count("*").alias("shifts"), sum_hours().alias("hours_worked"))
         .withColumn("folded", fold("employee_name"))
         .where("employee_name <> ''")
         .withColumn("form", form)

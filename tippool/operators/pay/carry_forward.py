@@ -9,9 +9,9 @@ ones are settled a day at a time, each day spread over the cluster.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_millionths, millionths, round_half_away
+from tippool.functions.numbers import as_decimal, round_half_away, sum_hours
 from tippool.operators.pay.hours import hours_by_employee, read_staged_shifts
-from tippool.operators.pay.pools import pool_cents_by_day, read_pools
+from tippool.operators.pay.pools import pool_by_day, read_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, ddl
 from tippool.sources.tables import no_rows
@@ -21,19 +21,26 @@ from tippool.storage.table import Table, dates_of
 # The most entries of one venue that a task folds in memory: some 30 MB.
 FOLD_LIMIT = 1_000_000
 
+_CENTS = "decimal(38, 0)"
 _LEDGER = {
     "venue_id": "bigint",
     "shift_date": "date",
-    "pool_cents": "bigint",
-    "carried_out_cents": "bigint",
+    "pool_cents": _CENTS,
+    "carried_out_cents": _CENTS,
 }
 
 
 def carry_leftovers(staged: DataFrame, pools: DataFrame, fold_limit: int = FOLD_LIMIT) -> DataFrame:
-    """One row per venue-day with a pool: the cents carried in, paid out and carried on."""
-    alike = hours_by_employee(staged).groupBy(*DAY, "hours_worked").agg(F.count("*").alias("heads"))
-    entries = alike.unionByName(pool_cents_by_day(pools), allowMissingColumns=True)
-    entries = materialize(entries, "entries")
+    """One row per venue-day with a pool: the cents carried in, paid out and carried on.
+
+    An amount beyond a bigint is shown as null, and the ledger goes on. After a pool of over 26
+    digits, the carry is unknown and so null as well.
+    """
+    people = hours_by_employee(staged).groupBy(*DAY, "hours_worked")
+    alike = people.agg(F.count("*").alias("heads"), sum_hours().alias("hours_together"))
+    pool_cents = (as_decimal(F.col("total_tip_pool"), 2) * 100).cast(_CENTS)
+    pots = pool_by_day(pools).select(*DAY, pool_cents.alias("pool_cents"))
+    entries = materialize(alike.unionByName(pots, allowMissingColumns=True), "entries")
     large = entries.groupBy("venue_id").count().where(F.col("count") > fold_limit)
     if large.isEmpty():
         ledger = _fold_venues(entries)
@@ -42,26 +49,28 @@ def carry_leftovers(staged: DataFrame, pools: DataFrame, fold_limit: int = FOLD_
             _settle_day_by_day(join_groups(entries, large, ["venue_id"], "semi"))
         )
     calendar = Window.partitionBy("venue_id").orderBy("shift_date")
-    return ledger.withColumn(
-        "carried_in_cents", F.lag("carried_out_cents", 1, 0).over(calendar)
-    ).selectExpr(
-        *DAY,
-        "pool_cents",
-        "carried_in_cents",
-        "pool_cents + carried_in_cents - carried_out_cents AS paid_cents",
-        "carried_out_cents",
-    )
+    carried_in = F.lag("carried_out_cents", 1, 0).over(calendar)
+    amounts = {
+        "pool_cents": F.col("pool_cents"),
+        "carried_in_cents": carried_in,
+        "paid_cents": F.col("pool_cents") + carried_in - F.col("carried_out_cents"),
+        "carried_out_cents": F.col("carried_out_cents"),
+    }
+    columns = (amount.try_cast("bigint").alias(name) for name, amount in amounts.items())
+    return ledger.select(*DAY, *columns)
 
 
 def _day_totals() -> list[Column]:
-    micro_hours = F.sum(millionths(F.col("hours_worked")) * F.col("heads"))
-    return [F.sum("pool_cents").alias("pool_cents"), from_millionths(micro_hours).alias("hours")]
+    has_pool = F.bool_or(F.isnull("heads")).alias("has_pool")
+    hours = sum_hours("hours_together").alias("hours")
+    return [has_pool, F.max("pool_cents").alias("pool_cents"), hours]
 
 
 def _payment(staff: Column, day_hours: Column, available: Column) -> Column:
     """The cents that go to ``staff``, a struct of their ``hours_worked`` and ``heads``."""
     each = round_half_away(F.try_divide(staff.hours_worked, day_hours) * available)
-    return F.coalesce(staff.heads * each.cast("bigint"), F.lit(0))
+    whole = F.coalesce(each.try_cast("bigint"), each.try_cast(_CENTS))
+    return F.coalesce(staff.heads * whole, F.lit(0)).cast(_CENTS)
 
 
 def _fold_venues(entries: DataFrame) -> DataFrame:
@@ -72,13 +81,13 @@ def _fold_venues(entries: DataFrame) -> DataFrame:
         )
         return F.concat(carried, F.array(left))
 
-    nothing_carried = F.expr("CAST(array(0) AS array<bigint>)")
+    nothing_carried = F.array(F.lit(0)).cast(f"array<{_CENTS}>")
     day = F.struct("shift_date", "pool_cents", "hours", "staff")
     return (
         entries.repartition("venue_id")
         .groupBy(*DAY)
         .agg(*_day_totals(), F.collect_list(F.struct("hours_worked", "heads")).alias("staff"))
-        .where("pool_cents IS NOT NULL")
+        .where("has_pool")
         .groupBy("venue_id")
         .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .withColumn("carried", F.aggregate("days", nothing_carried, settle))
@@ -99,12 +108,12 @@ def _settle_day_by_day(entries: DataFrame) -> DataFrame:
 
     # Each step holds the latest settled day of every venue seen so far.
     latest = no_rows(spark, _LEDGER)
-    for day in dates_of(entries.where("pool_cents IS NOT NULL")):
+    for day in dates_of(entries.where("heads IS NULL")):
         todays = by_date.read([day])
         pots = (
             todays.groupBy(*DAY)
             .agg(*_day_totals())
-            .where("pool_cents IS NOT NULL")
+            .where("has_pool")
             .join(latest.select("venue_id", "carried_out_cents"), "venue_id", "left")
             .withColumn("available", F.expr("pool_cents + coalesce(carried_out_cents, 0)"))
         )

@@ -3,36 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import millionths
-from tippool.operators.pay.hours import hours_by_day, hours_by_employee, read_staged_shifts
+from tippool.functions.numbers import as_decimal
+from tippool.operators.pay.hours import hours_by_employee, read_staged_shifts
 from tippool.operators.pay.payouts import attach_pools
-from tippool.operators.pay.pools import pool_cents_by_day, read_pools
-from tippool.operators.skew.balance import spreads_evenly
-from tippool.operators.skew.joins import join_groups
+from tippool.operators.pay.pools import pool_by_day, read_pools
+from tippool.operators.skew.joins import broadcast_if_few, join_groups
 from tippool.operators.skew.numbering import number_rows
 from tippool.schemas import DAY, PERSON_DAY
+from tippool.storage.scratch import materialize
 
+# The most shifts of one venue-day whose people are ranked in a single task.
+RANK_LIMIT = 200_000
 
-def split_exactly(staged: DataFrame, pools: DataFrame) -> DataFrame:
+
+def split_exactly(staged: DataFrame, pools: DataFrame, rank_limit: int = RANK_LIMIT) -> DataFrame:
     """Pay everyone the whole cents of their quota, and the rest to the largest remainders.
 
-    Quotas are exact fractions, and ties go to the smaller name.
+    Quotas are exact fractions, and ties go to the smaller name. A day whose cents exceed a bigint,
+    or whose cents times hours exceed 32 digits, is listed with null payouts.
     """
-    day_hours = hours_by_day(staged).where("day_micro_hours > 0")
-    numerator = F.abs("pool_cents").cast("decimal(19, 0)") * millionths(F.col("hours_worked"))
+    pool_cents = (as_decimal(F.col("total_tip_pool"), 2) * 100).try_cast("bigint")
+    own = as_decimal(F.col("hours_worked"), 6)
+    everyones = as_decimal(F.col("total_hours_all_staff"), 6)
+    to_share = F.abs(F.col("pool_cents").cast("decimal(19, 0)"))
+    numerator = F.when(F.try_multiply(to_share, F.col("day_hours")).isNotNull(), to_share * own)
     quotas = (
-        attach_pools(hours_by_employee(staged), day_hours, pool_cents_by_day(pools))
+        attach_pools(hours_by_employee(staged), pool_by_day(pools))
+        .withColumns({"pool_cents": pool_cents, "day_hours": everyones})
+        .where("total_hours_all_staff > 0")
         .withColumn("numerator", numerator)
         .selectExpr(
             *PERSON_DAY,
             "hours_worked",
             "pool_cents",
-            "numerator div day_micro_hours AS whole_cents",
-            "CAST(numerator % day_micro_hours AS bigint) AS remainder",
+            "numerator div day_hours AS whole_cents",
+            "numerator % day_hours AS remainder",
         )
     )
-    mark_extra_cents = _rank_each_day if spreads_evenly(staged, DAY) else _rank_across_tasks
-    return mark_extra_cents(quotas).selectExpr(
+    large = staged.groupBy(*DAY).count().where(F.col("count") > rank_limit).select(*DAY)
+    return _mark_extra_cents(quotas, materialize(large, "large-days")).selectExpr(
         *PERSON_DAY,
         "hours_worked",
         "pool_cents",
@@ -41,6 +50,14 @@ def split_exactly(staged: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
+def _mark_extra_cents(quotas: DataFrame, large_days: DataFrame) -> DataFrame:
+    if large_days.isEmpty():
+        return _rank_each_day(quotas)
+    large_days, quotas = broadcast_if_few(large_days), materialize(quotas, "quotas")
+    ordinary, large = (quotas.join(large_days, list(DAY), how) for how in ("anti", "semi"))
+    return _rank_each_day(ordinary).union(_rank_across_tasks(large))
+
+
 def _rank_each_day(quotas: DataFrame) -> DataFrame:
     day = Window.partitionBy(*DAY)
     place = F.row_number().over(day.orderBy(F.desc("remainder"), "employee_name"))
@@ -49,13 +66,13 @@ def _rank_each_day(quotas: DataFrame) -> DataFrame:
 
 
 def _rank_across_tasks(quotas: DataFrame) -> DataFrame:
-    """For days too large for one task: number everybody by one range sort over all days."""
+    """For days too large for one task: number all their people by one range sort."""
     queue = number_rows(quotas, [*DAY, F.desc("remainder"), "employee_name"], "place")
     cutoffs = queue.groupBy(*DAY).agg(
         F.expr("min(place) + abs(max(pool_cents)) - sum(whole_cents) AS first_without")
     )
     ranked = join_groups(queue, cutoffs, DAY)
-    return ranked.withColumn("extra_cent", F.expr("place < first_without"))
+    return ranked.selectExpr(*quotas.columns, "place < first_without AS extra_cent")
 
 
 def exact_cent_payouts(spark: SparkSession, data_dir: str) -> DataFrame:

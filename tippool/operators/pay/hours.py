@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import finite, from_millionths, millionths
+from tippool.functions.numbers import finite, sum_hours
 from tippool.functions.text import strip
 from tippool.functions.times import elapsed
 from tippool.schemas import DAY, PERSON_DAY
@@ -17,11 +17,6 @@ def clock_hours() -> Column:
     return F.rint(minutes * 100 / 60) / 100
 
 
-def summed_micro_hours() -> Column:
-    """The exact sum of ``hours_worked`` in millionths of an hour."""
-    return F.sum(millionths(F.col("hours_worked")))
-
-
 def strip_names(rows: DataFrame) -> DataFrame:
     """Put ``employee_name`` in the form that identifies a person: stripped, case kept."""
     return rows.withColumn("employee_name", strip("employee_name"))
@@ -50,16 +45,13 @@ def stage_shifts(shifts: DataFrame) -> DataFrame:
 def hours_by_employee(staged: DataFrame) -> DataFrame:
     """Merge each employee's staged shifts of a business day."""
     return staged.groupBy(*PERSON_DAY).agg(
-        from_millionths(summed_micro_hours()).alias("hours_worked"),
-        F.count("*").alias("shift_count"),
+        sum_hours().alias("hours_worked"), F.count("*").alias("shift_count")
     )
 
 
 def hours_by_day(staged: DataFrame) -> DataFrame:
-    """Each venue-day's totals. They need no names, so little is read and shuffled."""
-    return staged.groupBy(*DAY).agg(
-        summed_micro_hours().alias("day_micro_hours"), F.count("*").alias("day_shifts")
-    )
+    """Each venue-day's hours. They need no names, so little is read and shuffled."""
+    return staged.groupBy(*DAY).agg(sum_hours().alias("total_hours_all_staff"))
 
 
 def staffing_by_day(staged: DataFrame) -> DataFrame:
@@ -68,7 +60,7 @@ def staffing_by_day(staged: DataFrame) -> DataFrame:
         hours_by_employee(staged)
         .groupBy(*DAY)
         .agg(
-            from_millionths(summed_micro_hours()).alias("total_hours_all_staff"),
+            sum_hours().alias("total_hours_all_staff"),
             F.count("*").alias("staff_count"),
             F.sum("shift_count").alias("shift_count"),
         )

@@ -1,10 +1,10 @@
 """The payout table: each pool split among the day's staff by hours worked."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import cents, from_millionths, round_money
-from tippool.operators.pay.hours import hours_by_day, hours_by_employee, stage_shifts
+from tippool.functions.numbers import round_money, sum_hours
+from tippool.operators.pay.hours import hours_by_employee, stage_shifts
 from tippool.operators.pay.pools import form_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, PAYOUTS
@@ -32,41 +32,43 @@ def split_pools(shifts: DataFrame, daily_tips: DataFrame, rate: float = GRATUITY
     cent, and leftover cents go to nobody. A day that lacks either staff or takings gives no rows,
     and takings entered twice are paid twice; the data checks report such days.
     """
-    staged = stage_shifts(shifts)
     fraction = F.col("hours_share_pct")
     shares = {share: round_money(fraction * F.col(amount)) for share, amount in SHARES.items()}
     return (
-        attach_pools(hours_by_employee(staged), hours_by_day(staged), form_pools(daily_tips, rate))
-        .withColumn("total_hours_all_staff", from_millionths(F.col("day_micro_hours")))
+        attach_pools(hours_by_employee(stage_shifts(shifts)), form_pools(daily_tips, rate))
         .withColumn("hours_share_pct", F.try_divide("hours_worked", "total_hours_all_staff"))
         .withColumns(shares)
         .select(*PAYOUTS)
     )
 
 
-def attach_pools(people: DataFrame, day_hours: DataFrame, pools: DataFrame) -> DataFrame:
-    """Pair each employee-day with its row of ``hours_by_day`` and with each of that day's pools.
+def attach_pools(people: DataFrame, pools: DataFrame, hours: str = "hours_worked") -> DataFrame:
+    """Pair each employee-day with each pool of its day, and add ``total_hours_all_staff``.
 
     A resort's staff all share one key, so the join is salted: a crowded day's people are dealt out
     to lanes by name, and its pools are repeated in each lane. Ordinary days have a single lane.
     Only the hundred most crowded venues of a date are broadcast; any others stay in their first
     lane, where adaptive execution splits them.
     """
-    lanes = f"least(day_shifts div {SHIFTS_PER_LANE} + 1, {_MOST_LANES}) AS lanes"
-    # The two tests for null make both uses of the totals alike, so that they are computed once.
-    day_hours = day_hours.where("venue_id IS NOT NULL")
-    day_hours = day_hours.selectExpr("*", lanes, "shift_date AS date_worked")
+    # Spark computes a subplan once only if all its uses have the same filters and columns. That is
+    # why the joins' tests for null are spelt out here, and why lanes depend on the shift count.
+    people = people.where("venue_id IS NOT NULL AND shift_date IS NOT NULL")
+    days = people.groupBy(*DAY).agg(
+        sum_hours(hours).alias("total_hours_all_staff"),
+        F.expr(f"least(sum(shift_count) div {SHIFTS_PER_LANE} + 1, {_MOST_LANES}) AS lanes"),
+        F.col("shift_date").alias("date_worked"),
+    )
     by_size = Window.partitionBy("shift_date").orderBy(F.desc("lanes"))
     crowded = (
-        day_hours.where("lanes > 1 AND day_micro_hours IS NOT NULL")
+        days.where("lanes > 1 AND total_hours_all_staff IS NOT NULL")
         .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= _MOST_CROWDED_VENUES)
         .select(*DAY, "lanes")
     )
     dealt = people.join(F.broadcast(crowded), list(DAY), "left").withColumn(
-        "lane", F.expr("coalesce(pmod(xxhash64(employee_name), lanes), 0)")
+        "lane", F.expr("coalesce(pmod(xxhash64(employee_name, shift_count), lanes), 0)")
     )
-    repeated = join_groups(pools, day_hours, DAY).withColumn(
+    repeated = pools.join(days, list(DAY)).withColumn(
         "lane", F.expr("explode(sequence(0, lanes - 1))")
     )
     return (
@@ -77,11 +79,6 @@ def attach_pools(people: DataFrame, day_hours: DataFrame, pools: DataFrame) -> D
     )
 
 
-def summed_cents(amount: str = "total_payout") -> Column:
-    """The exact sum of a payout column in cents."""
-    return F.sum(cents(F.col(amount)))
-
-
 def read_payouts(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
     """The payouts of a data folder, computed on demand and not stored."""
     shifts = read_table(spark, data_dir, "shifts")

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import cents, finite, is_finite, round_half_even, round_money
+from tippool.functions.numbers import (
+    cents,
+    finite,
+    is_finite,
+    round_half_even,
+    round_money,
+    sum_money,
+)
 from tippool.schemas import DAY
 from tippool.settings import GRATUITY_RATE
 from tippool.sources.tables import read_table
@@ -31,15 +38,15 @@ def form_pools(daily_tips: DataFrame, rate: float = GRATUITY_RATE) -> DataFrame:
     return stage_tips(daily_tips, rate).drop("loaded_at")
 
 
-def pool_cents_by_day(pools: DataFrame) -> DataFrame:
-    """One row per venue-day, with all its pools added up as ``pool_cents``."""
-    return pools.groupBy(*DAY).agg(F.sum(cents(F.col("total_tip_pool"))).alias("pool_cents"))
+def pool_by_day(pools: DataFrame) -> DataFrame:
+    """One row per venue-day, with all its pools added up."""
+    return pools.groupBy(*DAY).agg(sum_money("total_tip_pool").alias("total_tip_pool"))
 
 
 def compare_with_extract_time(pools: DataFrame, rate: float = GRATUITY_RATE) -> DataFrame:
     """Set each pool beside its extract-time form, in which the gratuity is rounded first."""
     extract_pool = round_half_even(F.expr("extract_gratuity + cash_tips + credit_tips"))
-    gap = cents(F.col("extract_pool")) - cents(F.col("total_tip_pool"))
+    gap = cents(F.expr("extract_pool - total_tip_pool")).try_cast("bigint")
     return (
         pools.withColumn("extract_gratuity", round_half_even(F.col("gross_sales") * rate))
         .withColumn("extract_pool", extract_pool)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import cents, from_cents, round_money
-from tippool.operators.pay.payouts import read_payouts, summed_cents
+from tippool.functions.numbers import round_money, sum_money
+from tippool.operators.pay.payouts import read_payouts
 from tippool.operators.pay.pools import pool_amount
 from tippool.schemas import PERSON
 
@@ -21,19 +21,19 @@ def compare_rates(payouts: DataFrame, percentages: Sequence[int] = RATE_PERCENTA
 
     def total_at(pct: int) -> Column:
         payout = round_money(F.expr(f"hours_share_pct * pool_at_{pct}"))
-        return F.sum(cents(payout)).alias(str(pct))
+        return sum_money(payout).alias(str(pct))
 
     pools = {f"pool_at_{pct}": pool_amount(pct / 100) for pct in percentages}
     return (
         payouts.withColumns(pools)
         .groupBy(*PERSON)
-        .agg(summed_cents().alias("paid_cents"), *map(total_at, percentages))
-        .unpivot([*PERSON, "paid_cents"], None, "rate_pct", "rate_cents")
+        .agg(sum_money().alias("paid"), *map(total_at, percentages))
+        .unpivot([*PERSON, "paid"], None, "rate_pct", "total_payout")
         .select(
             *PERSON,
             F.col("rate_pct").cast("int"),
-            from_cents(F.col("rate_cents")).alias("total_payout"),
-            from_cents(F.expr("rate_cents - paid_cents")).alias("payout_change"),
+            "total_payout",
+            round_money(F.expr("total_payout - paid")).alias("payout_change"),
         )
     )
 

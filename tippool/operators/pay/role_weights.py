@@ -3,25 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import (
-    from_millionths,
-    is_finite,
-    millionths,
-    round_half_away,
-    round_money,
-)
+from tippool.functions.numbers import MILLIONTHS_PER_UNIT, is_finite, round_half_away, round_money
 from tippool.functions.text import strip
 from tippool.operators.pay.hours import hours_by_employee, read_staged_shifts, strip_names
 from tippool.operators.pay.payouts import attach_pools
 from tippool.operators.pay.pools import read_pools
 from tippool.operators.skew.joins import join_groups
-from tippool.schemas import DAY, PERSON, PERSON_DAY
+from tippool.schemas import PERSON, PERSON_DAY
 from tippool.settings import DEFAULT_ROLE
 from tippool.sources.tables import read_table
 
 
 def weigh_hours(hours: DataFrame, roster: DataFrame, role_weights: DataFrame) -> DataFrame:
-    """Add ``weight`` and ``weighted_micro_hours`` to employee-days.
+    """Add ``weight`` and ``weighted_hours`` to employee-days.
 
     Of a person's roster entries the heaviest counts. People without a role or an entry are
     servers, and a role without a usable weight weighs 1.
@@ -36,24 +30,20 @@ def weigh_hours(hours: DataFrame, roster: DataFrame, role_weights: DataFrame) ->
         .agg(F.max(listed_weight).alias("weight"))
     )
     default_weight = usable.where(F.col("role") == DEFAULT_ROLE).agg(F.max("weight")).scalar()
-    weighted = round_half_away(millionths(F.col("hours_worked")) * F.col("weight"))
+    millionths = F.rint(F.col("hours_worked") * MILLIONTHS_PER_UNIT)
+    weighted = round_half_away(millionths * F.col("weight")) / MILLIONTHS_PER_UNIT
     return (
         join_groups(hours, people, PERSON, "left")
         .withColumn("weight", F.coalesce("weight", default_weight, F.lit(1.0)))
-        .withColumn("weighted_micro_hours", weighted.try_cast("bigint"))
+        .withColumn("weighted_hours", weighted)
     )
 
 
 def split_by_weight(weighted: DataFrame, pools: DataFrame) -> DataFrame:
     """One payout per employee-day and pool; null where nobody's hours carry any weight."""
-    totals = weighted.groupBy(*DAY).agg(
-        F.sum("weighted_micro_hours").alias("day_micro_hours"), F.count("*").alias("day_shifts")
-    )
-    day_hours = from_millionths(F.col("day_micro_hours"))
     return (
-        attach_pools(weighted, totals, pools)
-        .withColumn("weighted_hours", from_millionths(F.col("weighted_micro_hours")))
-        .withColumn("weighted_share", F.try_divide("weighted_hours", day_hours))
+        attach_pools(weighted, pools, "weighted_hours")
+        .withColumn("weighted_share", F.try_divide("weighted_hours", "total_hours_all_staff"))
         .select(
             *PERSON_DAY,
             "hours_worked",

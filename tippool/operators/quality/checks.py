@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import cents, from_cents
+from tippool.functions.numbers import cents, round_money, sum_money
 from tippool.operators.pay.models import Models, read_models
-from tippool.operators.pay.payouts import read_payouts, summed_cents
+from tippool.operators.pay.payouts import read_payouts
 from tippool.operators.pay.pools import read_pools
-from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, PERSON_DAY, SHIFT
 from tippool.settings import TOLERANCE_CENTS
 
@@ -56,6 +55,8 @@ CHECKS = (
     _unique("daily_payouts"),
     RECONCILES,
 )
+# The column in which each check's failures are added up.
+_TALLIES = {check: f"failures_{number}" for number, check in enumerate(CHECKS)}
 
 
 def repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -72,20 +73,24 @@ def reconcile(
     A pool is held against all payouts of its day once for each of its copies, so takings entered
     twice show as four times the pool. Both sides are summed first and the copies multiplied in.
     """
-    copies = pools.groupBy(*DAY, "total_tip_pool").agg(F.count("*").alias("copies"))
-    paid = payouts.groupBy(*DAY).agg(summed_cents().alias("paid_cents"))
-    summed = F.expr("copies * paid_cents")
-    difference = F.abs(cents(F.col("total_tip_pool")) - summed)
-    return (
-        join_groups(copies, paid, DAY)
-        .where(difference > tolerance_cents)
-        .select(
-            *DAY,
-            "total_tip_pool",
-            from_cents(summed).alias("summed_payouts"),
-            from_cents(difference).alias("payout_diff"),
-        )
-    )
+    paid = payouts.groupBy(*DAY).agg(sum_money().alias("paid"))
+    compared = _with_difference(_pool_copies(pools).join(paid, list(DAY)))
+    missed = compared.where(_misses_pool(tolerance_cents))
+    return missed.select(*DAY, "total_tip_pool", "summed_payouts", "payout_diff")
+
+
+def _pool_copies(pools: DataFrame) -> DataFrame:
+    return pools.groupBy(*DAY, "total_tip_pool").agg(F.count("*").alias("copies"))
+
+
+def _with_difference(days: DataFrame) -> DataFrame:
+    summed = days.withColumn("summed_payouts", round_money(F.expr("copies * paid")))
+    difference = round_money(F.expr("abs(total_tip_pool - summed_payouts)"))
+    return summed.withColumn("payout_diff", difference)
+
+
+def _misses_pool(tolerance_cents: int) -> Column:
+    return cents(F.col("payout_diff")) > tolerance_cents
 
 
 def offending_rows(
@@ -101,30 +106,45 @@ def offending_rows(
 
 
 def run_checks(models: Models, tolerance_cents: int = TOLERANCE_CENTS) -> DataFrame:
-    """One row per check with its number of failures; a model's row checks share one pass."""
-    unreconciled = offending_rows(models, RECONCILES, tolerance_cents)
-    outcomes = [unreconciled.agg(F.array(_outcome(RECONCILES, F.count("*"))).alias("outcomes"))]
-    for model in GRAINS:
-        checks = [check for check in CHECKS if check.model == model and check != RECONCILES]
-        outcomes.append(_count_failures(getattr(models, model), checks))
-    report = reduce(DataFrame.union, outcomes).select(F.inline("outcomes"))
+    """One row per check with its number of failures. All checks of a model share one pass."""
+    tallies = [_tally_keys(models, model) for model in GRAINS if model != RECONCILES.model]
+    tallies.append(_tally_payout_days(models, tolerance_cents))
+    tallied = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    outcomes = (_outcome(check, F.zeroifnull(F.sum(_TALLIES[check]))) for check in CHECKS)
+    report = tallied.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("passed", F.expr("failures = 0"))
 
 
-def _count_failures(rows: DataFrame, checks: list[Check]) -> DataFrame:
-    """Count nulls per key of the model's uniqueness check, if any, and then over all keys."""
-    key = next((check.columns for check in checks if check.rule == "unique"), ())
-    per_key, outcomes = [F.count("*").alias("row_count")], []
-    for check in checks:
-        if check.rule == "unique":
-            complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
-            failures = f"count_if(row_count > 1 AND {complete})"
-        else:
-            (column,) = check.columns
-            per_key.append(F.expr(f"count_if({column} IS NULL) AS null_{column}"))
-            failures = f"coalesce(sum(null_{column}), 0)"
-        outcomes.append(_outcome(check, F.expr(failures)))
-    return rows.groupBy(*key).agg(*per_key).agg(F.array(*outcomes))
+def _tally_keys(models: Models, model: str, *more: Column) -> DataFrame:
+    """The failures of a model's row checks for each key of its uniqueness check, if it has one."""
+    rows, checks = getattr(models, model), [check for check in CHECKS if check.model == model]
+    nulls = {_TALLIES[own]: F.isnull(*own.columns) for own in checks if own.rule == "not_null"}
+    if _unique(model) not in checks:
+        return rows.select(*(is_null.cast("bigint").alias(name) for name, is_null in nulls.items()))
+    key = GRAINS[model]
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    repeated = F.expr(f"bigint(count(*) > 1 AND {complete}) AS {_TALLIES[_unique(model)]}")
+    counts = (F.count_if(is_null).alias(name) for name, is_null in nulls.items())
+    return rows.groupBy(*key).agg(repeated, *counts, *more)
+
+
+def _tally_payout_days(models: Models, tolerance_cents: int) -> DataFrame:
+    """The failures of all payout checks per venue-day.
+
+    A day may meet several pools, so it is split in two: one row is held against the pools, and
+    the other, which meets none, carries the failures of the row checks exactly once.
+    """
+    keys = _tally_keys(models, RECONCILES.model, sum_money().alias("paid"))
+    carried = [name for name in keys.columns if name in _TALLIES.values()]
+    days = keys.groupBy(*DAY).agg(
+        sum_money("paid").alias("paid"), *(F.sum(name).alias(name) for name in carried)
+    )
+    pools = _pool_copies(models.daily_tip_pool).withColumn("meets_pools", F.lit(True))
+    split = days.withColumn("meets_pools", F.explode(F.lit([False, True])))
+    return _with_difference(split.join(pools, [*DAY, "meets_pools"], "left")).select(
+        _misses_pool(tolerance_cents).cast("bigint").alias(_TALLIES[RECONCILES]),
+        *(F.when(~F.col("meets_pools"), F.col(name)).alias(name) for name in carried),
+    )
 
 
 def _outcome(check: Check, failures: Column) -> Column:

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import finite, from_cents
+from tippool.functions.numbers import finite, round_money, sum_money
+from tippool.functions.times import on_dates
 from tippool.operators.pay.hours import strip_names
-from tippool.operators.pay.payouts import split_pools, summed_cents
+from tippool.operators.pay.payouts import split_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY, PERSON_DAY, SHIFT
 from tippool.session import side_by_side
@@ -22,7 +23,7 @@ _COMPARED = (*SHIFT, "clock_out", "hours_worked", "is_mid_shift_clockout")
 
 def find_drift(stored: DataFrame, source: DataFrame) -> DataFrame:
     """The shifts of which the two sides hold different numbers, on venue-days that both have."""
-    stored = strip_names(stored.where(F.col("shift_date").isin(dates_of(source)))).withColumns(
+    stored = strip_names(stored.where(on_dates(dates_of(source)))).withColumns(
         {
             "hours_worked": finite(F.col("hours_worked")),
             "is_mid_shift_clockout": F.expr("is_mid_shift_clockout IS TRUE"),
@@ -52,7 +53,7 @@ def restate_payouts(
     Pay is worked out, before and after, for the venue-days of the source only.
     """
     touched = source_shifts.select(*DAY).union(source_tips.select(*DAY)).distinct()
-    on_touched_dates = F.col("shift_date").isin(dates_of(touched))
+    on_touched_dates = on_dates(dates_of(touched))
 
     def before_and_after(stored: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
         before = join_groups(stored.where(on_touched_dates), touched, DAY, "semi").drop("loaded_at")
@@ -66,12 +67,12 @@ def restate_payouts(
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(*PERSON_DAY)
-        .agg(summed_cents("old").alias("old"), summed_cents("new").alias("new"))
+        .agg(sum_money("old").alias("old"), sum_money("new").alias("new"))
         .select(
             *PERSON_DAY,
-            from_cents(F.col("old")).alias("old_payout"),
-            from_cents(F.col("new")).alias("new_payout"),
-            from_cents(F.expr("coalesce(new, 0) - coalesce(old, 0)")).alias("adjustment"),
+            F.col("old").alias("old_payout"),
+            F.col("new").alias("new_payout"),
+            round_money(F.expr("coalesce(new, 0) - coalesce(old, 0)")).alias("adjustment"),
         )
         .where("adjustment <> 0")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents, from_millionths, is_finite, millionths
+from tippool.functions.numbers import from_cents, hours_between, is_finite
 from tippool.operators.pay.hours import clock_hours, strip_names
 from tippool.operators.pay.pools import read_pools
 from tippool.operators.skew.balance import spreads_evenly
@@ -15,9 +15,7 @@ from tippool.sources.tables import read_table
 
 def find_mismatched_hours(shifts: DataFrame, allowed_gap: float = 0.25) -> DataFrame:
     """Closed shifts whose typed hours are further than ``allowed_gap`` from their clock times."""
-    typed, clocked = F.col("hours_worked"), F.col("clock_hours")
-    # Typed hours too large to count in millionths have no decimals to be exact about.
-    gap = F.coalesce(from_millionths(millionths(typed) - millionths(clocked)), typed - clocked)
+    gap = hours_between(F.col("clock_hours"), F.col("hours_worked"))
     return (
         strip_names(shifts.where(is_finite("hours_worked")).where("clock_out IS NOT NULL"))
         .select(*SHIFT, "clock_out", "hours_worked", clock_hours().alias("clock_hours"))

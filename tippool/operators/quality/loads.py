@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents, is_finite
+from tippool.functions.numbers import is_finite
 from tippool.functions.text import strip
 from tippool.operators.pay.hours import read_staged_shifts, staffing_by_day
-from tippool.operators.pay.pools import pool_cents_by_day, read_pools
+from tippool.operators.pay.pools import pool_by_day, read_pools
 from tippool.schemas import DAY, RAW_TABLES
 from tippool.sources.tables import read_table
 
@@ -73,14 +73,14 @@ def measure_lateness(table: DataFrame) -> DataFrame:
 def find_unmatched_days(staged: DataFrame, pools: DataFrame) -> DataFrame:
     """The venue-days that have a pool or worked hours but not both, and so no payouts."""
     return (
-        pool_cents_by_day(pools)
+        pool_by_day(pools)
         .withColumn("has_pool", F.lit(True))
         .join(staffing_by_day(staged), list(DAY), "full")
         .where("has_pool IS NULL OR staff_count IS NULL")
         .select(
             *DAY,
             F.expr("if(has_pool, 'no_staff', 'no_pool') AS problem"),
-            from_cents(F.col("pool_cents")).alias("unpaid_pool"),
+            F.col("total_tip_pool").alias("unpaid_pool"),
             F.expr("coalesce(total_hours_all_staff, 0) AS unpaid_hours"),
             F.expr("coalesce(staff_count, 0) AS staff_count"),
         )

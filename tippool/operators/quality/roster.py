@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents
+from tippool.functions.numbers import sum_money
 from tippool.operators.pay.hours import strip_names
-from tippool.operators.pay.payouts import read_payouts, summed_cents
+from tippool.operators.pay.payouts import read_payouts
 from tippool.schemas import PERSON
 from tippool.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def find_roster_exceptions(payouts: DataFrame, roster: DataFrame) -> DataFrame:
     paid = payouts.groupBy(*PERSON).agg(
         F.count_distinct("shift_date").alias("paid_days"),
         F.max("shift_date").alias("last_paid_date"),
-        from_cents(summed_cents()).alias("total_payout"),
+        sum_money().alias("total_payout"),
     )
     return (
         paid.join(listed, list(PERSON), "left")

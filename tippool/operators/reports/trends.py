@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents, from_millionths
+from tippool.functions.numbers import sum_hours, sum_money
 from tippool.functions.times import week_start
 from tippool.operators.pay.hours import hours_by_day, read_staged_shifts
 from tippool.operators.pay.payouts import read_payouts
-from tippool.operators.pay.pools import pool_cents_by_day, read_pools
+from tippool.operators.pay.pools import pool_by_day, read_pools
 from tippool.schemas import DAY, PERSON
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -27,17 +27,17 @@ def track_tips_per_hour(staged: DataFrame, pools: DataFrame) -> DataFrame:
 
     def tips_per_hour(first_day: int, last_day: int) -> Column:
         span = calendar.rangeBetween(first_day, last_day)
-        tips = from_cents(F.sum("pool_cents").over(span))
-        return F.try_divide(tips, from_millionths(F.sum("day_micro_hours").over(span)))
+        tips = sum_money("total_tip_pool", span)
+        return F.try_divide(tips, sum_hours("total_hours_all_staff", span))
 
     return (
-        pool_cents_by_day(pools)
+        pool_by_day(pools)
         .join(hours_by_day(staged), list(DAY))
         .withColumn("day_no", F.unix_date("shift_date"))
         .select(
             *DAY,
-            from_cents(F.col("pool_cents")).alias("total_tip_pool"),
-            from_millionths(F.col("day_micro_hours")).alias("total_hours_all_staff"),
+            "total_tip_pool",
+            "total_hours_all_staff",
             tips_per_hour(0, 0).alias("tips_per_hour"),
             tips_per_hour(-6, 0).alias("trailing_tips_per_hour"),
             tips_per_hour(-7, -7).alias("week_ago_tips_per_hour"),

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_cents, from_millionths
+from tippool.functions.numbers import sum_hours, sum_money
 from tippool.functions.times import week_start
-from tippool.operators.pay.hours import summed_micro_hours
-from tippool.operators.pay.payouts import SHARES, summed_cents
+from tippool.operators.pay.payouts import SHARES
 from tippool.schemas import PERSON, PERSON_DAY
 
 
 def total_by_week(payouts: DataFrame) -> DataFrame:
-    """Each employee's weeks, with ``paid_days``, ``micro_hours`` and each share in cents.
+    """Each employee's weeks, with ``paid_days``, ``hours_worked`` and each share.
 
     A day with two pools is paid from both, but its hours count once.
     """
@@ -19,27 +18,20 @@ def total_by_week(payouts: DataFrame) -> DataFrame:
         payouts.groupBy(*PERSON_DAY)
         .agg(
             F.max("hours_worked").alias("hours_worked"),
-            *[summed_cents(share).alias(share) for share in SHARES],
+            *[sum_money(share).alias(share) for share in SHARES],
         )
         .groupBy(*PERSON, week_start("shift_date").alias("week_start"))
         .agg(
             F.count("*").alias("paid_days"),
-            summed_micro_hours().alias("micro_hours"),
-            *[F.sum(share).alias(f"{share}_cents") for share in SHARES],
+            sum_hours().alias("hours_worked"),
+            *[sum_money(share).alias(share) for share in SHARES],
         )
     )
 
 
 def weekly_payroll(payouts: DataFrame) -> DataFrame:
     """Each employee's weekly hours and tips by kind, with the running total of their payouts."""
-    return total_by_week(payouts).select(
-        *PERSON,
-        "week_start",
-        "paid_days",
-        from_millionths(F.col("micro_hours")).alias("hours_worked"),
-        *[from_cents(F.col(f"{share}_cents")).alias(share) for share in SHARES],
-        from_cents(F.sum("total_payout_cents").over(_own_weeks())).alias("payout_to_date"),
-    )
+    return total_by_week(payouts).withColumn("payout_to_date", sum_money(over=_own_weeks()))
 
 
 def summarise_payouts(payouts: DataFrame, venues: DataFrame) -> DataFrame:
@@ -55,8 +47,8 @@ def summarise_payouts(payouts: DataFrame, venues: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS people"),
             F.expr("count_if(is_first_week) AS newcomers"),
-            F.expr("CAST(sum(micro_hours) AS decimal(19, 0)) AS micro_hours"),
-            F.expr("CAST(sum(total_payout_cents) AS decimal(19, 0)) AS paid_cents"),
+            sum_hours().alias("hours_worked"),
+            sum_money().alias("total_payout"),
         )
     )
     return (
@@ -65,8 +57,8 @@ def summarise_payouts(payouts: DataFrame, venues: DataFrame) -> DataFrame:
         .agg(
             F.expr("array('venue', 'chain', 'week', 'total')[bit_count(grouping_id())] AS level"),
             F.expr("if(grouping(week_start) = 1, sum(newcomers), sum(people)) AS employee_count"),
-            from_millionths(F.expr("double(sum(micro_hours))")).alias("hours_worked"),
-            from_cents(F.expr("double(sum(paid_cents))")).alias("total_payout"),
+            sum_hours().alias("hours_worked"),
+            sum_money().alias("total_payout"),
         )
         .selectExpr(
             "level",

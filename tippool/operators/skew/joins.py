@@ -31,3 +31,23 @@ def join_groups(
     left = rows.withColumn("key_hash", key_hash)
     right = groups.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str, words: int = 2**22) -> DataFrame:
+    """A semi-join for wide rows of which few are wanted, that doesn't shuffle the others.
+
+    The listed keys set four bits each in a Bloom filter of at most ``words`` 64-bit words. That is
+    broadcast and drops most unlisted rows where they are read; an exact join removes the rest.
+    """
+    word = F.pmod(F.hash(key), F.lit(words))
+    mask = " | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {6 * n} & 63))" for n in range(4))
+    bloom = listed.groupBy(word.alias("bloom_word")).agg(F.expr(f"bit_or({mask}) AS bloom_bits"))
+    # A key that depends on the filter keeps the optimiser from moving the exact join ahead of it.
+    likely = F.expr(f"if((~bloom_bits & ({mask})) = 0, {key}, NULL)")
+    return (
+        rows.join(F.broadcast(bloom), word == F.col("bloom_word"))
+        .withColumn("likely_key", likely)
+        .where("likely_key IS NOT NULL")
+        .join(listed.select(F.col(key).alias("likely_key")), "likely_key", "semi")
+        .select(*rows.columns)
+    )

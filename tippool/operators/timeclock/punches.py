@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import from_millionths
+from tippool.functions.numbers import hours_between, sum_hours
 from tippool.functions.text import strip
 from tippool.functions.times import MICROS_PER_HOUR, elapsed, from_ticks, interval, seconds, ticks
 from tippool.operators.audit.clockouts import classify_shifts
-from tippool.operators.pay.hours import stage_shifts, summed_micro_hours
+from tippool.operators.pay.hours import stage_shifts
 from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.scans import SlicedWindow
-from tippool.schemas import DAY, PERSON, PERSON_DAY
+from tippool.schemas import PERSON, PERSON_DAY
 from tippool.settings import EXPECTED_HOURS, LONGEST_SHIFT_HOURS
 from tippool.sources.tables import read_table
 from tippool.storage.scratch import materialize
-from tippool.storage.table import dates_of
 
 
 def validate_punches(deliveries: DataFrame) -> DataFrame:
@@ -105,25 +104,25 @@ def compare_with_timesheets(
 ) -> DataFrame:
     """The employee-days with more hours on the time clock than the stored shifts pay for.
 
-    Only venue-days that have been loaded count; the others have no timesheet yet.
+    The ``status`` is ``underpaid`` if the venue-day has stored shifts, and ``day_skipped`` if it
+    has none although a later day of the venue does. Days after that have no timesheet yet.
     """
-    shifts = shifts.where(F.col("shift_date").isin(dates_of(punched_shifts)))
+    (first_date,) = punched_shifts.agg(F.min("shift_date")).first()
+    shifts = shifts.where(F.col("shift_date") >= F.lit(first_date))
     punched, paid = (
-        stage_shifts(rows).groupBy(*PERSON_DAY).agg(summed_micro_hours().alias(name))
-        for rows, name in ((punched_shifts, "punched"), (shifts, "paid"))
+        stage_shifts(rows).groupBy(*PERSON_DAY).agg(sum_hours().alias(name))
+        for rows, name in ((punched_shifts, "punched_hours"), (shifts, "paid_hours"))
     )
     gaps = (
         punched.join(paid, list(PERSON_DAY), "left")
-        .fillna({"paid": 0})
-        .select(
-            *PERSON_DAY,
-            from_millionths(F.col("punched")).alias("punched_hours"),
-            from_millionths(F.col("paid")).alias("paid_hours"),
-            from_millionths(F.expr("punched - paid")).alias("unpaid_hours"),
-        )
+        .fillna({"paid_hours": 0.0})
+        .withColumn("unpaid_hours", hours_between(F.col("paid_hours"), F.col("punched_hours")))
         .where(F.col("unpaid_hours") > allowed_gap)
     )
-    return join_groups(gaps, shifts.select(*DAY).distinct(), DAY, "semi")
+    loaded = shifts.groupBy("venue_id").agg(F.collect_set("shift_date").alias("loaded_dates"))
+    status = "if(array_contains(loaded_dates, shift_date), 'underpaid', 'day_skipped') AS status"
+    due = join_groups(gaps, loaded, ["venue_id"]).where("shift_date <= array_max(loaded_dates)")
+    return due.selectExpr(*gaps.columns, status)
 
 
 def punch_timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
