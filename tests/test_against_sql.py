@@ -5,13 +5,16 @@ from uuid import UUID
 
 import pytest
 
+from tests.support import bag
 from tippool import queries
+from tippool.plans.trials import RUN_DATE
 from tippool.settings import utc_now
 from tippool.statements import statement
 
 # Queries whose statement has another name.
 STATEMENTS = {
     "payout_dashboard_rollup": "payout_summary",
+    "publish_warehouse": "published_totals",
     "refresh_after_reload": "daily_close",
     "stream_file_ingest": "delivered_shifts",
     "stream_hourly_punches": "hourly_punches",
@@ -31,6 +34,7 @@ ESTIMATES = {
     "tip_pool_forecast",
     "work_pattern_clusters",
 }
+EXACT = sorted({*queries.__all__} - WITH_RANDOM_IDS - ESTIMATES - {"compact_audit_log"})
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +52,7 @@ def comparisons(request, spark, odd_data):
     threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted({*queries.__all__} - WITH_RANDOM_IDS - ESTIMATES))
+@pytest.mark.parametrize("name", EXACT)
 def test_query_equals_its_sql(comparisons, name):
     comparisons[name].result()
 
@@ -73,6 +77,14 @@ def test_live_audit_captures_every_early_clockout(spark, odd_data):
     assert len({row.snapshot_timestamp for row in rows}) == 3
 
 
+def test_compaction_keeps_every_snapshot_and_merges_only_earlier_dates(spark, odd_data):
+    log = queries.compact_audit_log(spark, odd_data.path)
+    odd_data.assert_gives("FROM audit_log", log.drop("files_before", "files_after"))
+    counts = bag(log, "shift_date", "files_before", "files_after")
+    assert all(after == (1 if day < RUN_DATE else before) for day, before, after in counts)
+    assert {(3, 1), (3, 3)} <= {(before, after) for _, before, after in counts}
+
+
 def assert_distinct_uuids(rows):
     ids = [row.audit_id for row in rows]
     assert len(set(ids)) == len(ids) > 0

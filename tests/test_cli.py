@@ -69,13 +69,30 @@ def test_each_capture_appends_its_own_snapshots(run, warehouse, data, monkeypatc
     assert warehouse.shifts.read().isEmpty()
 
 
-def test_extract_reports_its_count_and_loads_nothing(run, warehouse, data, caplog):
+@pytest.mark.parametrize(
+    "pinned, options, report",
+    [
+        (" 2026-3-2 ", [], "1 rows of daily_tips for 2026-03-02"),
+        ("2026-03-03", [], "0 rows of daily_tips for 2026-03-03"),
+        ("2026-03-03", ["--all-dates"], "1 rows of daily_tips for all dates"),
+    ],
+)
+def test_extract_reports_its_count_and_loads_nothing(
+    run, warehouse, data, caplog, monkeypatch, pinned, options, report
+):
+    monkeypatch.setenv(RUN_DATE_VARIABLE, pinned)
     with caplog.at_level(logging.INFO, "tippool"):
-        run("extract", "daily_tips", "--tables", data.path)
-    assert "Extracted 1 rows of daily_tips" in caplog.text
+        run("extract", "daily_tips", "--tables", data.path, *options)
+    assert f"Extracted {report}" in caplog.text
     assert not warehouse.daily_tips.exists()
 
 
+def test_an_unreadable_run_date_stops_the_extract(run, data, monkeypatch):
+    monkeypatch.setenv(RUN_DATE_VARIABLE, "2026-02-30")
+    with pytest.raises(ValueError):
+        run("extract", "shifts", "--tables", data.path)
+
+
 def test_a_stream_catches_up_with_its_inbox(run, warehouse, tmp_path):
     (tmp_path / "shifts").mkdir()
     pq.write_table(arrow_table(SHIFTS, [shift("Ana")]), tmp_path / "shifts" / "1.parquet")

@@ -1,8 +1,10 @@
 """Jobs that fail, are retried or run twice leave the right tables."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     MONDAY,
@@ -11,7 +13,6 @@ from tests.support import (
     TUESDAY,
     WEDNESDAY,
     DataFolder,
-    at,
     bag,
     csv_file,
     frame,
@@ -19,14 +20,15 @@ from tests.support import (
     takings,
 )
 from tippool.operators.pay.models import VIEWS, derive_models
+from tippool.operators.pay.payouts import split_pools
 from tippool.operators.quality.checks import CHECKS, offending_rows
 from tippool.plans.build import stored_payouts
 from tippool.plans.close import DailyClose, check_models
 from tippool.plans.corrections import Corrections
 from tippool.plans.ingest import Ingest
-from tippool.plans.refresh import refresh_payouts
+from tippool.plans.payroll import export_payroll
 from tippool.plans.trials import control_totals, working_copy
-from tippool.schemas import AUDIT_LOG, DAILY_TIPS, DAY, RAW_TABLES, SHIFTS
+from tippool.schemas import AUDIT_LOG, DAILY_TIPS, RAW_TABLES, SHIFTS
 from tippool.settings import RUN_DATE_VARIABLE, default_run_date
 from tippool.sources.extract import Sources
 from tippool.storage.table import Table
@@ -126,55 +128,30 @@ def test_a_backfill_reports_each_date_and_equals_single_runs(spark, data):
 )
 def test_merging_the_same_source_again_changes_no_row(spark, data, name, upsert):
     warehouse = working_copy(spark, data.path, [name])
-    corrections = Corrections(warehouse, Sources.from_tables(spark, data.path))
+    first, second = (Corrections(warehouse, Sources.from_tables(spark, data.path)) for _ in "12")
     before = bag(warehouse.raw_table(name).read())
-    once = bag(upsert(corrections).table.read())
-    assert bag(upsert(corrections).table.read()) == once != before
+    once = bag(upsert(first).table.read())
+    assert bag(upsert(second).table.read()) == once != before
 
 
-def test_a_refresh_rebuilds_touched_days_only_and_can_be_restarted(spark, warehouse, monkeypatch):
-    late = at("100")
-    old = [shift("Ana", loaded=at("33")), shift("Cy", venue=2), shift("Di", day=TUESDAY)]
-    shifts = frame(spark, SHIFTS, [*old, shift("Ben", loaded=late)])
-    tips = [takings(100.0), takings(100.0, venue=2), takings(100.0, day=TUESDAY)]
-    tips = frame(spark, DAILY_TIPS, tips)
-    refresh_payouts(warehouse, shifts, tips, loaded_before=late)
-    tuesday_files = warehouse.daily_payouts.read([TUESDAY]).inputFiles()
+def test_a_payroll_week_that_lost_its_payouts_is_emptied(spark, tmp_path):
+    weeks = [MONDAY + timedelta(weeks=number) for number in range(3)]
 
-    def stop_before_recording_progress(*_):
-        raise ConnectionError
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "append", stop_before_recording_progress)
-        refresh_payouts(warehouse, shifts, tips)
-    refresh_payouts(warehouse, shifts, tips)
-    stored = warehouse.daily_payouts.read()
-    refresh_payouts(warehouse, shifts, tips)
-
-    assert sorted(bag(stored, "employee_name", "total_payout", "refreshed").elements()) == [
-        ("Ana", 9.5, True),
-        ("Ben", 9.5, True),
-        ("Cy", 19.0, False),
-        ("Di", 19.0, False),
-    ]
-    assert warehouse.daily_payouts.read([TUESDAY]).inputFiles() == tuesday_files
-    assert sorted(warehouse.daily_payouts.read().inputFiles()) == sorted(stored.inputFiles())
-
-
-def test_a_refresh_drops_the_days_that_a_load_removed(spark, warehouse):
-    def refresh(*days):
-        shifts = frame(spark, SHIFTS, [shift("Ana", **day) for day in days])
-        tips = frame(spark, DAILY_TIPS, [takings(100.0, **day) for day in days])
-        refresh_payouts(warehouse, shifts, tips)
+    def export(paid, only=None):
+        shifts = frame(spark, SHIFTS, [shift("Ana", day=day) for day in paid])
+        tips = frame(spark, DAILY_TIPS, [takings(100.0, day=day) for day in paid])
+        exported = export_payroll(split_pools(shifts, tips), str(tmp_path), only)
+        return set(bag(exported, "week_start"))
 
-    first = {"loaded": at("60")}
-    refresh(first, {"venue": 2, **first}, {"day": TUESDAY, **first}, {"day": WEDNESDAY, **first})
-    refresh({"loaded": at("90")}, {"day": WEDNESDAY, **first})
-    assert bag(stored_payouts(warehouse), *DAY) == {(1, MONDAY): 1, (1, WEDNESDAY): 1}
+    export(weeks)
+    other_files = sorted((tmp_path / f"week_start={weeks[2]}").iterdir())
+    assert export(weeks[:1], only=[weeks[1]]) == {(weeks[0],), (weeks[2],)}
+    assert sorted((tmp_path / f"week_start={weeks[2]}").iterdir()) == other_files
+    assert export(weeks[:1]) == {(weeks[0],)}
 
 
 def test_each_check_counts_the_rows_that_it_lists(spark):
-    shifts = [shift(None), shift("Ana", start=None, hours=8.0), shift("Ben", hours=1e30)]
+    shifts = [shift(None), shift("Ana", start=None, hours=8.0), shift("Ben")]
     shifts += [(1, None, *shift("Cy")[2:])]
     tips = [takings(100.0), takings(100.0), takings(100.0, day=None), takings(100.0, day=None)]
     ids = ["a", "a", None, None]
@@ -182,6 +159,9 @@ def test_each_check_counts_the_rows_that_it_lists(spark):
     models = derive_models(
         frame(spark, SHIFTS, shifts), frame(spark, DAILY_TIPS, tips), frame(spark, AUDIT_LOG, log)
     )
+    measures = ["hours_worked", "hours_share_pct", "total_payout"]
+    lost = {name: F.expr(f"if(employee_name = 'Ben', NULL, {name})") for name in measures}
+    models = replace(models, daily_payouts=models.daily_payouts.withColumns(lost))
     report = check_models(models)
     failures = {".".join(outcome[:3]): outcome.failures for outcome in report.failed}
     assert len(report.outcomes) == len(CHECKS) == 15

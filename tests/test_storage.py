@@ -1,5 +1,6 @@
 """Tables change only where they are told to, and survive a stop at any point."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, TUESDAY, WEDNESDAY, arrow_table, configured, frame, shift, takings
 from tippool.plans.bootstrap import bootstrap
+from tippool.plans.compaction import compact_files
 from tippool.schemas import DAILY_TIPS, DAY, SHIFT, SHIFTS
-from tippool.storage.scratch import materialize
-from tippool.storage.table import Table
+from tippool.storage.files import Location
+from tippool.storage.scratch import checkpoint, materialize
+from tippool.storage.table import HalfWritten, Table
+from tippool.storage.warehouse import Warehouse
 
 HISTORY = [shift("Ana"), shift("Ben", venue=2), shift("Cy", day=TUESDAY)]
 
@@ -53,7 +57,7 @@ def test_replacing_all_clears_the_dates_that_are_gone(spark, table):
 
 
 def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch):
-    def lose_the_old_rows_and_stop(self, _saved):
+    def lose_the_old_rows_and_stop(self, *_):
         self._clear({MONDAY})
         raise ConnectionError
 
@@ -61,7 +65,8 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_swap_in", lose_the_old_rows_and_stop)
         table.replace_groups(rows, rows.select(*DAY), [MONDAY])
-    assert names(table.read()) == ["Cy"]
+    with pytest.raises(HalfWritten):
+        table.read()
 
     table.replace_groups(rows, rows.select(*DAY), [MONDAY])
     assert names(table.read()) == ["Ben", "Cy", "Di"]
@@ -70,6 +75,40 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch)
     assert names(table.read()) == ["Cy", "Eve"]
 
 
+def test_a_date_lost_in_a_stopped_load_is_refused_until_it_is_loaded(spark, table, monkeypatch):
+    def lose_the_folder_and_stop(self, *_):
+        Location(spark, f"{self.path}/shift_date={MONDAY}").remove()
+        raise ConnectionError
+
+    rows = frame(spark, SHIFTS, [shift("Di")])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_write", lose_the_folder_and_stop)
+        table.replace_dates(rows, [MONDAY])
+    with pytest.raises(HalfWritten, match=str(MONDAY)):
+        table.read()
+    assert names(table.read([TUESDAY])) == ["Cy"]
+    table.replace_dates(rows, [MONDAY])
+    assert names(table.read()) == ["Cy", "Di"]
+
+
+def test_compaction_survives_a_stop_and_leaves_other_dates_alone(spark, table, monkeypatch):
+    def lose_the_old_rows_and_stop(self, *_):
+        self._clear({MONDAY})
+        raise ConnectionError
+
+    for _ in range(2):
+        table.append(frame(spark, SHIFTS, [shift("Ana"), shift("Di", day=WEDNESDAY)]))
+    other_files = sorted(table.read([TUESDAY, WEDNESDAY]).inputFiles())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_swap_in", lose_the_old_rows_and_stop)
+        compact_files(table, before=WEDNESDAY)
+    compact_files(table, before=WEDNESDAY)
+    assert names(table.read()) == ["Ana", "Ana", "Ana", "Ben", "Cy", "Di", "Di"]
+    assert len(table.read([MONDAY]).inputFiles()) == 1
+    assert sorted(table.read([TUESDAY, WEDNESDAY]).inputFiles()) == other_files
+    assert compact_files(table, before=date.max, target_bytes=100) == []
+
+
 def test_an_append_does_not_adopt_the_files_of_a_killed_job(spark, table):
     leftovers = Path(table.path, "_temporary/0/task_1_0000_m_000009", f"shift_date={MONDAY}")
     leftovers.mkdir(parents=True)
@@ -99,10 +138,9 @@ def test_bootstrap_completes_what_is_missing_and_refills_nothing(spark, warehous
 
 def test_registered_tables_can_be_queried_in_sql(spark, warehouse, table):
     bootstrap(warehouse)
-    warehouse.register("bistro")
+    Warehouse(spark, warehouse.root, "bistro").register()
     assert spark.table("bistro_raw.audit_log").isEmpty()
     table.append(frame(spark, SHIFTS, [shift("Di", day=WEDNESDAY)]))
-    warehouse.register("bistro")
     assert names(spark.sql("SELECT * FROM bistro_raw.shifts")) == ["Ana", "Ben", "Cy", "Di"]
 
 
@@ -112,3 +150,11 @@ def test_intermediate_results_go_to_the_configured_folder_and_stay_fixed(spark,
         rows = materialize(spark.range(3).select(F.current_timestamp().alias("now")), "times")
     assert all(Path(urlparse(file).path).is_relative_to(tmp_path) for file in rows.inputFiles())
     assert rows.collect() == rows.collect()
+
+
+def test_only_a_checkpoints_own_folder_is_removed_on_exit(spark, monkeypatch):
+    doomed = []
+    monkeypatch.setattr(Location, "remove_on_exit", lambda own: doomed.append(own.full_address()))
+    assert checkpoint(spark.range(3)).count() == 3
+    (folder,) = doomed
+    assert folder.startswith(f"{spark.sparkContext.getCheckpointDir()}/rdd-")

@@ -1,18 +1,29 @@
 """Streams take rows in any order, and a batch that is cut short and replayed counts once."""
 
+from datetime import date
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import SHIFTS_HEADER, arrow_table, at, bag, csv_file, punch, shift, takings
+from tests.support import (
+    SHIFTS_HEADER,
+    TUESDAY,
+    arrow_table,
+    at,
+    bag,
+    csv_file,
+    punch,
+    shift,
+    takings,
+)
 from tippool.schemas import INPUT_TABLES
 from tippool.storage.table import Table
 from tippool.streaming.audit import live_audit_log, start_clockout_audit
 from tippool.streaming.feeds import watch_inbox
 from tippool.streaming.files import delivered_shifts, start_file_ingest
-from tippool.streaming.payouts import live_payouts, start_payouts
+from tippool.streaming.payouts import compact_payouts, live_payouts, start_payouts
 from tippool.streaming.timeclock import TimeClock
 
 
@@ -38,7 +49,7 @@ def stop_and_resume(monkeypatch):
 
         def write_and_stop(self, *arguments):
             written = write(self, *arguments)
-            if self == table:
+            if self == getattr(table, "revisions", table):
                 raise ConnectionError
             return written
 
@@ -55,6 +66,11 @@ def listed(table, *columns):
     return sorted(bag(table.read(), *columns).elements())
 
 
+def revised(table, batch_id, *columns):
+    """What a batch has written to a table."""
+    return set(bag(table.revisions.read().where(f"batch_id = {batch_id}"), *columns))
+
+
 def test_the_live_audit_writes_a_replayed_batch_once(spark, warehouse, tmp_path):
     inbox = Inbox(spark, tmp_path, "shifts")
     inbox.deliver(shift("Ana", end="12"), shift("Ana", end="12"), shift("Ben"))
@@ -84,6 +100,12 @@ def test_newer_files_replace_only_their_own_days(spark, warehouse, tmp_path, sto
     days = [(day.day, name) for day, name in listed(table, "shift_date", "employee_name")]
     assert days == [(1, "First"), (2, "Newer"), (2, "Newer"), (3, "Older")]
     assert listed(warehouse.quarantine, "export_id", "bad_value") == [(2, "2026-03-99")]
+    assert revised(table, 1, "employee_name") == {("Newer",), ("Older",)}
+
+    current = bag(table.read())
+    table.compact(before=date.max)
+    assert bag(table.read()) == current
+    assert table.revisions.read().count() == 4
 
 
 def test_a_late_shift_revises_its_colleagues_shares(spark, warehouse, tmp_path, stop_and_resume):
@@ -103,6 +125,14 @@ def test_a_late_shift_revises_its_colleagues_shares(spark, warehouse, tmp_path,
     stop_and_resume(start, table)
     expected = [("Ana", 9.5), ("Ben", 9.5), ("Cy", 19), ("Di", 38)]
     assert listed(table, "employee_name", "total_payout") == expected
+    assert revised(table, 1, "venue_id") == {(1,), (3,)}
+
+    compact_payouts(warehouse, before=TUESDAY)
+    assert table.revisions.read().count() == 4
+    for acknowledgement in (tmp_path / "warehouse/progress/payouts/commits").glob("*1*"):
+        acknowledgement.unlink()
+    start().awaitTermination()
+    assert listed(table, "employee_name", "total_payout") == expected
 
 
 def test_late_punches_close_shifts_and_withdraw_alerts(spark, warehouse, tmp_path, stop_and_resume):
@@ -134,3 +164,30 @@ def test_late_punches_close_shifts_and_withdraw_alerts(spark, warehouse, tmp_pat
         (at("26"), 0, 1, 1),
         (at("240"), 1, 0, 0),
     ]
+
+
+def test_one_late_punch_writes_only_its_own_person_and_hour(spark, warehouse, tmp_path):
+    inbox, clock = Inbox(spark, tmp_path, "clock_punches"), TimeClock(warehouse)
+    staff = [punch(n, f"Person {n}", "clock_in", f"{n}", venue=n % 2) for n in range(1, 9)]
+    inbox.deliver(*staff, punch(9, "Cy", "clock_in", "100"))
+    clock.start(inbox.stream).awaitTermination()
+    inbox.deliver(punch(10, "Person 3", "clock_out", "5:30"))
+    clock.start(inbox.stream).awaitTermination()
+
+    for table in (clock.shifts, clock.alerts):
+        assert revised(table, 1, "employee_name") == {("Person 3",)}
+    assert revised(clock.counts, 1, "hour_start", "clock_ins", "clock_outs") == {(at("5"), 1, 1)}
+    clock.compact(before=TUESDAY)
+    assert listed(clock.alerts, "punch_id") == [(n,) for n in (1, 2, 4, 5, 6, 7, 8)]
+    assert clock.punches.read().count() == 10
+
+
+def test_punches_at_the_ends_of_the_calendar_stop_nothing(spark, warehouse, tmp_path):
+    inbox, clock = Inbox(spark, tmp_path, "clock_punches"), TimeClock(warehouse)
+    for first_id, day in ((1, date.min), (3, date.max)):
+        named = punch(first_id, "Ana", "clock_in", "9", day=day)
+        inbox.deliver(named, punch(first_id + 1, None, "clock_in", "9", day=day))
+        clock.start(inbox.stream).awaitTermination()
+    assert listed(clock.shifts, "punch_id") == [(1,), (3,)]
+    assert listed(clock.rejected, "punch_id") == [(2,), (4,)]
+    assert listed(clock.alerts, "punch_id") == [(1,)]

@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tippool.operators.quality.checks import CHECKS, offending_rows
 from tippool.plans import build
 from tippool.plans.bootstrap import bootstrap
 from tippool.plans.close import RETRY_AFTER_SECONDS, DailyClose, check_models
+from tippool.plans.compaction import TARGET_FILE_BYTES, compact_files
 from tippool.plans.corrections import Corrections
 from tippool.plans.extraction import BadRecords, extract
 from tippool.plans.ingest import Ingest
@@ -25,17 +26,19 @@ from tippool.sources.extract import DAILY_DATASETS, Sources
 from tippool.sources.sheets import SHIFTS_TAB, TIPS_TAB
 from tippool.sources.tables import read_table
 from tippool.storage.files import Location
-from tippool.storage.warehouse import Warehouse
+from tippool.storage.table import HalfWritten
+from tippool.storage.warehouse import DEFAULT_NAME, Warehouse
 from tippool.streaming.audit import start_clockout_audit
 from tippool.streaming.feeds import watch_inbox
-from tippool.streaming.files import start_file_ingest
-from tippool.streaming.payouts import start_payouts
+from tippool.streaming.files import delivered_shifts, start_file_ingest
+from tippool.streaming.payouts import compact_payouts, start_payouts
 from tippool.streaming.timeclock import TimeClock
 
 log = logging.getLogger(__name__)
 
 CHECKS_FAILED = 3
 BAD_RECORDS = 4
+HALF_WRITTEN = 5
 
 _CHECKS_BY_NAME = {check.name: check for check in CHECKS}
 _CORRECTIONS = {
@@ -57,6 +60,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except BadRecords as refusal:
         log.error("Nothing was written: %s", refusal)
         return BAD_RECORDS
+    except HalfWritten as refusal:
+        log.error("%s", refusal)
+        return HALF_WRITTEN
 
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
@@ -67,13 +73,13 @@ def _bootstrap(spark: SparkSession, args: Namespace) -> None:
         if args.history
         and (name in RAW_TABLES or Location(spark, f"{args.history}/{name}.parquet").exists())
     }
-    bootstrap(Warehouse(spark, args.warehouse), history)
+    bootstrap(_warehouse(spark, args), history)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Validate and count one dataset of the source, and load nothing."""
-    dates = None if args.date is None else [args.date]
-    warehouse = Warehouse(spark, args.warehouse)
+    """Validate one dataset of the source and count the run date's rows, loading nothing."""
+    dates = None if args.all_dates else [args.date or settings.default_run_date()]
+    warehouse = _warehouse(spark, args)
     extract(warehouse, _sources(spark, args), [args.dataset], dates, args.strict)
 
 
@@ -105,26 +111,41 @@ def _close(spark: SparkSession, args: Namespace) -> int:
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Take in late and edited source rows, by venue-day or by key."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _CORRECTIONS[args.what](Corrections(warehouse, _sources(spark, args), strict=args.strict))
+    warehouse = _warehouse(spark, args)
+    corrections = Corrections(warehouse, _sources(spark, args), args.batch_time, args.strict)
+    _CORRECTIONS[args.what](corrections)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the payout table in full."""
-    warehouse = Warehouse(spark, args.warehouse)
-    build.build_payouts(warehouse, build.warehouse_models(warehouse, args.rate))
+    """Rebuild the payout table in full, and publish the views and tables by name."""
+    build.build_warehouse(_warehouse(spark, args), args.rate)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the payouts of the venue-days that have changed since the last refresh."""
-    warehouse = Warehouse(spark, args.warehouse)
-    shifts, daily_tips = warehouse.shifts.read(), warehouse.daily_tips.read()
-    refresh_payouts(warehouse, shifts, daily_tips, rate=args.rate)
+    """Rebuild the payouts of the venue-days that have changed since they were last built."""
+    refresh_payouts(_warehouse(spark, args), args.rate)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish the swaps of corrections, refreshes and compactions that were stopped."""
+    for table in _warehouse(spark, args).batch_tables():
+        table.recover()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of old dates in the audit log, or in the stopped streams' tables."""
+    warehouse = _warehouse(spark, args)
+    if args.what == "audit-log":
+        compact_files(warehouse.audit_log, args.before, args.target_bytes)
+    else:
+        delivered_shifts(warehouse).compact(args.before)
+        compact_payouts(warehouse, args.before)
+        TimeClock(warehouse).compact(args.before)
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on the stored tables, or list what one of them objects to."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     models = build.warehouse_models(warehouse, args.rate)
     models = replace(models, daily_payouts=build.stored_payouts(warehouse))
     if args.list:
@@ -135,19 +156,19 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _payroll(spark: SparkSession, args: Namespace) -> None:
     """Export the stored payouts as weekly CSV files."""
-    export_payroll(build.stored_payouts(Warehouse(spark, args.warehouse)), args.folder, args.week)
+    export_payroll(build.stored_payouts(_warehouse(spark, args)), args.folder, args.week)
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Replace the dashboard's summary of the stored payouts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     venues = read_table(spark, args.tables, "venues")
     build.build_summary(warehouse, build.stored_payouts(warehouse), venues)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in INBOX/<table name>."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
 
     def feed(table: str) -> DataFrame:
         return watch_inbox(spark, f"{args.inbox}/{table}", table, args.files_per_batch)
@@ -180,6 +201,10 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=False)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.name)
+
+
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
     if args.tables:
         sources = Sources.from_tables(spark, args.tables)
@@ -192,7 +217,7 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 def _ingest_of(spark: SparkSession, args: Namespace, dates: Sequence[date] = ()) -> Ingest:
     return Ingest(
-        Warehouse(spark, args.warehouse),
+        _warehouse(spark, args),
         _sources(spark, args),
         dates or [args.date or settings.default_run_date()],
         expected_hours=args.expected_hours,
@@ -210,6 +235,7 @@ def _date_span(text: str) -> list[date]:
 
 def _warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    parser.add_argument("--name", default=DEFAULT_NAME, help="the prefix of its catalog databases")
     rules = parser.add_argument_group("business rules")
     rules.add_argument("--rate", type=float, default=settings.GRATUITY_RATE)
     rules.add_argument("--expected-hours", type=float, default=settings.EXPECTED_HOURS)
@@ -250,9 +276,9 @@ def _parser() -> ArgumentParser:
 
     loading = (_warehouse_options, _source_options)
     command("bootstrap", _bootstrap, _warehouse_options).add_argument("--history")
-    options = command("extract", _extract, *loading)
+    options = command("extract", _extract, *loading, _date_option)
     options.add_argument("dataset", choices=DAILY_DATASETS)
-    options.add_argument("--date", type=date.fromisoformat, help="default: all dates")
+    options.add_argument("--all-dates", action="store_true", help="count the rows of every date")
     command("load", _load, *loading, _date_option)
     command("capture", _capture, *loading, _date_option)
     command("ingest", _ingest, *loading, _date_option)
@@ -260,9 +286,16 @@ def _parser() -> ArgumentParser:
     options.add_argument("dates", nargs="+", type=_date_span, help="dates, or spans FIRST..LAST")
     options = command("close", _close, *loading, _date_option)
     options.add_argument("--retry-after", type=float, default=RETRY_AFTER_SECONDS, help="seconds")
-    command("correct", _correct, *loading).add_argument("what", choices=_CORRECTIONS)
+    options = command("correct", _correct, *loading)
+    options.add_argument("what", choices=_CORRECTIONS)
+    options.add_argument("--batch-time", type=datetime.fromisoformat, help="default: last delivery")
     command("build", _build, _warehouse_options)
     command("refresh", _refresh, _warehouse_options)
+    command("recover", _recover, _warehouse_options)
+    options = command("compact", _compact, _warehouse_options)
+    options.add_argument("what", choices=["audit-log", "streams"])
+    options.add_argument("--before", type=date.fromisoformat, required=True, help="the cutoff date")
+    options.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     options = command("check", _check, _warehouse_options, _output_option)
     options.add_argument("--list", choices=_CHECKS_BY_NAME, metavar="CHECK")
     options = command("payroll", _payroll, _warehouse_options)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tippool.operators.pay.models import Models, derive_models
 from tippool.operators.reports.weekly import summarise_payouts
+from tippool.plans.publish import publish_tables, publish_views
+from tippool.plans.refresh import building_in_full
 from tippool.schemas import RAW_TABLES
+from tippool.session import side_by_side
 from tippool.settings import GRATUITY_RATE
 from tippool.storage.warehouse import Warehouse
 
@@ -25,8 +28,21 @@ def stored_payouts(warehouse: Warehouse) -> DataFrame:
     return warehouse.daily_payouts.read().drop("refreshed")
 
 
+def build_warehouse(warehouse: Warehouse, rate: float = GRATUITY_RATE) -> Models:
+    """Rebuild the payouts from the warehouse's raw tables, and publish all models by name."""
+    with building_in_full(warehouse, rate):
+        models = warehouse_models(warehouse, rate)
+        built, _ = side_by_side(
+            warehouse.spark,
+            lambda: build_payouts(warehouse, models),
+            lambda: publish_views(warehouse, rate),
+        )
+    publish_tables(warehouse)
+    return built
+
+
 def build_payouts(warehouse: Warehouse, models: Models) -> Models:
-    """Publish the views and rebuild the payout table; the returned models read from that table."""
+    """Store the payouts and name the session's views; the returned models read the stored table."""
     models.publish_views()
     payouts = models.daily_payouts.withColumn("refreshed", F.lit(False))
     written = warehouse.daily_payouts.replace_all(payouts)

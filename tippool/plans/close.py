@@ -1,4 +1,4 @@
-"""The daily close: ingest the day, rebuild the payouts and check them."""
+"""The daily close: ingest the day, rebuild and publish the payouts, and check them."""
 
 import logging
 import time
@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from tippool.operators.pay.models import Models
 from tippool.operators.quality.checks import run_checks
-from tippool.plans.build import build_payouts, warehouse_models
+from tippool.plans.build import build_warehouse
 from tippool.plans.extraction import BadRecords
 from tippool.plans.ingest import Ingest, Step
 from tippool.settings import GRATUITY_RATE, TOLERANCE_CENTS
@@ -70,8 +70,7 @@ class DailyClose:
         return self.report
 
     def build(self) -> None:
-        warehouse = self.ingest.warehouse
-        self.models = build_payouts(warehouse, warehouse_models(warehouse, self.rate))
+        self.models = build_warehouse(self.ingest.warehouse, self.rate)
 
     def check(self) -> None:
         self.report = check_models(self.models, self.tolerance_cents)

@@ -4,7 +4,7 @@ Only the dates that change are rewritten, and every job here can be rerun after
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +19,6 @@ from tippool.operators.skew.joins import join_groups
 from tippool.plans.extraction import extract
 from tippool.schemas import DAY, PERSON, SHIFT
 from tippool.session import side_by_side
-from tippool.settings import utc_now
 from tippool.sources.extract import DAILY_DATASETS, Sources
 from tippool.storage.scratch import materialize
 from tippool.storage.table import Table, dates_of
@@ -40,7 +39,9 @@ class Merge:
         """Put each change in place of all stored rows of its key."""
         new_rows = self.changes.select(*self.table.schema)
         dates = dates_of(self.changes) if self.table.date_column else None
-        self.table.rewrite(lambda stored: self._match(stored, "anti").unionByName(new_rows), dates)
+        self.table.rewrite(
+            lambda stored: self._match(stored, "anti").unionByName(new_rows), dates, self.changes
+        )
         return self
 
     def outcome(self) -> DataFrame:
@@ -60,11 +61,15 @@ class Merge:
 
 @dataclass(frozen=True)
 class Corrections:
-    """The ways to bring everything that the current exports hold into a warehouse."""
+    """The ways to bring everything that the current exports hold into a warehouse.
+
+    Rows are stamped with ``batch_time``. It defaults to when the newest export arrived, so that
+    taking in the same source again changes no stored row.
+    """
 
     warehouse: Warehouse
     sources: Sources
-    batch_time: datetime = field(default_factory=utc_now)
+    batch_time: datetime | None = None
     strict: bool = False
 
     def replace_venue_days(self) -> None:
@@ -119,7 +124,7 @@ class Corrections:
         for table in map(self.warehouse.raw_table, datasets):
             table.create()
             table.recover()
-        loaded_at = timestamp(self.batch_time)
+        loaded_at = timestamp(self.batch_time or self.sources.last_delivery())
         return {name: rows.withColumn("loaded_at", loaded_at) for name, rows in extracts.items()}
 
 

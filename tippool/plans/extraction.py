@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tippool.functions.times import on_dates
 from tippool.schemas import RECORD
 from tippool.session import side_by_side
 from tippool.sources.extract import Sources, blocks_strict_read, rejected_records, valid_records
@@ -40,6 +41,19 @@ def extract(
     return {dataset: valid_records(records) for dataset, records in zip(datasets, parsed)}
 
 
+def extract_step(
+    warehouse: Warehouse, sources: Sources, dataset: str, run_date: date, strict: bool = False
+) -> DataFrame:
+    """Validate one dataset and count each venue's valid rows of the run date. Nothing is loaded."""
+    rows = extract(warehouse, sources, [dataset], [run_date], strict)[dataset]
+    return sources.venues.join(rows.groupBy("venue_id").count(), "venue_id", "left").select(
+        "venue_id",
+        F.lit(dataset).alias("dataset"),
+        F.lit(run_date).alias("run_date"),
+        F.zeroifnull("count").alias("extracted_rows"),
+    )
+
+
 def quarantine(warehouse: Warehouse, *records: DataFrame) -> int:
     """Keep the bad ones among some records for the venues to fix; returns how many are new."""
     rejected = reduce(DataFrame.union, map(rejected_records, records))
@@ -52,13 +66,14 @@ def _read(sources: Sources, dataset: str, dates: Sequence[date] | None, strict:
     """The valid records of the dates, and the bad ones of all dates."""
     records = sources.records(dataset)
     if dates is not None:
-        records = records.where(F.col("shift_date").isin(*dates) | F.isnotnull("bad_column"))
+        records = records.where(on_dates(dates) | F.isnotnull("bad_column"))
     tally = Observation()
     counted = records.observe(tally, F.expr("count_if(bad_column IS NULL) AS valid"))
     records = materialize(counted.withColumn("record_id", F.expr("uuid()")), dataset)
     if strict:
         _refuse_if_any(rejected_records(records.where(blocks_strict_read(dates))))
-    log.info("Extracted %d rows of %s", tally.get["valid"], dataset)
+    span = "all dates" if dates is None else ", ".join(map(str, dates))
+    log.info("Extracted %d rows of %s for %s", tally.get["valid"], dataset, span)
     return records
 
 

@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tippool.functions.times import on_dates
 from tippool.operators.reports.weekly import weekly_payroll
+from tippool.sources.tables import no_rows
+from tippool.storage.files import Location
 
 # RFC 4180 quoting, with names kept exactly as they are.
 _DIALECT = {
@@ -24,23 +27,32 @@ def export_payroll(
 ) -> DataFrame:
     """Write the weeks starting on the given Mondays, or all, and return the folder as read back.
 
-    An exported week replaces its own subfolder and no other. Running totals always cover all
-    earlier weeks of ``payouts``. Numbers are written as plain decimals, never with an exponent.
+    An exported week replaces its own subfolder and no other; if it has lost all its payouts, by a
+    file with only the header. Running totals always cover all earlier weeks of ``payouts``.
     """
-    payroll = weekly_payroll(payouts)
+    spark, payroll = payouts.sparkSession, weekly_payroll(payouts)
     if weeks is not None:
-        payroll = payroll.where(F.col("week_start").isin(*weeks))
-    decimals = {
-        name: F.col(name).cast("decimal(28, 6)" if name == "hours_worked" else "decimal(28, 2)")
-        for name, kind in payroll.dtypes
-        if kind == "double"
-    }
+        payroll = payroll.where(on_dates(weeks, "week_start"))
+    numbers = {name: _plain_number(name) for name, kind in payroll.dtypes if kind == "double"}
+    tally = Observation()
     (
-        payroll.withColumns(decimals)
+        payroll.withColumns(numbers)
         .hint("rebalance", "week_start")
+        .observe(tally, F.collect_set("week_start").cast("array<string>").alias("weeks"))
         .write.options(partitionOverwriteMode="dynamic", **_DIALECT)
         .partitionBy("week_start")
         .csv(folder, mode="overwrite")
     )
-    reader = payouts.sparkSession.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
+    written = {*map(date.fromisoformat, tally.get["weeks"])}
+    for week in Location(spark, folder).dated_folders("week_start") - written:
+        if weeks is None or week in weeks:
+            header = no_rows(spark, dict(payroll.dtypes)).drop("week_start").write
+            header.options(**_DIALECT).csv(f"{folder}/week_start={week}", mode="overwrite")
+    reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
     return reader.csv(folder, payroll.schema).fillna({"employee_name": ""}).select(*payroll.columns)
+
+
+def _plain_number(name: str) -> Column:
+    """Written without an exponent, unless it has too many digits for a decimal."""
+    decimal = F.col(name).try_cast("decimal(38, 6)" if name == "hours_worked" else "decimal(38, 2)")
+    return F.coalesce(decimal.cast("string"), F.col(name).cast("string"))

@@ -1,92 +1,100 @@
-"""Keeping the payout table up to date by rebuilding only the venue-days that have changed."""
+"""Keeping the payout table up to date by rebuilding only the venue-days that have changed.
+
+The raw tables' journals tell what has changed, so no unchanged date is opened and load times play
+no part. A mark beside the payouts records how far into each journal they reach.
+"""
 
 import logging
-from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tippool.functions.times import timestamp
+from tippool.functions.times import on_dates
 from tippool.operators.pay.payouts import split_pools
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY
 from tippool.settings import GRATUITY_RATE
-from tippool.storage.table import Table, dates_of
+from tippool.storage.files import Location
+from tippool.storage.journal import Change
+from tippool.storage.revisions import venue_filter
+from tippool.storage.table import Table
 from tippool.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def refresh_payouts(
-    warehouse: Warehouse,
-    shifts: DataFrame,
-    daily_tips: DataFrame,
-    loaded_before: datetime | None = None,
-    rate: float = GRATUITY_RATE,
-) -> None:
-    """Bring the payout table up to the raw rows loaded before a time, or up to all of them.
+def refresh_payouts(warehouse: Warehouse, rate: float = GRATUITY_RATE) -> None:
+    """Make the payout table equal to a full build, marking the rebuilt payouts as ``refreshed``.
 
-    The first refresh builds everything, rows without a load time included. Later ones rebuild the
-    venue-days with rows loaded since, marking those payouts as ``refreshed``, and drop those that a
-    load has removed. Progress is recorded last, so a stopped refresh is simply done again.
+    A load changes all venues of its dates; an append or a correction, only its own venue-days.
+    Everything is built if the table has never been, or was at another rate. The mark moves last,
+    so a stopped refresh is simply done again.
     """
-    table = warehouse.daily_payouts
-    (mark,) = warehouse.refresh_marks.read().agg(F.max("loaded_before")).first()
-    if loaded_before is not None:
-        if mark is not None and mark >= loaded_before:
-            return
-        is_due = F.isnull("loaded_at") | (F.col("loaded_at") < timestamp(loaded_before))
-        shifts, daily_tips = shifts.where(is_due), daily_tips.where(is_due)
-    loads = shifts.select(*DAY, "loaded_at").union(daily_tips.select(*DAY, "loaded_at"))
-
-    if mark is None:
-        payouts = split_pools(shifts, daily_tips, rate)
-        table.replace_all(payouts.withColumn("refreshed", F.lit(False)))
-    else:
-        table.recover()
-        loads = loads.where(F.col("loaded_at") >= timestamp(mark))
-        emptied = table.read(table.stored_dates() - set(dates_of(daily_tips)))
-        dates = dates_of(loads.select(*DAY).union(emptied.select(*DAY)))
-        if not dates:
-            return
-        changed = loads.select(*DAY).union(_removed_days(table, daily_tips, dates))
-        rebuild_venue_days(table, shifts, daily_tips, changed, dates, rate)
-    _record_progress(warehouse, loaded_before or _just_after(loads))
-
-
-def rebuild_venue_days(
-    table: Table,
-    shifts: DataFrame,
-    daily_tips: DataFrame,
-    changed: DataFrame,
-    dates: Collection[date],
-    rate: float = GRATUITY_RATE,
-) -> None:
-    """Replace the payouts of the venue-days in ``changed``, which all lie on the given dates.
+    table, raw = warehouse.daily_payouts, _raw_tables(warehouse)
+    reached, changes = _present_mark(warehouse, rate), _changes_due(warehouse, rate)
+    if any(change.dates is None for change in changes):
+        with building_in_full(warehouse, rate):
+            payouts = split_pools(*(own.read() for own in raw), rate)
+            table.replace_all(payouts.withColumn("refreshed", F.lit(False)))
+        return
+
+    whole = {day for change in changes if change.venue_days is None for day in change.dates}
+    partly = {day for change in changes for day in change.dates} - whole
+    if whole:
+        payouts = split_pools(*(own.read(whole) for own in raw), rate)
+        table.replace_dates(payouts.withColumn("refreshed", F.lit(True)), whole)
+    if partly:
+        listed = (change.venue_days for change in changes if change.venue_days is not None)
+        touched = reduce(DataFrame.union, listed).where(on_dates(partly)).distinct()
+        payouts = payouts_of(touched, partly, *raw, rate)
+        table.replace_groups(payouts.withColumn("refreshed", F.lit(True)), touched, partly)
+    _mark(warehouse).write_json(reached)
+    log.info("Refreshed %d whole dates, and venues on %d more", len(whole), len(partly))
+
+
+def payouts_of(
+    venue_days: DataFrame, dates: Collection[date], shifts: Table, daily_tips: Table, rate: float
+) -> DataFrame:
+    """The payouts of some distinct venue-days, which all lie on the given dates.
 
     Each is computed from all its raw rows, since one late shift changes every colleague's share.
     """
-    touched = changed.select(*DAY).distinct()
-    on_dates = F.col("shift_date").isin(*dates)
-    raw = [join_groups(rows.where(on_dates), touched, DAY, "semi") for rows in (shifts, daily_tips)]
-    payouts = split_pools(*raw, rate).withColumn("refreshed", F.lit(True))
-    table.replace_groups(payouts, touched, dates)
+    of_venues = venue_filter(venue_days)
+    raw = (table.read(dates).where(of_venues) for table in (shifts, daily_tips))
+    return split_pools(*(join_groups(rows, venue_days, DAY, "semi") for rows in raw), rate)
+
+
+@contextmanager
+def building_in_full(warehouse: Warehouse, rate: float) -> Iterator[None]:
+    """Around a full build: the next refresh goes on from it or, if it fails, starts over."""
+    reached = _present_mark(warehouse, rate)
+    _mark(warehouse).write_json(None)
+    yield
+    _mark(warehouse).write_json(reached)
+
+
+def _changes_due(warehouse: Warehouse, rate: float) -> list[Change]:
+    mark = _mark(warehouse).read_json()
+    if mark is None or mark["rate"] != rate:
+        return [Change(dates=None)]
+    positions = zip(_raw_tables(warehouse), mark["positions"])
+    return [change for table, start in positions for change in table.journal.changes_since(start)]
 
 
-def _removed_days(table: Table, daily_tips: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The venue-days that have payouts but no longer any takings."""
-    takings = daily_tips.where(F.col("shift_date").isin(*dates)).select(*DAY).distinct()
-    return table.read(dates).select(*DAY).distinct().join(takings, list(DAY), "anti")
+def _present_mark(warehouse: Warehouse, rate: float) -> dict:
+    """Taken before any rows are read, so that a write in between is looked at again."""
+    for table in _raw_tables(warehouse):
+        table.refuse_if_half_written()
+    return {"rate": rate, "positions": [own.journal.position() for own in _raw_tables(warehouse)]}
 
 
-def _just_after(loads: DataFrame) -> datetime | None:
-    (last_load,) = loads.agg(F.max("loaded_at")).first()
-    return None if last_load is None else last_load + timedelta(microseconds=1)
+def _raw_tables(warehouse: Warehouse) -> tuple[Table, Table]:
+    return warehouse.shifts, warehouse.daily_tips
 
 
-def _record_progress(warehouse: Warehouse, reached: datetime | None) -> None:
-    if reached is not None:
-        mark = warehouse.spark.range(1).select(timestamp(reached).alias("loaded_before"))
-        warehouse.refresh_marks.append(mark)
-        log.info("The payouts cover all loads before %s", reached)
+def _mark(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, f"{warehouse.daily_payouts.path}.mark")

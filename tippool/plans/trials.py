@@ -8,32 +8,46 @@ from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tippool.functions.numbers import nan_to_null
+from tippool.functions.numbers import exact_sum, finite, nan_to_null
 from tippool.functions.times import timestamp
 from tippool.operators.pay.models import derive_models
 from tippool.operators.pay.payouts import read_payouts
 from tippool.plans.bootstrap import bootstrap
-from tippool.plans.build import build_payouts, build_summary, stored_payouts
+from tippool.plans.build import build_payouts, build_summary, build_warehouse, stored_payouts
 from tippool.plans.close import DailyClose
+from tippool.plans.compaction import compact_files, count_files
 from tippool.plans.corrections import Corrections
-from tippool.plans.extraction import extract, quarantine
+from tippool.plans.extraction import extract, extract_step, quarantine
 from tippool.plans.ingest import Ingest
 from tippool.plans.payroll import export_payroll
+from tippool.plans.publish import PAYOUT_TABLE
 from tippool.plans.refresh import refresh_payouts
 from tippool.schemas import DAY, RAW_TABLES
-from tippool.settings import GRATUITY_RATE
+from tippool.settings import GRATUITY_RATE, settle_run_date
 from tippool.sources.extract import DAILY_DATASETS, Sources, gate_strict_read
 from tippool.sources.tables import read_table
-from tippool.storage.scratch import scratch_folder
+from tippool.storage.scratch import materialize, scratch_folder
 from tippool.storage.warehouse import Warehouse
 
 RUN_DATE = date(2026, 3, 28)
 BATCH_TIME = datetime(2026, 4, 13, 9)
 BACKFILL_DATES = tuple(date(2026, 3, 22) + timedelta(days) for days in range(15))
 REFRESH_CUTOFF = datetime(2026, 3, 23)
+TODAY = date(2026, 4, 6)
+SCHEDULED_RUNS = {"default": None, "override": " 2026-03-28 "}
+
+# Each published model's layer and main measure.
+_PUBLISHED = {
+    "stg_shifts": ("staging", "hours_worked"),
+    "stg_daily_tips": ("staging", "total_tip_pool"),
+    "stg_audit_log": ("staging", "hours_at_snapshot"),
+    "int_daily_tip_pool": ("staging", "total_tip_pool"),
+    "int_employee_daily_hours": ("staging", "hours_worked"),
+    PAYOUT_TABLE: ("mart", "total_payout"),
+}
 
 
 def working_copy(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Warehouse:
@@ -72,6 +86,17 @@ def extract_daily_tips(
     return _extracted(spark, data_dir, "daily_tips", run_date, strict)
 
 
+def scheduled_extract(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Run both extract steps as a scheduler does, without and with a pinned run date."""
+    warehouse, sources = Warehouse.in_scratch(spark), Sources.from_tables(spark, data_dir)
+    reports = []
+    for name, override in SCHEDULED_RUNS.items():
+        for dataset in DAILY_DATASETS:
+            counts = extract_step(warehouse, sources, dataset, settle_run_date(override, today))
+            reports.append(counts.select(F.lit(name).alias("run_name"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def strict_read_gate(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each venue's strict load of the run date would go ahead or stop on bad records."""
     return gate_strict_read(Sources.from_tables(spark, data_dir), run_date)
@@ -150,14 +175,51 @@ def daily_payouts(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RAT
     return build_payouts(Warehouse.in_scratch(spark), models).daily_payouts
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish the models, ingest the run date, and total each model from another session.
+
+    The views show the new load, while the payout table is still that of the build.
+    """
+    ingest = _ingest(spark, data_dir, RAW_TABLES, [run_date])
+    build_warehouse(ingest.warehouse)
+    ingest.run()
+    analyst, totals = spark.newSession(), []
+    for model, (layer, measure) in _PUBLISHED.items():
+        rows = analyst.table(f"{ingest.warehouse.name}_{layer}.{model}")
+        days = rows.groupBy(F.lit(model).alias("model"), *DAY)
+        totals.append(days.agg(F.count("*").alias("row_count"), _total(measure).alias("total")))
+    return reduce(DataFrame.union, totals)
+
+
+def compact_audit_log(
+    spark: SparkSession, data_dir: str, cutoff: date = RUN_DATE, appends: int = 3
+) -> DataFrame:
+    """Store the audit log in several appends, compact it, and return it with its file counts."""
+    table = Warehouse.in_scratch(spark).audit_log
+    snapshots = read_table(spark, data_dir, "audit_log")
+    for part in range(appends):
+        table.append(snapshots.where(F.pmod(F.xxhash64("audit_id"), appends) == part))
+    before = count_files(table).selectExpr("shift_date", "files AS files_before")
+    before = materialize(before, "files")
+    compact_files(table, cutoff)
+    after = count_files(table).selectExpr("shift_date", "files AS files_after")
+    # A row per date, so the calendar bounds the broadcast.
+    counted = table.read().join(F.broadcast(before.join(after, "shift_date")), "shift_date")
+    return counted.select(*table.schema, "files_before", "files_after")
+
+
 def incremental_payout_refresh(
     spark: SparkSession, data_dir: str, loaded_before: datetime = REFRESH_CUTOFF
 ) -> DataFrame:
     """Store the payouts as of a load time, refresh them with the later loads, and return them."""
     warehouse = Warehouse.in_scratch(spark)
     raw = _history(spark, data_dir, DAILY_DATASETS)
-    refresh_payouts(warehouse, **raw, loaded_before=loaded_before)
-    refresh_payouts(warehouse, **raw)
+    is_late = (F.col("loaded_at") >= timestamp(loaded_before)).eqNullSafe(True)
+    bootstrap(warehouse, {name: rows.where(~is_late) for name, rows in raw.items()})
+    refresh_payouts(warehouse)
+    for name, rows in raw.items():
+        warehouse.raw_table(name).append(rows.where(is_late))
+    refresh_payouts(warehouse)
     return warehouse.daily_payouts.read()
 
 
@@ -166,11 +228,10 @@ def refresh_after_reload(
 ) -> DataFrame:
     """Reload the run date and refresh its payouts: the daily close without a full rebuild."""
     ingest = _ingest(spark, data_dir, DAILY_DATASETS, [run_date])
-    warehouse = ingest.warehouse
-    refresh_payouts(warehouse, warehouse.shifts.read(), warehouse.daily_tips.read(), BATCH_TIME)
+    refresh_payouts(ingest.warehouse)
     ingest.load()
-    refresh_payouts(warehouse, warehouse.shifts.read(), warehouse.daily_tips.read())
-    return stored_payouts(warehouse)
+    refresh_payouts(ingest.warehouse)
+    return stored_payouts(ingest.warehouse)
 
 
 def replace_venue_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,12 +278,14 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         "gross_sales": "gross_sales",
         "audit_hours": "hours_at_snapshot",
     }
-    totals = [f"count_if(table_name = '{table}') AS {name}" for name, table in counts.items()]
-    totals += [
-        f"double(coalesce(sum(try_cast({column} AS decimal(28, 6))), 0)) AS {name}"
-        for name, column in sums.items()
-    ]
-    return _stored_rows(warehouse, RAW_TABLES).groupBy(*DAY).agg(*map(F.expr, totals))
+    totals = [F.count_if(F.col("table_name") == own).alias(name) for name, own in counts.items()]
+    totals += [_total(column).alias(name) for name, column in sums.items()]
+    return _stored_rows(warehouse, RAW_TABLES).groupBy(*DAY).agg(*totals)
+
+
+def _total(column: str) -> Column:
+    """The exact sum of a column's finite values at six decimals; 0 without any."""
+    return F.coalesce(exact_sum(finite(F.col(column)), 6), F.lit(0.0))
 
 
 def _history(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict[str, DataFrame]:

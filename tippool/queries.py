@@ -41,6 +41,7 @@ from tippool.plans.trials import (
     backfill_dates,
     bootstrap_raw_tables,
     capture_audit_snapshots,
+    compact_audit_log,
     daily_close,
     daily_payouts,
     extract_daily_tips,
@@ -50,10 +51,12 @@ from tippool.plans.trials import (
     ingest_restart,
     load_raw_tables,
     payout_dashboard_rollup,
+    publish_warehouse,
     refresh_after_reload,
     rejected_rows,
     replace_venue_days,
     roster_upsert,
+    scheduled_extract,
     shift_upsert,
     strict_read_gate,
     tips_upsert,
@@ -77,6 +80,7 @@ __all__ = [
     "bootstrap_raw_tables",
     "capture_audit_snapshots",
     "clockout_returns",
+    "compact_audit_log",
     "csv_roster",
     "csv_shifts",
     "csv_tips",
@@ -118,6 +122,7 @@ __all__ = [
     "payout_report",
     "payout_restatement",
     "payout_review_sample",
+    "publish_warehouse",
     "punch_timesheet_gaps",
     "refresh_after_reload",
     "rejected_rows",
@@ -125,6 +130,7 @@ __all__ = [
     "role_weighted_payouts",
     "roster_exceptions",
     "roster_upsert",
+    "scheduled_extract",
     "sheet_records",
     "sheet_shifts",
     "sheet_tips",

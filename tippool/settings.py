@@ -18,9 +18,14 @@ RUN_DATE_VARIABLE = "TIPPOOL_RUN_DATE"
 
 
 def default_run_date() -> date:
-    """The ISO date in the environment variable ``TIPPOOL_RUN_DATE``, else yesterday."""
-    pinned = os.environ.get(RUN_DATE_VARIABLE, "").strip()
-    return date.fromisoformat(pinned) if pinned else date.today() - timedelta(days=1)
+    """The date in the environment variable ``TIPPOOL_RUN_DATE``, else yesterday."""
+    return settle_run_date(os.environ.get(RUN_DATE_VARIABLE), date.today())
+
+
+def settle_run_date(override: str | None, today: date) -> date:
+    """The override as year-month-day or, if it is blank, the day before. Other text is an error."""
+    pinned = (override or "").strip()
+    return datetime.strptime(pinned, "%Y-%m-%d").date() if pinned else today - timedelta(days=1)
 
 
 def utc_now() -> datetime:

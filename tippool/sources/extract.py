@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tippool.functions.times import on_dates
+from tippool.operators.skew.joins import keep_listed
 from tippool.schemas import CSV_FILES, QUARANTINE, SHEET_TABS
+from tippool.settings import utc_now
 from tippool.sources.csv_files import (
     ROSTER_FILE,
     SHIFTS_FILE,
@@ -87,6 +90,11 @@ class Sources:
         """The valid records of a dataset's current exports, of the given dates or of all."""
         return valid_records(self.records(dataset), dates)
 
+    def last_delivery(self) -> datetime:
+        """When the newest export arrived; the present if there is none."""
+        times = self.csv_files.select("received_at").union(self.sheet_tabs.select("fetched_at"))
+        return times.agg(F.max("received_at")).first()[0] or utc_now()
+
     def _current_files(self, file_name: str, venues: DataFrame | None) -> DataFrame:
         versions = self.csv_files.where(F.col("file_name") == file_name)
         return _latest(versions, ["venue_id", "folder"], "received_at", "file_id", venues)
@@ -99,13 +107,13 @@ class Sources:
 def _latest(
     versions: DataFrame, key: Sequence[str], time: str, export_id: str, venues: DataFrame | None
 ) -> DataFrame:
-    """The latest export of each key, chosen on the small columns so that texts aren't sorted."""
+    """The latest export of each key, chosen on the small columns so that old texts aren't moved."""
     latest = versions.groupBy(*key).agg(
         F.expr(f"max(({time}, {export_id})).{export_id} AS {export_id}")
     )
     if venues is not None:
         latest = latest.join(venues, "venue_id", "semi")
-    return versions.join(latest.select(export_id), export_id, "semi")
+    return keep_listed(versions, latest, export_id)
 
 
 def label_records(records: DataFrame, dataset: str) -> DataFrame:
@@ -120,7 +128,7 @@ def label_records(records: DataFrame, dataset: str) -> DataFrame:
 def valid_records(records: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """The records that passed validation, of the given dates or of all."""
     valid = records.where("bad_column IS NULL").drop("dataset", "bad_column", *FAULT_DETAILS)
-    return valid if dates is None else valid.where(F.col("shift_date").isin(*dates))
+    return valid if dates is None else valid.where(on_dates(dates))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -138,7 +146,7 @@ def blocks_strict_read(dates: Sequence[date] | None) -> Column:
     if dates is None:
         return rejected
     on_any_date = F.expr("source = 'sheets' OR garbled_time")
-    return rejected & (on_any_date | F.col("shift_date").isin(*dates))
+    return rejected & (on_any_date | on_dates(dates))
 
 
 def gate_strict_read(sources: Sources, run_date: date) -> DataFrame:

@@ -1,5 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+import re
+from datetime import date
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +33,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def dated_folders(self, column: str) -> set[date]:
+        """The dates of the subfolders named ``<column>=<date>``."""
+        folders = (re.fullmatch(rf"{column}=([\d-]+)", name) for name in self.children())
+        return {date.fromisoformat(folder[1]) for folder in folders if folder}
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -43,6 +53,22 @@ class Location:
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Store a small value; dates in it become their ISO text."""
+        self.write(json.dumps(value, default=str).encode())
+
+    def read_json(self) -> Any:
+        """The stored value, or None if the file is absent or its writing was cut short."""
+        if not self.exists():
+            return None
+        stream = self._system.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Remove something that the caller itself has just created."""
         self._system.delete(self._path, True)

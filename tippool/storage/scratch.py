@@ -35,7 +35,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    own_folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Location(rows.sparkSession, own_folder).remove_on_exit()
+    return saved
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -4,9 +4,9 @@ Replacements use Spark's dynamic partition overwrite: new files are swapped in o
 job has succeeded, and other dates are never opened. A table takes one writer at a time.
 """
 
-import re
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -14,10 +14,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tippool.functions.times import day_literal, on_dates
 from tippool.operators.skew.joins import join_groups
 from tippool.schemas import Schema, ddl
 from tippool.sources.tables import no_rows
 from tippool.storage.files import Location
+from tippool.storage.journal import Change, Journal
+
+
+class HalfWritten(RuntimeError):
+    """A table cannot be read, because a write is swapping its folders or stopped while it was."""
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,8 @@ def dates_of(rows: DataFrame, column: str = "shift_date") -> list[date]:
 class Table:
     """A folder of Parquet files, partitioned by ``date_column`` and then by ``subfolders``.
 
-    A table without either is replaced as a whole. Writes refuse nulls in ``required`` columns.
+    A table without either is replaced as a whole. Writes refuse nulls in ``required`` columns, sort
+    each file by ``sorted_by``, and are recorded in a journal if the table is ``journaled``.
     """
 
     spark: SparkSession
@@ -46,6 +53,12 @@ class Table:
     required: Sequence[str] = ()
     date_column: str | None = "shift_date"
     subfolders: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+    journaled: bool = False
+
+    @property
+    def journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}.journal")
 
     @property
     def partition_columns(self) -> list[str]:
@@ -57,12 +70,24 @@ class Table:
 
     def stored_dates(self) -> set[date]:
         """The dates that have a folder, which may have been cleared."""
-        pattern = re.compile(rf"{self.date_column}=([\d-]+)")
-        folders = map(pattern.fullmatch, self._at(self.path).children())
-        return {date.fromisoformat(folder[1]) for folder in folders if folder}
+        return self._at(self.path).dated_folders(self.date_column)
+
+    def subfolders_of(self, day: date) -> list[str]:
+        return [name for name in self._at(self._folder(day)).children() if "=" in name]
+
+    def refuse_if_half_written(self, dates: Collection[date] | None = None) -> None:
+        """Readers never finish a swap themselves, since its writer may still be at work."""
+        if self._unfinished_swaps():
+            raise HalfWritten(f"{self.path} is half swapped; recover it or rerun the stopped job")
+        at_stake = self.journal.dates_at_stake() if self.journaled else set()
+        if dates is not None:
+            at_stake &= set(dates)
+        if lost := at_stake and at_stake - self.stored_dates():
+            raise HalfWritten(f"{self.path} lost {min(lost)} in a stopped load; load it again")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows stored now: all of them, or those of some dates without listing the others."""
+        self.refuse_if_half_written(dates)
         if dates is None:
             paths = [self.path] if self._at(self.path).exists() else []
         else:
@@ -86,36 +111,37 @@ class Table:
         self._at(f"{self.path}.created").touch()
         return True
 
+    def ensure_a_file(self) -> None:
+        """Give a table without dates an empty one, from which readers can infer its columns."""
+        if not self.stored_dates():
+            self._empty(date(1970, 1, 1))
+
     def append(self, rows: DataFrame) -> Written:
         """Add rows and change no others."""
-        self.recover()
-        return self._write(rows, "append")
+        with self._changing(dates_of(rows) if self.journaled else None, rows):
+            return self._write(rows, "append")
 
     def append_new(
         self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None
     ) -> Written:
         """Add the rows whose key isn't stored yet, looking for it on the given dates or on all."""
+        self.recover()
         return self.append(rows.join(self.read(dates), list(key), "anti"))
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Replace the folders for which there are rows, and leave the others."""
-        self.recover()
-        return self._write(rows, "overwrite")
+        with self._changing():
+            return self._write(rows, "overwrite")
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> Written:
         """Make ``rows`` the whole content of the given dates; a date without rows ends empty."""
-        day = F.col(self.date_column)
-        stray = F.raise_error(f"{self.path}: a row lies outside the dates being replaced")
-        checked = rows.withColumn(self.date_column, F.when(day.isin(*dates), day).otherwise(stray))
-        written = self.overwrite(checked)
-        self._clear(set(dates) - written.dates)
-        return written
+        with self._changing(dates):
+            return self._replace(self._confine(rows, dates), dates)
 
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        written = self.overwrite(rows)
-        self._clear(self.stored_dates() - written.dates)
-        return written
+        with self._changing():
+            return self._replace(rows, self.stored_dates())
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, dates: Collection[date]) -> None:
         """Put ``rows`` in place of the stored rows whose key is among ``groups``."""
@@ -123,38 +149,57 @@ class Table:
         self.rewrite(
             lambda stored: join_groups(stored, groups, groups.columns, "anti").unionByName(rows),
             dates,
+            touched=groups,
         )
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], dates: Collection[date] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        dates: Collection[date] | None = None,
+        touched: DataFrame | None = None,
+        files_per_date: Mapping[date, int] | None = None,
     ) -> None:
         """Replace the given dates, or all, by what ``change`` makes of their stored rows.
 
         Swapping folders is not atomic, and a stop in the middle would lose rows that exist nowhere
         else. So the result is first saved beside the table, from where ``recover`` can finish.
+        ``touched`` may tell the journal that only its venue-days change.
         """
-        self.recover()
-        rows = change(self.read(dates))
-        if dates is not None and self.stored_dates().isdisjoint(dates):
-            self.replace_dates(rows, dates)
+        if dates is not None and not dates:
             return
-        saved = f"{self._pending}/{uuid4().hex}"
-        self._conform(rows).write.parquet(saved)
-        ready = self._at(f"{saved}/_READY")
-        ready.touch()
-        written = self._swap_in(saved)
-        self._clear((self.stored_dates() if dates is None else set(dates)) - written.dates)
-        ready.remove()
-        self._at(saved).remove()
+        with self._changing(dates, touched):
+            rows, saved = change(self.read(dates)), f"{self._pending}/{uuid4().hex}"
+            confined = rows if dates is None else self._confine(rows, dates)
+            self._conform(confined).write.parquet(saved)
+            self._at(f"{saved}/_DATES").write_json([*(dates or self.stored_dates())])
+            ready = self._at(f"{saved}/_READY")
+            ready.touch()
+            self._swap_in(saved, files_per_date)
+            ready.remove()
+            self._at(saved).remove()
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while swapping. Every write does this first."""
-        for name in self._at(self._pending).children():
-            saved = f"{self._pending}/{name}"
-            recovered = self._at(f"{saved}/_RECOVERED")
-            if self._at(f"{saved}/_READY").exists() and not recovered.exists():
-                self._swap_in(saved)
-                recovered.touch()
+        for saved in self._unfinished_swaps():
+            self._swap_in(saved)
+            self._at(f"{saved}/_RECOVERED").touch()
+
+    def _unfinished_swaps(self) -> list[str]:
+        copies = (f"{self._pending}/{name}" for name in self._at(self._pending).children())
+        ready = (saved for saved in copies if self._at(f"{saved}/_READY").exists())
+        return [saved for saved in ready if not self._at(f"{saved}/_RECOVERED").exists()]
+
+    @contextmanager
+    def _changing(
+        self, dates: Collection[date] | None = None, venue_days: DataFrame | None = None
+    ) -> Iterator[None]:
+        self.recover()
+        if not self.journaled:
+            yield
+            return
+        change = Change(None if dates is None else frozenset(dates), venue_days)
+        with self.journal.recording(change, self.stored_dates()):
+            yield
 
     @property
     def _pending(self) -> str:
@@ -166,13 +211,35 @@ class Table:
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
-    def _swap_in(self, saved: str) -> Written:
-        return self._write(self.spark.read.schema(ddl(self.schema)).parquet(saved), "overwrite")
+    def _swap_in(self, saved: str, files_per_date: Mapping[date, int] | None = None) -> None:
+        dates = {*map(date.fromisoformat, self._at(f"{saved}/_DATES").read_json() or ())}
+        if self.subfolders:
+            self._clear(dates)
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(saved)
+        self._replace(rows, dates, files_per_date)
+
+    def _replace(
+        self,
+        rows: DataFrame,
+        dates: Collection[date],
+        files_per_date: Mapping[date, int] | None = None,
+    ) -> Written:
+        written = self._write(rows, "overwrite", files_per_date)
+        self._clear(set(dates) - written.dates)
+        return written
 
     def _clear(self, dates: set[date]) -> None:
-        for day in dates & self.stored_dates():
-            nothing = no_rows(self.spark, self.schema).drop(self.date_column)
-            nothing.write.parquet(self._folder(day), mode="overwrite")
+        for day in dates and dates & self.stored_dates():
+            self._empty(day)
+
+    def _empty(self, day: date) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(self.date_column)
+        nothing.write.parquet(self._folder(day), "overwrite", partitionBy=[*self.subfolders])
+
+    def _confine(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        day = F.when(on_dates(dates, self.date_column), F.col(self.date_column))
+        stray = F.raise_error(f"{self.path}: a row lies outside the dates being replaced")
+        return rows.withColumn(self.date_column, day.otherwise(stray))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns. Parquet has no NOT NULL, so a required null fails the job."""
@@ -183,15 +250,27 @@ class Table:
             columns.append(f"CAST({value} AS {kind}) AS {name}")
         return rows.selectExpr(*columns)
 
-    def _write(self, rows: DataFrame, mode: str) -> Written:
+    def _distribute(self, rows: DataFrame, files_per_date: Mapping[date, int] | None) -> DataFrame:
         """Rebalancing gives small dates one file each and spreads large ones over many tasks."""
+        if not files_per_date:
+            return rows.hint("rebalance", *self.partition_columns)
+        dates = F.array(*map(day_literal, files_per_date))
+        files = F.map_from_arrays(dates, F.lit([*files_per_date.values()]))
+        own_file = F.pmod(F.xxhash64(*self.schema), files[F.col(self.date_column)])
+        return rows.repartition(sum(files_per_date.values()), self.date_column, own_file)
+
+    def _write(
+        self, rows: DataFrame, mode: str, files_per_date: Mapping[date, int] | None = None
+    ) -> Written:
         dates = F.collect_set(self.date_column) if self.date_column else F.array()
         tally = Observation()
+        rows = self._distribute(self._conform(rows), files_per_date).observe(
+            tally, F.count("*").alias("rows"), dates.cast("array<string>").alias("dates")
+        )
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.partition_columns, *self.sorted_by)
         (
-            self._conform(rows)
-            .hint("rebalance", *self.partition_columns)
-            .observe(tally, F.count("*").alias("rows"), dates.cast("array<string>").alias("dates"))
-            .write.option("partitionOverwriteMode", "dynamic")
+            rows.write.option("partitionOverwriteMode", "dynamic")
             # Under the default attempt id, the commit would also adopt a killed job's task files.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .parquet(self.path, mode, partitionBy=self.partition_columns)

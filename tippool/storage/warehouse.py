@@ -3,6 +3,9 @@
 Tables are named as in a data folder, so ``<root>/raw`` can be given to the queries as one.
 """
 
+from collections.abc import Collection
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from tippool import schemas
@@ -11,6 +14,7 @@ from tippool.storage.scratch import scratch_folder
 from tippool.storage.table import Table
 
 LAYERS = ("raw", "staging", "mart")
+DEFAULT_NAME = "tippool"
 
 _SUFFIX = ".parquet"
 _AUDIT_REQUIRED = (
@@ -23,14 +27,19 @@ _AUDIT_REQUIRED = (
 
 
 class Warehouse:
-    """The tables that the batch jobs maintain under ``root``, on any Hadoop file system."""
+    """The tables that the batch jobs maintain under ``root``, on any Hadoop file system.
+
+    In Spark's catalog, its layers are the databases ``<name>_raw`` and so on.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_NAME):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.shifts = self.table("raw/shifts", schemas.SHIFTS, required=schemas.SHIFT)
+        self.name = name
+        followed = {"sorted_by": ["venue_id"], "journaled": True}
+        self.shifts = self.table("raw/shifts", schemas.SHIFTS, required=schemas.SHIFT, **followed)
         self.daily_tips = self.table(
-            "raw/daily_tips", schemas.DAILY_TIPS, required=(*schemas.DAY, "gross_sales")
+            "raw/daily_tips", schemas.DAILY_TIPS, required=(*schemas.DAY, "gross_sales"), **followed
         )
         self.audit_log = self.table("raw/audit_log", schemas.AUDIT_LOG, required=_AUDIT_REQUIRED)
         self.employees = self.table(
@@ -39,9 +48,6 @@ class Warehouse:
         self.quarantine = self.table(
             "staging/quarantine", schemas.QUARANTINE, date_column=None, subfolders=["dataset"]
         )
-        self.refresh_marks = self.table(
-            "staging/refresh_marks", {"loaded_before": "timestamp_ntz"}, date_column=None
-        )
         self.daily_payouts = self.table(
             "mart/daily_payouts", {**schemas.PAYOUTS, "refreshed": "boolean"}
         )
@@ -52,7 +58,7 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex}")
 
     def table(self, place: str, schema: schemas.Schema, **options) -> Table:
         """The table at ``<layer>/<name>``."""
@@ -71,30 +77,38 @@ class Warehouse:
         for layer in LAYERS:
             Location(self.spark, f"{self.root}/{layer}").make_folder()
 
-    def register(self, prefix: str = "tippool") -> None:
-        """Expose the batch jobs' tables to SQL, as ``<prefix>_<layer>.<name>``.
+    def batch_tables(self) -> list[Table]:
+        """Those of the batch jobs' tables that have been written."""
+        tables = (table for table in vars(self).values() if isinstance(table, Table))
+        return [table for table in tables if Location(self.spark, table.path).exists()]
 
-        Call it again after a job has run, so that the catalog learns of new dates and tables.
+    def database(self, layer: str) -> str:
+        """The quoted name of a layer's database in the catalog, which is created if absent."""
+        name, folder = f"`{self.name}_{layer}`", self._quoted(f"{self.root}/catalog/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {folder}")
+        return name
+
+    def register(self) -> None:
+        """Expose the batch jobs' tables to SQL, as ``<name>_<layer>.<table>``.
+
+        New dates are found without registering again. As with any Parquet table, a session that has
+        read one before it changed must ``REFRESH TABLE`` it.
         """
-        catalog = self.spark.catalog
-        for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}_{layer}`")
-        for table in vars(self).values():
-            if isinstance(table, Table) and Location(self.spark, table.path).exists():
-                layer, short_name = table.path.removesuffix(_SUFFIX).split("/")[-2:]
-                name = f"`{prefix}_{layer}`.{short_name}"
-                self.spark.sql(_external_table(name, table))
-                if table.partition_columns:
-                    catalog.recoverPartitions(name)
-                catalog.refreshTable(name)
-
-
-def _external_table(name: str, table: Table) -> str:
-    columns = ", ".join(table.partition_columns)
-    folders = f"PARTITIONED BY ({columns})" if columns else ""
-    address = Location(table.spark, table.path).full_address()
-    quoted = address.replace("\\", "\\\\").replace("'", "\\'")
-    return (
-        f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(table.schema)})"
-        f" USING parquet {folders} LOCATION '{quoted}'"
-    )
+        for table in self.batch_tables():
+            self.register_table(table, table.path.removesuffix(_SUFFIX).split("/")[-1])
+
+    def register_table(self, table: Table, short_name: str, hidden: Collection[str] = ()) -> None:
+        name = f"{self.database(table.path.split('/')[-2])}.{short_name}"
+        folder = self._quoted(table.path)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+            return
+        # Spark finds the partition folders by itself if their columns come last.
+        columns = [own for own in table.schema if own not in (*table.partition_columns, *hidden)]
+        columns += table.partition_columns
+        schema = schemas.ddl({column: table.schema[column] for column in columns})
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {folder}")
+
+    def _quoted(self, path: str) -> str:
+        address = Location(self.spark, path).full_address()
+        return "'" + address.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
 Pay must be right however late a row comes, so no job has a watermark. Nor does any hold unbounded
-state: a job's memory is its stored tables, of which a batch reads and replaces only the dates that
-it touches. Every write gives the same table when a batch is replayed after a stop.
+state: a job's memory is its stored tables. A batch recomputes only the people, hours or venue-days
+that it touches, and stores them as revisions under its own number. Every write gives the same table
+when a batch is replayed after a stop.
 """

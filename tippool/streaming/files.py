@@ -1,16 +1,14 @@
 """Keeping a table of shifts current as CSV files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tippool.operators.skew.joins import join_groups
 from tippool.plans.extraction import quarantine
 from tippool.schemas import DAY, SHIFTS
 from tippool.session import side_by_side
 from tippool.sources.csv_files import read_shift_files
 from tippool.sources.extract import label_records, valid_records
-from tippool.storage.table import Table, dates_of
+from tippool.storage.revisions import RevisedTable
 from tippool.storage.warehouse import Warehouse
 from tippool.streaming.feeds import for_each_batch, replay
 
@@ -23,23 +21,10 @@ _DELIVERED_SHIFTS = {
 }
 
 
-def delivered_shifts(warehouse: Warehouse) -> Table:
+def delivered_shifts(warehouse: Warehouse) -> RevisedTable:
     """The shifts of each venue, folder and date, from the newest file that has that date."""
-    return warehouse.table("raw/delivered_shifts", _DELIVERED_SHIFTS)
-
-
-def keep_newest_files(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Of each venue, folder and date, the records of the file received last.
-
-    A file that is applied a second time takes the place of its own stored rows.
-    """
-    day = [*DAY, "folder"]
-    version = F.struct("received_at", "file_id", "is_new")
-    records = stored.withColumn("is_new", F.lit(False)).unionByName(
-        arrived.withColumn("is_new", F.lit(True))
-    )
-    newest = records.groupBy(*day).agg(F.max(version).alias("newest"))
-    return join_groups(records, newest, day).where(version == F.col("newest"))
+    table = warehouse.table("raw/delivered_shifts", _DELIVERED_SHIFTS)
+    return RevisedTable(table, [*DAY, "folder"], newest_by=["received_at", "file_id"])
 
 
 def start_file_ingest(
@@ -48,13 +33,11 @@ def start_file_ingest(
     """Let each arriving shift file replace the days that it holds; quarantine its bad records."""
     table = delivered_shifts(warehouse)
 
-    def apply(records: DataFrame, _batch_id: int) -> None:
-        valid = valid_records(records)
-        dates = dates_of(valid)
+    def apply(records: DataFrame, batch_id: int) -> None:
         side_by_side(
             warehouse.spark,
             lambda: quarantine(warehouse, label_records(records, "shifts")),
-            lambda: table.rewrite(lambda stored: keep_newest_files(stored, valid), dates),
+            lambda: table.revise(batch_id, valid_records(records)),
         )
 
     return for_each_batch(read_shift_files(csv_files), warehouse, "file_ingest", every, apply)

@@ -1,30 +1,33 @@
 """Keeping payouts current while shifts and takings arrive separately and out of order."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tippool.plans.refresh import rebuild_venue_days
-from tippool.schemas import INPUT_TABLES, PAYOUTS
+from tippool.plans.refresh import payouts_of
+from tippool.schemas import DAY, INPUT_TABLES, PAYOUTS
 from tippool.session import side_by_side
 from tippool.settings import GRATUITY_RATE
 from tippool.sources.extract import DAILY_DATASETS
+from tippool.storage.revisions import COMPACTED, RevisedTable, dates_in_several_batches
 from tippool.storage.table import Table
 from tippool.storage.warehouse import Warehouse
 from tippool.streaming.feeds import for_each_batch, replay
 
 
-def live_payouts(warehouse: Warehouse) -> Table:
+def live_payouts(warehouse: Warehouse) -> RevisedTable:
     """The payouts of all rows that the stream has received."""
-    return warehouse.table("mart/live_payouts", PAYOUTS)
+    return RevisedTable(warehouse.table("mart/live_payouts", PAYOUTS), DAY)
 
 
 def received_rows(warehouse: Warehouse, dataset: str) -> Table:
     """All that has arrived. Each batch has its own folders, so a replayed one overwrites itself."""
     schema = {**INPUT_TABLES[dataset], "batch_id": "bigint"}
-    return warehouse.table(f"raw/received_{dataset}", schema, subfolders=["batch_id"])
+    place = f"raw/received_{dataset}"
+    return warehouse.table(place, schema, subfolders=["batch_id"], sorted_by=["venue_id"])
 
 
 def start_payouts(
@@ -50,12 +53,27 @@ def start_payouts(
             for dataset, table in received.items()
         ]
         dates = {day for written in side_by_side(warehouse.spark, *saves) for day in written.dates}
-        raw = [table.read(dates) for table in received.values()]
-        rebuild_venue_days(live_payouts(warehouse), *raw, batch, dates, rate)
+        touched = batch.select(*DAY).distinct()
+        payouts = payouts_of(touched, dates, *received.values(), rate)
+        live_payouts(warehouse).revise(batch_id, payouts, touched)
 
     return for_each_batch(arrivals, warehouse, "payouts", every, apply)
 
 
+def compact_payouts(warehouse: Warehouse, before: date) -> None:
+    """Merge the batches of the dates before a cutoff, while the stream is stopped."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        """The last batch may yet be replayed, so it keeps its folders."""
+        last = stored.agg(F.max("batch_id")).first()[0]
+        batch_id = F.when(F.col("batch_id") == last, last).otherwise(COMPACTED)
+        return stored.withColumn("batch_id", batch_id)
+
+    for table in (received_rows(warehouse, dataset) for dataset in DAILY_DATASETS):
+        table.rewrite(merged, dates_in_several_batches(table, before))
+    live_payouts(warehouse).compact(before)
+
+
 def stream_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored shifts and takings as two streams, and return the payouts that result."""
     warehouse = Warehouse.in_scratch(spark)

@@ -1,32 +1,42 @@
 """Taking in time-clock webhooks, and keeping shifts, alerts and hourly counts current from them.
 
 All tables have a folder per date punched. Copies of a punch share that date, and a punch affects
-nothing more than a day before it, so each batch works on a few dates however long the history is.
+only its own hour and its own person's last day. Only those are recomputed and stored.
 """
 
 import math
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tippool.functions.times import on_dates, timestamp
+from tippool.operators.skew.joins import join_groups
 from tippool.operators.timeclock.punches import (
     assemble_shifts,
     count_by_hour,
     find_unanswered_clockins,
     validate_punches,
 )
+from tippool.plans.compaction import compact_files
+from tippool.schemas import PERSON
 from tippool.session import side_by_side
 from tippool.settings import EXPECTED_HOURS, LONGEST_SHIFT_HOURS
+from tippool.storage.files import Location
+from tippool.storage.revisions import RevisedTable, venue_filter
 from tippool.storage.table import dates_of
 from tippool.storage.warehouse import Warehouse
 from tippool.streaming.feeds import for_each_batch, replay
 
 OUTPUTS = ("shifts", "alerts", "counts")
 
+_PERSON_DATE = (*PERSON, "punch_date")
+_VENUE_HOUR = ("venue_id", "punch_date", "hour_start")
+
 _PUNCHES = {
     "punch_id": "bigint",
     "venue_id": "bigint",
@@ -69,6 +79,19 @@ _COUNTS = {
 }
 
 
+@dataclass(frozen=True)
+class _Punches:
+    """Some valid punches, with their dates and a filter that narrows a scan to their venues."""
+
+    rows: DataFrame
+    dates: list[date]
+    of_venues: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Punches":
+        return cls(rows, dates_of(rows, "punch_date"), venue_filter(rows))
+
+
 class TimeClock:
     """The punch stream of a warehouse, with the tables that it maintains."""
 
@@ -76,11 +99,11 @@ class TimeClock:
         table = partial(warehouse.table, date_column="punch_date")
         self.warehouse = warehouse
         self.expected_hours = expected_hours
-        self.punches = table("raw/punches", _PUNCHES)
+        self.punches = table("raw/punches", _PUNCHES, sorted_by=["venue_id"])
         self.rejected = table("staging/rejected_punches", _PUNCHES)
-        self.shifts = table("staging/punched_shifts", _SHIFTS)
-        self.alerts = table("mart/missed_clockouts", _ALERTS)
-        self.counts = table("mart/hourly_punches", _COUNTS)
+        self.shifts = RevisedTable(table("staging/punched_shifts", _SHIFTS), _PERSON_DATE)
+        self.alerts = RevisedTable(table("mart/missed_clockouts", _ALERTS), _PERSON_DATE)
+        self.counts = RevisedTable(table("mart/hourly_punches", _COUNTS), _VENUE_HOUR)
 
     def start(
         self, deliveries: DataFrame, outputs: Sequence[str] = OUTPUTS, every: str | None = None
@@ -93,53 +116,99 @@ class TimeClock:
         }
         chosen = [updates[output] for output in outputs]
 
-        def take_valid(valid: DataFrame, dates: set[date]) -> None:
-            self.punches.append_new(valid.distinct(), ["punch_id"], dates)
+        def take_valid(valid: DataFrame, batch_id: int) -> None:
+            arrived = _Punches.of(valid)
+            known = self.punches.read(arrived.dates).where(arrived.of_venues)
+            self.punches.append(valid.distinct().join(known, "punch_id", "anti"))
             for update in chosen:
-                update(dates)
+                update(arrived, batch_id)
+
+        def take_invalid(invalid: DataFrame) -> None:
+            dates = dates_of(invalid, "punch_date")
+            self.rejected.append_new(invalid.distinct(), ["punch_id"], dates)
 
-        def apply(batch: DataFrame, _batch_id: int) -> None:
-            dates = set(dates_of(batch, "punch_date"))
-            invalid = batch.where("bad_column IS NOT NULL").distinct()
+        def apply(batch: DataFrame, batch_id: int) -> None:
             side_by_side(
                 self.warehouse.spark,
-                lambda: take_valid(batch.where("bad_column IS NULL"), dates),
-                lambda: self.rejected.append_new(invalid, ["punch_id"], dates),
+                lambda: take_valid(batch.where("bad_column IS NULL"), batch_id),
+                lambda: take_invalid(batch.where("bad_column IS NOT NULL")),
             )
 
+        self.punches.recover()
         return for_each_batch(validate_punches(deliveries), self.warehouse, "punches", every, apply)
 
-    def _update_counts(self, dates: set[date]) -> None:
-        self.counts.replace_dates(count_by_hour(self.punches.read(dates)), dates)
+    def compact(self, before: date) -> None:
+        """Merge the batches of the dates before a cutoff, while the stream is stopped."""
+        for table in (self.punches, self.rejected):
+            compact_files(table, before)
+        for output in (self.shifts, self.alerts, self.counts):
+            output.compact(before)
 
-    def _update_shifts(self, dates: set[date]) -> None:
-        affected = _widen(dates, -LONGEST_SHIFT_HOURS)
-        punches = self.punches.read(_widen(affected, LONGEST_SHIFT_HOURS))
+    def _update_counts(self, arrived: _Punches, batch_id: int) -> None:
+        counts = count_by_hour(self.punches.read(arrived.dates).where(arrived.of_venues))
+        touched = counts.join(count_by_hour(arrived.rows), list(_VENUE_HOUR), "semi")
+        self.counts.revise(batch_id, touched)
+
+    def _update_shifts(self, arrived: _Punches, batch_id: int) -> None:
+        touched, punches = self._around(arrived, LONGEST_SHIFT_HOURS)
         shifts = assemble_shifts(punches, self.expected_hours)
-        self.shifts.replace_dates(shifts.where(F.col("punch_date").isin(*affected)), affected)
+        self.shifts.revise(batch_id, join_groups(shifts, touched, _PERSON_DATE, "semi"), touched)
 
-    def _update_alerts(self, dates: set[date]) -> None:
+    def _update_alerts(self, arrived: _Punches, batch_id: int) -> None:
         """A clock-in is overdue once any later punch shows that its time has passed.
 
-        So besides the batch's own dates, those around the previously latest punch are looked at
-        again. Its date is one of the batch's, or else the latest of the others.
+        So besides the batch's own people, those are looked at whose time it has let run out.
         """
-        stored = self.punches.stored_dates()
-        if not stored:
-            return
-        now = self.punches.read([max(stored)]).agg(F.max("punched_at")).scalar()
-        wait = 2 * self.expected_hours
-        affected = _widen({*dates, max(stored - dates, default=max(stored))}, -wait)
-        punches = self.punches.read(_widen(affected, wait))
+        before, now = self._advance_clock(arrived, batch_id)
+        wait = timedelta(hours=2 * self.expected_hours)
+        first, last = (max(moment, datetime.min + wait) - wait for moment in (before, now))
+        dates = [day for day in self.punches.stored_dates() if first.date() <= day <= last.date()]
+        moment = F.col("punched_at")
+        run_out = self.punches.read(dates).where("punch_type = 'clock_in'")
+        run_out = run_out.where((moment >= timestamp(first)) & (moment < timestamp(last)))
+        due = _Punches.of(arrived.rows.select(*_PERSON_DATE).union(run_out.select(*_PERSON_DATE)))
+
+        touched, punches = self._around(due, 2 * self.expected_hours)
         unanswered = find_unanswered_clockins(punches, self.expected_hours)
-        overdue = unanswered.where(F.col("punch_date").isin(*affected) & (F.col("due_at") < now))
-        self.alerts.replace_dates(overdue, affected)
+        overdue = unanswered.where(F.col("due_at") < timestamp(now))
+        self.alerts.revise(batch_id, join_groups(overdue, touched, _PERSON_DATE, "semi"), touched)
 
+    def _advance_clock(self, arrived: _Punches, batch_id: int) -> tuple[datetime, datetime]:
+        """The time of the latest punch before this batch, and with it.
 
-def _widen(dates: Collection[date], hours: float) -> set[date]:
-    """The dates, and those that can be reached from them within so many hours, forward or back."""
-    reach = range(math.floor(min(hours, 0) / 24), math.ceil(max(hours, 0) / 24) + 1)
-    return {day + timedelta(days) for day in dates for days in reach}
+        Odd and even batches note it in files of their own, so a replay finds its predecessor's.
+        Without that note, all stored punches are taken as new.
+        """
+        earlier, own = (
+            Location(self.warehouse.spark, f"{self.alerts.shape.path}.clock-{number % 2}")
+            for number in (batch_id - 1, batch_id)
+        )
+        noted = (earlier.read_json() or {}).get(str(batch_id - 1))
+        before = datetime.fromisoformat(noted) if noted else datetime.min
+        new = arrived.rows if noted else self.punches.read()
+        (latest,) = new.agg(F.max("punched_at")).first()
+        now = max(before, latest or before)
+        own.write_json({batch_id: now})
+        return before, now
+
+    def _around(self, changed: _Punches, hours: float) -> tuple[DataFrame, DataFrame]:
+        """The person-dates up to so many hours before some punches, and all that bear on those."""
+        days = math.ceil(hours / 24)
+        day = F.explode(F.expr(f"transform(sequence(0, {days}), n -> date_sub(punch_date, n))"))
+        nearby = _within(days, changed.dates, self.punches.stored_dates())
+        touched = changed.rows.select(*PERSON, day.alias("punch_date"))
+        people = changed.rows.select(*PERSON).distinct()
+        punches = self.punches.read(nearby).where(changed.of_venues)
+        return (
+            touched.where(on_dates(nearby, "punch_date")).distinct(),
+            join_groups(punches, people, PERSON, "semi"),
+        )
+
+
+def _within(days: int, dates: Collection[date], stored: Collection[date]) -> list[date]:
+    """The stored dates at most so many days from one of ``dates``, even at the calendar's ends."""
+    reached = {day.toordinal() + step for day in dates for step in range(-days, days + 1)}
+    return [day for day in stored if day.toordinal() in reached]
 
 
 def _replayed(spark: SparkSession, data_dir: str, *outputs: str) -> TimeClock:
