@@ -32,13 +32,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def generated_data():
+    """The folder of generated tables. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of generated tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(generated_data):
+    return DataFolder(generated_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(generated_data):
+    return DataFolder(generated_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
