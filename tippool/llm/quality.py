@@ -49,6 +49,7 @@ RULES = (
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_passages", bad="n_repeat_words > 0.15 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
+    Rule("vocabulary", bad="n_distinct_words < least(0.3 * n_words, 3 * sqrt(n_words))"),
     Rule(
         "letters",
         bad="n_non_letters > 0.12 * word_chars",
@@ -59,15 +60,10 @@ RULES = (
         bad="n_words >= 30 AND n_stop_words < 0.03 * n_words",
         good="n_stop_words > 0.1 * n_words AND n_stop_words < 0.7 * n_words",
     ),
-    Rule(
-        "vocabulary",
-        bad="n_distinct_words < least(0.3 * n_words, 3 * sqrt(n_words))",
-        good="n_words >= 10 AND n_distinct_words > least(0.6 * n_words, 25 * sqrt(n_words))",
-    ),
     Rule(
         "sentences",
         bad="n_sentences > 0.5 * n_words OR n_words > 100 * (n_sentences + 1)",
-        good="n_sentences > 0 AND n_words BETWEEN 5 * n_sentences AND 40 * n_sentences",
+        good="n_sentences > 0 AND n_words BETWEEN 5 * n_sentences AND 25 * n_sentences",
     ),
 )
 
@@ -93,7 +89,10 @@ def judge_quality(
     voted = signals.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     model = fit_label_model(voted, len(rules))
     judged = voted.withColumns(
-        {"quality_probability": model.posterior(F.col("votes")), "base_failed": F.expr(_BASE_FAILED)}
+        {
+            "quality_probability": model.posterior(F.col("votes")),
+            "base_failed": F.expr(_BASE_FAILED),
+        }
     )
     kept = ~F.col("base_failed") & (F.col("quality_probability") >= min_probability)
     return Judgement(judged.withColumn("kept", kept), model)
@@ -159,7 +158,8 @@ def _repeated_starts(ordered: Column) -> Column:
     """The starts, ascending, of those sorted windows that equal a neighbour."""
 
     def is_repeated(window: Column, rank: Column) -> Column:
-        return window["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
+        neighbours = (F.get(ordered, rank + step)["text"] for step in (-1, 1))
+        return window["text"].isin(*neighbours)
 
     return F.sort_array(F.filter(ordered, is_repeated)["at"])
 
