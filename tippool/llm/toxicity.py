@@ -34,15 +34,19 @@ THRESHOLD = 0.3
 _GRAM_LENGTHS = range(3, 8)
 _BUCKET_BITS = 22
 _BLOCK_BYTES = 2**21
+# A subword gets a vector only if toxic texts favour it this much, with this log likelihood ratio.
+_LEAST_ODDS_RATIO, _LEAST_EVIDENCE = 1.5, 3.0
 # Averages include this many words of zeros, so that one doubtful word cannot decide a short text.
 _PADDING_WORDS = 100
+# The fit imagines so many harmless and toxic empty texts, which steadies it when labels are few.
+_PRIOR_TEXTS = np.array([9.0, 1.0])
 
 
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted.
 
-    ``sample_rows`` bounds the labelled documents used and ``subwords`` the vectors learned. Together
+    ``sample_rows`` bounds the labelled documents used and ``subwords`` the vectors learned. So
     they bound what is gathered for the fit; the texts themselves stay on the executors.
     """
 
@@ -99,7 +103,9 @@ def train_toxicity(
     return _fit(bags, table["toxic"].to_numpy(), buckets, training)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, the probability that a text is toxic, and ``predicted``: 1 from ``threshold``.
 
     A text without words gets the probability of the zero vector. Nothing is shuffled.
@@ -168,12 +174,13 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
     share = (toxic + usual) / (clean + toxic + 1)
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
     odds_ratio = share / (1 - share) * ((1 - usual) / usual)
-    best = counts.where(odds_ratio > 1.5).orderBy(evidence.desc(), "bucket").limit(limit)
+    telling = counts.where((odds_ratio > _LEAST_ODDS_RATIO) & (evidence > _LEAST_EVIDENCE))
+    best = telling.orderBy(evidence.desc(), "bucket").limit(limit)
     return np.sort(np.array([row.bucket for row in best.collect()], np.int64))
 
 
 def _count_uses(texts: pa.Array, toxic: np.ndarray, uses: np.ndarray) -> None:
-    """Add to ``uses[label, bucket]``, counting a word once per text however often it is repeated."""
+    """Add to ``uses[label, bucket]``, counting a word once per text however often it comes."""
     words = Words.of(texts, NON_ALPHANUMERIC)
     coded = words.terms.dictionary_encode()
     distinct = len(coded.dictionary)
@@ -211,7 +218,7 @@ def _subwords(terms: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class _Bags:
-    """A sparse matrix with a row per text: how often each learned subword occurs in it, per word."""
+    """A sparse matrix with a row per text: how often each learned subword occurs, per word."""
 
     subwords: np.ndarray
     shares: np.ndarray
@@ -259,7 +266,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, buckets: np.ndarray, training: Training
     random = np.random.default_rng(training.seed)
     embeddings = random.normal(0, 0.001, (len(buckets), training.dimensions))
     weights = random.normal(0, 0.1, (training.dimensions, 2))
-    bias = np.log(np.bincount(toxic, minlength=2) + [9.0, 1.0])
+    bias = np.log(np.bincount(toxic, minlength=2) + _PRIOR_TEXTS)
     parameters = embeddings, weights, bias
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
 
@@ -272,7 +279,7 @@ def _fit(bags: _Bags, toxic: np.ndarray, buckets: np.ndarray, training: Training
         gradients = (
             blame @ weights.T + training.sparsity * embeddings / lengths,
             embeddings.T @ blame + training.sparsity * np.sqrt(len(toxic)) * weights,
-            errors.sum() * np.array([-1, 1]),
+            errors.sum() * np.array([-1, 1]) + _PRIOR_TEXTS.sum() * _softmax(bias) - _PRIOR_TEXTS,
         )
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):
@@ -283,5 +290,5 @@ def _fit(bags: _Bags, toxic: np.ndarray, buckets: np.ndarray, training: Training
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    raised = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return raised / raised.sum(axis=1, keepdims=True)
+    raised = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return raised / raised.sum(axis=-1, keepdims=True)
