@@ -57,7 +57,7 @@ class Listed:
 
 @dataclass(frozen=True)
 class Layout:
-    """Records that have all ``required`` paths consist of the turns of these ``parts``, in order."""
+    """Records with all ``required`` paths consist of the turns of these ``parts``, in order."""
 
     name: str
     required: tuple[str, ...]

@@ -1,4 +1,4 @@
-"""Writing turns as training text with a loss mask, and reading both back, in built-in expressions."""
+"""Writing turns as training text with a loss mask, and reading both back, without Python UDFs."""
 
 import re
 from dataclasses import dataclass
@@ -28,7 +28,7 @@ class ChatTemplate:
     def __post_init__(self):
         marks = self.turn_start, self.role_end, self.turn_end
         if len(set(marks)) < 3 or any(len(own) < 2 or "\\" in own for own in self.control_strings):
-            raise ValueError("Control strings must differ, be of two characters or more and lack \\.")
+            raise ValueError("Control strings must differ, and have two characters and no \\.")
         for mark in marks:
             for other in self.control_strings:
                 if _overlap(mark, other) or _overlap(other, mark):
@@ -82,7 +82,8 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         )
 
     pieces = F.col("turns")
-    whole = F.transform(pieces, lambda own: F.concat(own["head"], own["body"], F.lit(template.turn_end)))
+    end = F.lit(template.turn_end)
+    whole = F.transform(pieces, lambda piece: F.concat(piece["head"], piece["body"], end))
     return (
         chats.withColumn("turns", F.transform("turns", written))
         .withColumn("formatted", F.array_join(whole, ""))

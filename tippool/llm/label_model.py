@@ -48,7 +48,8 @@ def fit_label_model(
     model = LabelModel(_PRIOR_ACCURACY, (_PRIOR_ACCURACY,) * rules)
     for _ in range(max_steps):
         before, model = model, _improved(model, patterns)
-        estimates = zip((before.good_share, *before.accuracies), (model.good_share, *model.accuracies))
+        estimates = [(before.good_share, model.good_share)]
+        estimates += zip(before.accuracies, model.accuracies)
         if max(abs(old - new) for old, new in estimates) < tolerance:
             break
     return model

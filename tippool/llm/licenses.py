@@ -89,7 +89,7 @@ NOTICES = (
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
-    """Add ``n_words``, the ``notices`` found, their ``labels`` and the best similarity as ``score``.
+    """Add ``n_words``, the ``notices`` found, their ``labels`` and, as ``score``, the best match.
 
     Texts are compared as their words, with A to Z lower-cased and single spaces between; any ASCII
     character but a letter or digit separates words. A notice covers whole words. It reports its
@@ -106,7 +106,8 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(notices)
         for texts in batches:
-            yield pa.concat_arrays([scanner.scan(texts[own]) for own in blocks(texts, _BLOCK_BYTES)])
+            parts = [scanner.scan(texts[block]) for block in blocks(texts, _BLOCK_BYTES)]
+            yield pa.concat_arrays(parts)
 
     scanned = scan(text_bytes())
     found = docs.withColumns({"n_words": scanned["n_words"], "notices": scanned["notices"]})
@@ -137,7 +138,8 @@ class _Scanner:
         found = []
         for row, joined in enumerate(words.joined().to_pylist()):
             matches = [*self._matches(f" {joined.decode(errors='replace')} ")]
-            found.append(matches and _described(matches, texts[row].as_py().decode(errors="replace")))
+            text = texts[row].as_py().decode(errors="replace") if matches else ""
+            found.append(_described(matches, text))
         columns = [words.counts, pa.array(found, pa.list_(_NOTICE))]
         return pa.StructArray.from_arrays(columns, ["n_words", "notices"])
 
@@ -163,7 +165,8 @@ class _Scanner:
         reach = notice.max_edits
         for edits in range(reach, 0, -1):
             pattern = self._patterns[notice][edits]
-            match = pattern.search(line, max(anchor - reach, 0), anchor + len(notice.phrase) + reach + 1)
+            end = anchor + len(notice.phrase) + reach + 1
+            match = pattern.search(line, max(anchor - reach, 0), end)
             if match is None:
                 return
             if set(notice.intact) <= set(match[0].split(" ")):

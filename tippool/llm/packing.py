@@ -24,7 +24,7 @@ CAPACITY = 2048
 _BLOCK_BYTES = 2**22
 _ID_BYTES = 4
 _PLACES = pa.schema(
-    (name, pa.int64()) for name in ("size", "first_rank", "end_rank", "per_sequence", "first_sequence")
+    dict.fromkeys(["size", "first_rank", "end_rank", "per_sequence", "first_sequence"], pa.int64())
 )
 
 
@@ -54,7 +54,9 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, schema)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = (tokens + capacity - 1) // capacity
     doc = np.repeat(np.arange(len(tokens)), counts)
     starts = spans(np.zeros_like(counts), counts) * capacity
@@ -76,7 +78,7 @@ def place_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, both from 0 and without gaps.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. The histogram rounds lengths up to one of ``sizes`` steps, which costs half a step
+    carried along. The histogram rounds lengths up to one of ``sizes`` steps, at half a step
     of padding per piece. The pieces of one size are ranked by a hash, in ``2 ** lane_bits`` lanes,
     so a common length is spread over many tasks. Neither the lanes nor the input's partitioning
     affect the result.

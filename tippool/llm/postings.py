@@ -68,7 +68,8 @@ class Phrases:
         windows = np.where(lengths > 0, words.counts - lengths + 1, 0)
         items = np.repeat(np.arange(len(texts)), windows)
         firsts = spans(words.bounds[:-1], windows)
-        return cls(coded.dictionary, coded.indices.to_numpy(), firsts, lengths[items], items, item_ids)
+        numbers = coded.indices.to_numpy()
+        return cls(coded.dictionary, numbers, firsts, lengths[items], items, item_ids)
 
 
 @dataclass(frozen=True)

@@ -50,7 +50,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability by context mixing and by unigrams. A tenth is held out of both."""
+    """Each document's probability by context mixing and by unigrams, with a tenth held out."""
     docs = read_corpus(spark, data_dir).select("doc_id", in_fold(0, 10).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     unigrams = count_unigrams(training)
@@ -128,8 +128,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     pieces = cut_into_pieces(read_corpus(spark, data_dir), tokenizer_file(tokenizer_dir), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
@@ -137,6 +139,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, and describe each record as it is read back from the bundles."""
-    archive = WarcArchive.write(read_corpus(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
+    pages = read_corpus(spark, data_dir, "pages")
+    archive = WarcArchive.write(pages, scratch_folder(spark, "warc"))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     return archive.records().select(*columns)

@@ -17,7 +17,7 @@ _FOOTER = struct.Struct("<IBI")  # number of frames, flags, seekable magic
 
 
 class SeekableWriter:
-    """Appends records to a stream. A frame ends with the record that takes it to ``frame_bytes``."""
+    """Appends records to a stream. A frame ends with the record that fills ``frame_bytes``."""
 
     def __init__(self, stream: BinaryIO, frame_bytes: int, level: int = 3):
         self._stream, self._frame_bytes = stream, frame_bytes

@@ -81,7 +81,8 @@ def fisher_yates_places(size: Column, seed: Column) -> Column:
     """
 
     def landing(place: Column, step: Column, displaced: bool) -> Column:
-        return F.struct(place.alias("place"), step.alias("step"), F.lit(displaced).alias("displaced"))
+        fields = place.alias("place"), step.alias("step"), F.lit(displaced).alias("displaced")
+        return F.struct(*fields)
 
     def swap(step: Column) -> Column:
         drawn = F.pmod(F.xxhash64(seed, step), step + 1).cast("int")

@@ -42,7 +42,7 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the UTF-8 texts without special tokens, and where each text's ids start."""
+        """The ids of all the UTF-8 texts, without special tokens, and where each text's start."""
         if not self._cuts_safely:
             whole = texts.cast(pa.string()).to_pylist()
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]

@@ -79,7 +79,7 @@ def score_with_unigrams(docs: DataFrame, model: Unigrams, common_words: int = 2*
         stored.select("row", F.explode("rare").alias("token"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + PSEUDO_COUNT)).alias("log_sum"))
+        .agg(F.count("*").alias("known"), F.expr(f"sum(log10(n + {PSEUDO_COUNT}D)) AS log_sum"))
     )
     scored = stored.withColumn("rare", F.size("rare")).join(rare, "row", "left")
     unknown, tokens = F.col("rare") - F.zeroifnull("known"), F.col("words") + 1

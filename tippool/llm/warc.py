@@ -77,7 +77,7 @@ class WarcArchive:
         frame_bytes: int = FRAME_BYTES,
         bundle_bytes: int = BUNDLE_BYTES,
     ) -> "WarcArchive":
-        """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to a new folder.
+        """Write each row of ``pages`` (``page_id``, ``url``, ``html``) to a new archive folder.
 
         Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is
         a response and the others revisit it. Null ids come last, and the address decides between
@@ -94,10 +94,12 @@ class WarcArchive:
         def write_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = _rows(batches)
             for first in rows:
-                yield from _write_bundle(chain([first], rows), address, date, frame_bytes, bundle_bytes)
+                rest = chain([first], rows)
+                yield from _write_bundle(rest, address, date, frame_bytes, bundle_bytes)
 
         records = _with_originals(pages, min_revisit_bytes)
-        records.mapInArrow(write_bundles, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+        entries = records.mapInArrow(write_bundles, from_arrow_schema(_INDEX))
+        entries.write.parquet(f"{folder}/index")
         return archive
 
     @property
@@ -113,7 +115,7 @@ class WarcArchive:
         return self._read(self.index)
 
     def fetch(self, record_ids: DataFrame) -> DataFrame:
-        """The records with the given ``record_id`` values, reading only the frames that hold them."""
+        """The records with the given ``record_id`` values. Only their frames are read."""
         return self._read(self.index.join(record_ids, "record_id", "left_semi"))
 
     @property
@@ -169,7 +171,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _record_id() -> Column:
     """A version 8 UUID from the hash of a page's id, address and payload."""
     digits = F.sha2(F.to_json(F.struct("page_id", "url", "sha1")), 256)
-    return F.regexp_replace(digits, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-8$4-$5")
+    groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-8$3-8$4-$5")
 
 
 def _write_bundle(

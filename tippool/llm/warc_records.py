@@ -10,7 +10,7 @@ _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 
 
 def encode_record(page: dict, date: str) -> bytes:
-    """The record of a ``page``: ``record_id``, ``page_id``, ``url``, ``payload``, ``payload_bytes``,
+    """The record of a page's ``record_id``, ``page_id``, ``url``, ``payload``, ``payload_bytes``,
     ``sha1`` and ``original``. It is a revisit, without the payload, if the last names another page.
     """
     original = page["original"]

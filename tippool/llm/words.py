@@ -19,7 +19,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of consecutive texts. Those of text ``i`` are ``terms[bounds[i]:bounds[i + 1]]``."""
+    """The words of consecutive texts. Those of text i are ``terms[bounds[i]:bounds[i + 1]]``."""
 
     terms: pa.BinaryArray
     bounds: np.ndarray
