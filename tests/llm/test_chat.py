@@ -77,7 +77,7 @@ def test_the_text_and_its_loss_spans(spark):
     formatted, ((start, length),) = format_chats(chat).first()
     user, assistant = r"user<|im_sep|>😀<\/s>", r"assistant<|im_sep|>a\\b"
     assert formatted == f"<|im_start|>{user}<|im_end|><|im_start|>{assistant}<|im_end|>"
-    assert formatted[start : start + length] == r"a\\b"
+    assert formatted.encode()[start : start + length] == rb"a\\b"
 
 
 @pytest.mark.parametrize(
@@ -94,7 +94,7 @@ def test_hostile_texts_and_roles_come_back_exactly(spark, template):
         return pick.choice(["assistant", text()]), text()
 
     chats = [[turn() for _ in range(n % 6)] for n in range(300)]
-    chats.append([("assistant", "long </s>" * 100_000)])
+    chats += [[("assistant", "long </s>" * 100_000)], [turn() for _ in range(20_000)]]
     rows = spark.createDataFrame(enumerate(chats), f"n int, turns {TURNS}")
     formatted = format_chats(rows, template)
     whole = F.col("formatted")

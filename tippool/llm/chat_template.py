@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tippool.llm.corpus import let, text_or_empty
 
-LOSS_SPANS = "array<struct<start: bigint, length: bigint>>"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -69,8 +67,8 @@ def gather_turns(rows: DataFrame) -> DataFrame:
 def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Replace ``turns`` by the ``formatted`` text and the ``loss_spans`` that are to be learned.
 
-    There is a span for each turn of the trained role. It covers the escaped text without the
-    marks, in code points from 0. Null roles and texts are empty; null turns give null results.
+    Each turn of the trained role has a span over its escaped text, without the marks: a ``start``
+    from 0 and a ``length``, in UTF-8 bytes. Null roles and texts are empty; null turns give nulls.
     """
 
     def written(turn: Column) -> Column:
@@ -87,22 +85,32 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return (
         chats.withColumn("turns", F.transform("turns", written))
         .withColumn("formatted", F.array_join(whole, ""))
-        .withColumn("loss_spans", _loss_spans(pieces, len(template.turn_end)))
+        .withColumn("loss_spans", _loss_spans(pieces, len(template.turn_end.encode())))
         .drop("turns")
     )
 
 
-def _loss_spans(pieces: Column, end_length: int) -> Column:
-    def state(position: Column, spans: Column) -> Column:
-        return F.struct(position.cast("bigint").alias("at"), spans.cast(LOSS_SPANS).alias("spans"))
+def _loss_spans(pieces: Column, end_bytes: int) -> Column:
+    def size(piece: Column) -> Column:
+        return F.octet_length(piece["head"]) + F.octet_length(piece["body"]) + end_bytes
+
+    def span(piece: Column, end: Column) -> Column:
+        length = F.octet_length(piece["body"])
+        fields = (end - end_bytes - length).alias("start"), length.alias("length")
+        return F.when(piece["trained"], F.struct(*fields))
+
+    return F.array_compact(F.zip_with(pieces, _running_sums(F.transform(pieces, size)), span))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """By doubling, since appending to an array step by step would copy it each time."""
 
-    def after(before: Column, piece: Column) -> Column:
-        start, length = before["at"] + F.length(piece["head"]), F.length(piece["body"])
-        span = F.struct(start.alias("start"), length.cast("bigint").alias("length"))
-        more = F.when(piece["trained"], F.array_append(before["spans"], span))
-        return state(start + length + end_length, more.otherwise(before["spans"]))
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
 
-    return F.aggregate(pieces, state(F.lit(0), F.array()), after)["spans"]
+    powers = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(powers, numbers, doubled)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -124,7 +132,8 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """All that the spans cover, unescaped and with nothing between."""
 
-    def covered(span: Column) -> Column:
-        return ChatTemplate.unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+    def covered(encoded: Column) -> Column:
+        parts = F.transform(loss_spans, lambda own: encoded.substr(own["start"] + 1, own["length"]))
+        return F.array_join(parts.cast("array<string>"), "")
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    return ChatTemplate.unescape(let(formatted.cast("binary"), covered))
