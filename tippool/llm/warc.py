@@ -8,6 +8,7 @@ the archive if the index names it, so what a lost or repeated task leaves behind
 Executors reach the folder through ``pyarrow.fs``.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -58,6 +59,7 @@ _RECORDS = pa.schema(
     }
 )
 _ROWS_AT_ONCE = 1024
+_FRAMES_READ_TOGETHER = 16
 # These rows hold an address each, so fewer of them are broadcast than of plain keys.
 _BROADCAST_ORIGINALS = 100_000
 
@@ -138,7 +140,8 @@ class WarcArchive:
 
         # Entries are tiny beside their records, so Spark must not merge these tasks by their size.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        places = entries.select("bundle", "frame", "offset").repartition(tasks, "bundle", "frame")
+        stretch = F.expr(f"frame DIV {_FRAMES_READ_TOGETHER}")
+        places = entries.select("bundle", "frame", "offset").repartition(tasks, "bundle", stretch)
         ordered = places.sortWithinPartitions("bundle", "frame", "offset")
         return ordered.mapInArrow(read_frames, from_arrow_schema(_RECORDS))
 
@@ -204,4 +207,5 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _file_system(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address, ":/@"))
+    """The file system and path for a Hadoop address, which isn't percent-encoded."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), ":/@"))
