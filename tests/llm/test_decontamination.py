@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import by_sql, documents, table
+from tests.llm.support import by_sql, documents, table, write_corpus
 from tests.support import bag
 from tippool.llm import queries
 from tippool.llm.corpus import read_corpus
@@ -27,14 +27,23 @@ def plain_matches(words, item, size, slop):
 
 
 def test_odd_rows_equal_their_sql(spark, odd_corpus):
-    _, expected = by_sql(odd_corpus, "benchmark_hits")
-    assert bag(queries.benchmark_contamination(spark, odd_corpus)) == Counter(expected)
+    columns, expected = by_sql(odd_corpus, "benchmark_hits")
+    assert bag(queries.benchmark_contamination(spark, odd_corpus), *columns) == Counter(expected)
     assert {row[0] for row in expected if row[-1]} == {3, 34, 37, 43, None}
 
 
 def test_generated_documents_equal_their_sql(spark, small_data):
-    _, expected = by_sql(small_data.path, "benchmark_hits")
-    assert bag(queries.benchmark_contamination(spark, small_data.path)) == Counter(expected)
+    columns, expected = by_sql(small_data.path, "benchmark_hits")
+    report = queries.benchmark_contamination(spark, small_data.path)
+    assert bag(report, *columns) == Counter(expected)
+
+
+def test_a_passage_with_inserted_words_is_only_a_near_hit(spark, tmp_path):
+    texts = ["a b c d e f g h i j", "a b x c d e f g x h i j", "a x b x c x d e f g h i j"]
+    corpus = write_corpus(tmp_path, documents=enumerate(texts), benchmark=[(1, texts[0])])
+    report = queries.benchmark_contamination(spark, corpus)
+    expected = {(0, 10, 10, True), (1, 0, 12, False), (2, 0, 0, False)}
+    assert set(bag(report, "doc_id", "n_hit", "n_near_hit", "contaminated")) == expected
 
 
 @pytest.mark.parametrize("slop", [0, 2])

@@ -39,21 +39,25 @@ def benchmark_matches(
 
 
 def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFrame:
-    """A row for each indexed row: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``contaminated``.
+    """Each indexed row's ``doc_id`` and ``n_words``, and how far the matches cover it.
 
-    ``n_hit`` counts the words inside any match, and ``items`` lists the matching items' ids in
-    string order. A null or empty text has no words and is clean.
+    ``n_hit`` counts the words inside exact matches, ``items`` lists their items' ids in string
+    order, and any of them makes the text ``contaminated``. ``n_near_hit`` counts the words inside
+    all matches, exact or not. A null or empty text has no words and is clean.
     """
+    span, exact = F.struct("start", "end"), F.col("exact")
     hits = matches.groupBy("doc_key").agg(
-        _words_covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("items"),
+        _words_covered(F.collect_set(F.when(exact, span))).alias("n_hit"),
+        _words_covered(F.collect_set(span)).alias("n_near_hit"),
+        F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("items"),
     )
     return join_groups(index.documents(), hits, ["doc_key"], "left").select(
         "doc_key.doc_id",
         "n_words",
         F.zeroifnull("n_hit").alias("n_hit"),
         F.coalesce("items", F.array()).alias("items"),
-        F.isnotnull("n_hit").alias("contaminated"),
+        (F.zeroifnull("n_hit") > 0).alias("contaminated"),
+        F.zeroifnull("n_near_hit").alias("n_near_hit"),
     )
 
 
@@ -79,7 +83,7 @@ def _benchmark_blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[pa.Arra
     yield pa.array(item_ids, pa.string()), pa.array(texts, pa.binary())
 
 
-def _words_covered(ordered_spans: Column) -> Column:
+def _words_covered(spans: Column) -> Column:
     def state(covered: Column, reached: Column) -> Column:
         return F.struct(covered.cast("bigint").alias("n"), reached.cast("bigint").alias("reached"))
 
@@ -87,4 +91,4 @@ def _words_covered(ordered_spans: Column) -> Column:
         reached = F.greatest(before["reached"], span["end"])
         return state(before["n"] + reached - F.greatest(before["reached"], span["start"]), reached)
 
-    return F.aggregate(ordered_spans, state(F.lit(0), F.lit(0)), after)["n"]
+    return F.aggregate(F.sort_array(spans), state(F.lit(0), F.lit(0)), after)["n"]

@@ -24,6 +24,8 @@ from tippool.storage.scratch import scratch_folder
 
 SHARDS = 8
 END_ID = 1
+# A benchmark passage with up to this many words inserted is reported as a near match.
+NEAR_MATCH_SLOP = 2
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
 # The notices whose exact occurrences the licence report counts separately.
@@ -88,7 +90,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     folder = f"{scratch_folder(spark, 'index')}/segments"
     index = PositionalIndex.build(read_corpus(spark, data_dir), folder)
-    matches = benchmark_matches(index, read_corpus(spark, data_dir, "benchmark"))
+    matches = benchmark_matches(index, read_corpus(spark, data_dir, "benchmark"), slop=NEAR_MATCH_SLOP)
     return contamination_report(index, matches).select(
         "doc_id",
         "n_words",
@@ -96,6 +98,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near_hit",
     )
 
 
