@@ -75,12 +75,13 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_rows(spark, table, monkeypatch)
     assert names(table.read()) == ["Cy", "Eve"]
 
 
-def test_a_date_lost_in_a_stopped_load_is_refused_until_it_is_loaded(spark, table, monkeypatch):
+@pytest.mark.parametrize("staff", [["Di"], []])
+def test_a_date_lost_in_a_stopped_load_is_refused_until_reloaded(spark, table, monkeypatch, staff):
     def lose_the_folder_and_stop(self, *_):
         Location(spark, f"{self.path}/shift_date={MONDAY}").remove()
         raise ConnectionError
 
-    rows = frame(spark, SHIFTS, [shift("Di")])
+    rows = frame(spark, SHIFTS, map(shift, staff))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_write", lose_the_folder_and_stop)
         table.replace_dates(rows, [MONDAY])
@@ -88,7 +89,7 @@ def test_a_date_lost_in_a_stopped_load_is_refused_until_it_is_loaded(spark, tabl
         table.read()
     assert names(table.read([TUESDAY])) == ["Cy"]
     table.replace_dates(rows, [MONDAY])
-    assert names(table.read()) == ["Cy", "Di"]
+    assert names(table.read()) == ["Cy", *staff]
 
 
 def test_compaction_survives_a_stop_and_leaves_other_dates_alone(spark, table, monkeypatch):

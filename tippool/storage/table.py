@@ -79,11 +79,8 @@ class Table:
         """Readers never finish a swap themselves, since its writer may still be at work."""
         if self._unfinished_swaps():
             raise HalfWritten(f"{self.path} is half swapped; recover it or rerun the stopped job")
-        at_stake = self.journal.dates_at_stake() if self.journaled else set()
-        if dates is not None:
-            at_stake &= set(dates)
-        if lost := at_stake and at_stake - self.stored_dates():
-            raise HalfWritten(f"{self.path} lost {min(lost)} in a stopped load; load it again")
+        if lost := [day for day in self._lost_dates() if dates is None or day in dates]:
+            raise HalfWritten(f"{self.path} lost {min(lost)} in a stopped job; run that again")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows stored now: all of them, or those of some dates without listing the others."""
@@ -141,7 +138,7 @@ class Table:
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         with self._changing():
-            return self._replace(rows, self.stored_dates())
+            return self._replace(rows, self.stored_dates() | self._lost_dates())
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, dates: Collection[date]) -> None:
         """Put ``rows`` in place of the stored rows whose key is among ``groups``."""
@@ -189,6 +186,11 @@ class Table:
         ready = (saved for saved in copies if self._at(f"{saved}/_READY").exists())
         return [saved for saved in ready if not self._at(f"{saved}/_RECOVERED").exists()]
 
+    def _lost_dates(self) -> set[date]:
+        """A date's folder outlives its rows, so only a stop in mid-swap can make it vanish."""
+        at_stake = self.journal.dates_at_stake() if self.journaled else set()
+        return at_stake - self.stored_dates() if at_stake else set()
+
     @contextmanager
     def _changing(
         self, dates: Collection[date] | None = None, venue_days: DataFrame | None = None
@@ -229,8 +231,9 @@ class Table:
         return written
 
     def _clear(self, dates: set[date]) -> None:
-        for day in dates and dates & self.stored_dates():
-            self._empty(day)
+        if dates:
+            for day in dates & (self.stored_dates() | self._lost_dates()):
+                self._empty(day)
 
     def _empty(self, day: date) -> None:
         nothing = no_rows(self.spark, self.schema).drop(self.date_column)
