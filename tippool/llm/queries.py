@@ -90,7 +90,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     folder = f"{scratch_folder(spark, 'index')}/segments"
     index = PositionalIndex.build(read_corpus(spark, data_dir), folder)
-    matches = benchmark_matches(index, read_corpus(spark, data_dir, "benchmark"), slop=NEAR_MATCH_SLOP)
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    matches = benchmark_matches(index, benchmark, slop=NEAR_MATCH_SLOP)
     return contamination_report(index, matches).select(
         "doc_id",
         "n_words",
