@@ -17,6 +17,7 @@ from tippool.llm.cutting_stock import plan_bins
 from tippool.llm.tokens import shared_encoder
 from tippool.llm.words import blocks, bounds_of, spans, unflatten
 from tippool.llm.workers import supply_workers
+from tippool.operators.skew.joins import BROADCAST_ROWS
 from tippool.storage.scratch import materialize
 
 CAPACITY = 2048
@@ -77,19 +78,23 @@ def place_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both from 0 and without gaps.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns are
-    carried along. The histogram rounds lengths up to one of ``sizes`` steps, at half a step
-    of padding per piece. The pieces of one size are ranked by a hash, in ``2 ** lane_bits`` lanes,
-    so a common length is spread over many tasks. Neither the lanes nor the input's partitioning
-    affect the result.
+    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns wait
+    in storage and are joined to the finished places. The histogram rounds lengths up to one of
+    ``sizes`` steps, at half a step of padding per piece. The pieces of one size are ranked
+    by a hash, in ``2 ** lane_bits`` lanes, so a common length is spread over many tasks. Neither
+    the lanes nor the input's partitioning affect the result.
     """
     sizes = min(sizes, capacity)
-    sized = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"),
-        F.expr(f"(length * {sizes} + {capacity - 1}) DIV {capacity}").alias("size"),
-        F.xxhash64("doc_id", "start", "length").alias("draw"),
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece")
     )
-    sized = materialize(sized, "pieces").withColumn("lane", F.shiftright("draw", 64 - lane_bits))
+    stored = materialize(numbered, "pieces")
+    sized = stored.select(
+        "row",
+        "piece.length",
+        F.expr(f"(piece.length * {sizes} + {capacity - 1}) DIV {capacity}").alias("size"),
+        F.xxhash64("piece.doc_id", "piece.start", "piece.length").alias("draw"),
+    ).withColumn("lane", F.shiftright("draw", 64 - lane_bits))
 
     # At most sizes * 2 ** lane_bits rows, whatever the corpus.
     lanes = materialize(sized.groupBy("size", "lane").count(), "piece-counts")
@@ -103,16 +108,19 @@ def place_pieces(
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
     in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("draw")) - 1
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
+    placed = (
         sized.withColumn("in_lane", in_lane)
         .join(F.broadcast(lanes.select("size", "lane", earlier.alias("earlier"))), ["size", "lane"])
         .withColumn("rank", F.expr("earlier + in_lane"))
         .join(F.broadcast(places), "size")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
-        .withColumn("offset", F.sum("piece.length").over(in_sequence) - F.col("piece.length"))
-        .select("piece.*", "sequence_id", "offset")
+        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .select("row", "sequence_id", "offset")
     )
+    if demand.sum() <= BROADCAST_ROWS:
+        placed = F.broadcast(placed)
+    return stored.join(placed, "row").select("piece.*", "sequence_id", "offset")
 
 
 def _places(plan: list[tuple[np.ndarray, int]]) -> pa.Table:
