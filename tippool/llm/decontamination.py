@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tippool.llm.corpus import drop_documents, text_bytes
 from tippool.llm.postings import Phrases, PositionalIndex
 from tippool.operators.skew.joins import join_groups
+from tippool.storage.files import Location
 from tippool.storage.scratch import scratch_folder
 
 WINDOW_WORDS = 10
@@ -65,8 +66,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The documents that hold no window of the benchmark, with their columns unchanged."""
-    index = PositionalIndex.build(docs, f"{scratch_folder(docs.sparkSession, 'index')}/segments")
-    return drop_documents(docs, benchmark_matches(index, benchmark, window_words, slop))
+    scratch = scratch_folder(docs.sparkSession, "index")
+    index = PositionalIndex.build(docs, f"{scratch}/segments")
+    kept = drop_documents(docs, benchmark_matches(index, benchmark, window_words, slop))
+    # The matching keys are stored by now, and the index is nearly as large as the corpus.
+    Location(docs.sparkSession, scratch).remove()
+    return kept
 
 
 def _benchmark_blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
