@@ -1,8 +1,8 @@
 """Predictors of a text's next bit, for context mixing.
 
 Three predictors look their context up in one hashed table of counts from the corpus: the last two
-bytes, the last five, and the word so far. A fourth learns from the text itself: where the last
-twelve bytes have occurred before, it expects the byte that followed then.
+bytes, the last five, and the word so far. A fourth learns from the text itself: where the twelve
+bytes before a word have preceded one before, it expects what followed then.
 
 Bytes are predicted in halves. A slot of the table counts the 16 half-bytes seen in one context,
 which gives the odds at each of the 15 branchings of their binary tree. All predictions here are log
@@ -12,11 +12,12 @@ odds in favour of the bit that really follows, in units of ``1 / LOGIT_SCALE``.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 
-from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, scramble
+from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, spans
 
 END = ord("\n")
 PREDICTORS = 4
@@ -29,6 +30,8 @@ _HISTORY_BYTES = 16
 _BLOCK_BYTES = 2**22
 _PSEUDO_COUNT = 0.2
 _REPEAT_LOGIT = 2 * LOGIT_SCALE
+# Large odd numbers, one per hashed context. A hash is the high bits of a product with one.
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -56,47 +59,58 @@ class Tile:
         word_start = np.maximum.accumulate(after * ((self.data == SPACE) | (self.data == END)), 1)
         return np.minimum(after - word_start, _HISTORY_BYTES)[:, _HISTORY_BYTES - 1 : -1]
 
-    @cached_property
+    @property
     def _history(self) -> tuple[np.ndarray, np.ndarray]:
         """The eight bytes before each byte and the eight before those, the latest byte highest."""
         strides = (self.data.strides[0], 1)
-        views = (np.ndarray(self.symbols.shape, "<u8", self.data, at, strides) for at in (8, 0))
-        return tuple(view.copy() for view in views)
+        return tuple(np.ndarray(self.symbols.shape, "<u8", self.data, at, strides) for at in (8, 0))
 
     def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
         """For each hashed context in turn, the table cell of every high and then low half-byte."""
         recent, older = self._history
-        unused_bits = 8 * (_HISTORY_BYTES - self.word_lengths)
-        word = recent >> np.maximum(unused_bits - 64, 0).astype(np.uint64)
-        word += scramble(older >> unused_bits.astype(np.uint64))
+        unused_bits = (8 * (_HISTORY_BYTES - self.word_lengths)).astype(np.uint8)
+        word = recent >> (np.maximum(unused_bits, 64) - 64)
+        long = np.unravel_index(np.flatnonzero(unused_bits < 64), word.shape)
+        word[long] += (older[long] >> unused_bits[long]) * _MULTIPLIERS[0]
         high, low = (self.symbols >> 4).astype(np.int32), self.symbols & 15
         # The low half's slot depends on the high half too, and lies near the first in memory.
         to_low_cell = (high + 1) << 4 | low
-        for kind, context in enumerate((recent >> 48, recent >> 24, word), start=1):
-            hashed = scramble(context + np.uint64(kind << 59))
-            slot = (hashed >> np.uint64(64 - slot_bits)).astype(np.int32) << 4
+        for context, multiplier in zip((recent >> 48, recent >> 24, word), _MULTIPLIERS):
+            context *= multiplier
+            context >>= 64 - slot_bits
+            slot = context.astype(np.int32) << 4
             yield slot | high
             yield slot ^ to_low_cell
 
     @cached_property
     def repeats(self) -> np.ndarray:
-        """Each byte XOR the one that last followed the same context in its window, or else 256."""
+        """Each byte XOR the one that an earlier passage of its window suggests, or else 256."""
         recent, older = self._history
-        lanes, width = self.symbols.shape
-        contexts = scramble(scramble(recent) + (older >> 32)) >> _WINDOW_BITS
-        ordered = np.sort(contexts << _WINDOW_BITS | np.arange(width, dtype=np.uint64), axis=1)
-        lane, rank = np.nonzero((ordered[:, 1:] ^ ordered[:, :-1]) < 2**_WINDOW_BITS)
-        earlier, later = (ordered[lane, rank + step] % 2**_WINDOW_BITS for step in (0, 1))
-        differences = np.full((lanes, width), 256, np.int16)
-        differences[lane, later] = self.symbols[lane, later] ^ self.symbols[lane, earlier]
-        return differences
+        starts_word = self.word_lengths == 0
+        starts_word[:, 0] = True
+        starts = np.flatnonzero(starts_word & self.live)
+        lane, place = np.unravel_index(starts, starts_word.shape)
+        before = recent[lane, place] + (older[lane, place] >> 32) * _MULTIPLIERS[0]
+        # Sorting by context, lane and place brings each word next to its latest forerunner.
+        keys = (before * _MULTIPLIERS[1] >> 28).astype(np.int64) * len(self.data) + lane
+        key, word = np.divmod(np.sort(keys * len(starts) + np.arange(len(starts))), len(starts))
+        matched = np.flatnonzero(key[1:] == key[:-1])
+        lengths = np.diff(starts, append=starts_word.size)[word[matched + 1]]
+        earlier, later = (spans(starts[word[matched + step]], lengths) for step in (0, 1))
+        symbols, differences = self.symbols.ravel(), np.full(starts_word.size, 256, np.int16)
+        differences[later] = symbols[later] ^ symbols[earlier]
+        return differences.reshape(starts_word.shape)
 
     def predictions(self, paths: np.ndarray) -> np.ndarray:
         """Log odds for ``[predictor and half, lane, byte, bit]``, given the ``path_logits``."""
-        slot_bits = len(paths).bit_length() - 5
-        halves = [paths.take(cells) for cells in self.cells(slot_bits)]
-        halves += [logits.take(self.repeats) for logits in _REPEAT_PATHS]
-        return np.stack(halves)[..., None].view(np.int8)
+        look_ups = chain(
+            zip(repeat(paths), self.cells(len(paths).bit_length() - 5)),
+            zip(_REPEAT_PATHS, repeat(self.repeats.astype(np.intp))),
+        )
+        halves = np.empty((2 * PREDICTORS, *self.symbols.shape), np.int32)
+        for half, (table, cells) in zip(halves, look_ups):
+            table.take(cells, out=half, mode="clip")
+        return halves[..., None].view(np.int8)
 
 
 def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
@@ -110,7 +124,8 @@ def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
         by_length = np.argsort(-np.diff(offsets), kind="stable")
         for first in range(0, len(by_length), _LANES):
             rows = by_length[first : first + _LANES]
-            yield block.start + rows, _tiles([data[offsets[row] : offsets[row + 1]] for row in rows])
+            lanes = [data[offsets[row] : offsets[row + 1]] for row in rows]
+            yield block.start + rows, _tiles(lanes)
 
 
 def _tiles(texts: list[np.ndarray]) -> Iterator[Tile]:

@@ -53,7 +53,7 @@ _WARM_UP_TEXT_BYTES = 2**14
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The corpus's ``branch_logits``, and the ``[predictor, gate]`` weights that texts start with."""
+    """The corpus's ``branch_logits``, and the starting ``[predictor, gate]`` weights."""
 
     logits: np.ndarray
     weights: np.ndarray
@@ -77,7 +77,7 @@ class ContextModel:
 def train_context_model(
     docs: DataFrame, slot_bits: int = 20, warm_up_texts: int = 256
 ) -> ContextModel:
-    """Count the contexts of all texts in a table of ``2 ** slot_bits`` slots, and warm the mixer up.
+    """Count the contexts of all texts in ``2 ** slot_bits`` slots, and warm the mixer up.
 
     The model takes 16 bytes per slot to broadcast, and a task five times that. Only the starting
     weights come from a sample: ``warm_up_texts`` whole texts of up to 16 KiB, whose own counts are
@@ -87,14 +87,11 @@ def train_context_model(
         raise ValueError("slot_bits must be from 10 to 26.")
     supply_workers(docs.sparkSession)
     texts = docs.select(text_bytes().alias("text"))
-    counts = _corpus_counts(texts, slot_bits)
-    logits = branch_logits(counts)
-
     short = texts.where(F.length("text") <= _WARM_UP_TEXT_BYTES)
     drawn = short.orderBy(F.xxhash64("text")).limit(warm_up_texts).collect()
     sample = pa.array([bytes(row.text) for row in drawn], pa.binary())
-    count_contexts(sample, counts, weight=-1)
-    return ContextModel(logits, _warm_weights(sample, path_logits(branch_logits(counts))))
+    logits, without_sample = _logits_with_and_without(sample, _corpus_counts(texts, slot_bits))
+    return ContextModel(logits, _warm_weights(sample, path_logits(without_sample)))
 
 
 def score_with_context_model(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -120,43 +117,43 @@ class _Mixers:
     """The weights and probability maps of several texts that are read side by side."""
 
     def __init__(self, weights: np.ndarray, lanes: int):
-        self.weights = np.tile(weights.astype(np.float32), lanes)
+        # Gates and levels are numbered across lanes. Filler goes to a spare lane, which is ignored.
+        self._weights = np.tile(weights.astype(np.float32), lanes + 1)
+        self._errors = np.tile(1 - _PROBABILITIES, lanes + 1).astype(np.float32)
+        zero_levels = np.arange(lanes + 1, dtype=np.float32) * len(_LEVELS) + _TOP_LEVEL
+        self._zero_levels = zero_levels.repeat(4 * _GATES).reshape(-1, 4)
         # How many bits were given each level. A bit at level -n is one that level n got wrong.
         self._seen = np.zeros((lanes, len(_LEVELS)))
-        # Filler is sent to a spare lane, where it causes no error.
-        self._errors = np.tile(1 - _PROBABILITIES, lanes + 1).astype(np.float32)
-        self._errors[-len(_LEVELS) :] = 0
+
+    def mean_weights(self) -> np.ndarray:
+        return self._weights.reshape(PREDICTORS, -1, _GATES)[:, :-1].mean(axis=1)
 
     def read(self, tile: Tile, paths: np.ndarray) -> np.ndarray:
         """Predict a tile and learn from it, step by step. Returns the bits that each lane took."""
         predictions = tile.predictions(paths)
         lane = np.arange(len(tile.lengths), dtype=np.int16)[:, None]
         gates = np.where(tile.repeats < 256, _GATES - 1, np.minimum(tile.word_lengths, _GATES - 2))
-        gates += lane * _GATES
-        zero_levels = np.where(tile.live, lane, len(self._seen)) * len(_LEVELS) + _TOP_LEVEL
+        gates += np.where(tile.live, lane, len(self._seen)) * _GATES
 
         bits = np.zeros(len(lane))
         for start in range(0, tile.lengths[0], STEP_BYTES):
             lanes, step = np.count_nonzero(tile.lengths > start), slice(start, start + STEP_BYTES)
-            inputs = np.moveaxis(predictions[:, :lanes, step], 3, 1).astype(np.float32, order="C")
-            levels = self._mix(
-                inputs.reshape(PREDICTORS, 8, -1),
-                gates[:lanes, step].astype(np.intp).ravel(),
-                zero_levels[:lanes, step].ravel(),
-            )
+            inputs = predictions[:, :lanes, step].astype(np.float32).reshape(PREDICTORS, 2, -1)
+            levels = self._mix(inputs, gates[:lanes, step].astype(np.intp).ravel())
             bits[:lanes] += self._refine(levels, lanes)
         return bits
 
-    def _mix(self, inputs: np.ndarray, gates: np.ndarray, zero_levels: np.ndarray) -> np.ndarray:
-        """The level of each ``[bit, byte]``, numbered across lanes; then a gradient step."""
-        weights = self.weights.take(gates, axis=1) * (_LEVELS_PER_UNIT / LOGIT_SCALE)
-        mixed = np.einsum("pbn,pn->bn", inputs, weights)
+    def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The levels for ``[predictor, half, byte and bit]`` inputs; then a gradient step."""
+        scaled = self._weights[..., None].repeat(4, axis=2) * (_LEVELS_PER_UNIT / LOGIT_SCALE)
+        mixed = np.einsum("phn,pn->hn", inputs, scaled.take(gates, axis=1).reshape(PREDICTORS, -1))
         np.rint(mixed.clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed), out=mixed)
-        mixed += zero_levels.astype(np.float32)
+        mixed += self._zero_levels.take(gates, axis=0).ravel()
         levels = mixed.astype(np.intp)
-        slopes = np.einsum("pbn,bn->pn", inputs, self._errors.take(levels))
-        pulls = np.array([np.bincount(gates, own, self.weights.shape[1]) for own in slopes])
-        self.weights += (pulls * (_LEARNING_RATE / LOGIT_SCALE)).clip(-_LARGEST_STEP, _LARGEST_STEP)
+        slopes = np.einsum("phn,hn->pn", inputs, self._errors.take(levels))
+        by_byte = slopes[:, 0::4] + slopes[:, 1::4] + slopes[:, 2::4] + slopes[:, 3::4]
+        pulls = np.array([np.bincount(gates, own, self._weights.shape[1]) for own in by_byte])
+        self._weights += (pulls * _LEARNING_RATE / LOGIT_SCALE).clip(-_LARGEST_STEP, _LARGEST_STEP)
         return levels
 
     def _refine(self, levels: np.ndarray, lanes: int) -> np.ndarray:
@@ -169,6 +166,12 @@ class _Mixers:
         return (given * np.log(refined)).sum(axis=1) / -log(2)
 
 
+def _logits_with_and_without(sample: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    whole = branch_logits(counts)
+    count_contexts(sample, counts, weight=-1)
+    return whole, branch_logits(counts)
+
+
 def _warm_weights(sample: pa.Array, paths: np.ndarray) -> np.ndarray:
     weights = np.full((PREDICTORS, _GATES), 0.3, np.float32)
     for _ in range(_WARM_UP_PASSES):
@@ -176,7 +179,7 @@ def _warm_weights(sample: pa.Array, paths: np.ndarray) -> np.ndarray:
             mixers = _Mixers(weights, len(rows))
             for tile in tiles:
                 mixers.read(tile, paths)
-            weights = mixers.weights.reshape(PREDICTORS, len(rows), _GATES).mean(axis=1)
+            weights = mixers.mean_weights()
     return weights
 
 
