@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 from tippool.llm import queries
 from tippool.llm.corpus import read_corpus
 from tippool.llm.hamming import allocate_thresholds, fit_pigeonholes, hamming_links
@@ -44,12 +44,15 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark, odd_corpus):
     assert bag(queries.simhash_groups(spark, odd_corpus)) == Counter(expected)
 
 
-def test_a_chain_of_small_edits_forms_one_group(spark):
+@pytest.mark.parametrize("at_once", [5, 10_000])
+def test_a_chain_of_small_edits_forms_one_group(spark, monkeypatch, at_once):
+    monkeypatch.setattr("tippool.llm.simhash._LINKS_AT_ONCE", at_once)
     words = prose(1, 1500).split()
     texts = [" ".join(words[start:]) for start in range(0, 240, 4)] + [prose(2), prose(3)]
     expected = [*plain_groups(enumerate(texts), width=2, distance=4)]
     assert max((expected[first][1] ^ value).bit_count() for _, value, first in expected) > 4
-    groups = near_duplicate_groups(documents(spark, texts), shingle_words=2, max_distance=4)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": at_once}):
+        groups = near_duplicate_groups(documents(spark, texts), shingle_words=2, max_distance=4)
     found = [(doc_id, value % 2**64, first) for doc_id, value, first in groups.collect()]
     assert sorted(found) == expected
 

@@ -1,5 +1,6 @@
 """Groups of near-duplicate documents, by SimHash fingerprints of their word shingles."""
 
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -23,6 +24,7 @@ MAX_DISTANCE = 2
 _SEED = 42
 _BLOCK_BYTES = 2**20
 _SHINGLES_AT_ONCE = 2**15
+_LINKS_AT_ONCE = 2**20
 
 
 def near_duplicate_groups(
@@ -67,7 +69,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rank = F.struct(F.isnull("doc_key.doc_id").alias("lacks_id"), "doc_key")
     distinct = materialize(keyed.groupBy("fingerprint").agg(F.min(rank).alias("rank")), "distinct")
 
-    labels = connected_components(hamming_links(distinct, max_distance))
+    labels = connected_components(_thinned(hamming_links(distinct, max_distance)))
     labelled = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     labelled = materialize(labelled, "components")
@@ -76,6 +78,39 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return join_groups(keyed, led, ["fingerprint"])
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Links with the same components, in which each million has been reduced to stars.
+
+    A cluster of near copies has many links per fingerprint, and they lie together. Reducing them
+    where they are leaves fewer and lighter passes to the search for components.
+    """
+    at_once = _LINKS_AT_ONCE
+
+    def reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.column_stack([batch["a"], batch["b"]]))
+            if sum(map(len, held)) >= at_once:
+                yield _stars(np.concatenate(held))
+                held = []
+        if held:
+            yield _stars(np.concatenate(held))
+
+    stored = materialize(links, "links")
+    return stored.coalesce(stored.count() // at_once + 1).mapInArrow(reduce_to_stars, stored.schema)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """A link to each node from the least that these links connect it with."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    least = np.arange(len(nodes))
+    while np.diff(pairs := least[ends.reshape(-1, 2)]).any():
+        np.minimum.at(least, pairs.max(axis=1), pairs.min(axis=1))
+        while (least != least[least]).any():
+            least = least[least]
+    return pa.record_batch({"a": nodes[least], "b": nodes})
+
+
 def _fingerprint(shingle_words: int) -> Column:
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
