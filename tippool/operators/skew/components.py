@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _stored(edges)
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
+        # Each hash serves twice. A star's hub is then its least node, and takes in all the rest.
+        leaders = _leaders(edges, seed=len(passes) // 2)
         passes.append(leaders)
         edges = _stored(_follow(_follow(edges, "a", leaders), "b", leaders))
 
