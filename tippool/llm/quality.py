@@ -4,7 +4,7 @@ A document need not pass every rule. Each rule votes good or bad, or abstains; a
 from their agreement how accurate each is; and the posterior probability decides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -140,28 +140,43 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that the text holds more than once."""
+    """How many words lie in a window that the text holds more than once.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, _WINDOW_WORDS))
+    Only the windows that share their hash with another are spelt out and compared.
+    """
+
+    def spelt(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    hashed = let(F.transform(words, lambda word: F.hash(word)), _hashed_windows)
+    suspects = F.transform(_with_twins(hashed, lambda own: F.shiftright(own, 32)), spelt)
+    starts = F.sort_array(_with_twins(suspects, lambda own: own["text"])["start"])
+    return F.when(F.size(words) > _WINDOW_WORDS, let(starts, _words_covered)).otherwise(0)
+
+
+def _hashed_windows(word_hashes: Column) -> Column:
+    """Each window as a number with its hash in the high half and its start in the low half."""
+
+    def hashed(start: Column) -> Column:
+        window = F.hash(*(word_hashes[start + step] for step in range(_WINDOW_WORDS)))
+        return F.shiftleft(window.cast("bigint"), 32) + start
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), _repeated_starts), _words_covered))
+    return F.transform(F.sequence(F.lit(0), F.size(word_hashes) - _WINDOW_WORDS), hashed)
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1)), window)
-    return F.coalesce(F.when(F.size(words) > _WINDOW_WORDS, let(windows, count)), F.lit(0))
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. The key must lead their sort order."""
 
-def _repeated_starts(ordered: Column) -> Column:
-    """The starts, ascending, of those sorted windows that equal a neighbour."""
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
 
-    def is_repeated(window: Column, rank: Column) -> Column:
-        neighbours = (F.get(ordered, rank + step)["text"] for step in (-1, 1))
-        return window["text"].isin(*neighbours)
+        return F.filter(ordered, has_twin)
 
-    return F.sort_array(F.filter(ordered, is_repeated)["at"])
+    return let(F.sort_array(values), twins)
 
 
 def _words_covered(starts: Column) -> Column:
