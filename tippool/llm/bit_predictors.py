@@ -28,12 +28,27 @@ _LANES = 64
 _WINDOW_BITS = 14
 _HISTORY_BYTES = 16
 _BLOCK_BYTES = 2**22
+_STRIP_BYTES = 2**16
+_TO_TOP_BYTE = np.array([[24], [16], [8], [0]], np.int32)
 _PSEUDO_COUNT = 0.2
 _REPEAT_LOGIT = 2 * LOGIT_SCALE
 # Large odd numbers, one per hashed context. A hash is the high bits of a product with one.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
+@dataclass(frozen=True)
+class Step:
+    """The ``logits[predictor, bit, lane and byte]`` for the next ``lengths`` bytes of each lane.
+
+    ``word_lengths`` and ``in_repeat`` describe what precedes each ``[lane, byte]``.
+    """
+
+    logits: np.ndarray
+    word_lengths: np.ndarray
+    in_repeat: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class Tile:
     """The same window of several texts, one to a lane, each after the bytes that precede it.
@@ -50,28 +65,46 @@ class Tile:
 
     @cached_property
     def live(self) -> np.ndarray:
-        return np.arange(self.symbols.shape[1]) < self.lengths[:, None]
+        places = np.arange(self.symbols.shape[1], dtype=np.int16)
+        return places < self.lengths.astype(np.int16)[:, None]
 
     @cached_property
     def word_lengths(self) -> np.ndarray:
         """How many bytes of its word precede each byte, as far as the history reaches."""
         after = np.arange(1, self.data.shape[1] + 1, dtype=np.int16)
-        word_start = np.maximum.accumulate(after * ((self.data == SPACE) | (self.data == END)), 1)
-        return np.minimum(after - word_start, _HISTORY_BYTES)[:, _HISTORY_BYTES - 1 : -1]
+        lengths = after - np.maximum.accumulate(after * self._ends_word, axis=1)
+        return lengths[:, _HISTORY_BYTES - 1 : -1].clip(0, _HISTORY_BYTES)
+
+    @property
+    def _ends_word(self) -> np.ndarray:
+        return (self.data == SPACE) | (self.data == END)
 
     @property
     def _history(self) -> tuple[np.ndarray, np.ndarray]:
         """The eight bytes before each byte and the eight before those, the latest byte highest."""
-        strides = (self.data.strides[0], 1)
-        return tuple(np.ndarray(self.symbols.shape, "<u8", self.data, at, strides) for at in (8, 0))
+        shape, strides = self.symbols.shape, (self.data.strides[0], 1)
+        return tuple(np.ndarray(shape, "<u8", self.data, at, strides) for at in (8, 0))
+
+    def strips(self) -> Iterator[tuple[int, "Tile"]]:
+        """The tile in stretches that fit the processor's cache, each with its first byte's place.
+
+        A strip is whole steps wide, and leaves out the lanes that have ended before it.
+        """
+        start = 0
+        while lanes := np.count_nonzero(self.lengths > start):
+            width = max(_STRIP_BYTES // (lanes * STEP_BYTES), 1) * STEP_BYTES
+            data = self.data[:lanes, start : start + _HISTORY_BYTES + width].copy()
+            yield start, Tile(data, np.minimum(self.lengths[:lanes] - start, width))
+            start += width
 
     def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
         """For each hashed context in turn, the table cell of every high and then low half-byte."""
-        recent, older = self._history
-        unused_bits = (8 * (_HISTORY_BYTES - self.word_lengths)).astype(np.uint8)
-        word = recent >> (np.maximum(unused_bits, 64) - 64)
-        long = np.unravel_index(np.flatnonzero(unused_bits < 64), word.shape)
-        word[long] += (older[long] >> unused_bits[long]) * _MULTIPLIERS[0]
+        recent, older = map(np.ascontiguousarray, self._history)
+        unused_bits = 8 * (_HISTORY_BYTES - self.word_lengths)
+        # NumPy gives zero for a shift of 64 bits or more.
+        word = older >> unused_bits.astype(np.uint64)
+        word *= _MULTIPLIERS[0]
+        word += recent >> ((unused_bits - 64) * (unused_bits > 64)).astype(np.uint64)
         high, low = (self.symbols >> 4).astype(np.int32), self.symbols & 15
         # The low half's slot depends on the high half too, and lies near the first in memory.
         to_low_cell = (high + 1) << 4 | low
@@ -86,10 +119,11 @@ class Tile:
     def repeats(self) -> np.ndarray:
         """Each byte XOR the one that an earlier passage of its window suggests, or else 256."""
         recent, older = self._history
-        starts_word = self.word_lengths == 0
+        starts_word = self._ends_word[:, _HISTORY_BYTES - 1 : -1].copy()
         starts_word[:, 0] = True
         starts = np.flatnonzero(starts_word & self.live)
-        lane, place = np.unravel_index(starts, starts_word.shape)
+        lane = starts // starts_word.shape[1]
+        place = starts - lane * starts_word.shape[1]
         before = recent[lane, place] + (older[lane, place] >> 32) * _MULTIPLIERS[0]
         # Sorting by context, lane and place brings each word next to its latest forerunner.
         keys = (before * _MULTIPLIERS[1] >> 28).astype(np.int64) * len(self.data) + lane
@@ -101,16 +135,35 @@ class Tile:
         differences[later] = symbols[later] ^ symbols[earlier]
         return differences.reshape(starts_word.shape)
 
-    def predictions(self, paths: np.ndarray) -> np.ndarray:
-        """Log odds for ``[predictor and half, lane, byte, bit]``, given the ``path_logits``."""
+    def steps(self, paths: np.ndarray) -> Iterator[Step]:
+        """The predictions for each ``STEP_BYTES`` bytes in turn, given the ``path_logits``."""
+        for first, strip in self.strips():
+            repeats = self.repeats[: len(strip.lengths), first : first + strip.symbols.shape[1]]
+            halves = strip._packed_predictions(paths, repeats)
+            for start in range(0, strip.lengths[0], STEP_BYTES):
+                lengths = np.minimum(strip.lengths[strip.lengths > start] - start, STEP_BYTES)
+                own = np.s_[..., : len(lengths), start : start + STEP_BYTES]
+                logits = _unpacked(halves[own])
+                yield Step(logits, strip.word_lengths[own], repeats[own] < 256, lengths)
+
+    def _packed_predictions(self, paths: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """Four bits' log odds at ``[predictor and half, lane, byte]``, and zeros for filler."""
         look_ups = chain(
             zip(repeat(paths), self.cells(len(paths).bit_length() - 5)),
-            zip(_REPEAT_PATHS, repeat(self.repeats.astype(np.intp))),
+            zip(_REPEAT_PATHS, repeat(repeats.astype(np.intp))),
         )
         halves = np.empty((2 * PREDICTORS, *self.symbols.shape), np.int32)
         for half, (table, cells) in zip(halves, look_ups):
             table.take(cells, out=half, mode="clip")
-        return halves[..., None].view(np.int8)
+        halves *= self.live.astype(np.int32)
+        return halves
+
+
+def _unpacked(halves: np.ndarray) -> np.ndarray:
+    """Packed predictions as ``[predictor, bit, lane and byte]``. Shifting beats transposing."""
+    bits = halves.reshape(2 * PREDICTORS, 1, -1) << _TO_TOP_BYTE
+    bits >>= 24
+    return bits.astype(np.float32).reshape(PREDICTORS, 8, -1)
 
 
 def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
@@ -145,9 +198,10 @@ def count_contexts(texts: pa.Array, counts: np.ndarray, weight: int = 1) -> None
     """Add every half-byte of the texts to ``counts[slot, half-byte]``, in each of its contexts."""
     slot_bits, amount = len(counts).bit_length() - 1, counts.dtype.type(weight)
     for _, tiles in lane_groups(texts):
-        for tile in tiles:
-            for cells in tile.cells(slot_bits):
-                np.add.at(counts.ravel(), cells[tile.live], amount)
+        for _, strip in chain.from_iterable(tile.strips() for tile in tiles):
+            amounts = (strip.live * amount).ravel()
+            for cells in strip.cells(slot_bits):
+                np.add.at(counts.ravel(), cells.ravel(), amounts)
 
 
 def branch_logits(counts: np.ndarray) -> np.ndarray:

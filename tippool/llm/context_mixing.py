@@ -117,49 +117,48 @@ class _Mixers:
     """The weights and probability maps of several texts that are read side by side."""
 
     def __init__(self, weights: np.ndarray, lanes: int):
-        # Gates and levels are numbered across lanes. Filler goes to a spare lane, which is ignored.
-        self._weights = np.tile(weights.astype(np.float32), lanes + 1)
-        self._errors = np.tile(1 - _PROBABILITIES, lanes + 1).astype(np.float32)
-        zero_levels = np.arange(lanes + 1, dtype=np.float32) * len(_LEVELS) + _TOP_LEVEL
-        self._zero_levels = zero_levels.repeat(4 * _GATES).reshape(-1, 4)
+        # Gates and levels are numbered across lanes.
+        lane = np.arange(lanes)[:, None]
+        self._first_gates = lane * _GATES
+        self._zero_levels = (lane * len(_LEVELS) + _TOP_LEVEL).repeat(STEP_BYTES).astype(np.float32)
+        self._weights = np.tile(weights.astype(np.float32), lanes)
+        self._errors = np.tile(1 - _PROBABILITIES, lanes).astype(np.float32)
         # How many bits were given each level. A bit at level -n is one that level n got wrong.
         self._seen = np.zeros((lanes, len(_LEVELS)))
 
     def mean_weights(self) -> np.ndarray:
-        return self._weights.reshape(PREDICTORS, -1, _GATES)[:, :-1].mean(axis=1)
+        return self._weights.reshape(PREDICTORS, -1, _GATES).mean(axis=1)
 
     def read(self, tile: Tile, paths: np.ndarray) -> np.ndarray:
         """Predict a tile and learn from it, step by step. Returns the bits that each lane took."""
-        predictions = tile.predictions(paths)
-        lane = np.arange(len(tile.lengths), dtype=np.int16)[:, None]
-        gates = np.where(tile.repeats < 256, _GATES - 1, np.minimum(tile.word_lengths, _GATES - 2))
-        gates += np.where(tile.live, lane, len(self._seen)) * _GATES
-
-        bits = np.zeros(len(lane))
-        for start in range(0, tile.lengths[0], STEP_BYTES):
-            lanes, step = np.count_nonzero(tile.lengths > start), slice(start, start + STEP_BYTES)
-            inputs = predictions[:, :lanes, step].astype(np.float32).reshape(PREDICTORS, 2, -1)
-            levels = self._mix(inputs, gates[:lanes, step].astype(np.intp).ravel())
-            bits[:lanes] += self._refine(levels, lanes)
+        bits = np.zeros(len(tile.lengths))
+        for step in tile.steps(paths):
+            lanes = len(step.lengths)
+            gates = np.where(step.in_repeat, _GATES - 1, np.minimum(step.word_lengths, _GATES - 2))
+            levels = self._mix(step.logits, (gates + self._first_gates[:lanes]).ravel())
+            bits[:lanes] += self._refine(levels, step.lengths)
         return bits
 
     def _mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        """The levels for ``[predictor, half, byte and bit]`` inputs; then a gradient step."""
-        scaled = self._weights[..., None].repeat(4, axis=2) * (_LEVELS_PER_UNIT / LOGIT_SCALE)
-        mixed = np.einsum("phn,pn->hn", inputs, scaled.take(gates, axis=1).reshape(PREDICTORS, -1))
+        """The levels for ``[predictor, bit, byte]`` inputs; then a gradient step."""
+        scaled = self._weights * (_LEVELS_PER_UNIT / LOGIT_SCALE)
+        mixed = np.einsum("pbn,pn->bn", inputs, scaled.take(gates, axis=1, mode="wrap"))
         np.rint(mixed.clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed), out=mixed)
-        mixed += self._zero_levels.take(gates, axis=0).ravel()
+        mixed += self._zero_levels[: len(gates)]
         levels = mixed.astype(np.intp)
-        slopes = np.einsum("phn,hn->pn", inputs, self._errors.take(levels))
-        by_byte = slopes[:, 0::4] + slopes[:, 1::4] + slopes[:, 2::4] + slopes[:, 3::4]
-        pulls = np.array([np.bincount(gates, own, self._weights.shape[1]) for own in by_byte])
+        slopes = np.einsum("pbn,bn->pn", inputs, self._errors.take(levels, mode="wrap"))
+        pulls = np.zeros_like(self._weights)
+        for pull, slope in zip(pulls, slopes):
+            np.add.at(pull, gates, slope)
         self._weights += (pulls * _LEARNING_RATE / LOGIT_SCALE).clip(-_LARGEST_STEP, _LARGEST_STEP)
         return levels
 
-    def _refine(self, levels: np.ndarray, lanes: int) -> np.ndarray:
+    def _refine(self, levels: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each lane's bits under its probability map, which then learns from these levels."""
-        seen = self._seen[:lanes]
-        given = np.bincount(levels.ravel(), minlength=seen.size)[: seen.size].reshape(seen.shape)
+        seen = self._seen[: len(lengths)]
+        given = np.bincount(levels.ravel(), minlength=seen.size).reshape(seen.shape)
+        # Filler has no predictions, so all its bits came out at even odds.
+        given[:, _TOP_LEVEL] -= 8 * (STEP_BYTES - lengths)
         right = seen + _MAP_PRIOR_BITS * _PROBABILITIES
         refined = right / (right + right[:, ::-1])
         seen += given
