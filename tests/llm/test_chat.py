@@ -116,12 +116,24 @@ def test_odd_rows_are_gathered_in_a_fixed_order(spark):
     rows += [(None, 0, "user", "twice")] * 2
     schema = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
     gathered = gather_turns(frame(spark, schema, rows).withColumn("turns", F.lit(0)))
-    assert dict(gathered.collect()) == {
-        1: [("", ""), ("user", "a"), ("user", "b"), ("user", "last")],
-        None: [("user", "twice")] * 2,
+    assert {(row.conv_id, row.part): row.turns for row in gathered.collect()} == {
+        (1, 0): [("", ""), ("user", "a"), ("user", "b")],
+        (1, None): [("user", "last")],
+        (None, 0): [("user", "twice")] * 2,
     }
 
 
+def test_a_huge_conversation_is_formatted_in_parts_that_make_up_the_whole(spark):
+    rows = spark.range(1000).selectExpr(
+        "7 AS conv_id", "id AS turn", "'user' AS role", "concat('</s>', id) AS text", "0 AS part"
+    )
+    parts, (whole,) = (
+        format_chats(gather_turns(rows, size)).orderBy("part").collect() for size in (64, 1000)
+    )
+    assert max(part.formatted.count(ChatTemplate.turn_end) for part in parts) == 64
+    assert "".join(part.formatted for part in parts) == whole.formatted
+
+
 def test_unmapped_records_stay_null_and_no_python_runs(records):
     formatted = format_chats(canonical_turns(records))
     assert bag(formatted.where("layout IS NULL"), "formatted", "loss_spans") == {(None, None): 5}

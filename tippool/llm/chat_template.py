@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tippool.llm.corpus import let, text_or_empty
 
+PART_TURNS = 256
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -51,17 +53,21 @@ def _overlap(first: str, second: str) -> bool:
     return starts_inside or (first != second and second in first)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """One ``conv_id`` with its ``turns`` from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """The ``turns`` of each ``conv_id`` and ``part``, from its ``turn``, ``role`` and ``text``.
 
-    Null roles and texts become empty. Null turn numbers come last, ties are ordered by role and
-    text, and repeated rows are repeated turns. Rows without an id form one conversation. Like any
-    training example, a conversation must fit in one row.
+    A part spans ``part_turns`` turn numbers, so a huge conversation is spread over many tasks. Its
+    parts' formatted texts, in order, make up that of the whole. Turns without a number form a null
+    part, which comes last. Null roles and texts become empty, ties are ordered by role and text,
+    and repeated rows are repeated turns. Rows without an id form one conversation.
     """
+    if part_turns < 1:
+        raise ValueError("A part needs at least one turn.")
     turn = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn.alias("said"))))
+    ordered = F.sort_array(F.collect_list(F.struct("turn", turn.alias("said"))))
+    parted, keys = rows.withColumn("part", F.expr(f"turn DIV {part_turns}")), ("conv_id", "part")
     # Lists don't shrink by being gathered before the shuffle, so they are gathered only after it.
-    return rows.repartition("conv_id").groupBy("conv_id").agg(ordered["said"].alias("turns"))
+    return parted.repartition(*keys).groupBy(*keys).agg(ordered["said"].alias("turns"))
 
 
 def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
