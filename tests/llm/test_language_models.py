@@ -1,6 +1,9 @@
 """Context mixing is a true probability model that learns, and the unigram yardstick is exact."""
 
-from math import isfinite
+import random
+from collections import Counter
+from math import isfinite, log
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +11,14 @@ import pytest
 
 from tests.llm.support import by_sql, documents, prose
 from tippool.llm import queries
-from tippool.llm.bit_predictors import Tile, branch_logits, count_contexts, lane_groups, path_logits
-from tippool.llm.context_mixing import _Mixers, train_context_model
+from tippool.llm.bit_predictors import Tile, events_of, lane_groups
+from tippool.llm.context_counts import Counts, _summed, count_contexts
+from tippool.llm.context_mixing import (
+    _Mixers,
+    code_lengths,
+    score_with_context_model,
+    train_context_model,
+)
 from tippool.llm.corpus import in_fold, read_corpus
 from tippool.llm.unigrams import count_unigrams, score_with_unigrams
 
@@ -18,7 +27,9 @@ TRAINING = [prose(seed, 150) for seed in range(200)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_model(documents(spark, TRAINING).repartition(5), slot_bits=16)
+    trained = train_context_model(documents(spark, TRAINING).repartition(5))
+    counts = _summed(trained.counts.stored.toArrow())
+    return SimpleNamespace(trained=trained, weights=trained.weights, counts=counts)
 
 
 def encoded(texts):
@@ -26,7 +37,7 @@ def encoded(texts):
 
 
 def bits_per_byte(model, *texts):
-    bits, sizes = model.code_lengths(encoded(texts))
+    bits, sizes = code_lengths(encoded(texts), model.weights, model.counts.predict)
     return bits / sizes
 
 
@@ -39,9 +50,41 @@ def assert_same_scores(rows, expected):
 
 
 def test_the_tasks_counts_add_up_to_those_of_the_whole_corpus(model):
-    counts = np.zeros((2**16, 16), np.uint32)
-    count_contexts(encoded(TRAINING), counts)
-    assert np.array_equal(model.logits, branch_logits(counts))
+    counts = Counts.of(encoded(TRAINING))
+    assert np.array_equal(model.counts.events, counts.events)
+    assert np.array_equal(model.counts.times, counts.times)
+
+
+def test_contexts_keep_their_own_counts_among_millions(spark):
+    # Random letters, made up so that nearly every context of five bytes is new.
+    pick = random.Random(0)
+    texts = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=3000)) for _ in range(500)]
+    counts = _summed(count_contexts(documents(spark, texts)).stored.toArrow())
+    assert np.count_nonzero(np.diff(counts.events >> 8)) > 2**21
+
+    def grams(text):
+        padded = f"\n\n\n\n\n{text}\n".encode()
+        return [int.from_bytes(padded[at : at + 6], "big") for at in range(len(padded) - 5)]
+
+    def times(prefix, shift):
+        return sum(seen[gram] for gram in range(prefix << shift, prefix + 1 << shift)) + 0.2
+
+    seen, probe = Counter(gram for text in texts for gram in grams(text)), texts[0][:99] + prose(1)
+    expected = [
+        round(8 * log(times(gram >> shift, shift) / times(gram >> shift ^ 1, shift)))
+        for gram in grams(" ".join(probe.lower().split()))
+        for shift in range(7, -1, -1)
+    ]
+    _, after_five_bytes, _ = events_of(encoded([probe]))
+    assert counts.predict(after_five_bytes).view(np.int8).tolist() == expected
+
+
+@pytest.mark.parametrize("common_events", [0, 2000, 2**20])
+def test_contexts_that_are_joined_score_like_those_that_are_broadcast(spark, model, common_events):
+    texts = ["", TRAINING[0], prose(500)[::-1], *(prose(seed, seed) for seed in range(300, 320))]
+    scored = score_with_context_model(documents(spark, texts), model.trained, common_events)
+    found = [row.bits_per_byte for row in sorted(scored.collect())]
+    assert found == pytest.approx(bits_per_byte(model, *texts), rel=1e-9)
 
 
 @pytest.mark.parametrize("text", ["", prose(500, 60), prose(500, 30) * 3])
@@ -50,7 +93,7 @@ def test_the_probabilities_of_all_next_bytes_sum_to_one(model, text):
     data, length = tile.data.repeat(256, axis=0), tile.lengths[0]
     Tile(data, tile.lengths).symbols[:, length - 1] = np.arange(256)
     without, with_last = (
-        _Mixers(model.weights, 256).read(Tile(data, np.full(256, size)), path_logits(model.logits))
+        _Mixers(model.weights, 256).read(Tile(data, np.full(256, size)), model.counts.predict)
         for size in (length - 1, length)
     )
     assert np.exp2(without - with_last).sum() == pytest.approx(1)

@@ -1,38 +1,39 @@
 """Predictors of a text's next bit, for context mixing.
 
-Three predictors look their context up in one hashed table of counts from the corpus: the last two
-bytes, the last five, and the word so far. A fourth learns from the text itself: where the twelve
+Three predictors look their context up in the counts from the corpus: the last two bytes, the last
+five, and the word so far. A fourth learns from the text itself: where the twelve
 bytes before a word have preceded one before, it expects what followed then.
 
-Bytes are predicted in halves. A slot of the table counts the 16 half-bytes seen in one context,
-which gives the odds at each of the 15 branchings of their binary tree. All predictions here are log
-odds in favour of the bit that really follows, in units of ``1 / LOGIT_SCALE``.
+All predictions here are log odds in favour of the bit that really follows, in units of
+``1 / LOGIT_SCALE``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, spans
+from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, scramble, spans
 
 END = ord("\n")
 PREDICTORS = 4
 LOGIT_SCALE = 8
 STEP_BYTES = 128
 
+# Gives the log odds of the eight bits of each of some ``Tile.events``, packed into 64 bits.
+Predict = Callable[[np.ndarray], np.ndarray]
+
 _LANES = 64
 _WINDOW_BITS = 14
 _HISTORY_BYTES = 16
 _BLOCK_BYTES = 2**22
 _STRIP_BYTES = 2**16
 _TO_TOP_BYTE = np.array([[24], [16], [8], [0]], np.int32)
-_PSEUDO_COUNT = 0.2
 _REPEAT_LOGIT = 2 * LOGIT_SCALE
-# Large odd numbers, one per hashed context. A hash is the high bits of a product with one.
+# Large odd numbers. A hash is the high bits of a product with one.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -97,23 +98,18 @@ class Tile:
             yield start, Tile(data, np.minimum(self.lengths[:lanes] - start, width))
             start += width
 
-    def cells(self, slot_bits: int) -> Iterator[np.ndarray]:
-        """For each hashed context in turn, the table cell of every high and then low half-byte."""
+    def events(self) -> Iterator[np.ndarray]:
+        """For each kind of context in turn, every byte below a 56-bit key of its context."""
         recent, older = map(np.ascontiguousarray, self._history)
         unused_bits = 8 * (_HISTORY_BYTES - self.word_lengths)
+        lengths = self.word_lengths.astype(np.uint64)
         # NumPy gives zero for a shift of 64 bits or more.
-        word = older >> unused_bits.astype(np.uint64)
-        word *= _MULTIPLIERS[0]
+        word = scramble(scramble(older >> unused_bits.astype(np.uint64)) + lengths)
         word += recent >> ((unused_bits - 64) * (unused_bits > 64)).astype(np.uint64)
-        high, low = (self.symbols >> 4).astype(np.int32), self.symbols & 15
-        # The low half's slot depends on the high half too, and lies near the first in memory.
-        to_low_cell = (high + 1) << 4 | low
-        for context, multiplier in zip((recent >> 48, recent >> 24, word), _MULTIPLIERS):
-            context *= multiplier
-            context >>= 64 - slot_bits
-            slot = context.astype(np.int32) << 4
-            yield slot | high
-            yield slot ^ to_low_cell
+        # Contexts of a fixed length fit in the key with that length, so no two of them share one.
+        for length in (2, 5):
+            yield (recent >> 64 - 8 * length | length << 40) * _MULTIPLIERS[1] << 8 | self.symbols
+        yield word * _MULTIPLIERS[2] >> 8 << 8 | self.symbols
 
     @cached_property
     def repeats(self) -> np.ndarray:
@@ -135,26 +131,23 @@ class Tile:
         differences[later] = symbols[later] ^ symbols[earlier]
         return differences.reshape(starts_word.shape)
 
-    def steps(self, paths: np.ndarray) -> Iterator[Step]:
-        """The predictions for each ``STEP_BYTES`` bytes in turn, given the ``path_logits``."""
+    def steps(self, predict: Predict) -> Iterator[Step]:
+        """The predictions for each ``STEP_BYTES`` bytes in turn."""
         for first, strip in self.strips():
             repeats = self.repeats[: len(strip.lengths), first : first + strip.symbols.shape[1]]
-            halves = strip._packed_predictions(paths, repeats)
+            halves = strip._packed_predictions(predict, repeats)
             for start in range(0, strip.lengths[0], STEP_BYTES):
                 lengths = np.minimum(strip.lengths[strip.lengths > start] - start, STEP_BYTES)
                 own = np.s_[..., : len(lengths), start : start + STEP_BYTES]
                 logits = _unpacked(halves[own])
                 yield Step(logits, strip.word_lengths[own], repeats[own] < 256, lengths)
 
-    def _packed_predictions(self, paths: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    def _packed_predictions(self, predict: Predict, repeats: np.ndarray) -> np.ndarray:
         """Four bits' log odds at ``[predictor and half, lane, byte]``, and zeros for filler."""
-        look_ups = chain(
-            zip(repeat(paths), self.cells(len(paths).bit_length() - 5)),
-            zip(_REPEAT_PATHS, repeat(repeats.astype(np.intp))),
-        )
         halves = np.empty((2 * PREDICTORS, *self.symbols.shape), np.int32)
-        for half, (table, cells) in zip(halves, look_ups):
-            table.take(cells, out=half, mode="clip")
+        for pair, events in zip(halves.reshape(PREDICTORS, 2, -1), self.events()):
+            pair[:] = predict(events.ravel()).view(np.int32).reshape(-1, 2).T
+        _REPEAT_PATHS.take(repeats, axis=1, out=halves[-2:], mode="clip")
         halves *= self.live.astype(np.int32)
         return halves
 
@@ -194,40 +187,15 @@ def _tiles(texts: list[np.ndarray]) -> Iterator[Tile]:
         yield Tile(data, np.array(lengths))
 
 
-def count_contexts(texts: pa.Array, counts: np.ndarray, weight: int = 1) -> None:
-    """Add every half-byte of the texts to ``counts[slot, half-byte]``, in each of its contexts."""
-    slot_bits, amount = len(counts).bit_length() - 1, counts.dtype.type(weight)
+def events_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ``Tile.events`` of every byte of the texts, some at a time."""
     for _, tiles in lane_groups(texts):
         for _, strip in chain.from_iterable(tile.strips() for tile in tiles):
-            amounts = (strip.live * amount).ravel()
-            for cells in strip.cells(slot_bits):
-                np.add.at(counts.ravel(), cells.ravel(), amounts)
-
-
-def branch_logits(counts: np.ndarray) -> np.ndarray:
-    """The log odds of a one at ``[slot, branching]``; branching b leads to 2b and 2b + 1."""
-    logits = np.zeros(counts.shape, np.int8)
-    seen = np.flatnonzero(counts.any(axis=1))
-    for slots in np.array_split(seen, len(seen) // 2**14 + 1):
-        below = counts[slots].astype(np.float32)
-        for first in (8, 4, 2, 1):
-            zeros, ones = below[:, 0::2], below[:, 1::2]
-            odds = LOGIT_SCALE * np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-            logits[slots, first : 2 * first] = np.rint(odds).clip(-127, 127)
-            below = zeros + ones
-    return logits
-
-
-def path_logits(logits: np.ndarray) -> np.ndarray:
-    """For each table cell, the predictions of its half-byte's four bits, packed for one look-up."""
-    leaves, depths = np.arange(16, 32)[:, None], np.arange(4)
-    paths = logits.take((leaves >> (4 - depths)).ravel(), axis=1)
-    paths *= np.where(leaves >> (3 - depths) & 1, 1, -1).astype(np.int8).ravel()
-    return paths.view(np.int32).ravel()
+            yield from (events[strip.live] for events in strip.events())
 
 
 def _repeat_paths() -> np.ndarray:
-    """Like ``path_logits``, by half and ``Tile.repeats``. A guess lapses at its first wrong bit."""
+    """Packed log odds, by half and ``Tile.repeats``. A guess lapses at its first wrong bit."""
     so_far = np.arange(257)[:, None] >> np.arange(7, -1, -1)
     logits = np.select([so_far == 0, so_far == 1], [_REPEAT_LOGIT, -_REPEAT_LOGIT])
     return logits.astype(np.int8).view(np.int32).T.copy()

@@ -10,27 +10,33 @@ starts afresh from the trained model and no bit is seen before it is predicted.
 therefore a true code length, which depends on no other text being scored.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tippool.llm.bit_predictors import (
     LOGIT_SCALE,
     PREDICTORS,
     STEP_BYTES,
+    Predict,
     Tile,
-    branch_logits,
-    count_contexts,
     lane_groups,
-    path_logits,
+)
+from tippool.llm.context_counts import (
+    CorpusCounts,
+    Predictions,
+    count_contexts,
+    packed_gaps,
+    page_ranges,
+    shares_of,
+    unpacked,
 )
 from tippool.llm.corpus import text_bytes
 from tippool.llm.workers import supply_workers
@@ -46,71 +52,94 @@ _PROBABILITIES = 1 / (1 + np.exp(-_LEVELS / _LEVELS_PER_UNIT))
 # The probability map trusts the mixer as much as this many bits of its own experience.
 _MAP_PRIOR_BITS = 512
 
-_PAGES = 1024
+_BLOCK_BYTES = 7 * 2**20
 _WARM_UP_PASSES = 3
 _WARM_UP_TEXT_BYTES = 2**14
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The corpus's ``branch_logits``, and the starting ``[predictor, gate]`` weights."""
+    """The corpus's stored counts, and the starting ``[predictor, gate]`` weights."""
 
-    logits: np.ndarray
+    counts: CorpusCounts
     weights: np.ndarray
 
-    @cached_property
-    def _paths(self) -> np.ndarray:
-        return path_logits(self.logits)
-
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text takes, and the bytes that they stand for."""
-        bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for rows, tiles in lane_groups(texts):
-            mixers = _Mixers(self.weights, len(rows))
-            for tile in tiles:
-                unfinished = rows[: len(tile.lengths)]
-                bits[unfinished] += mixers.read(tile, self._paths)
-                sizes[unfinished] += tile.lengths
-        return bits, sizes
-
 
-def train_context_model(
-    docs: DataFrame, slot_bits: int = 20, warm_up_texts: int = 256
-) -> ContextModel:
-    """Count the contexts of all texts in ``2 ** slot_bits`` slots, and warm the mixer up.
+def train_context_model(docs: DataFrame, warm_up_texts: int = 256) -> ContextModel:
+    """Count every context of all texts under its own key, and warm the mixer up.
 
-    The model takes 16 bytes per slot to broadcast, and a task five times that. Only the starting
-    weights come from a sample: ``warm_up_texts`` whole texts of up to 16 KiB, whose own counts are
-    withheld meanwhile so that the mixer meets them as new. Without texts, all bits are even odds.
+    Only the starting weights come from a sample: ``warm_up_texts`` whole texts of up to 16 KiB,
+    whose own counts are withheld meanwhile so that the mixer meets them as new. Without texts, the
+    corpus predictors give all bits even odds.
     """
-    if not 10 <= slot_bits <= 26:
-        raise ValueError("slot_bits must be from 10 to 26.")
-    supply_workers(docs.sparkSession)
+    counts = count_contexts(docs)
     texts = docs.select(text_bytes().alias("text"))
     short = texts.where(F.length("text") <= _WARM_UP_TEXT_BYTES)
     drawn = short.orderBy(F.xxhash64("text")).limit(warm_up_texts).collect()
     sample = pa.array([bytes(row.text) for row in drawn], pa.binary())
-    logits, without_sample = _logits_with_and_without(sample, _corpus_counts(texts, slot_bits))
-    return ContextModel(logits, _warm_weights(sample, path_logits(without_sample)))
+    return ContextModel(counts, _warm_weights(sample, counts.as_if_unseen(sample).predict))
 
 
-def score_with_context_model(docs: DataFrame, model: ContextModel) -> DataFrame:
+def score_with_context_model(
+    docs: DataFrame, model: ContextModel, common_events: int = 3 * 2**20
+) -> DataFrame:
     """Add ``score``, the log10 probability of each text, and its ``bits_per_byte``.
 
     A text is its words, with A to Z lower-cased and single spaces between, and then an end mark
-    that counts as a byte. A null or empty text is the end mark alone. Nothing is shuffled.
+    that counts as a byte. A null or empty text is the end mark alone.
+
+    Predictions for at most ``common_events`` frequent pairs of context and byte are broadcast. The
+    documents are shuffled into blocks, and each block gets all its other predictions by a join with
+    the stored counts. So ``common_events`` changes the cost, but no score.
     """
     supply_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(ContextModel(model.logits, model.weights))
+    common = docs.sparkSession.sparkContext.broadcast(model.counts.commonest(common_events))
+    weights, pages = model.weights, model.counts.pages
+
+    def ask(block: pa.Table) -> pa.Table:
+        rare, number = common.value.lacking(_texts_of(block)), block["block"][0].as_py()
+        rows = [(number, page, packed_gaps(rare[some])) for page, some in page_ranges(rare, pages)]
+        row_type = pa.struct({"block": pa.int32(), "page": pa.int32(), "events": pa.binary()})
+        return pa.Table.from_struct_array(pa.array(rows, row_type))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        # Answers come in the order of the questions, which are cheaper to redo than to send back.
+        texts, logits = _texts_of(block), map(unpacked, answers.sort_by("page")["logits"])
+        asked = common.value.lacking(texts)
+        rare = Predictions(asked, np.concatenate([*logits])) if len(asked) else None
+        bits, sizes = code_lengths(texts, weights, partial(common.value.predict, others=rare))
+        return pa.table({"doc": block["doc"], "bits": bits, "size": sizes})
+
+    identity = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    dealt = docs.select(
+        F.pmod(identity, shares_of(docs, _BLOCK_BYTES)).cast("int").alias("block"),
+        F.struct("*").alias("doc"),
+    )
+    questions = dealt.groupBy("block").applyInArrow(ask, "block int, page int, events binary")
+    answered = dealt.groupBy("block").cogroup(model.counts.answer(questions).groupBy("block"))
+    schema = StructType([dealt.schema["doc"]]).add("bits", "double").add("size", "long")
+    columns = {name: F.col("doc")[name] for name in docs.columns}
+    columns |= {"score": -log10(2) * F.col("bits"), "bits_per_byte": F.col("bits") / F.col("size")}
+    coded = answered.applyInArrow(score, schema)
+    return coded.select(*(value.alias(name) for name, value in columns.items()))
 
-    @F.arrow_udf("bits double, size bigint")
-    def code_length(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(shared.value.code_lengths(texts), ["bits", "size"])
 
-    coded = code_length(text_bytes())
-    return docs.withColumns(
-        {"score": -log10(2) * coded["bits"], "bits_per_byte": coded["bits"] / coded["size"]}
-    )
+def code_lengths(
+    texts: pa.Array, weights: np.ndarray, predict: Predict
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each text takes, and the bytes that they stand for."""
+    bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for rows, tiles in lane_groups(texts):
+        mixers = _Mixers(weights, len(rows))
+        for tile in tiles:
+            unfinished = rows[: len(tile.lengths)]
+            bits[unfinished] += mixers.read(tile, predict)
+            sizes[unfinished] += tile.lengths
+    return bits, sizes
+
+
+def _texts_of(block: pa.Table) -> pa.Array:
+    return pc.struct_field(block["doc"], "text").cast(pa.binary()).fill_null(b"").combine_chunks()
 
 
 class _Mixers:
@@ -129,10 +158,10 @@ class _Mixers:
     def mean_weights(self) -> np.ndarray:
         return self._weights.reshape(PREDICTORS, -1, _GATES).mean(axis=1)
 
-    def read(self, tile: Tile, paths: np.ndarray) -> np.ndarray:
+    def read(self, tile: Tile, predict: Predict) -> np.ndarray:
         """Predict a tile and learn from it, step by step. Returns the bits that each lane took."""
         bits = np.zeros(len(tile.lengths))
-        for step in tile.steps(paths):
+        for step in tile.steps(predict):
             lanes = len(step.lengths)
             gates = np.where(step.in_repeat, _GATES - 1, np.minimum(step.word_lengths, _GATES - 2))
             levels = self._mix(step.logits, (gates + self._first_gates[:lanes]).ravel())
@@ -165,49 +194,12 @@ class _Mixers:
         return (given * np.log(refined)).sum(axis=1) / -log(2)
 
 
-def _logits_with_and_without(sample: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    whole = branch_logits(counts)
-    count_contexts(sample, counts, weight=-1)
-    return whole, branch_logits(counts)
-
-
-def _warm_weights(sample: pa.Array, paths: np.ndarray) -> np.ndarray:
+def _warm_weights(sample: pa.Array, predict: Predict) -> np.ndarray:
     weights = np.full((PREDICTORS, _GATES), 0.3, np.float32)
     for _ in range(_WARM_UP_PASSES):
         for rows, tiles in lane_groups(sample):
             mixers = _Mixers(weights, len(rows))
             for tile in tiles:
-                mixers.read(tile, paths)
+                mixers.read(tile, predict)
             weights = mixers.mean_weights()
     return weights
-
-
-def _corpus_counts(texts: DataFrame, slot_bits: int) -> np.ndarray:
-    """Each task counts into a table of its own, and a shuffle sums the tables page by page."""
-
-    def as_batch(pages: dict[int, np.ndarray]) -> pa.RecordBatch:
-        compressor = zstandard.ZstdCompressor(level=1)
-        packed = [compressor.compress(counts.tobytes()) for counts in pages.values()]
-        columns = [pa.array(pages.keys(), pa.int32()), pa.array(packed, pa.binary())]
-        return pa.record_batch(columns, ["page", "counts"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2**slot_bits, 16), np.uint32)
-        for batch in batches:
-            count_contexts(batch["text"], counts)
-        yield as_batch({n: page for n, page in enumerate(counts.reshape(_PAGES, -1)) if page.any()})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros(16 * 2**slot_bits // _PAGES, np.uint64))
-        for batch in batches:
-            for page, packed in zip(batch["page"].to_pylist(), batch["counts"]):
-                sums[page] += np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32)
-        yield as_batch({page: total.astype(np.float32) for page, total in sums.items()})
-
-    schema = "page int, counts binary"
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partial = texts.mapInArrow(count, schema).repartition(min(tasks, _PAGES), "page")
-    table = np.zeros((2**slot_bits, 16), np.float32)
-    for page, packed in partial.mapInArrow(add, schema).collect():
-        table.reshape(_PAGES, -1)[page] = np.frombuffer(zstandard.decompress(packed), np.float32)
-    return table
