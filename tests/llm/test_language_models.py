@@ -92,8 +92,9 @@ def test_the_probabilities_of_all_next_bytes_sum_to_one(model, text):
     ((_, (tile,)),) = lane_groups(encoded([text]))
     data, length = tile.data.repeat(256, axis=0), tile.lengths[0]
     Tile(data, tile.lengths).symbols[:, length - 1] = np.arange(256)
+    guesses, predict = tile.guesses.repeat(256, axis=0), model.counts.predict
     without, with_last = (
-        _Mixers(model.weights, 256).read(Tile(data, np.full(256, size)), model.counts.predict)
+        _Mixers(model.weights, 256).read(Tile(data, np.full(256, size), guesses), predict)
         for size in (length - 1, length)
     )
     assert np.exp2(without - with_last).sum() == pytest.approx(1)
@@ -104,6 +105,24 @@ def test_unseen_prose_costs_less_than_scrambled_and_more_than_repeated_text(mode
     assert 3 * repeated < usual < 2.5 < scrambled / 2
 
 
+@pytest.mark.parametrize(
+    "passage", [prose(500, 3000) + " ", "".join(prose(500).split())], ids=["far", "unspaced"]
+)
+def test_a_repeat_is_cheap_however_far_back_and_without_spaces(model, passage):
+    once, repeated = bits_per_byte(model, passage, passage * 9)
+    assert 3 * repeated < once
+
+
+def test_a_guess_is_what_last_followed_the_same_twelve_bytes():
+    text = "".join(random.Random(0).choices("ab", k=40_000))
+    padded, followers, expected = "\n" * 12 + text + "\n", {}, []
+    for at in range(len(text) + 1):
+        expected.append(followers.get(padded[at : at + 12], 256))
+        followers[padded[at : at + 12]] = ord(padded[at + 12])
+    ((_, tiles),) = lane_groups(encoded([text]))
+    assert [guess for tile in tiles for guess in tile.guesses[tile.live]] == expected
+
+
 def test_both_the_mixer_and_the_map_gain_by_adapting_to_a_strange_text(model, monkeypatch):
     backwards = prose(500, 6000)[::-1]
     with_both = bits_per_byte(model, backwards)

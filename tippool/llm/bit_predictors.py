@@ -1,8 +1,8 @@
 """Predictors of a text's next bit, for context mixing.
 
 Three predictors look their context up in the counts from the corpus: the last two bytes, the last
-five, and the word so far. A fourth learns from the text itself: where the twelve
-bytes before a word have preceded one before, it expects what followed then.
+five, and the word so far. A fourth learns from the text itself: where the last twelve bytes have
+come before, however far back, it expects what followed then.
 
 All predictions here are log odds in favour of the bit that really follows, in units of
 ``1 / LOGIT_SCALE``.
@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, scramble, spans
+from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, scramble
 
 END = ord("\n")
 PREDICTORS = 4
@@ -32,6 +32,7 @@ _HISTORY_BYTES = 16
 _BLOCK_BYTES = 2**22
 _STRIP_BYTES = 2**16
 _TO_TOP_BYTE = np.array([[24], [16], [8], [0]], np.int32)
+_NO_GUESS = 256
 _REPEAT_LOGIT = 2 * LOGIT_SCALE
 # Large odd numbers. A hash is the high bits of a product with one.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -55,10 +56,12 @@ class Tile:
     """The same window of several texts, one to a lane, each after the bytes that precede it.
 
     ``lengths`` tells how many bytes of each lane are to be predicted; the rest is filler.
+    ``guesses`` has the byte that an earlier passage suggests for each; counting needs none.
     """
 
     data: np.ndarray
     lengths: np.ndarray
+    guesses: np.ndarray | None = None
 
     @property
     def symbols(self) -> np.ndarray:
@@ -113,23 +116,8 @@ class Tile:
 
     @cached_property
     def repeats(self) -> np.ndarray:
-        """Each byte XOR the one that an earlier passage of its window suggests, or else 256."""
-        recent, older = self._history
-        starts_word = self._ends_word[:, _HISTORY_BYTES - 1 : -1].copy()
-        starts_word[:, 0] = True
-        starts = np.flatnonzero(starts_word & self.live)
-        lane = starts // starts_word.shape[1]
-        place = starts - lane * starts_word.shape[1]
-        before = recent[lane, place] + (older[lane, place] >> 32) * _MULTIPLIERS[0]
-        # Sorting by context, lane and place brings each word next to its latest forerunner.
-        keys = (before * _MULTIPLIERS[1] >> 28).astype(np.int64) * len(self.data) + lane
-        key, word = np.divmod(np.sort(keys * len(starts) + np.arange(len(starts))), len(starts))
-        matched = np.flatnonzero(key[1:] == key[:-1])
-        lengths = np.diff(starts, append=starts_word.size)[word[matched + 1]]
-        earlier, later = (spans(starts[word[matched + step]], lengths) for step in (0, 1))
-        symbols, differences = self.symbols.ravel(), np.full(starts_word.size, 256, np.int16)
-        differences[later] = symbols[later] ^ symbols[earlier]
-        return differences.reshape(starts_word.shape)
+        """Each byte XOR the one that an earlier passage of its text suggests, or else 256."""
+        return np.minimum(self.guesses ^ self.symbols, _NO_GUESS)
 
     def steps(self, predict: Predict) -> Iterator[Step]:
         """The predictions for each ``STEP_BYTES`` bytes in turn."""
@@ -159,7 +147,9 @@ def _unpacked(halves: np.ndarray) -> np.ndarray:
     return bits.astype(np.float32).reshape(PREDICTORS, 8, -1)
 
 
-def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
+def lane_groups(
+    texts: pa.Array, guessing: bool = True
+) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
     """Groups of texts of like length: their row numbers, longest first, and their tiles in order.
 
     A text is read as its lower-cased words with single spaces between them, and then ``END``.
@@ -171,10 +161,11 @@ def lane_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
         for first in range(0, len(by_length), _LANES):
             rows = by_length[first : first + _LANES]
             lanes = [data[offsets[row] : offsets[row + 1]] for row in rows]
-            yield block.start + rows, _tiles(lanes)
+            yield block.start + rows, _tiles(lanes, guessing)
 
 
-def _tiles(texts: list[np.ndarray]) -> Iterator[Tile]:
+def _tiles(texts: list[np.ndarray], guessing: bool) -> Iterator[Tile]:
+    guessed = [_guesses(text) for text in texts] if guessing else []
     window = 2**_WINDOW_BITS
     for start in range(0, len(texts[0]) + 1, window):
         lengths = [min(len(text) + 1 - start, window) for text in texts if len(text) >= start]
@@ -184,12 +175,33 @@ def _tiles(texts: list[np.ndarray]) -> Iterator[Tile]:
         for lane, text in zip(data, texts):
             part = text[start - history : start + width]
             lane[_HISTORY_BYTES - history :][: len(part)] = part
-        yield Tile(data, np.array(lengths))
+        guesses = np.full((len(lengths), width), _NO_GUESS, np.int16)
+        for lane, own, length in zip(guesses, guessed, lengths):
+            lane[:length] = own[start : start + length]
+        yield Tile(data, np.array(lengths), guesses)
+
+
+def _guesses(text: np.ndarray) -> np.ndarray:
+    """For each byte of a whole text and its end, what last followed the same twelve bytes."""
+    size = len(text) + 1
+    data = np.full(12 + size, END, np.uint8)
+    data[12:-1] = text
+    older, recent = np.ndarray(size, "<u4", data, 0, (1,)), np.ndarray(size, "<u8", data, 4, (1,))
+    # Sorting by context and place brings each byte next to its latest forerunner.
+    place_mask = np.uint64(2 ** size.bit_length() - 1)
+    keys = scramble(recent + older * _MULTIPLIERS[1]) & ~place_mask
+    keys |= np.arange(size, dtype=np.uint64)
+    keys.sort()
+    matched = np.flatnonzero(keys[1:] ^ keys[:-1] <= place_mask)
+    earlier, later = ((keys[matched + step] & place_mask).astype(np.intp) for step in (0, 1))
+    guesses = np.full(size, _NO_GUESS, np.int16)
+    guesses[later] = data[12:][earlier]
+    return guesses
 
 
 def events_of(texts: pa.Array) -> Iterator[np.ndarray]:
     """The ``Tile.events`` of every byte of the texts, some at a time."""
-    for _, tiles in lane_groups(texts):
+    for _, tiles in lane_groups(texts, guessing=False):
         for _, strip in chain.from_iterable(tile.strips() for tile in tiles):
             yield from (events[strip.live] for events in strip.events())
 
