@@ -14,6 +14,7 @@ from tippool.llm import queries
 from tippool.llm.bit_predictors import Tile, events_of, lane_groups
 from tippool.llm.context_counts import Counts, _summed, count_contexts
 from tippool.llm.context_mixing import (
+    _distinct_sample,
     _Mixers,
     code_lengths,
     score_with_context_model,
@@ -132,6 +133,16 @@ def test_both_the_mixer_and_the_map_gain_by_adapting_to_a_strange_text(model, mo
     assert with_both < with_the_mixer < bits_per_byte(model, backwards)
 
 
+def test_a_corpus_of_only_long_texts_warms_the_mixer_up(spark):
+    weights = train_context_model(documents(spark, [prose(n, 3000) for n in range(3)])).weights
+    assert not np.allclose(weights, 0.3)
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_warm_up(spark):
+    plain, copied = (_distinct_sample(documents(spark, TRAINING * n), 20) for n in (1, 30))
+    assert plain == copied and len(copied.unique()) == 20
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it(model):
     texts = ["", prose(1, 6000), "x" * 2**14, *(prose(seed, seed) for seed in range(100))]
     alone = [bits_per_byte(model, text)[0] for text in texts]

@@ -54,7 +54,6 @@ _MAP_PRIOR_BITS = 512
 
 _BLOCK_BYTES = 7 * 2**20
 _WARM_UP_PASSES = 3
-_WARM_UP_TEXT_BYTES = 2**14
 
 
 @dataclass(frozen=True)
@@ -68,15 +67,12 @@ class ContextModel:
 def train_context_model(docs: DataFrame, warm_up_texts: int = 256) -> ContextModel:
     """Count every context of all texts under its own key, and warm the mixer up.
 
-    Only the starting weights come from a sample: ``warm_up_texts`` whole texts of up to 16 KiB,
+    Only the starting weights come from a sample: ``warm_up_texts`` distinct texts of any length,
     whose own counts are withheld meanwhile so that the mixer meets them as new. Without texts, the
     corpus predictors give all bits even odds.
     """
     counts = count_contexts(docs)
-    texts = docs.select(text_bytes().alias("text"))
-    short = texts.where(F.length("text") <= _WARM_UP_TEXT_BYTES)
-    drawn = short.orderBy(F.xxhash64("text")).limit(warm_up_texts).collect()
-    sample = pa.array([bytes(row.text) for row in drawn], pa.binary())
+    sample = _distinct_sample(docs, warm_up_texts)
     return ContextModel(counts, _warm_weights(sample, counts.as_if_unseen(sample).predict))
 
 
@@ -194,6 +190,14 @@ class _Mixers:
         return (given * np.log(refined)).sum(axis=1) / -log(2)
 
 
+def _distinct_sample(docs: DataFrame, size: int) -> pa.Array:
+    """The hashes are drawn first, so no other text moves."""
+    texts = docs.select(F.xxhash64(text_bytes()).alias("draw"), text_bytes().alias("text"))
+    lowest = [row.draw for row in texts.select("draw").distinct().orderBy("draw").head(size)]
+    drawn = texts.where(F.col("draw").isin(lowest)).distinct().collect()
+    return pa.array([bytes(row.text) for row in sorted(drawn)], pa.binary())
+
+
 def _warm_weights(sample: pa.Array, predict: Predict) -> np.ndarray:
     weights = np.full((PREDICTORS, _GATES), 0.3, np.float32)
     for _ in range(_WARM_UP_PASSES):
