@@ -1,6 +1,8 @@
 """The classifier on held-out documents, unseen spellings and odd rows."""
 
+import random
 from collections import Counter
+from string import ascii_lowercase
 from zlib import crc32
 
 import pytest
@@ -34,6 +36,19 @@ def test_unseen_misspellings_share_the_vectors_of_their_subwords(spark):
     assert bag(drop_toxic(unseen, model)) == bag(unseen.where("doc_id < 2"))
 
 
+def test_the_rarest_insults_of_a_large_vocabulary_are_learned(spark):
+    # Insults of random letters, made up for the test. Rare ones share no subword with common ones.
+    pick = random.Random(0)
+    common = ["".join(pick.choices(ascii_lowercase, k=14)) for _ in range(280)]
+    rare = ["".join(pick.choices("αβγδεζηθικλμνξοπρστυφχψω", k=14)) for _ in range(20)]
+    added = [f" {insult}" * 3 for insult in common * 6 + rare * 4] + [""] * 8000
+    docs = documents(spark, [prose(n, 10) + words for n, words in enumerate(added)])
+    labels = table(spark, "labels", [(n, int(bool(words))) for n, words in enumerate(added)])
+    model = train_toxicity(docs, labels)
+    unseen = documents(spark, [prose(-1, 10) + f" {insult}" * 3 for insult in ["", *rare]])
+    assert [row.predicted for row in score_toxicity(unseen, model).collect()] == [0] + [1] * 20
+
+
 def test_held_out_labels_and_row_order_change_no_score(spark, tmp_path_factory):
     flipped = [(n, toxic ^ (crc32(str(n).encode()) % 4 == 2)) for n, toxic in LABELS]
     first, second = (

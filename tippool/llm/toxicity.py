@@ -46,12 +46,11 @@ _PRIOR_TEXTS = np.array([9.0, 1.0])
 class Training:
     """How the classifier is fitted.
 
-    ``sample_rows`` bounds the labelled documents used and ``subwords`` the vectors learned. So
-    they bound what is gathered for the fit; the texts themselves stay on the executors.
+    ``sample_rows`` bounds the labelled documents used, and so what is gathered for the fit; the
+    texts themselves stay on the executors. The number of vectors follows from their evidence.
     """
 
     sample_rows: int = 30_000
-    subwords: int = 8192
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.05
@@ -83,7 +82,7 @@ def train_toxicity(
     """
     supply_workers(docs.sparkSession)
     sample = materialize(_labelled_sample(docs, labels, training), "toxicity-sample")
-    buckets = _telling_subwords(sample, training.subwords)
+    buckets = _telling_subwords(sample)
 
     def bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +150,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     )
 
 
-def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
-    """The buckets that are most surely commoner in toxic texts, by a likelihood-ratio test."""
+def _telling_subwords(sample: DataFrame) -> np.ndarray:
+    """All buckets that are surely commoner in toxic texts, by a likelihood-ratio test."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros((2, 2**_BUCKET_BITS), np.int32)
@@ -175,8 +174,7 @@ def _telling_subwords(sample: DataFrame, limit: int) -> np.ndarray:
     evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
     odds_ratio = share / (1 - share) * ((1 - usual) / usual)
     telling = counts.where((odds_ratio > _LEAST_ODDS_RATIO) & (evidence > _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "bucket").limit(limit)
-    return np.sort(np.array([row.bucket for row in best.collect()], np.int64))
+    return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _count_uses(texts: pa.Array, toxic: np.ndarray, uses: np.ndarray) -> None:
