@@ -4,13 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast
 
 from tests.llm.support import by_sql, documents, table, write_corpus
 from tests.support import bag
 from tippool.llm import queries
 from tippool.llm.corpus import read_corpus
 from tippool.llm.decontamination import benchmark_matches, drop_contaminated
-from tippool.llm.postings import PositionalIndex
+from tippool.llm.postings import Phrases, PositionalIndex
 
 
 def plain_matches(words, item, size, slop):
@@ -68,6 +69,22 @@ def test_matches_depend_on_neither_segments_nor_blocks(spark, tmp_path, slop):
     }
 
 
+def test_blocks_are_made_by_tasks_and_broadcast_one_at_a_time(spark, tmp_path, monkeypatch):
+    texts = [f"passage number {n}" for n in range(3)]
+    index = PositionalIndex.build(documents(spark, texts), f"{tmp_path}/index")
+    calls = []
+
+    def noted(method):
+        return lambda *arguments: calls.append(method.__name__) or method(*arguments)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted(spark.sparkContext.broadcast))
+    monkeypatch.setattr(Broadcast, "destroy", noted(Broadcast.destroy))
+    monkeypatch.setattr(Phrases, "windows_of", noted(Phrases.windows_of))
+    matches = benchmark_matches(index, table(spark, "benchmark", enumerate(texts)), block_bytes=20)
+    assert bag(matches, "doc_key.doc_id", "item_id") == Counter((n, str(n)) for n in range(3))
+    assert calls == ["broadcast", "destroy"] * 3
+
+
 def test_only_the_contaminated_one_of_two_rows_without_an_id_goes(spark, odd_corpus):
     docs = read_corpus(spark, odd_corpus)
     kept = drop_contaminated(docs, read_corpus(spark, odd_corpus, "benchmark"))

@@ -1,7 +1,7 @@
 """Finding the passages of benchmark items in a corpus, through its positional index."""
 
+import pickle
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tippool.llm.corpus import drop_documents, text_bytes
 from tippool.llm.postings import Phrases, PositionalIndex
+from tippool.llm.words import ranges_weighing
+from tippool.llm.workers import supply_workers
 from tippool.operators.skew.joins import join_groups
 from tippool.storage.files import Location
-from tippool.storage.scratch import scratch_folder
+from tippool.storage.scratch import materialize, scratch_folder
 
 WINDOW_WORDS = 10
 BENCHMARK_BLOCK_BYTES = 2**23
@@ -28,15 +30,12 @@ def benchmark_matches(
 
     An item of fewer words than a window is one window, and one without words matches nothing. Item
     ids are taken as strings, a null one as empty. The benchmark meets the index in blocks of
-    ``block_bytes``, which bounds each broadcast; every block costs one scan of the index.
+    ``block_bytes``, which tasks prepare and of which only one is broadcast at a time; every block
+    costs one scan of the index.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("A window needs at least one word, and the slop cannot be negative.")
-    found = (
-        index.search(Phrases.windows_of(item_ids, texts, window_words), slop)
-        for item_ids, texts in _benchmark_blocks(benchmark, block_bytes)
-    )
-    return reduce(DataFrame.unionByName, found)
+    return index.search(_phrase_blocks(benchmark, window_words, block_bytes), slop)
 
 
 def contamination_report(index: PositionalIndex, matches: DataFrame) -> DataFrame:
@@ -74,18 +73,28 @@ def drop_contaminated(
     return kept
 
 
-def _benchmark_blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The ids and texts of the distinct items, a block at a time. There is always a last block."""
+def _phrase_blocks(benchmark: DataFrame, window_words: int, size: int) -> Iterator[Phrases]:
+    """The windows of the distinct items. Tasks store the blocks, which are fetched one by one."""
+    supply_workers(benchmark.sparkSession)
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := [*batches]):
+            return
+        share = pa.concat_batches(batches)
+        for block in ranges_weighing(share["bytes"].to_numpy(), size):
+            own = Phrases.windows_of(share["item_id"][block], share["text"][block], window_words)
+            yield pa.record_batch({"phrases": [pickle.dumps(own)]})
+
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    item_ids, texts, filled = [], [], 0
-    for own_id, text in benchmark.select(item_id, text_bytes()).distinct().toLocalIterator():
-        if texts and filled + len(own_id) + len(text) > size:
-            yield pa.array(item_ids, pa.string()), pa.array(texts, pa.binary())
-            item_ids, texts, filled = [], [], 0
-        item_ids.append(own_id)
-        texts.append(text)
-        filled += len(own_id) + len(text)
-    yield pa.array(item_ids, pa.string()), pa.array(texts, pa.binary())
+    items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text")).distinct()
+    items = items.withColumn("bytes", F.octet_length("item_id") + F.octet_length("text"))
+    # A task's share is a fifth short of a block, so that it seldom spills into a second one.
+    tasks = (items.agg(F.sum("bytes")).first()[0] or 0) * 5 // (4 * size) + 1
+    prepared = items.repartition(tasks, "item_id", "text").mapInArrow(prepare, "phrases binary")
+    stored = materialize(prepared.withColumn("block", F.monotonically_increasing_id()), "phrases")
+    for (block,) in stored.select("block").collect():
+        (row,) = stored.where(F.col("block") == block).collect()
+        yield pickle.loads(row.phrases)
 
 
 def _words_covered(spans: Column) -> Column:

@@ -5,7 +5,7 @@ megabytes of text, and holds the positions of every term within it. No list grow
 however frequent its word, and neither building nor searching shuffles anything.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from tippool.llm.words import (
     spans,
 )
 from tippool.llm.workers import supply_workers
+from tippool.storage.scratch import scratch_folder
 
 SEGMENT_BYTES = 2**22
 
@@ -36,6 +37,7 @@ _SEGMENT = (
     f"doc_keys array<{DOC_KEY}>, doc_words array<int>,"
     " terms array<binary>, frequencies array<int>, positions array<int>"
 )
+_MATCH = f"doc_key {DOC_KEY}, item_id string, start bigint, end bigint, exact boolean"
 # Segments are large rows, so sizes are checked after each one. Version 2 stores lists as deltas.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -103,16 +105,24 @@ class PositionalIndex:
         listed = self.segments.select(F.inline(F.arrays_zip("doc_keys", "doc_words")))
         return listed.selectExpr("doc_keys AS doc_key", "bigint(doc_words) AS n_words")
 
-    def search(self, phrases: Phrases, slop: int = 0) -> DataFrame:
+    def search(self, phrase_blocks: Iterable[Phrases], slop: int = 0) -> DataFrame:
         """Where the phrases occur: ``doc_key``, ``item_id``, words ``start`` to before ``end``.
 
         An occurrence runs from a phrase's first word to the earliest place by which the others have
         followed in order. It may hold up to ``slop`` other words, and is ``exact`` if it has none.
-        Touching occurrences of one item and exactness are mostly merged. The phrases are broadcast.
+        Touching occurrences of one item and exactness are mostly merged.
+
+        One block of phrases is broadcast at a time, and released once its matches are stored.
         """
         spark = self.segments.sparkSession
         supply_workers(spark)
-        shared = spark.sparkContext.broadcast(phrases)
+        folder = scratch_folder(spark, "matches")
+        for phrases in phrase_blocks:
+            self._append_matches(phrases, slop, folder)
+        return spark.read.schema(_MATCH).parquet(folder)
+
+    def _append_matches(self, phrases: Phrases, slop: int, folder: str) -> None:
+        shared = self.segments.sparkSession.sparkContext.broadcast(phrases)
 
         def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -120,8 +130,10 @@ class PositionalIndex:
                     segment = _Segment(*(column[row].values for column in batch.columns))
                     yield from segment.search(shared.value, slop)
 
-        schema = f"doc_key {DOC_KEY}, item_id string, start bigint, end bigint, exact boolean"
-        return self.segments.mapInArrow(matches, schema)
+        try:
+            self.segments.mapInArrow(matches, _MATCH).write.mode("append").parquet(folder)
+        finally:
+            shared.destroy()
 
 
 def _inverted(docs: pa.RecordBatch) -> pa.RecordBatch:
