@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_rows import ODD_ROWS
-from tests.support import DataFolder
+from tests.support import DataFolder, shuffles
 from tippool.session import session_builder
 from tippool.storage.warehouse import Warehouse
 
@@ -58,3 +59,16 @@ def odd_data(small_data, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def times_shuffled(monkeypatch):
+    """Tells how many shuffles have moved a column, over all writes to the table of some name."""
+    moves, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *arguments, **options):
+        moves.extend((path, columns) for _, columns in shuffles(writer._df))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda table, column: sum(table in path and column in moved for path, moved in moves)

@@ -75,6 +75,19 @@ def _counted(rows) -> Counter:
     return Counter(tuple(value if value == value else nan for value in row) for row in rows)
 
 
+def shuffles(rows) -> list[tuple[int, set[str]]]:
+    """For each shuffle that is planned for a DataFrame, its partitions and the columns it moves."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            found.append((node.outputPartitioning().numPartitions(), {*node.schema().fieldNames()}))
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

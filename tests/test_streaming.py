@@ -135,6 +135,16 @@ def test_a_late_shift_revises_its_colleagues_shares(spark, warehouse, tmp_path,
     assert listed(table, "employee_name", "total_payout") == expected
 
 
+def test_a_batch_shuffles_its_shifts_once(spark, warehouse, tmp_path, times_shuffled):
+    shifts, tips = Inbox(spark, tmp_path, "shifts"), Inbox(spark, tmp_path, "daily_tips")
+    shifts.deliver(shift("Ana"), shift("Ben"))
+    tips.deliver(takings(100.0))
+    start_payouts(warehouse, shifts.stream, tips.stream).awaitTermination()
+    assert listed(live_payouts(warehouse), "total_payout") == [(9.5,), (9.5,)]
+    assert times_shuffled("received_shifts", "employee_name") == 0
+    assert times_shuffled("live_payouts", "employee_name") == 1
+
+
 def test_late_punches_close_shifts_and_withdraw_alerts(spark, warehouse, tmp_path, stop_and_resume):
     inbox, clock = Inbox(spark, tmp_path, "clock_punches"), TimeClock(warehouse)
     evening = [punch(1, "Ana", "clock_in", "20"), punch(2, "Ben", "clock_in", "20:30")]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tippool.functions.times import on_dates
 from tippool.operators.pay.payouts import split_pools
-from tippool.operators.skew.joins import join_groups
 from tippool.schemas import DAY
 from tippool.settings import GRATUITY_RATE
 from tippool.storage.files import Location
@@ -62,10 +61,11 @@ def payouts_of(
     """The payouts of some distinct venue-days, which all lie on the given dates.
 
     Each is computed from all its raw rows, since one late shift changes every colleague's share.
+    They come laid out by date.
     """
     of_venues = venue_filter(venue_days)
     raw = (table.read(dates).where(of_venues) for table in (shifts, daily_tips))
-    return split_pools(*(join_groups(rows, venue_days, DAY, "semi") for rows in raw), rate)
+    return split_pools(*raw, rate, venue_days, by_date=True)
 
 
 @contextmanager

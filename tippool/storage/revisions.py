@@ -4,10 +4,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tippool.operators.skew.joins import join_groups
+from tippool.operators.skew.joins import drop_listed
 from tippool.storage.table import Table
 
 # The batch under which compaction files the rows of all earlier ones.
@@ -45,11 +45,17 @@ class RevisedTable:
         schema = {**self.shape.schema, "is_marker": "boolean", "batch_id": "bigint"}
         return replace(self.shape, schema=schema, subfolders=["batch_id"])
 
+    def as_laid_out(self) -> "RevisedTable":
+        """The same table, for revisions whose tasks already hold a few dates each."""
+        return replace(self, shape=self.shape.as_laid_out())
+
     def revise(self, batch_id: int, rows: DataFrame, groups: DataFrame | None = None) -> None:
         """Make ``rows`` the content of their groups, and empty any others among ``groups``."""
         rows = rows.select(*self.shape.schema, F.lit(False).alias("is_marker"))
         if groups is not None:
             markers = groups.select(*self.group, F.lit(True).alias("is_marker"))
+            if not self.shape.rebalanced:
+                markers = markers.hint("rebalance", *self.shape.partition_columns)
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self.revisions.overwrite(rows.withColumn("batch_id", F.lit(batch_id)))
 
@@ -65,10 +71,16 @@ class RevisedTable:
         )
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        revision = F.struct(*self.newest_by, "batch_id")
-        newest = stored.groupBy(*self.group).agg(F.max(revision).alias("newest"))
-        rows = join_groups(stored.where("NOT is_marker"), newest, self.group)
-        return rows.where(revision >= F.col("newest"))
+        """The outdated revisions are found by their keys alone, so current rows hardly move."""
+        revision, key = F.struct(*self.newest_by, "batch_id"), [*self.group, "revision"]
+        stored = stored.dropna(subset=self.group).withColumn("revision", revision)
+        outdated = (
+            stored.groupBy(*key)
+            .agg(F.expr("bool_or(NOT is_marker) AS has_rows"))
+            .withColumn("newest", F.max("revision").over(Window.partitionBy(*self.group)))
+            .where("has_rows AND revision < newest")
+        )
+        return drop_listed(stored.where("NOT is_marker"), outdated, key).drop("revision")
 
 
 def dates_in_several_batches(table: Table, before: date) -> list[date]:

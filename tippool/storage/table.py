@@ -7,7 +7,7 @@ job has succeeded, and other dates are never opened. A table takes one writer at
 import secrets
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -55,6 +55,11 @@ class Table:
     subfolders: Sequence[str] = ()
     sorted_by: Sequence[str] = ()
     journaled: bool = False
+    rebalanced: bool = field(default=True, compare=False)
+
+    def as_laid_out(self) -> "Table":
+        """The same table, written without a shuffle: each task adds a file to each of its dates."""
+        return replace(self, rebalanced=False)
 
     @property
     def journal(self) -> Journal:
@@ -256,7 +261,7 @@ class Table:
     def _distribute(self, rows: DataFrame, files_per_date: Mapping[date, int] | None) -> DataFrame:
         """Rebalancing gives small dates one file each and spreads large ones over many tasks."""
         if not files_per_date:
-            return rows.hint("rebalance", *self.partition_columns)
+            return rows.hint("rebalance", *self.partition_columns) if self.rebalanced else rows
         dates = F.array(*map(day_literal, files_per_date))
         files = F.map_from_arrays(dates, F.lit([*files_per_date.values()]))
         own_file = F.pmod(F.xxhash64(*self.schema), files[F.col(self.date_column)])

@@ -49,13 +49,16 @@ def start_payouts(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         saves = [
-            partial(table.overwrite, batch.where(F.col("dataset") == dataset))
+            partial(table.as_laid_out().overwrite, batch.where(F.col("dataset") == dataset))
             for dataset, table in received.items()
         ]
         dates = {day for written in side_by_side(warehouse.spark, *saves) for day in written.dates}
-        touched = batch.select(*DAY).distinct()
-        payouts = payouts_of(touched, dates, *received.values(), rate)
-        live_payouts(warehouse).revise(batch_id, payouts, touched)
+        touched = batch.select(*DAY).distinct().persist()
+        try:
+            payouts = payouts_of(touched, dates, *received.values(), rate)
+            live_payouts(warehouse).as_laid_out().revise(batch_id, payouts, touched)
+        finally:
+            touched.unpersist()
 
     return for_each_batch(arrivals, warehouse, "payouts", every, apply)
 
