@@ -37,13 +37,15 @@ def suggest_hours(shifts: DataFrame, cutoff: date) -> DataFrame:
     )
     is_earlier = F.col("shift_date") < cutoff
     hours = F.expr(f"least(greatest(rint(hours_worked * 100), 1) / 100, {LONGEST_SHIFT_HOURS})")
-    history = settled.where(is_earlier).where("hours_worked > 0").withColumn("hours", hours)
+    is_history = is_earlier & (F.col("hours_worked") > 0)
     # These hours take at most 2,400 different values, which bounds the histogram.
     median = F.coalesce(F.percentile("hours", 0.5, F.col("count")), F.lit(EXPECTED_HOURS))
-    baseline = history.groupBy("hours").count().agg(median)
+    baseline = settled.where(is_history).groupBy(hours.alias("hours")).count().agg(median)
 
+    gathered = gather_if_even(settled, PERSON)
+    history = gathered.where(is_history).withColumn("hours", hours)
     examples = (
-        settled.groupBy(*SHIFT, "start_minute")
+        gathered.groupBy(*SHIFT, "start_minute")
         .agg(
             F.expr("max(if(hours_worked > 0, hours_worked, NULL)) AS actual_hours"),
             F.bool_or("is_open").alias("is_open"),
@@ -67,8 +69,7 @@ def suggest_hours(shifts: DataFrame, cutoff: date) -> DataFrame:
 def _habits(history: DataFrame) -> DataFrame:
     """Each person's medians, over one row per date so that the calendar bounds the group."""
     return (
-        gather_if_even(history, PERSON)
-        .groupBy(*PERSON_DAY, "start_minute")
+        history.groupBy(*PERSON_DAY, "start_minute")
         .agg(F.max("hours").alias("hours"))
         .groupBy(*PERSON_DAY)
         .agg(

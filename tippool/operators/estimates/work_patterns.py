@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tippool.functions.numbers import exact_sum
 from tippool.operators.pay.hours import read_staged_shifts
-from tippool.operators.skew.balance import spreads_evenly
+from tippool.operators.skew.balance import spreads_evenly, tasks_for
 from tippool.operators.skew.medians import exact_median
 from tippool.schemas import PERSON
 from tippool.storage.scratch import materialize
@@ -26,12 +26,13 @@ def describe_workers(staged: DataFrame, least_shifts: int = 5) -> DataFrame:
         F.expr("avg(hour(clock_in)) AS start_hour"),
         F.expr("avg(int(weekday(shift_date) >= 5)) AS weekend_share"),
     ]
-    people = staged.groupBy(*PERSON)
-    if spreads_evenly(staged, PERSON):
+    tasks = tasks_for(staged.sparkSession, staged.count())
+    if spreads_evenly(staged, PERSON, tasks):
+        people = staged.repartition(tasks, *PERSON).groupBy(*PERSON)
         workers = people.agg(*totals, F.median("hours_worked").alias("median_hours"))
     else:
         medians = exact_median(staged, PERSON, "hours_worked", "median_hours")
-        workers = people.agg(*totals).join(medians, list(PERSON))
+        workers = staged.groupBy(*PERSON).agg(*totals).join(medians, list(PERSON))
     return workers.where(F.col("shifts") >= least_shifts).select(*PERSON, *TRAITS)
 
 

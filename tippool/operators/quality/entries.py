@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tippool.functions.numbers import from_cents, hours_between, is_finite
 from tippool.operators.pay.hours import clock_hours, strip_names
 from tippool.operators.pay.pools import read_pools
-from tippool.operators.skew.balance import spreads_evenly
+from tippool.operators.skew.balance import spreads_evenly, tasks_for
 from tippool.operators.skew.joins import join_groups
 from tippool.operators.skew.medians import exact_median
 from tippool.schemas import DAY, SHIFT
@@ -30,7 +30,9 @@ def find_outlying_pools(pools: DataFrame, deviations: float = 6) -> DataFrame:
     The work is done in cents, where medians are halves or quarters and so exact as doubles.
     """
     venue = ["venue_id"]
-    venues_are_small = spreads_evenly(pools, venue)
+    tasks = tasks_for(pools.sparkSession, pools.count())
+    if venues_are_small := spreads_evenly(pools, venue, tasks):
+        pools = pools.repartition(tasks, *venue)
 
     def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
         if venues_are_small:
