@@ -31,3 +31,7 @@ def test_medians_are_taken_in_tasks_of_bounded_size(spark, data):
     workers = describe_workers(read_staged_shifts(spark, data))
     for rows in (workers, queries.tip_entry_outliers(spark, data)):
         assert [tasks for tasks, _ in shuffles(rows)] == [TASKS]
+
+
+def test_double_counting_is_measured_in_tasks_of_bounded_size(spark, data):
+    assert [tasks for tasks, _ in shuffles(queries.double_counted_time(spark, data))] == [TASKS]

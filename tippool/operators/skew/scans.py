@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tippool.operators.skew.balance import spreads_evenly
+from tippool.operators.skew.balance import spreads_evenly, tasks_for
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,9 @@ class SlicedWindow:
 
     def adapt_to(self, rows: DataFrame) -> tuple["SlicedWindow", DataFrame]:
         """Do without slices, and gather each group in one task, if no group of the rows is hot."""
-        if spreads_evenly(rows, self.group):
-            return replace(self, slice_by=None), rows.repartition(*self.group)
+        tasks = tasks_for(rows.sparkSession, rows.count())
+        if spreads_evenly(rows, self.group, tasks):
+            return replace(self, slice_by=None), rows.repartition(tasks, *self.group)
         return self, rows
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
