@@ -116,3 +116,11 @@ def test_a_stopped_build_or_another_rate_makes_the_refresh_start_over(built, sto
     assert paid(built) == {"Ana": 19, "Cy": 19, "Di": 19}
     refresh_payouts(built, rate=0.1)
     assert paid(built) == {"Ana": 10, "Cy": 10, "Di": 10}
+
+
+def test_a_refresh_of_whole_dates_shuffles_no_payouts(spark, times_shuffled, built):
+    built.shifts.replace_dates(frame(spark, SHIFTS, [shift("Ben")]), [MONDAY])
+    refresh_payouts(built)
+    assert paid(built) == {"Ben": 19, "Di": 19}
+    assert times_shuffled("daily_payouts", "employee_name") == 2
+    assert times_shuffled("daily_payouts", "total_payout") == 0

@@ -37,15 +37,15 @@ def refresh_payouts(warehouse: Warehouse, rate: float = GRATUITY_RATE) -> None:
     reached, changes = _present_mark(warehouse, rate), _changes_due(warehouse, rate)
     if any(change.dates is None for change in changes):
         with building_in_full(warehouse, rate):
-            payouts = split_pools(*(own.read() for own in raw), rate)
-            table.replace_all(payouts.withColumn("refreshed", F.lit(False)))
+            payouts = split_pools(*(own.read() for own in raw), rate, by_date=True)
+            table.as_laid_out().replace_all(payouts.withColumn("refreshed", F.lit(False)))
         return
 
     whole = {day for change in changes if change.venue_days is None for day in change.dates}
     partly = {day for change in changes for day in change.dates} - whole
     if whole:
-        payouts = split_pools(*(own.read(whole) for own in raw), rate)
-        table.replace_dates(payouts.withColumn("refreshed", F.lit(True)), whole)
+        payouts = split_pools(*(own.read(whole) for own in raw), rate, by_date=True)
+        table.as_laid_out().replace_dates(payouts.withColumn("refreshed", F.lit(True)), whole)
     if partly:
         listed = (change.venue_days for change in changes if change.venue_days is not None)
         touched = reduce(DataFrame.union, listed).where(on_dates(partly)).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tippool.functions.times import day_literal, on_dates
-from tippool.operators.skew.joins import join_groups
+from tippool.operators.skew.joins import drop_listed
 from tippool.schemas import Schema, ddl
 from tippool.sources.tables import no_rows
 from tippool.storage.files import Location
@@ -149,7 +149,7 @@ class Table:
         """Put ``rows`` in place of the stored rows whose key is among ``groups``."""
         rows = rows.selectExpr(*self.schema)
         self.rewrite(
-            lambda stored: join_groups(stored, groups, groups.columns, "anti").unionByName(rows),
+            lambda stored: drop_listed(stored, groups, groups.columns).unionByName(rows),
             dates,
             touched=groups,
         )

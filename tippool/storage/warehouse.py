@@ -49,7 +49,7 @@ class Warehouse:
             "staging/quarantine", schemas.QUARANTINE, date_column=None, subfolders=["dataset"]
         )
         self.daily_payouts = self.table(
-            "mart/daily_payouts", {**schemas.PAYOUTS, "refreshed": "boolean"}, journaled=True
+            "mart/daily_payouts", {**schemas.PAYOUTS, "refreshed": "boolean"}, **followed
         )
         self.payout_summary = self.table(
             "mart/payout_summary", schemas.PAYOUT_SUMMARY, date_column=None
