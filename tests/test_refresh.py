@@ -124,3 +124,9 @@ def test_a_refresh_of_whole_dates_shuffles_no_payouts(spark, times_shuffled, bui
     assert paid(built) == {"Ben": 19, "Di": 19}
     assert times_shuffled("daily_payouts", "employee_name") == 2
     assert times_shuffled("daily_payouts", "total_payout") == 0
+
+
+def test_a_full_build_shuffles_the_shifts_once(built, times_shuffled):
+    build_warehouse(built)
+    assert paid(built) == {"Ana": 19, "Cy": 19, "Di": 19}
+    assert times_shuffled("daily_payouts", "employee_name") == 1

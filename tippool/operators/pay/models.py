@@ -22,7 +22,7 @@ VIEWS = (
 
 @dataclass(frozen=True)
 class Models:
-    """Five views over the raw tables, and the payouts that follow from them."""
+    """Five views over the raw tables, and their payouts, which may be laid out ``by_date``."""
 
     staged_shifts: DataFrame
     staged_tips: DataFrame
@@ -30,6 +30,7 @@ class Models:
     daily_tip_pool: DataFrame
     employee_daily_hours: DataFrame
     daily_payouts: DataFrame
+    by_date: bool = False
 
     def publish_views(self) -> None:
         """Make the views available to Spark SQL under their names."""
@@ -43,8 +44,12 @@ def derive_models(
     daily_tips: DataFrame,
     audit_log: DataFrame | None = None,
     rate: float = GRATUITY_RATE,
+    by_date: bool = False,
 ) -> Models:
-    """Declare the models over the raw tables. Only the data checks need the audit log."""
+    """Declare the models over the raw tables. Only the data checks need the audit log.
+
+    ``by_date`` lays the payouts out for storage, as in ``split_pools``.
+    """
     staged_shifts = stage_shifts(shifts)
     staged_tips = stage_tips(daily_tips, rate)
     return Models(
@@ -53,7 +58,8 @@ def derive_models(
         staged_audit_log=None if audit_log is None else strip_names(audit_log),
         daily_tip_pool=staged_tips.drop("loaded_at"),
         employee_daily_hours=hours_by_employee(staged_shifts),
-        daily_payouts=split_pools(shifts, daily_tips, rate),
+        daily_payouts=split_pools(shifts, daily_tips, rate, by_date=by_date),
+        by_date=by_date,
     )
 
 

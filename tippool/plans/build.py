@@ -18,9 +18,11 @@ from tippool.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def warehouse_models(warehouse: Warehouse, rate: float = GRATUITY_RATE) -> Models:
+def warehouse_models(
+    warehouse: Warehouse, rate: float = GRATUITY_RATE, by_date: bool = False
+) -> Models:
     """The models over a warehouse's raw tables as they are now."""
-    return derive_models(*(warehouse.raw_table(name).read() for name in RAW_TABLES), rate)
+    return derive_models(*(warehouse.raw_table(name).read() for name in RAW_TABLES), rate, by_date)
 
 
 def stored_payouts(warehouse: Warehouse) -> DataFrame:
@@ -31,7 +33,7 @@ def stored_payouts(warehouse: Warehouse) -> DataFrame:
 def build_warehouse(warehouse: Warehouse, rate: float = GRATUITY_RATE) -> Models:
     """Rebuild the payouts from the warehouse's raw tables, and publish all models by name."""
     with building_in_full(warehouse, rate):
-        models = warehouse_models(warehouse, rate)
+        models = warehouse_models(warehouse, rate, by_date=True)
         built, _ = side_by_side(
             warehouse.spark,
             lambda: build_payouts(warehouse, models),
@@ -45,7 +47,8 @@ def build_payouts(warehouse: Warehouse, models: Models) -> Models:
     """Store the payouts and name the session's views; the returned models read the stored table."""
     models.publish_views()
     payouts = models.daily_payouts.withColumn("refreshed", F.lit(False))
-    written = warehouse.daily_payouts.replace_all(payouts)
+    table = warehouse.daily_payouts
+    written = (table.as_laid_out() if models.by_date else table).replace_all(payouts)
     log.info("Built %d payouts on %d dates", written.rows, len(written.dates))
     return replace(models, daily_payouts=stored_payouts(warehouse))
 

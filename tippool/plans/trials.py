@@ -171,7 +171,7 @@ def daily_close(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def daily_payouts(spark: SparkSession, data_dir: str, rate: float = GRATUITY_RATE) -> DataFrame:
     """Build and return the payout table: everyone's share of the day's gratuity and tips."""
-    models = derive_models(**_history(spark, data_dir, DAILY_DATASETS), rate=rate)
+    models = derive_models(**_history(spark, data_dir, DAILY_DATASETS), rate=rate, by_date=True)
     return build_payouts(Warehouse.in_scratch(spark), models).daily_payouts
 
 
