@@ -159,3 +159,8 @@ def test_only_a_checkpoints_own_folder_is_removed_on_exit(spark, monkeypatch):
     assert checkpoint(spark.range(3)).count() == 3
     (folder,) = doomed
     assert folder.startswith(f"{spark.sparkContext.getCheckpointDir()}/rdd-")
+
+
+def test_tables_are_stored_with_the_denser_compression(table):
+    files = [pq.read_metadata(urlparse(file).path) for file in table.read().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

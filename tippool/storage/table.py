@@ -21,6 +21,9 @@ from tippool.sources.tables import no_rows
 from tippool.storage.files import Location
 from tippool.storage.journal import Change, Journal
 
+# Names, clock times and amounts repeat too loosely for Snappy, Spark's default, to gain much.
+_COMPRESSION = "zstd"
+
 
 class HalfWritten(RuntimeError):
     """A table cannot be read, because a write is swapping its folders or stopped while it was."""
@@ -172,7 +175,7 @@ class Table:
         with self._changing(dates, touched):
             rows, saved = change(self.read(dates)), f"{self._pending}/{uuid4().hex}"
             confined = rows if dates is None else self._confine(rows, dates)
-            self._conform(confined).write.parquet(saved)
+            self._conform(confined).write.parquet(saved, compression=_COMPRESSION)
             self._at(f"{saved}/_DATES").write_json([*(dates or self.stored_dates())])
             ready = self._at(f"{saved}/_READY")
             ready.touch()
@@ -281,6 +284,6 @@ class Table:
             rows.write.option("partitionOverwriteMode", "dynamic")
             # Under the default attempt id, the commit would also adopt a killed job's task files.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .parquet(self.path, mode, partitionBy=self.partition_columns)
+            .parquet(self.path, mode, partitionBy=self.partition_columns, compression=_COMPRESSION)
         )
         return Written(tally.get["rows"], frozenset(map(date.fromisoformat, tally.get["dates"])))
