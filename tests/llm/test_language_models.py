@@ -1,6 +1,7 @@
 """Context mixing is a true probability model that learns, and the unigram yardstick is exact."""
 
 import random
+import tracemalloc
 from collections import Counter
 from math import isfinite, log
 from types import SimpleNamespace
@@ -8,11 +9,12 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.support import by_sql, documents, prose
 from tippool.llm import queries
 from tippool.llm.bit_predictors import Tile, events_of, lane_groups
-from tippool.llm.context_counts import Counts, _summed, count_contexts
+from tippool.llm.context_counts import Counts, Predictions, _summed, count_contexts
 from tippool.llm.context_mixing import (
     _distinct_sample,
     _Mixers,
@@ -165,3 +167,34 @@ def test_words_that_are_joined_score_like_those_that_are_broadcast(spark, odd_co
 
 def test_no_documents_give_no_scores(spark, empty_corpus):
     assert queries.language_model_scores(spark, empty_corpus).isEmpty()
+
+
+def test_counts_are_summed_in_less_memory_than_they_take():
+    events = np.unique(np.random.default_rng(0).integers(2**64, size=200_000, dtype=np.uint64))
+    parts = [Counts(events, np.full(len(events), n)) for n in range(10)]
+    tracemalloc.start()
+    total = Counts.total(parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(total.events, events) and set(total.times) == {45}
+    assert peak < sum(part.events.nbytes + part.times.nbytes for part in parts) / 2
+
+
+def test_every_prediction_is_found_and_no_other_event_gets_one():
+    events = np.unique(np.random.default_rng(0).integers(2**64, size=300_000, dtype=np.uint64))
+    logits = np.arange(len(events), dtype=np.uint64)
+    logits[::2] = 0
+    assert np.array_equal(Predictions(events[1::2], logits[1::2]).predict(events), logits)
+
+
+def test_words_are_not_looked_up_in_the_tasks_that_mix(spark, odd_corpus, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    queries.language_model_scores(spark, odd_corpus)
+    (look_up,) = (plan for plan in plans if "ArrowEvalPython" in plan)
+    assert "InArrow" not in look_up

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -19,13 +18,16 @@ from pyspark.sql import functions as F
 from tippool.llm.bit_predictors import LOGIT_SCALE, events_of
 from tippool.llm.corpus import text_bytes
 from tippool.llm.words import blocks, bounds_of
-from tippool.llm.workers import supply_workers
+from tippool.llm.workers import release_freed_memory, supply_workers
 from tippool.storage.scratch import materialize
 
 _PSEUDO_COUNT = 0.2
 _TEXT_BYTES_PER_PAGE = 2**24
 _SORTED_BYTES = 2**20
 _EVENTS_HELD = 2**22
+# Summing and predicting make many working copies, and so take this many events at a time.
+_EVENTS_AT_ONCE = 2**16
+_SLOT_MULTIPLIER = 0xD6E8FEB86659FD93
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,19 @@ class Counts:
 
     @classmethod
     def total(cls, parts: list["Counts"]) -> "Counts":
+        """The sum of the parts, taken in ranges of keys."""
+        ranges = sum(len(part.events) for part in parts) // _EVENTS_AT_ONCE + 1
+        starts = np.array([(n << 64) // ranges for n in range(ranges)], np.uint64)
+        cuts = [[*np.searchsorted(part.events, starts), len(part.events)] for part in parts]
+        sums = [
+            cls._merged([part[own[n] : own[n + 1]] for part, own in zip(parts, cuts)])
+            for n in range(ranges)
+        ]
+        events, times = ([own.events for own in sums], [own.times for own in sums])
+        return cls(np.concatenate(events), np.concatenate(times))
+
+    @classmethod
+    def _merged(cls, parts: list["Counts"]) -> "Counts":
         events = _chained(part.events for part in parts)
         order = np.argsort(events, kind="stable")
         events, times = events[order], _chained((part.times for part in parts), np.int64)[order]
@@ -52,7 +67,11 @@ class Counts:
 
     def predict(self, events: np.ndarray) -> np.ndarray:
         """The log odds of each event's eight bits, a byte each. Unseen contexts give even odds."""
-        totals, logits = bounds_of(self.times), np.empty((len(events), 8), np.int8)
+        totals, starts = bounds_of(self.times), range(0, len(events), _EVENTS_AT_ONCE)
+        return _chained(self._log_odds(events[n : n + _EVENTS_AT_ONCE], totals) for n in starts)
+
+    def _log_odds(self, events: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        logits = np.empty((len(events), 8), np.int8)
         low = totals[np.searchsorted(self.events, events >> 8 << 8)]
         high = totals[np.searchsorted(self.events, events | 255, "right")]
         for depth, shift in enumerate(range(7, -1, -1)):
@@ -72,12 +91,34 @@ class Predictions:
     logits: np.ndarray
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.events, copy=False)
+    def _index(self) -> list[np.ndarray]:
+        """Hash tables of the events' places. Those that lose a slot in one are in a later one."""
+        tables, left = [], np.arange(len(self.events), dtype=np.int32)
+        while len(left):
+            table, lost = np.full(2 ** (2 * len(left)).bit_length(), -1, np.int32), []
+            for places in np.array_split(left, len(left) // _EVENTS_AT_ONCE + 1):
+                slots = _slots(self.events[places], len(tables), len(table))
+                is_free = table[slots] < 0
+                table[slots[is_free]] = places[is_free]
+                lost.append(places[table[slots] != places])
+            tables.append(table)
+            left = np.concatenate(lost)
+        return tables
+
+    def _places(self, events: np.ndarray, level: int = 0) -> np.ndarray:
+        """Where each event is, or -1. One whose slot is empty cannot be in a later table."""
+        if level == len(self._index) or not len(events):
+            return np.full(len(events), -1)
+        table = self._index[level]
+        places = table.take(_slots(events, level, len(table)), mode="clip").astype(np.intp)
+        unsure = np.flatnonzero(self.events.take(places, mode="clip") != events)
+        unsure = unsure[places[unsure] >= 0]
+        places[unsure] = self._places(events[unsure], level + 1)
+        return places
 
     def predict(self, events: np.ndarray, others: "Predictions | None" = None) -> np.ndarray:
         """Each event's log odds from here, or else from ``others``, or else even odds."""
-        places = self._index.get_indexer(events)
+        places = self._places(events)
         logits = self.logits.take(places) if len(self.logits) else np.zeros_like(events)
         absent = np.flatnonzero(places < 0)
         logits[absent] = others.predict(events[absent]) if others else 0
@@ -85,7 +126,7 @@ class Predictions:
 
     def lacking(self, texts: pa.Array) -> np.ndarray:
         """The distinct events of the texts that are not here, in ascending order."""
-        absent = _chained(own[self._index.get_indexer(own) < 0] for own in events_of(texts))
+        absent = _chained(own[self._places(own) < 0] for own in events_of(texts))
         absent.sort()
         return absent[_run_starts(absent)]
 
@@ -165,7 +206,10 @@ def count_contexts(docs: DataFrame) -> CorpusCounts:
                     held = [Counts.total(held)]
                     if len(held[0].events) > _EVENTS_HELD * 3 // 4:
                         yield as_pages(held.pop())
-        yield as_pages(Counts.total(held))
+            release_freed_memory()
+        held = [Counts.total(held)]
+        yield as_pages(held.pop())
+        release_freed_memory()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = Counts.total([])
@@ -207,6 +251,13 @@ def unpacked(value: pa.BinaryScalar) -> np.ndarray:
     return planes.T.flatten().view(np.uint64)
 
 
+def _slots(events: np.ndarray, level: int, size: int) -> np.ndarray:
+    """Hashes below ``size``, a power of two: the high bits of a product with an odd number."""
+    products = events * np.uint64(pow(_SLOT_MULTIPLIER, level + 1, 2**64))
+    products >>= 65 - size.bit_length()
+    return products.view(np.int64)
+
+
 def _summed(rows: pa.Table | pa.RecordBatch) -> Counts:
     pairs = zip(map(unpacked, rows["events"]), map(unpacked, rows["times"]))
     return Counts.total([Counts(gaps.cumsum(), times.view(np.int64)) for gaps, times in pairs])

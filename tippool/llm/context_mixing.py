@@ -39,7 +39,7 @@ from tippool.llm.context_counts import (
     unpacked,
 )
 from tippool.llm.corpus import text_bytes
-from tippool.llm.workers import supply_workers
+from tippool.llm.workers import release_freed_memory, supply_workers
 
 _GATES = 10
 _LEARNING_RATE = 0.001
@@ -93,12 +93,14 @@ def score_with_context_model(
     weights, pages = model.weights, model.counts.pages
 
     def ask(block: pa.Table) -> pa.Table:
+        release_freed_memory()
         rare, number = common.value.lacking(_texts_of(block)), block["block"][0].as_py()
         rows = [(number, page, packed_gaps(rare[some])) for page, some in page_ranges(rare, pages)]
         row_type = pa.struct({"block": pa.int32(), "page": pa.int32(), "events": pa.binary()})
         return pa.Table.from_struct_array(pa.array(rows, row_type))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_freed_memory()
         # Answers come in the order of the questions, which are cheaper to redo than to send back.
         texts, logits = _texts_of(block), map(unpacked, answers.sort_by("page")["logits"])
         asked = common.value.lacking(texts)

@@ -56,8 +56,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select("doc_id", in_fold(0, 10).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     unigrams = count_unigrams(training)
+    # Chained, the two models would need two Python workers per core. So each reads the texts for
+    # itself, and only their scores meet. Rows that share both id and text share their scores.
+    key = F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("key")
+    base = score_with_unigrams(docs.select("*", key), unigrams)
     mixed = score_with_context_model(docs, train_context_model(training))
-    return score_with_unigrams(mixed, unigrams).select(
+    mixed = mixed.groupBy(key).agg(*(F.min(own).alias(own) for own in ("score", "bits_per_byte")))
+    return base.join(mixed, "key").select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tippool.llm.corpus import text_bytes
 from tippool.llm.words import WHITE_SPACE, Words, blocks, bounds_of, lists, places_in
-from tippool.llm.workers import supply_workers
+from tippool.llm.workers import release_freed_memory, supply_workers
 from tippool.storage.scratch import materialize
 
 PSEUDO_COUNT = 0.1
@@ -39,10 +39,8 @@ def count_unigrams(docs: DataFrame) -> Unigrams:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"]
-            words = [Words.of(texts[own], WHITE_SPACE).terms for own in blocks(texts, _BLOCK_BYTES)]
-            counted = pc.value_counts(pa.chunked_array([*words, pa.repeat(_END, len(texts))]))
-            yield pa.record_batch(counted.flatten(), ["token", "n"])
+            yield _count_tokens(batch["text"])
+            release_freed_memory()
 
     partial = docs.select(text_bytes().alias("text")).mapInArrow(tally, "token binary, n bigint")
     counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "unigrams")
@@ -66,7 +64,9 @@ def score_with_unigrams(docs: DataFrame, model: Unigrams, common_words: int = 2*
     @F.arrow_udf("words bigint, common_log_sum double, rare array<binary>")
     def look_up(texts: pa.Array) -> pa.Array:
         words = (Words.of(texts[block], WHITE_SPACE) for block in blocks(texts, _BLOCK_BYTES))
-        return pa.concat_arrays([_look_up_common(own, shared.value) for own in words])
+        found = pa.concat_arrays([_look_up_common(own, shared.value) for own in words])
+        release_freed_memory()
+        return found
 
     others = docs.drop("text", "n_tokens", "n_known", "base_score").columns
     looked_up = docs.select(
@@ -93,6 +93,12 @@ def score_with_unigrams(docs: DataFrame, model: Unigrams, common_words: int = 2*
     )
 
 
+def _count_tokens(texts: pa.Array) -> pa.RecordBatch:
+    words = [Words.of(texts[own], WHITE_SPACE).terms for own in blocks(texts, _BLOCK_BYTES)]
+    counted = pc.value_counts(pa.chunked_array([*words, pa.repeat(_END, len(texts))]))
+    return pa.record_batch(counted.flatten(), ["token", "n"])
+
+
 def _look_up_common(words: Words, common: pa.Table) -> pa.StructArray:
     coded = words.terms.dictionary_encode()
     places = places_in(coded.dictionary, common["token"])

@@ -1,10 +1,13 @@
-"""Making this library importable by the Python workers of a session."""
+"""Making this library importable by a session's Python workers, and keeping those small."""
 
+import ctypes
 import io
+import sys
 from pathlib import Path
 from threading import Lock
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tippool.storage.files import Location
@@ -32,3 +35,14 @@ def supply_workers(spark: SparkSession) -> None:
         shared.write(content.getvalue())
         context.addPyFile(shared.full_address())
         _supplied_applications.add(context.applicationId)
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers are reused, and their allocators would otherwise hold on to the peak of every earlier
+    step, even while the worker is idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
