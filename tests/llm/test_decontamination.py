@@ -85,6 +85,22 @@ def test_blocks_are_made_by_tasks_and_broadcast_one_at_a_time(spark, tmp_path, m
     assert calls == ["broadcast", "destroy"] * 3
 
 
+def test_a_small_benchmark_takes_one_scan_however_many_partitions(spark, tmp_path, monkeypatch):
+    texts = [f"passage number {n}" for n in range(12)]
+    index = PositionalIndex.build(documents(spark, texts), f"{tmp_path}/index")
+    benchmark = table(spark, "benchmark", enumerate(texts))
+    scans, scan, repartition = [], PositionalIndex._append_matches, type(benchmark).repartition
+
+    def spread_widely(rows, _, *keys):
+        return repartition(rows, 16, *keys)
+
+    monkeypatch.setattr(type(benchmark), "repartition", spread_widely)
+    monkeypatch.setattr(PositionalIndex, "_append_matches", lambda *own: scans.append(scan(*own)))
+    matches = benchmark_matches(index, benchmark)
+    assert bag(matches, "doc_key.doc_id", "item_id") == Counter((n, str(n)) for n in range(12))
+    assert len(scans) == 1
+
+
 def test_only_the_contaminated_one_of_two_rows_without_an_id_goes(spark, odd_corpus):
     docs = read_corpus(spark, odd_corpus)
     kept = drop_contaminated(docs, read_corpus(spark, odd_corpus, "benchmark"))

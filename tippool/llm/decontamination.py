@@ -74,13 +74,15 @@ def drop_contaminated(
 
 
 def _phrase_blocks(benchmark: DataFrame, window_words: int, size: int) -> Iterator[Phrases]:
-    """The windows of the distinct items. Tasks store the blocks, which are fetched one by one."""
+    """The windows of the distinct items. Tasks store the blocks, which are fetched one by one.
+
+    Each block costs a scan of the index, so their number follows the items' bytes alone, and not
+    the number of partitions that the items are spread over.
+    """
     supply_workers(benchmark.sparkSession)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := [*batches]):
-            return
-        share = pa.concat_batches(batches)
+        share = pa.concat_batches([*batches])
         for block in ranges_weighing(share["bytes"].to_numpy(), size):
             own = Phrases.windows_of(share["item_id"][block], share["text"][block], window_words)
             yield pa.record_batch({"phrases": [pickle.dumps(own)]})
@@ -88,9 +90,10 @@ def _phrase_blocks(benchmark: DataFrame, window_words: int, size: int) -> Iterat
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     items = benchmark.select(item_id.alias("item_id"), text_bytes().alias("text")).distinct()
     items = items.withColumn("bytes", F.octet_length("item_id") + F.octet_length("text"))
-    # A task's share is a fifth short of a block, so that it seldom spills into a second one.
-    tasks = (items.agg(F.sum("bytes")).first()[0] or 0) * 5 // (4 * size) + 1
-    prepared = items.repartition(tasks, "item_id", "text").mapInArrow(prepare, "phrases binary")
+    # A share is a fifth short of a block, so that it seldom spills into a second one.
+    shares = (items.agg(F.sum("bytes")).first()[0] or 0) * 5 // (4 * size) + 1
+    dealt = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), shares))
+    prepared = dealt.groupBy("share").applyInArrow(prepare, "phrases binary")
     stored = materialize(prepared.withColumn("block", F.monotonically_increasing_id()), "phrases")
     for (block,) in stored.select("block").collect():
         (row,) = stored.where(F.col("block") == block).collect()
