@@ -187,6 +187,17 @@ def test_every_prediction_is_found_and_no_other_event_gets_one():
     assert np.array_equal(Predictions(events[1::2], logits[1::2]).predict(events), logits)
 
 
+def test_predictions_are_not_looked_up_again_for_every_byte(model):
+    asked = []
+
+    def predict(events):
+        asked.append(len(events))
+        return model.counts.predict(events)
+
+    _, sizes = code_lengths(encoded(prose(n, 500) for n in range(400)), model.weights, predict)
+    assert sum(asked) < sizes.sum() / 2
+
+
 def test_words_are_not_looked_up_in_the_tasks_that_mix(spark, odd_corpus, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 

@@ -4,6 +4,10 @@ Three predictors look their context up in the counts from the corpus: the last t
 five, and the word so far. A fourth learns from the text itself: where the last twelve bytes have
 come before, however far back, it expects what followed then.
 
+A gram is a byte with the five before it. It settles all three contexts, unless the byte is deep in
+a word, after five or more of its bytes. Texts have far fewer distinct grams than bytes, so contexts
+are counted and looked up by gram, and only the words of deep bytes are treated apart.
+
 All predictions here are log odds in favour of the bit that really follows, in units of
 ``1 / LOGIT_SCALE``.
 """
@@ -16,7 +20,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from tippool.llm.words import SPACE, WHITE_SPACE, Words, blocks, flatten, scramble
+from tippool.llm.memo import Memo
+from tippool.llm.words import SPACE, WHITE_SPACE, blocks, flatten, scramble, single_spaced
 
 END = ord("\n")
 PREDICTORS = 4
@@ -29,9 +34,11 @@ Predict = Callable[[np.ndarray], np.ndarray]
 _LANES = 64
 _WINDOW_BITS = 14
 _HISTORY_BYTES = 16
+_GRAM_HISTORY = 5
 _BLOCK_BYTES = 2**22
 _STRIP_BYTES = 2**16
-_TO_TOP_BYTE = np.array([[24], [16], [8], [0]], np.int32)
+_MEMO_BITS = 20
+_NO_GRAM = 2**63
 _NO_GUESS = 256
 _REPEAT_LOGIT = 2 * LOGIT_SCALE
 # Large odd numbers. A hash is the high bits of a product with one.
@@ -72,22 +79,26 @@ class Tile:
         places = np.arange(self.symbols.shape[1], dtype=np.int16)
         return places < self.lengths.astype(np.int16)[:, None]
 
+    @cached_property
+    def filler(self) -> np.ndarray:
+        """The bytes that are not ``live``, numbered across lanes."""
+        return np.flatnonzero(~self.live)
+
     @cached_property
     def word_lengths(self) -> np.ndarray:
         """How many bytes of its word precede each byte, as far as the history reaches."""
         after = np.arange(1, self.data.shape[1] + 1, dtype=np.int16)
-        lengths = after - np.maximum.accumulate(after * self._ends_word, axis=1)
+        lengths = after - np.maximum.accumulate(after * _ends_word(self.data), axis=1)
         return lengths[:, _HISTORY_BYTES - 1 : -1].clip(0, _HISTORY_BYTES)
 
     @property
-    def _ends_word(self) -> np.ndarray:
-        return (self.data == SPACE) | (self.data == END)
+    def grams(self) -> np.ndarray:
+        """Each byte above the five before it, the latest highest."""
+        return self._eights(_HISTORY_BYTES - 7) >> 8 * (7 - _GRAM_HISTORY)
 
-    @property
-    def _history(self) -> tuple[np.ndarray, np.ndarray]:
-        """The eight bytes before each byte and the eight before those, the latest byte highest."""
-        shape, strides = self.symbols.shape, (self.data.strides[0], 1)
-        return tuple(np.ndarray(shape, "<u8", self.data, at, strides) for at in (8, 0))
+    def _eights(self, skipped: int) -> np.ndarray:
+        """For each byte, the eight after ``skipped`` bytes of its history, the latest highest."""
+        return np.ndarray(self.symbols.shape, "<u8", self.data, skipped, (self.data.strides[0], 1))
 
     def strips(self) -> Iterator[tuple[int, "Tile"]]:
         """The tile in stretches that fit the processor's cache, each with its first byte's place.
@@ -103,64 +114,132 @@ class Tile:
 
     def events(self) -> Iterator[np.ndarray]:
         """For each kind of context in turn, every byte below a 56-bit key of its context."""
-        recent, older = map(np.ascontiguousarray, self._history)
-        unused_bits = 8 * (_HISTORY_BYTES - self.word_lengths)
-        lengths = self.word_lengths.astype(np.uint64)
-        # NumPy gives zero for a shift of 64 bits or more.
-        word = scramble(scramble(older >> unused_bits.astype(np.uint64)) + lengths)
-        word += recent >> ((unused_bits - 64) * (unused_bits > 64)).astype(np.uint64)
-        # Contexts of a fixed length fit in the key with that length, so no two of them share one.
-        for length in (2, 5):
-            yield (recent >> 64 - 8 * length | length << 40) * _MULTIPLIERS[1] << 8 | self.symbols
-        yield word * _MULTIPLIERS[2] >> 8 << 8 | self.symbols
+        older, recent = self._eights(0).copy(), self._eights(8).copy()
+        yield from _fixed_events(recent, self.symbols)
+        yield _word_events(older, recent, self.word_lengths, self.symbols)
+
+    def deep_events(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that are deep in a word, numbered across lanes, and their words' events."""
+        places = np.flatnonzero((self.word_lengths >= _GRAM_HISTORY) & self.live)
+        starts = places + places // self.symbols.shape[1] * _HISTORY_BYTES
+        eights = np.ndarray(self.data.size - 7, "<u8", self.data, 0, (1,)).copy()
+        older, recent = eights.take(starts), eights[8:].take(starts)
+        symbols = self.data.ravel()[_HISTORY_BYTES:].take(starts)
+        return places, _word_events(older, recent, self.word_lengths.take(places), symbols)
 
     @cached_property
     def repeats(self) -> np.ndarray:
         """Each byte XOR the one that an earlier passage of its text suggests, or else 256."""
         return np.minimum(self.guesses ^ self.symbols, _NO_GUESS)
 
-    def steps(self, predict: Predict) -> Iterator[Step]:
+    def steps(self, predict: "Predict | ByGram") -> Iterator[Step]:
         """The predictions for each ``STEP_BYTES`` bytes in turn."""
         for first, strip in self.strips():
             repeats = self.repeats[: len(strip.lengths), first : first + strip.symbols.shape[1]]
-            halves = strip._packed_predictions(predict, repeats)
+            packed = strip._packed_predictions(predict, repeats)
             for start in range(0, strip.lengths[0], STEP_BYTES):
                 lengths = np.minimum(strip.lengths[strip.lengths > start] - start, STEP_BYTES)
-                own = np.s_[..., : len(lengths), start : start + STEP_BYTES]
-                logits = _unpacked(halves[own])
+                own = np.s_[: len(lengths), start : start + STEP_BYTES]
+                logits = _unpacked(packed[own])
                 yield Step(logits, strip.word_lengths[own], repeats[own] < 256, lengths)
 
-    def _packed_predictions(self, predict: Predict, repeats: np.ndarray) -> np.ndarray:
-        """Four bits' log odds at ``[predictor and half, lane, byte]``, and zeros for filler."""
-        halves = np.empty((2 * PREDICTORS, *self.symbols.shape), np.int32)
-        for pair, events in zip(halves.reshape(PREDICTORS, 2, -1), self.events()):
-            pair[:] = predict(events.ravel()).view(np.int32).reshape(-1, 2).T
-        _REPEAT_PATHS.take(repeats, axis=1, out=halves[-2:], mode="clip")
-        halves *= self.live.astype(np.int32)
-        return halves
+    def _packed_predictions(self, predict: "Predict | ByGram", repeats: np.ndarray) -> np.ndarray:
+        """Eight bits' log odds at ``[lane, byte, predictor]``, and zeros for filler."""
+        paths = _REPEAT_PATHS.take(repeats.astype(np.intp).ravel(), mode="clip")
+        if isinstance(predict, ByGram):
+            packed = predict.rows_for(self)
+            packed[:, -1] = paths
+        else:
+            packed = np.stack([*(predict(own.ravel()) for own in self.events()), paths], axis=1)
+        packed[self.filler] = 0
+        return packed.reshape(*self.symbols.shape, PREDICTORS)
+
+
+class GramMemos:
+    """One model's predictions for the grams and the deep events that it has met lately."""
+
+    def __init__(self, slot_bits: int = _MEMO_BITS):
+        self.grams, self.deep_events = Memo(PREDICTORS - 1, slot_bits), Memo(1, slot_bits)
+
+
+@dataclass(frozen=True)
+class ByGram:
+    """Asks ``predict`` only about what the ``memos`` lack."""
+
+    predict: Predict
+    memos: GramMemos
+
+    def rows_for(self, tile: Tile) -> np.ndarray:
+        """Packed log odds at ``[lane and byte, predictor]``, but for the repeat predictor's."""
+        grams = tile.grams.ravel()
+        # Filler may spell a gram of another text, which ``predict`` need not know.
+        grams[tile.filler] = _NO_GRAM
+        rows = self.memos.grams.rows_for(grams, self._columns)
+        places, events = tile.deep_events()
+        deep = self.memos.deep_events.rows_for(events, lambda own: [self.predict(own)])
+        rows[:, -2][places] = deep[:, 0]
+        return rows
+
+    def _columns(self, grams: np.ndarray) -> list[np.ndarray]:
+        fixed, shallow, words = gram_events(grams)
+        logits, n = self.predict(np.concatenate([*fixed, words])), len(grams)
+        by_word = np.zeros_like(grams)
+        by_word[shallow] = logits[2 * n :]
+        return [logits[:n], logits[n : 2 * n], by_word]
+
+
+def gram_events(grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The grams' events of fixed length, which grams are not deep, and the word events of those."""
+    lengths, is_deep = np.zeros(len(grams), np.int16), np.ones(len(grams), bool)
+    for at in reversed(range(_GRAM_HISTORY)):
+        is_deep &= ~_ends_word((grams >> 8 * at).astype(np.uint8))
+        lengths += is_deep
+    recent, symbols = grams << 64 - 8 * _GRAM_HISTORY, grams >> 8 * _GRAM_HISTORY
+    shallow = np.flatnonzero(~is_deep)
+    words = _word_events(np.uint64(0), recent[shallow], lengths[shallow], symbols[shallow])
+    return [*_fixed_events(recent, symbols)], shallow, words
+
+
+def _fixed_events(recent: np.ndarray, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    # Contexts of a fixed length fit in the key with that length, so no two of them share one.
+    for length in (2, _GRAM_HISTORY):
+        yield (recent >> 64 - 8 * length | length << 40) * _MULTIPLIERS[1] << 8 | symbols
+
+
+def _word_events(
+    older: np.ndarray, recent: np.ndarray, lengths: np.ndarray, symbols: np.ndarray
+) -> np.ndarray:
+    unused_bits = 8 * (_HISTORY_BYTES - lengths)
+    # NumPy gives zero for a shift of 64 bits or more.
+    word = scramble(scramble(older >> unused_bits.astype(np.uint64)) + lengths.astype(np.uint64))
+    word += recent >> ((unused_bits - 64) * (unused_bits > 64)).astype(np.uint64)
+    return word * _MULTIPLIERS[2] >> 8 << 8 | symbols
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | (data == END)
 
 
-def _unpacked(halves: np.ndarray) -> np.ndarray:
-    """Packed predictions as ``[predictor, bit, lane and byte]``. Shifting beats transposing."""
-    bits = halves.reshape(2 * PREDICTORS, 1, -1) << _TO_TOP_BYTE
-    bits >>= 24
-    return bits.astype(np.float32).reshape(PREDICTORS, 8, -1)
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    """Packed predictions as ``[predictor, bit, lane and byte]``."""
+    bits = packed.view(np.int8).transpose(2, 0, 1)
+    return bits.astype(np.float32, order="C").reshape(PREDICTORS, 8, -1)
 
 
 def lane_groups(
-    texts: pa.Array, guessing: bool = True
+    texts: pa.Array, guessing: bool = True, block_bytes: int = _BLOCK_BYTES
 ) -> Iterator[tuple[np.ndarray, Iterator[Tile]]]:
     """Groups of texts of like length: their row numbers, longest first, and their tiles in order.
 
     A text is read as its lower-cased words with single spaces between them, and then ``END``.
     Later tiles leave out the lanes of texts that have ended.
     """
-    for block in blocks(texts, _BLOCK_BYTES):
-        data, offsets = flatten(Words.of(texts[block], WHITE_SPACE).joined())
-        by_length = np.argsort(-np.diff(offsets), kind="stable")
+    for block in blocks(texts, block_bytes):
+        data, starts, stops = single_spaced(texts[block], WHITE_SPACE)
+        by_length = np.argsort(starts - stops, kind="stable")
         for first in range(0, len(by_length), _LANES):
             rows = by_length[first : first + _LANES]
-            lanes = [data[offsets[row] : offsets[row + 1]] for row in rows]
+            lanes = [data[starts[row] : stops[row]] for row in rows]
             yield block.start + rows, _tiles(lanes, guessing)
 
 
@@ -186,14 +265,16 @@ def _guesses(text: np.ndarray) -> np.ndarray:
     size = len(text) + 1
     data = np.full(12 + size, END, np.uint8)
     data[12:-1] = text
-    older, recent = np.ndarray(size, "<u4", data, 0, (1,)), np.ndarray(size, "<u8", data, 4, (1,))
+    eights = np.ndarray(size + 4, "<u8", data, 0, (1,)).copy()
+    older, recent = eights[:size] & 2**32 - 1, eights[4:]
     # Sorting by context and place brings each byte next to its latest forerunner.
     place_mask = np.uint64(2 ** size.bit_length() - 1)
     keys = scramble(recent + older * _MULTIPLIERS[1]) & ~place_mask
     keys |= np.arange(size, dtype=np.uint64)
     keys.sort()
-    matched = np.flatnonzero(keys[1:] ^ keys[:-1] <= place_mask)
-    earlier, later = ((keys[matched + step] & place_mask).astype(np.intp) for step in (0, 1))
+    (matched,) = (keys[1:] ^ keys[:-1] <= place_mask).nonzero()
+    places = (keys & place_mask).view(np.int64)
+    earlier, later = places[matched], places[1:][matched]
     guesses = np.full(size, _NO_GUESS, np.int16)
     guesses[later] = data[12:][earlier]
     return guesses
@@ -201,16 +282,35 @@ def _guesses(text: np.ndarray) -> np.ndarray:
 
 def events_of(texts: pa.Array) -> Iterator[np.ndarray]:
     """The ``Tile.events`` of every byte of the texts, some at a time."""
+    for strip in _strips_of(texts):
+        yield from (events[strip.live] for events in strip.events())
+
+
+def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of the texts and the word's event of every deep one, each sorted."""
+    most = len(flatten(texts)[0]) + len(texts)
+    grams, deep, filled = np.empty(most, np.uint64), [np.empty(0, np.uint64)], 0
+    for strip in _strips_of(texts):
+        own = strip.grams[strip.live]
+        grams[filled : filled + len(own)] = own
+        filled += len(own)
+        deep.append(strip.deep_events()[1])
+    grams, deep = grams[:filled], np.concatenate(deep)
+    grams.sort()
+    deep.sort()
+    return grams, deep
+
+
+def _strips_of(texts: pa.Array) -> Iterator[Tile]:
     for _, tiles in lane_groups(texts, guessing=False):
-        for _, strip in chain.from_iterable(tile.strips() for tile in tiles):
-            yield from (events[strip.live] for events in strip.events())
+        yield from (strip for _, strip in chain.from_iterable(tile.strips() for tile in tiles))
 
 
 def _repeat_paths() -> np.ndarray:
-    """Packed log odds, by half and ``Tile.repeats``. A guess lapses at its first wrong bit."""
+    """Packed log odds, by ``Tile.repeats``. A guess lapses at its first wrong bit."""
     so_far = np.arange(257)[:, None] >> np.arange(7, -1, -1)
     logits = np.select([so_far == 0, so_far == 1], [_REPEAT_LOGIT, -_REPEAT_LOGIT])
-    return logits.astype(np.int8).view(np.int32).T.copy()
+    return logits.astype(np.int8).view(np.uint64).ravel()
 
 
 _REPEAT_PATHS = _repeat_paths()

@@ -15,19 +15,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tippool.llm.bit_predictors import LOGIT_SCALE, events_of
+from tippool.llm.bit_predictors import LOGIT_SCALE, GramMemos, gram_events, grams_of
 from tippool.llm.corpus import text_bytes
+from tippool.llm.memo import slots_of
 from tippool.llm.words import blocks, bounds_of
 from tippool.llm.workers import release_freed_memory, supply_workers
 from tippool.storage.scratch import materialize
 
 _PSEUDO_COUNT = 0.2
 _TEXT_BYTES_PER_PAGE = 2**24
-_SORTED_BYTES = 2**20
+_SORTED_BYTES = 5 * 2**20
 _EVENTS_HELD = 2**22
 # Summing and predicting make many working copies, and so take this many events at a time.
 _EVENTS_AT_ONCE = 2**16
-_SLOT_MULTIPLIER = 0xD6E8FEB86659FD93
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,23 @@ class Counts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Counts":
-        return cls(*np.unique(_chained(events_of(texts)), return_counts=True))
+        """Count the texts' grams, and give each gram's count to the events that it settles."""
+        grams, deep = map(cls._of_sorted, grams_of(texts))
+        fixed, shallow, words = gram_events(grams.events)
+        parts = [cls._of_weighted(events, grams.times) for events in fixed]
+        return cls.total([*parts, cls._of_weighted(words, grams.times[shallow]), deep])
+
+    @classmethod
+    def _of_sorted(cls, events: np.ndarray) -> "Counts":
+        firsts = _run_starts(events)
+        return cls(events[firsts], np.diff(firsts, append=len(events)))
+
+    @classmethod
+    def _of_weighted(cls, events: np.ndarray, times: np.ndarray) -> "Counts":
+        """Sorted grams that share an event are mostly neighbours, which leaves little to sort."""
+        events, times = _run_sums(events, times)
+        order = np.argsort(events)
+        return cls(*_run_sums(events[order], times[order]))
 
     @classmethod
     def total(cls, parts: list["Counts"]) -> "Counts":
@@ -59,8 +75,7 @@ class Counts:
         events = _chained(part.events for part in parts)
         order = np.argsort(events, kind="stable")
         events, times = events[order], _chained((part.times for part in parts), np.int64)[order]
-        firsts = _run_starts(events)
-        return cls(events[firsts], np.add.reduceat(times, firsts))
+        return cls(*_run_sums(events, times))
 
     def __getitem__(self, some: slice) -> "Counts":
         return Counts(self.events[some], self.times[some])
@@ -90,6 +105,17 @@ class Predictions:
     events: np.ndarray
     logits: np.ndarray
 
+    @classmethod
+    def answered(cls, answers: pa.Table) -> "Predictions":
+        """Those in some rows of ``CorpusCounts.answer``."""
+        events = _chained(unpacked(gaps).cumsum() for gaps in answers["events"])
+        return cls(events, _chained(map(unpacked, answers["logits"])))
+
+    @cached_property
+    def memos(self) -> GramMemos:
+        """For the model that these come from. Once broadcast, they serve all a worker's tasks."""
+        return GramMemos()
+
     @cached_property
     def _index(self) -> list[np.ndarray]:
         """Hash tables of the events' places. Those that lose a slot in one are in a later one."""
@@ -97,7 +123,7 @@ class Predictions:
         while len(left):
             table, lost = np.full(2 ** (2 * len(left)).bit_length(), -1, np.int32), []
             for places in np.array_split(left, len(left) // _EVENTS_AT_ONCE + 1):
-                slots = _slots(self.events[places], len(tables), len(table))
+                slots = slots_of(self.events[places], len(tables), len(table))
                 is_free = table[slots] < 0
                 table[slots[is_free]] = places[is_free]
                 lost.append(places[table[slots] != places])
@@ -110,10 +136,10 @@ class Predictions:
         if level == len(self._index) or not len(events):
             return np.full(len(events), -1)
         table = self._index[level]
-        places = table.take(_slots(events, level, len(table)), mode="clip").astype(np.intp)
-        unsure = np.flatnonzero(self.events.take(places, mode="clip") != events)
-        unsure = unsure[places[unsure] >= 0]
-        places[unsure] = self._places(events[unsure], level + 1)
+        places = table.take(slots_of(events, level, len(table)), mode="clip").astype(np.intp)
+        (unsure,) = ((self.events.take(places, mode="clip") != events) & (places >= 0)).nonzero()
+        if len(unsure):
+            places[unsure] = self._places(events[unsure], level + 1)
         return places
 
     def predict(self, events: np.ndarray, others: "Predictions | None" = None) -> np.ndarray:
@@ -126,9 +152,15 @@ class Predictions:
 
     def lacking(self, texts: pa.Array) -> np.ndarray:
         """The distinct events of the texts that are not here, in ascending order."""
-        absent = _chained(own[self._places(own) < 0] for own in events_of(texts))
-        absent.sort()
-        return absent[_run_starts(absent)]
+        grams, deep_events = _distinct_grams(texts)
+
+        def events() -> Iterator[np.ndarray]:
+            for some in np.array_split(grams, len(grams) // _EVENTS_AT_ONCE + 1):
+                fixed, _, words = gram_events(some)
+                yield from (own[_run_starts(own)] for own in (*fixed, words))
+            yield from np.array_split(deep_events, len(deep_events) // _EVENTS_AT_ONCE + 1)
+
+        return _distinct(own[self._places(own) < 0] for own in events())
 
 
 @dataclass(frozen=True)
@@ -161,17 +193,17 @@ class CorpusCounts:
         return self._gather(withhold)
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """For each ``block``, ``page`` and packed ``events``, the packed ``logits`` of those."""
+        """To each ``block``, ``page`` and packed ``events``, add their packed ``logits``."""
 
         def look_up(asked: pa.Table, page: pa.Table) -> pa.Table:
             lists = [unpacked(events).cumsum() for events in asked["events"]]
             events, places = np.unique(_chained(lists), return_inverse=True)
             logits, bounds = _summed(page).predict(events)[places], bounds_of([*map(len, lists)])
             answers = [packed(logits[start:stop]) for start, stop in zip(bounds, bounds[1:])]
-            return asked.drop_columns("events").append_column("logits", _binary(answers))
+            return asked.append_column("logits", _binary(answers))
 
         paired = questions.groupBy("page").cogroup(self.stored.groupBy("page"))
-        return paired.applyInArrow(look_up, "block int, page int, logits binary")
+        return paired.applyInArrow(look_up, "block int, page int, events binary, logits binary")
 
     def _gather(self, predict_page) -> Predictions:
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +270,7 @@ def page_ranges(events: np.ndarray, pages: int) -> Iterator[tuple[int, slice]]:
 
 def packed(values: np.ndarray) -> bytes:
     """Compress 64-bit values. Bytes of equal significance go together, as they are most alike."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.ravel(), 1)
 
 
 def packed_gaps(events: np.ndarray) -> bytes:
@@ -248,14 +280,16 @@ def packed_gaps(events: np.ndarray) -> bytes:
 
 def unpacked(value: pa.BinaryScalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(value.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.flatten().view(np.uint64)
+    return np.stack(planes, axis=1).view(np.uint64).ravel()
 
 
-def _slots(events: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Hashes below ``size``, a power of two: the high bits of a product with an odd number."""
-    products = events * np.uint64(pow(_SLOT_MULTIPLIER, level + 1, 2**64))
-    products >>= 65 - size.bit_length()
-    return products.view(np.int64)
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What ``grams_of`` gives, without repeats."""
+    found = [], []
+    for block in blocks(texts, _SORTED_BYTES):
+        for parts, own in zip(found, grams_of(texts[block])):
+            parts.append(own[_run_starts(own)])
+    return tuple(map(_distinct, found))
 
 
 def _summed(rows: pa.Table | pa.RecordBatch) -> Counts:
@@ -271,5 +305,17 @@ def _chained(arrays: Iterable[np.ndarray], dtype: type = np.uint64) -> np.ndarra
     return np.concatenate([np.empty(0, dtype), *arrays])
 
 
+def _distinct(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    values = _chained(arrays)
+    values.sort()
+    return values[_run_starts(values)]
+
+
+def _run_sums(events: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The event and the total of each run. Short runs make ``np.add.reduceat`` slow."""
+    firsts, totals = _run_starts(events), bounds_of(times)
+    return events[firsts], np.diff(totals[firsts], append=totals[-1])
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))

@@ -25,6 +25,8 @@ from tippool.llm.bit_predictors import (
     LOGIT_SCALE,
     PREDICTORS,
     STEP_BYTES,
+    ByGram,
+    GramMemos,
     Predict,
     Tile,
     lane_groups,
@@ -36,12 +38,13 @@ from tippool.llm.context_counts import (
     packed_gaps,
     page_ranges,
     shares_of,
-    unpacked,
 )
 from tippool.llm.corpus import text_bytes
 from tippool.llm.workers import release_freed_memory, supply_workers
 
 _GATES = 10
+# Typed bounds spare NumPy a conversion in every step.
+_WORD_GATES, _REPEAT_GATE = (np.int16(0), np.int16(_GATES - 2)), np.int16(_GATES - 1)
 _LEARNING_RATE = 0.001
 _LARGEST_STEP = 0.1
 
@@ -53,6 +56,8 @@ _PROBABILITIES = 1 / (1 + np.exp(-_LEVELS / _LEVELS_PER_UNIT))
 _MAP_PRIOR_BITS = 512
 
 _BLOCK_BYTES = 7 * 2**20
+# Grouping a whole block by length at once leaves the fewest lanes idle.
+_GROUPED_BYTES = 2 * _BLOCK_BYTES
 _WARM_UP_PASSES = 3
 
 
@@ -101,11 +106,8 @@ def score_with_context_model(
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         release_freed_memory()
-        # Answers come in the order of the questions, which are cheaper to redo than to send back.
-        texts, logits = _texts_of(block), map(unpacked, answers.sort_by("page")["logits"])
-        asked = common.value.lacking(texts)
-        rare = Predictions(asked, np.concatenate([*logits])) if len(asked) else None
-        bits, sizes = code_lengths(texts, weights, partial(common.value.predict, others=rare))
+        predict = partial(common.value.predict, others=Predictions.answered(answers))
+        bits, sizes = code_lengths(_texts_of(block), weights, predict, common.value.memos)
         return pa.table({"doc": block["doc"], "bits": bits, "size": sizes})
 
     identity = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
@@ -123,15 +125,16 @@ def score_with_context_model(
 
 
 def code_lengths(
-    texts: pa.Array, weights: np.ndarray, predict: Predict
+    texts: pa.Array, weights: np.ndarray, predict: Predict, memos: GramMemos | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each text takes, and the bytes that they stand for."""
     bits, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    for rows, tiles in lane_groups(texts):
+    by_gram = ByGram(predict, memos or GramMemos())
+    for rows, tiles in lane_groups(texts, block_bytes=_GROUPED_BYTES):
         mixers = _Mixers(weights, len(rows))
         for tile in tiles:
             unfinished = rows[: len(tile.lengths)]
-            bits[unfinished] += mixers.read(tile, predict)
+            bits[unfinished] += mixers.read(tile, by_gram)
             sizes[unfinished] += tile.lengths
     return bits, sizes
 
@@ -146,7 +149,7 @@ class _Mixers:
     def __init__(self, weights: np.ndarray, lanes: int):
         # Gates and levels are numbered across lanes.
         lane = np.arange(lanes)[:, None]
-        self._first_gates = lane * _GATES
+        self._first_gates = (lane * _GATES).repeat(STEP_BYTES)
         self._zero_levels = (lane * len(_LEVELS) + _TOP_LEVEL).repeat(STEP_BYTES).astype(np.float32)
         self._weights = np.tile(weights.astype(np.float32), lanes)
         self._errors = np.tile(1 - _PROBABILITIES, lanes).astype(np.float32)
@@ -156,13 +159,15 @@ class _Mixers:
     def mean_weights(self) -> np.ndarray:
         return self._weights.reshape(PREDICTORS, -1, _GATES).mean(axis=1)
 
-    def read(self, tile: Tile, predict: Predict) -> np.ndarray:
+    def read(self, tile: Tile, predict: Predict | ByGram) -> np.ndarray:
         """Predict a tile and learn from it, step by step. Returns the bits that each lane took."""
         bits = np.zeros(len(tile.lengths))
         for step in tile.steps(predict):
             lanes = len(step.lengths)
-            gates = np.where(step.in_repeat, _GATES - 1, np.minimum(step.word_lengths, _GATES - 2))
-            levels = self._mix(step.logits, (gates + self._first_gates[:lanes]).ravel())
+            gates = np.maximum(step.word_lengths.clip(*_WORD_GATES), step.in_repeat * _REPEAT_GATE)
+            gates = gates.ravel().astype(np.intp)
+            gates += self._first_gates[: len(gates)]
+            levels = self._mix(step.logits, gates)
             bits[:lanes] += self._refine(levels, step.lengths)
         return bits
 
@@ -173,7 +178,7 @@ class _Mixers:
         np.rint(mixed.clip(-_TOP_LEVEL, _TOP_LEVEL, out=mixed), out=mixed)
         mixed += self._zero_levels[: len(gates)]
         levels = mixed.astype(np.intp)
-        slopes = np.einsum("pbn,bn->pn", inputs, self._errors.take(levels, mode="wrap"))
+        slopes = np.einsum("pbn,bn->pn", inputs, self._errors.take(levels, mode="clip"))
         pulls = np.zeros_like(self._weights)
         for pull, slope in zip(pulls, slopes):
             np.add.at(pull, gates, slope)

@@ -28,8 +28,7 @@ class Words:
     def of(cls, texts: pa.Array, separators: bytes) -> "Words":
         """Split at runs of ``separators``, and lower-case A to Z."""
         data, offsets = flatten(texts)
-        folding = bytes.maketrans(separators, b" " * len(separators)).lower()
-        folded = np.frombuffer(data.tobytes().translate(folding) + b" ", np.uint8)
+        folded = _folded(data, separators)
         inside = folded != SPACE
         first = inside & ~np.roll(inside, 1)
         first[offsets] = inside[offsets]
@@ -52,6 +51,26 @@ class Words:
         return pc.binary_join(lists(self.terms, self.bounds), b" ")
 
 
+def single_spaced(texts: pa.Array, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts of ``Words.joined`` without a split: some bytes, and each text's start and stop."""
+    data, offsets = flatten(texts)
+    folded = _folded(data, separators)
+    inside = folded != SPACE
+    kept = inside | np.roll(inside, 1)
+    kept[offsets] = inside[offsets]
+    data, offsets = folded[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+    starts, stops = offsets[:-1], offsets[1:].copy()
+    has_words = stops > starts
+    stops[has_words] -= data[stops[has_words] - 1] == SPACE
+    return data, starts, stops
+
+
+def _folded(data: np.ndarray, separators: bytes) -> np.ndarray:
+    """The bytes with spaces for separators and A to Z lower-cased, and then one more space."""
+    folding = bytes.maketrans(separators, b" " * len(separators)).lower()
+    return np.frombuffer(data.tobytes().translate(folding) + b" ", np.uint8)
+
+
 def blocks(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of whole texts of about ``size`` bytes, which bound a task's memory."""
     return ranges_weighing(pc.binary_length(texts).to_numpy(), size)
