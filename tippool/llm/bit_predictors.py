@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 
 from tippool.llm.memo import Memo
-from tippool.llm.words import SPACE, WHITE_SPACE, blocks, flatten, scramble, single_spaced
+from tippool.llm.tally import maybe_repeated
+from tippool.llm.words import SPACE, WHITE_SPACE, blocks, ranges_weighing, scramble, single_spaced
 
 END = ord("\n")
 PREDICTORS = 4
@@ -37,6 +38,7 @@ _HISTORY_BYTES = 16
 _GRAM_HISTORY = 5
 _BLOCK_BYTES = 2**22
 _STRIP_BYTES = 2**16
+_GUESSED_BYTES = 2**15
 _MEMO_BITS = 20
 _NO_GRAM = 2**63
 _NO_GUESS = 256
@@ -123,9 +125,10 @@ class Tile:
         places = np.flatnonzero((self.word_lengths >= _GRAM_HISTORY) & self.live)
         starts = places + places // self.symbols.shape[1] * _HISTORY_BYTES
         eights = np.ndarray(self.data.size - 7, "<u8", self.data, 0, (1,)).copy()
-        older, recent = eights.take(starts), eights[8:].take(starts)
-        symbols = self.data.ravel()[_HISTORY_BYTES:].take(starts)
-        return places, _word_events(older, recent, self.word_lengths.take(places), symbols)
+        older, recent = eights.take(starts, mode="wrap"), eights[8:].take(starts, mode="wrap")
+        symbols = self.data.ravel()[_HISTORY_BYTES:].take(starts, mode="wrap")
+        lengths = self.word_lengths.take(places, mode="wrap")
+        return places, _word_events(older, recent, lengths, symbols)
 
     @cached_property
     def repeats(self) -> np.ndarray:
@@ -160,6 +163,8 @@ class GramMemos:
 
     def __init__(self, slot_bits: int = _MEMO_BITS):
         self.grams, self.deep_events = Memo(PREDICTORS - 1, slot_bits), Memo(1, slot_bits)
+        # Grams share their shorter contexts, so a small memo serves most of the new ones.
+        self.short_events = Memo(1, max(slot_bits - 3, 1))
 
 
 @dataclass(frozen=True)
@@ -176,16 +181,18 @@ class ByGram:
         grams[tile.filler] = _NO_GRAM
         rows = self.memos.grams.rows_for(grams, self._columns)
         places, events = tile.deep_events()
-        deep = self.memos.deep_events.rows_for(events, lambda own: [self.predict(own)])
-        rows[:, -2][places] = deep[:, 0]
+        rows[:, -2][places] = self._recalled(self.memos.deep_events, events)
         return rows
 
     def _columns(self, grams: np.ndarray) -> list[np.ndarray]:
-        fixed, shallow, words = gram_events(grams)
-        logits, n = self.predict(np.concatenate([*fixed, words])), len(grams)
+        (short, longest), shallow, words = gram_events(grams)
+        logits, n = self._recalled(self.memos.short_events, np.append(short, words)), len(grams)
         by_word = np.zeros_like(grams)
-        by_word[shallow] = logits[2 * n :]
-        return [logits[:n], logits[n : 2 * n], by_word]
+        by_word[shallow] = logits[n:]
+        return [logits[:n], self.predict(longest), by_word]
+
+    def _recalled(self, memo: Memo, events: np.ndarray) -> np.ndarray:
+        return memo.rows_for(events, lambda own: [self.predict(own)])[:, 0]
 
 
 def gram_events(grams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -222,8 +229,12 @@ def _ends_word(data: np.ndarray) -> np.ndarray:
 
 def _unpacked(packed: np.ndarray) -> np.ndarray:
     """Packed predictions as ``[predictor, bit, lane and byte]``."""
-    bits = packed.view(np.int8).transpose(2, 0, 1)
-    return bits.astype(np.float32, order="C").reshape(PREDICTORS, 8, -1)
+    size = packed.size // PREDICTORS
+    # Four bytes move at a time, and casts then pick the lowest byte at each of four offsets.
+    fours = np.empty(2 * packed.size + 1, np.int32)
+    fours[:-1].reshape(-1, *packed.shape[:2])[:] = packed.view(np.int32).transpose(2, 0, 1)
+    offset = np.ndarray((2 * PREDICTORS, 4, size), "<i4", fours, 0, (4 * size, 1, 4))
+    return offset.astype(np.int8, order="C").astype(np.float32).reshape(PREDICTORS, 8, -1)
 
 
 def lane_groups(
@@ -244,7 +255,8 @@ def lane_groups(
 
 
 def _tiles(texts: list[np.ndarray], guessing: bool) -> Iterator[Tile]:
-    guessed = [_guesses(text) for text in texts] if guessing else []
+    runs = ranges_weighing([len(text) for text in texts], _GUESSED_BYTES) if guessing else []
+    guessed = [own for run in runs for own in _guesses(texts[run])]
     window = 2**_WINDOW_BITS
     for start in range(0, len(texts[0]) + 1, window):
         lengths = [min(len(text) + 1 - start, window) for text in texts if len(text) >= start]
@@ -260,24 +272,34 @@ def _tiles(texts: list[np.ndarray], guessing: bool) -> Iterator[Tile]:
         yield Tile(data, np.array(lengths), guesses)
 
 
-def _guesses(text: np.ndarray) -> np.ndarray:
-    """For each byte of a whole text and its end, what last followed the same twelve bytes."""
-    size = len(text) + 1
-    data = np.full(12 + size, END, np.uint8)
-    data[12:-1] = text
-    eights = np.ndarray(size + 4, "<u8", data, 0, (1,)).copy()
-    older, recent = eights[:size] & 2**32 - 1, eights[4:]
-    # Sorting by context and place brings each byte next to its latest forerunner.
-    place_mask = np.uint64(2 ** size.bit_length() - 1)
-    keys = scramble(recent + older * _MULTIPLIERS[1]) & ~place_mask
-    keys |= np.arange(size, dtype=np.uint64)
+def _guesses(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """For each byte of each whole text and its end, what last followed the same twelve bytes."""
+    gap = np.full(12, END, np.uint8)
+    data = np.concatenate([gap, *(part for text in texts for part in (text, gap[:1], gap))])
+    sizes = np.array([len(text) + 1 + len(gap) for text in texts])
+    candidates, keys = _shared_contexts(data, sizes)
+    # Sorting by context and rank brings each byte next to its latest forerunner.
+    rank_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    keys &= ~rank_mask
+    keys |= np.arange(len(keys), dtype=np.uint64)
     keys.sort()
-    (matched,) = (keys[1:] ^ keys[:-1] <= place_mask).nonzero()
-    places = (keys & place_mask).view(np.int64)
+    (matched,) = (keys[1:] ^ keys[:-1] <= rank_mask).nonzero()
+    places = candidates.take((keys & rank_mask).view(np.int64))
     earlier, later = places[matched], places[1:][matched]
-    guesses = np.full(size, _NO_GUESS, np.int16)
+    guesses = np.full(sizes.sum(), _NO_GUESS, np.int16)
     guesses[later] = data[12:][earlier]
-    return guesses
+    return [guesses[stop - size : stop - len(gap)] for size, stop in zip(sizes, sizes.cumsum())]
+
+
+def _shared_contexts(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the contexts that may come twice in one text, and their hashes in that text."""
+    size = sizes.sum()
+    keys = np.ndarray(size, "<u4", data, 0, (1,)) * _MULTIPLIERS[1]
+    keys += np.ndarray(size, "<u8", data, 4, (1,))
+    keys += (np.arange(len(sizes), dtype=np.uint64) * _MULTIPLIERS[2]).repeat(sizes)
+    keys *= _MULTIPLIERS[0]
+    candidates = maybe_repeated(keys)
+    return candidates, keys.take(candidates)
 
 
 def events_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -286,19 +308,10 @@ def events_of(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (events[strip.live] for events in strip.events())
 
 
-def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte of the texts and the word's event of every deep one, each sorted."""
-    most = len(flatten(texts)[0]) + len(texts)
-    grams, deep, filled = np.empty(most, np.uint64), [np.empty(0, np.uint64)], 0
+def grams_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram of every byte and the word's event of every deep one, some at a time."""
     for strip in _strips_of(texts):
-        own = strip.grams[strip.live]
-        grams[filled : filled + len(own)] = own
-        filled += len(own)
-        deep.append(strip.deep_events()[1])
-    grams, deep = grams[:filled], np.concatenate(deep)
-    grams.sort()
-    deep.sort()
-    return grams, deep
+        yield strip.grams[strip.live], strip.deep_events()[1]
 
 
 def _strips_of(texts: pa.Array) -> Iterator[Tile]:

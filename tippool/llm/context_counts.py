@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from tippool.llm.bit_predictors import LOGIT_SCALE, GramMemos, gram_events, grams_of
 from tippool.llm.corpus import text_bytes
 from tippool.llm.memo import slots_of
-from tippool.llm.words import blocks, bounds_of
+from tippool.llm.tally import RecentKeys, Tally, run_starts
+from tippool.llm.words import bounds_of
 from tippool.llm.workers import release_freed_memory, supply_workers
 from tippool.storage.scratch import materialize
 
 _PSEUDO_COUNT = 0.2
 _TEXT_BYTES_PER_PAGE = 2**24
-_SORTED_BYTES = 5 * 2**20
+_SORTED_KEYS = 5 * 2**20
 _EVENTS_HELD = 2**22
+_SPARSE_SLOTS = 2**19
 # Summing and predicting make many working copies, and so take this many events at a time.
 _EVENTS_AT_ONCE = 2**16
 
@@ -39,17 +41,30 @@ class Counts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Counts":
-        """Count the texts' grams, and give each gram's count to the events that it settles."""
-        grams, deep = map(cls._of_sorted, grams_of(texts))
+        return cls.total([*cls.in_parts([texts])])
+
+    @classmethod
+    def in_parts(cls, batches: Iterable[pa.Array]) -> Iterator["Counts"]:
+        """Counts of bounded size that add up to those of all the batches' texts."""
+        tallies = [Tally(), Tally()]
+        for texts in batches:
+            for found in grams_of(texts):
+                for kind, keys in enumerate(found):
+                    tallies[kind].add(keys)
+                if sum(tally.unsorted for tally in tallies) > _SORTED_KEYS:
+                    yield cls._of_tallies(tallies)
+                    tallies = [Tally(), Tally()]
+            release_freed_memory()
+        yield cls._of_tallies(tallies)
+
+    @classmethod
+    def _of_tallies(cls, tallies: list[Tally]) -> "Counts":
+        """Use up the tallies, and give each gram's count to the events that it settles."""
+        deep, grams = cls(*tallies.pop().totals()), cls(*tallies.pop().totals())
         fixed, shallow, words = gram_events(grams.events)
         parts = [cls._of_weighted(events, grams.times) for events in fixed]
         return cls.total([*parts, cls._of_weighted(words, grams.times[shallow]), deep])
 
-    @classmethod
-    def _of_sorted(cls, events: np.ndarray) -> "Counts":
-        firsts = _run_starts(events)
-        return cls(events[firsts], np.diff(firsts, append=len(events)))
-
     @classmethod
     def _of_weighted(cls, events: np.ndarray, times: np.ndarray) -> "Counts":
         """Sorted grams that share an event are mostly neighbours, which leaves little to sort."""
@@ -86,16 +101,30 @@ class Counts:
         return _chained(self._log_odds(events[n : n + _EVENTS_AT_ONCE], totals) for n in starts)
 
     def _log_odds(self, events: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        logits = np.empty((len(events), 8), np.int8)
-        low = totals[np.searchsorted(self.events, events >> 8 << 8)]
-        high = totals[np.searchsorted(self.events, events | 255, "right")]
+        if not len(self.events):
+            return np.zeros_like(events)
+        logits = np.empty((8, len(events)), np.int8)
+        low = np.searchsorted(self.events, events >> 8 << 8)
+        high = np.searchsorted(self.events, events | 255, "right")
+        both = totals[high] - totals[low]
         for depth, shift in enumerate(range(7, -1, -1)):
-            middle = totals[np.searchsorted(self.events, (events >> shift | 1) << shift)]
-            is_one, both = (events >> shift & 1).astype(bool), high - low
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-            odds = (high - low + _PSEUDO_COUNT) / (both - (high - low) + _PSEUDO_COUNT)
-            logits[:, depth] = np.rint(LOGIT_SCALE * np.log(odds)).clip(-127, 127)
-        return logits.view(np.uint64).ravel()
+            first_one = (events >> shift | 1) << shift
+            middle = self._first_from(first_one, low, high)
+            is_one = events >= first_one
+            low += (middle - low) * is_one
+            high += (middle - high) * ~is_one
+            own = totals[high] - totals[low]
+            odds = (own + _PSEUDO_COUNT) / (both - own + _PSEUDO_COUNT)
+            logits[depth], both = np.rint(LOGIT_SCALE * np.log(odds)).clip(-127, 127), own
+        return np.stack(logits, axis=1).view(np.uint64).ravel()
+
+    def _first_from(self, bounds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where each run of events reaches its bound. Most lie on one side and need no search."""
+        starts_below = self.events.take(low, mode="clip") < bounds
+        (cut,) = (starts_below & (self.events.take(high - 1, mode="clip") >= bounds)).nonzero()
+        places = low + (high - low) * starts_below
+        places[cut] = np.searchsorted(self.events, bounds[cut])
+        return places
 
 
 @dataclass(frozen=True)
@@ -121,7 +150,9 @@ class Predictions:
         """Hash tables of the events' places. Those that lose a slot in one are in a later one."""
         tables, left = [], np.arange(len(self.events), dtype=np.int32)
         while len(left):
-            table, lost = np.full(2 ** (2 * len(left)).bit_length(), -1, np.int32), []
+            # Small tables can afford to be sparse, which leaves fewer of them to search.
+            room = max(2 * len(left), min(64 * len(left), _SPARSE_SLOTS - 1))
+            table, lost = np.full(2 ** room.bit_length(), -1, np.int32), []
             for places in np.array_split(left, len(left) // _EVENTS_AT_ONCE + 1):
                 slots = slots_of(self.events[places], len(tables), len(table))
                 is_free = table[slots] < 0
@@ -157,7 +188,7 @@ class Predictions:
         def events() -> Iterator[np.ndarray]:
             for some in np.array_split(grams, len(grams) // _EVENTS_AT_ONCE + 1):
                 fixed, _, words = gram_events(some)
-                yield from (own[_run_starts(own)] for own in (*fixed, words))
+                yield from (own[run_starts(own)] for own in (*fixed, words))
             yield from np.array_split(deep_events, len(deep_events) // _EVENTS_AT_ONCE + 1)
 
         return _distinct(own[self._places(own) < 0] for own in events())
@@ -231,14 +262,13 @@ def count_contexts(docs: DataFrame) -> CorpusCounts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            for block in blocks(batch["text"], _SORTED_BYTES):
-                held.append(Counts.of(batch["text"][block]))
-                if sum(len(part.events) for part in held) > _EVENTS_HELD:
-                    held = [Counts.total(held)]
-                    if len(held[0].events) > _EVENTS_HELD * 3 // 4:
-                        yield as_pages(held.pop())
-            release_freed_memory()
+        for counts in Counts.in_parts(batch["text"] for batch in batches):
+            held.append(counts)
+            del counts
+            if sum(len(part.events) for part in held) > _EVENTS_HELD:
+                held = [Counts.total(held)]
+                if len(held[0].events) > _EVENTS_HELD * 3 // 4:
+                    yield as_pages(held.pop())
         held = [Counts.total(held)]
         yield as_pages(held.pop())
         release_freed_memory()
@@ -264,7 +294,7 @@ def shares_of(docs: DataFrame, size: int) -> int:
 def page_ranges(events: np.ndarray, pages: int) -> Iterator[tuple[int, slice]]:
     """The pages that some ascending events fall in, each with its range of them."""
     numbers = (events >> 32) * pages >> 32
-    starts = _run_starts(numbers)
+    starts = run_starts(numbers)
     return zip(numbers[starts].tolist(), map(slice, starts, [*starts[1:], len(events)]))
 
 
@@ -285,10 +315,12 @@ def unpacked(value: pa.BinaryScalar) -> np.ndarray:
 
 def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """What ``grams_of`` gives, without repeats."""
-    found = [], []
-    for block in blocks(texts, _SORTED_BYTES):
-        for parts, own in zip(found, grams_of(texts[block])):
-            parts.append(own[_run_starts(own)])
+    found, recent = ([], []), (RecentKeys(), RecentKeys())
+    for strip in grams_of(texts):
+        for parts, met, keys in zip(found, recent, strip):
+            parts.append(met.fresh(keys))
+            if sum(map(len, parts[1:])) > _SORTED_KEYS:
+                parts[:] = [_distinct(parts)]
     return tuple(map(_distinct, found))
 
 
@@ -308,14 +340,10 @@ def _chained(arrays: Iterable[np.ndarray], dtype: type = np.uint64) -> np.ndarra
 def _distinct(arrays: Iterable[np.ndarray]) -> np.ndarray:
     values = _chained(arrays)
     values.sort()
-    return values[_run_starts(values)]
+    return values[run_starts(values)]
 
 
 def _run_sums(events: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The event and the total of each run. Short runs make ``np.add.reduceat`` slow."""
-    firsts, totals = _run_starts(events), bounds_of(times)
+    firsts, totals = run_starts(events), bounds_of(times)
     return events[firsts], np.diff(totals[firsts], append=totals[-1])
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
